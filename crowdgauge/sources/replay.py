@@ -1,0 +1,78 @@
+"""Replaying an archived table as a stream, in the order in which its rows were received."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crowdgauge.functions.periods import SECOND
+from crowdgauge.sources.files import Folder
+from crowdgauge.sources.messages import MAX_BATCH_BYTES, stream_parquet
+from crowdgauge.sources.versioned import VersionedTable
+
+_FILE_BYTES = 128 * 2**20
+
+
+def replay(
+    spark: SparkSession, path: str, schema: str, staging: str, slices: int | None = None
+) -> Iterator[DataFrame]:
+    """Yield one and the same stream again and again, each time with the next slice of time in it.
+
+    Run a job over what is available in each before asking for the next. Rows with the same
+    `received_at` are always in one slice, and a replay that was stopped goes on where it was.
+
+    By default there are as many slices as the archive's size calls for. An archive that fits in one
+    batch needs no ordering and is read where it lies.
+    """
+    folder = Folder(spark, staging)
+    if not folder.exists("waiting"):
+        slices = slices or math.ceil(Folder(spark, path).size() / MAX_BATCH_BYTES)
+        if slices <= 1:
+            yield stream_parquet(spark, path, schema, max_batch_bytes=None)
+            return
+        draft = f"_draft-{uuid4().hex}"
+        write_time_slices(spark.read.schema(schema).parquet(path), folder / draft, slices)
+        folder.make("released")
+        folder.rename(draft, "waiting")
+
+    stream = stream_parquet(spark, folder / "released/*", schema, max_batch_bytes=None)
+    waiting = folder.names("waiting")
+    if folder.names("released") or not waiting:
+        yield stream
+    for name in waiting:
+        folder.rename(f"waiting/{name}", f"released/{name.removeprefix('slice=')}")
+        yield stream
+
+
+def paced_replay(spark: SparkSession, path: str, schema: str, staging: str, slices: int) -> DataFrame:
+    """One stream that hands the archive to a running job in about so many batches, in no set order."""
+    staged = VersionedTable(spark, staging)
+    if staged.current() is None:
+        files = max(slices, math.ceil(Folder(spark, path).size() / _FILE_BYTES))
+        staged.replace(spark.read.schema(schema).parquet(path).repartition(files), notes={"files": files})
+    (folder,) = staged.folders()
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(staged.notes()["files"] / slices))
+    return reader.parquet(folder)
+
+
+def write_time_slices(rows: DataFrame, path: str, slices: int) -> None:
+    """Write the rows to subfolders of about equal size, whose names sort in `received_at` order."""
+    timed = rows.withColumn("second", SECOND.number("received_at"))
+    cuts = timed.approxQuantile("second", [i / slices for i in range(1, slices)], 0.1 / slices)
+    number = _count_cuts_below(F.col("second"), sorted(set(cuts)))
+    sliced = timed.withColumn("slice", F.lpad(number.cast("string"), 6, "0")).drop("second")
+    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(path)
+
+
+def _count_cuts_below(value: Column, cuts: list[float], passed: int = 0) -> Column:
+    """Binary search of the sorted cuts, as nested conditions."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    return F.when(value <= cuts[middle], _count_cuts_below(value, cuts[:middle], passed)).otherwise(
+        _count_cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    )
