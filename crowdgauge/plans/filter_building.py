@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.bloom import SHAPE_COLUMNS, FilterShape
+from crowdgauge.functions.bloom import SHAPE_COLUMNS, STANDARD_HASHES, STANDARD_SEED, FilterShape
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
 from crowdgauge.operators import bloom_build
 from crowdgauge.operators.bloom_audit import audit_rule_filters, require_no_false_negatives
@@ -22,24 +24,37 @@ from crowdgauge.sources.versioned import VersionedTable, load, store
 
 
 def build_filters(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """One stored Bloom filter per segment of the provider's files. See `build_filters_from_lines`."""
-    return build_filters_from_lines(read_table(spark, data_dir, "segment_lines"), output_folder(spark, output), strict=strict)
+    """One stored Bloom filter per segment of the provider's files, with the hits of the reloaded copy.
+
+    This is `build_filters_from_files` for files whose raw lines are already in the warehouse.
+    """
+    lines = read_table(spark, data_dir, "segment_lines")
+    return build_filters_from_lines(lines, output_folder(spark, output), strict=strict)
+
+
+def build_filters_from_files(spark: SparkSession, files: str | list[str], output: str, **options: Any) -> DataFrame:
+    """Read segment files as headerless, unquoted text, and pass them to `build_filters_from_lines`."""
+    return build_filters_from_lines(read_segment_files(spark, files), output, **options)
 
 
 def build_filters_from_lines(
     lines: DataFrame,
     output: str,
+    *,
     segments: Segments = DEFAULT_SEGMENTS,
-    shape: FilterShape | None = None,
+    num_bits: int | None = None,
+    num_hashes: int = STANDARD_HASHES,
+    seed: int = STANDARD_SEED,
     strict: bool = False,
 ) -> DataFrame:
     """Turn the raw lines of segment files into the filters that the id-only jobs load.
 
-    As a quick check, `hits` is how many of the ids 0 to `valid_lines` - 1 each reloaded filter accepts.
-    By default the filters have the standard size for the number of lines. A rerun replaces them.
+    Malformed lines are set aside in `segments`, or fail a `strict` job. By default the filters have the
+    standard size for the number of lines, and a rerun replaces them. As a quick check, `hits` is how many
+    of the ids 0 to `valid_lines` - 1 each reloaded filter accepts.
     """
     rows = load_segment_lines(lines, output, strict)
-    shape = shape or FilterShape.standard(lines.count())
+    shape = FilterShape(num_bits or FilterShape.standard(lines.count()).num_bits, num_hashes, seed)
     filters = store(build_segment_filters(rows, "user_key", segments, shape), f"{output}/filters")
     valid_lines = rows.count()
     hits = count_hits(lines.sparkSession.range(valid_lines), "id", filters)

@@ -11,6 +11,7 @@ from crowdgauge.operators.bloom_build import segment_rows
 from crowdgauge.sources.messages import POSITION, VIEW_TOPIC, subscribed
 from crowdgauge.sources.scratch import output_folder
 from crowdgauge.sources.tables import read_table
+from crowdgauge.sources.text import read_segment_files
 from crowdgauge.sources.versioned import load, store
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -54,11 +55,19 @@ def parse_view_ids(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def parse_segments(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """The provider's segment files as a typed table. See `load_segment_lines`."""
+    """The provider's segment files as a typed table, with every field as written.
+
+    This is `load_segment_files` for files whose raw lines are already in the warehouse.
+    """
     rows = load_segment_lines(read_table(spark, data_dir, "segment_lines"), output_folder(spark, output), strict)
     return rows.select("file_name", F.col("user_key").alias("user_id"), "age_band", "gender")
 
 
+def load_segment_files(spark: SparkSession, files: str | list[str], output: str, strict: bool = False) -> DataFrame:
+    """Read segment files as headerless, unquoted text, and pass them to `load_segment_lines`."""
+    return load_segment_lines(read_segment_files(spark, files), output, strict)
+
+
 def load_segment_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Type the raw lines of segment files, with every field as written, and return the valid ones.
 

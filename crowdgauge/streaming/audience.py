@@ -59,9 +59,13 @@ class AudienceStream:
         self._starting_totals = VersionedTable(spark, self._folder / "starting_totals")
         self._latest: Report = {}
 
+    def is_warm(self) -> bool:
+        """Whether a starting state has been stored."""
+        return self._starting_totals.current() is not None
+
     def warm_start(self, archive: DataFrame) -> None:
         """Make the archive's users the starting state. Once that is stored, the archive is not read."""
-        if self._starting_totals.current():
+        if self.is_warm():
             return
         if self._folder.exists("checkpoint"):
             raise StateMismatchError(f"The job in {self._folder.path} has already started from zero")
@@ -105,7 +109,7 @@ class AudienceStream:
     def totals(self) -> DataFrame:
         """One row: `records` and `malformed` over all batches, and the totals after the last."""
         reports = self.reports()
-        if self._starting_totals.current():
+        if self.is_warm():
             start = self.starting_totals().withColumn("batch_id", F.lit(-1))
             reports = reports.unionByName(start, allowMissingColumns=True)
         return reports.agg(
@@ -164,11 +168,11 @@ class AudienceStream:
             return self._latest
         if batch_id > 0:
             return self._reports.read_batch(batch_id - 1).first().asDict()
-        return self._starting_totals.read().first().asDict() if self._starting_totals.current() else {}
+        return self._starting_totals.read().first().asDict() if self.is_warm() else {}
 
     def _with_starting_users(self, sightings: DataFrame) -> DataFrame:
         """The starting users enter the state in the first batch, without being counted in it."""
-        if not self._starting_totals.current():
+        if not self.is_warm():
             return sightings
         (folder,) = self._starting_users.folders()
         users = stream_parquet(self._spark, folder, self._starting_users.read().schema, max_batch_bytes=None)
