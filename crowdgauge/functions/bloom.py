@@ -100,13 +100,25 @@ def block_number(hashed: ColumnOrName, num_bits: ColumnOrName) -> Column:
     return F.shiftright(F.pmod(hashed, num_bits), BLOCK_BITS.bit_length() - 1)
 
 
-def block_length(block: ColumnOrName, num_bits: ColumnOrName) -> Column:
-    return F.least(F.lit(BLOCK_BITS), as_column(num_bits) - as_column(block) * BLOCK_BITS)
+def bit_positions(hashed: str, block: str, max_hashes: int) -> list[Column]:
+    """The columns `_bit_<i>`: where in its block a key's bits lie, for rows that have the shape columns.
+
+    A filter with fewer hashes than `max_hashes` repeats its last position.
+    """
+    length = f"least({BLOCK_BITS}, num_bits - {block} * {BLOCK_BITS})"
+    return [
+        F.expr(f"int(pmod(xxhash64({hashed}, least({i}, num_hashes - 1)), {length})) AS _bit_{i}")
+        for i in range(max_hashes)
+    ]
 
 
-def bit_position(hashed: ColumnOrName, hash_no: ColumnOrName, length: ColumnOrName) -> Column:
-    """The position, within a block of that length, of one of the key's bits."""
-    return F.pmod(F.xxhash64(hashed, hash_no), length)
+def bitmaps(hashed: str, max_hashes: int) -> Column:
+    """Aggregate: an array with the bitmap of each of the `bit_positions`, over the rows that have a hash.
+
+    A word's bytes are filled from the last to the first, so that `bitmap_words` need not turn them.
+    """
+    bits = [F.expr(f"nvl2({hashed}, _bit_{i} ^ 56, NULL)") for i in range(max_hashes)]
+    return F.array(*map(F.bitmap_construct_agg, bits))
 
 
 def bitmap_words(bitmap: ColumnOrName) -> Column:
@@ -118,23 +130,10 @@ def bitmap_words(bitmap: ColumnOrName) -> Column:
     return F.transform(hex_words, lambda word: F.conv(word, 16, -10).cast("bigint"))
 
 
-def block_accepts(
-    words: ColumnOrName, hashed: ColumnOrName, length: Column, num_hashes: Column, max_hashes: int
-) -> Column:
-    """Whether all of the key's bits are set in the block's words; false without a key or a block.
-
-    The tests are unrolled up to `max_hashes`, which keeps them in generated code and stops them at
-    the first clear bit.
-    """
-
-    def is_set(hash_no: int) -> Column:
-        position = bit_position(hashed, F.lit(hash_no), length).cast("int")
-        bit_in_big_endian_word = position.bitwiseAND(63).bitwiseXOR(56)
-        bit = F.getbit(F.get(words, F.shiftright(position, 6)), bit_in_big_endian_word)
-        return (num_hashes <= hash_no) | (bit == 1)
-
-    present = F.isnotnull(hashed) & F.isnotnull(words)
-    return reduce(operator.and_, map(is_set, range(max_hashes)), present)
+def block_accepts(words: str, max_hashes: int) -> Column:
+    """Whether all `bit_positions` are set in a block's words. The tests stop at the first clear bit."""
+    tests = [f"getbit({words}[shiftright(_bit_{i}, 6)], _bit_{i} & 63) = 1" for i in range(max_hashes)]
+    return F.expr(" AND ".join([f"{words} IS NOT NULL", *tests]))
 
 
 def portable_position(key: ColumnOrName, hash_no: int, shape: FilterShape) -> Column:

@@ -12,6 +12,15 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def computed_once(**columns: Column) -> Column:
+    """Generator that adds the named columns, each evaluated once per row.
+
+    The expression of a plain column is copied into every filter that mentions it, which is wasteful when
+    it splits a line or probes a filter.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def or_zero(count: ColumnOrName) -> Column:
     """The count, or 0 where an outer join or an empty aggregate left it null."""
     return F.coalesce(count, F.lit(0))

@@ -67,4 +67,5 @@ def format_wire_time(time: ColumnOrName) -> Column:
     `date_format` goes through the session's time zone, and would move times that fall in the hour
     skipped by daylight saving.
     """
-    return F.translate(F.substring_index(as_column(time).cast("string"), ".", 1), "-:", "")
+    iso_seconds = F.substring_index(as_column(time).cast("string"), ".", 1)
+    return F.replace(F.replace(iso_seconds, F.lit("-")), F.lit(":"))

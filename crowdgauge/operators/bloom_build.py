@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions import bloom
 from crowdgauge.functions.bloom import SHAPE_COLUMNS, FilterShape
-from crowdgauge.functions.segments import Segments, holds, per_segment, segment_flags
-from crowdgauge.operators.joins import lookup, measured_bytes
+from crowdgauge.functions.columns import or_zero
+from crowdgauge.functions.segments import Segments, segment_flags
+from crowdgauge.operators.joins import lookup, measured_bytes, shuffle_tasks
+from crowdgauge.operators.rules import segment_names, segment_rows
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.scratch import materialize
 
@@ -28,22 +30,26 @@ def name_columns(filters: DataFrame) -> list[str]:
     return [name for name in filters.columns if name not in (*SHAPE_COLUMNS, "block", "bitmap", "members")]
 
 
-def segment_rows(rows: DataFrame, segments: Segments) -> DataFrame:
-    """One copy of each row, with a `segment` column, for every segment that it matches."""
-    matches = per_segment(segments, _matches=lambda name: holds(segments[name]))
-    return rows.select(matches, "*").where("_matches").drop("_matches")
-
-
 def build_filters(members: DataFrame, key: str, names: DataFrame, shape: FilterShape) -> DataFrame:
     """One filter per row of `names`, holding the non-null keys of the members with that name."""
     keys = members.where(F.isnotnull(key)).select(*names.columns, key).distinct()
-    return _set_bits(keys.select("*", *shape.columns()), key, names.select("*", *shape.columns()))
+    routed = _route_to_blocks(keys.select("*", *shape.columns()), key, names.select("*", *shape.columns()))
+    return _fill_blocks(routed, shape.num_hashes)
 
 
 def build_segment_filters(rows: DataFrame, key: str, segments: Segments, shape: FilterShape) -> DataFrame:
     """One filter per segment, holding the keys of the rows that match it."""
-    names = constant_table(rows.sparkSession, [[name] for name in segments], "segment string")
-    return build_filters(segment_rows(rows, segments), key, names, shape)
+    return build_filters(segment_rows(rows, segments), key, segment_names(rows.sparkSession, segments), shape)
+
+
+def build_filters_as_of(
+    members: DataFrame, key: str, names: DataFrame, shape: FilterShape, dated_by: str, dates: Sequence[date]
+) -> DataFrame:
+    """For each name and date, a filter built in one go from the members' rows up to that date."""
+    keys = members.where(F.isnotnull(key)).groupBy(*names.columns, key).agg(F.min(dated_by).alias("since"))
+    routed = _route_to_blocks(keys.select("*", *shape.columns()), key, names.select("*", *shape.columns()))
+    dated = routed.select("*", F.explode(F.lit(list(dates)).cast("array<date>")).alias(dated_by))
+    return _fill_blocks(dated.where(f"since IS NULL OR since <= {dated_by}").drop("since"), shape.num_hashes)
 
 
 def build_sized_filters(
@@ -65,7 +71,9 @@ def build_sized_filters(
         .select(*by, num_bits, num_hashes, F.lit(bloom.STANDARD_SEED))
         .toDF(*by, *SHAPE_COLUMNS)
     )
-    return _set_bits(lookup(keys, shapes, by, measured_bytes(shapes)), key, shapes)
+    routed = _route_to_blocks(lookup(keys, shapes, by, measured_bytes(shapes)), key, shapes)
+    # Rounding up the bits of a tiny filter can make room for one more hash.
+    return _fill_blocks(routed, bloom.hashes_for_rate(false_positive_rate) + 1)
 
 
 def merge_filters(*tables: DataFrame) -> DataFrame:
@@ -147,26 +155,31 @@ def portable_words(rows: DataFrame, key: str, segments: Segments, shape: FilterS
     return words.select("*", *shape.columns(), F.lit("md5").alias("hash_name"))
 
 
-def _set_bits(keys: DataFrame, key: str, shapes: DataFrame) -> DataFrame:
-    """The filter table of distinct keys that carry their filter's name and shape.
+def _route_to_blocks(keys: DataFrame, key: str, shapes: DataFrame) -> DataFrame:
+    """Send distinct keys, each with its filter's name and shape, to their blocks as one `hash` each.
 
-    Keys travel to their block as one hash each, and bitmaps are only made there. Making them before
-    the shuffle would send every task's own copy of a large filter.
+    Making bitmaps before this shuffle would instead send every task's own copy of a large filter. Each
+    filter also gets a row without a hash, which keeps its block 0.
     """
-    hashed = keys.select(*shapes.columns, bloom.key_hash(key, "seed").alias("hash"))
-    placed = (
+    hashed = keys.withColumn("hash", bloom.key_hash(key, "seed")).drop(key)
+    return (
         hashed.unionByName(shapes, allowMissingColumns=True)
-        .withColumn("block", F.coalesce(bloom.block_number("hash", "num_bits"), F.lit(0)))
-        .repartition("block", *name_columns(shapes))
-        .withColumn("hash_no", F.explode(F.expr("sequence(0, num_hashes - 1)")))
+        .withColumn("block", or_zero(bloom.block_number("hash", "num_bits")))
+        .repartition(shuffle_tasks(keys.sparkSession), "block", *name_columns(shapes))
     )
-    is_key = F.isnotnull("hash")
-    position = bloom.bit_position("hash", "hash_no", bloom.block_length("block", "num_bits"))
-    blocks = placed.groupBy("block", *shapes.columns).agg(
-        F.bitmap_construct_agg(F.when(is_key, position)).alias("bitmap"),
-        F.count_if(is_key & (F.col("hash_no") == 0)).alias("members"),
+
+
+def _fill_blocks(routed: DataFrame, max_hashes: int) -> DataFrame:
+    """The filter table of routed keys. Nothing is shuffled here."""
+    filter_columns = [*name_columns(routed.drop("hash")), *SHAPE_COLUMNS]
+    return (
+        routed.select("*", *bloom.bit_positions("hash", "block", max_hashes))
+        .groupBy("block", *filter_columns)
+        .agg(bloom.bitmaps("hash", max_hashes).alias("bitmaps"), F.count("hash").alias("members"))
+        .withColumn("bitmap", F.explode("bitmaps"))
+        .groupBy(*filter_columns, "block", "members")
+        .agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
     )
-    return blocks.select(*shapes.columns, "block", "bitmap", "members")
 
 
 def _same_shape(shape: str, other: str) -> Column:

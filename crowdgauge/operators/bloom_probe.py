@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions import bloom
 from crowdgauge.functions.bloom import SHAPE_COLUMNS, FilterShape
+from crowdgauge.functions.columns import computed_once
 from crowdgauge.operators.bloom_build import name_columns
 from crowdgauge.operators.joins import broadcast_limit, lookup
 
@@ -44,11 +45,13 @@ class FilterBank:
         shapes = {FilterShape(row.num_bits, row.num_hashes, row.seed) for row in found}
         if len(shapes) > 1:
             raise ValueError(f"Filters that are probed together need one shape, got {shapes}")
-        words = [
-            bloom.bitmap_words(F.max(F.when(F.col(name_column) == name, F.col("bitmap")))).alias(f"_words_{i}")
-            for i, name in enumerate(names)
-        ]
-        blocks = chosen.groupBy(F.col("block").alias("_block")).agg(*words)
+        words = chosen.select(name_column, *_block_words())
+        blocks = words.groupBy("_block").agg(
+            *[
+                F.first(F.when(F.col(name_column) == name, F.col("_words")), ignorenulls=True).alias(f"_words_{i}")
+                for i, name in enumerate(names)
+            ]
+        )
         return cls(list(names), shapes.pop(), blocks, _BLOCK_BYTES * sum(row.blocks for row in found))
 
     def tag(
@@ -58,17 +61,11 @@ class FilterBank:
 
         A stream passes its own way to left-join `blocks` on `_block`.
         """
-        num_bits, num_hashes, seed = self.shape.columns()
-        placed = rows.withColumn("_hash", bloom.key_hash(key, seed)).withColumn(
-            "_block", bloom.block_number("_hash", num_bits)
-        )
+        placed = _placed(rows.select("*", *self.shape.columns()), key).drop(*SHAPE_COLUMNS)
         joined = join_blocks(placed) if join_blocks else lookup(placed, self.blocks, ["_block"], self.size_bytes)
-        length = bloom.block_length("_block", num_bits)
-        flags = [
-            bloom.block_accepts(f"_words_{i}", "_hash", length, num_hashes, self.shape.num_hashes).alias(f"in_{name}")
-            for i, name in enumerate(self.names)
-        ]
-        return joined.select(*rows.columns, *flags)
+        hashes = self.shape.num_hashes
+        flags = {f"in_{name}": bloom.block_accepts(f"_words_{i}", hashes) for i, name in enumerate(self.names)}
+        return _with_bits(joined.select("*", *self.shape.columns()), hashes).select(*rows.columns, computed_once(**flags))
 
 
 def tag(rows: DataFrame, key: str, filters: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -97,9 +94,9 @@ def probe_own(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
     ).first()
     shapes = filters.where("block = 0").select(*names, *SHAPE_COLUMNS)
     placed = _placed(lookup(rows, shapes, names, size.filters * _ROW_BYTES), key)
-    blocks = filters.select(*names, "block", bloom.bitmap_words("bitmap").alias("words"))
-    joined = lookup(placed, blocks, [*names, "block"], size.blocks * _BLOCK_BYTES)
-    return joined.select(*rows.columns, _accepts(size.max_hashes).alias("accepted"))
+    joined = lookup(placed, filters.select(*names, *_block_words()), [*names, "_block"], size.blocks * _BLOCK_BYTES)
+    verdict = computed_once(accepted=bloom.block_accepts("_words", size.max_hashes))
+    return _with_bits(joined, size.max_hashes).select(*rows.columns, verdict)
 
 
 def probe_all(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
@@ -118,13 +115,12 @@ def probe_all(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
 
     def matches(group: list) -> DataFrame:
         listed = [F.struct(*FilterShape(shape.num_bits, shape.num_hashes, shape.seed).columns()) for shape in group]
-        placed = _placed(rows.select("*", F.inline(F.array(*listed))), key)
-        blocks = filters.where(F.struct(*SHAPE_COLUMNS).isin(listed)).select(
-            *names, *SHAPE_COLUMNS, "block", bloom.bitmap_words("bitmap").alias("words")
-        )
+        hashes = max(shape.num_hashes for shape in group)
+        placed = _with_bits(_placed(rows.select("*", F.inline(F.array(*listed))), key), hashes)
+        blocks = filters.where(F.struct(*SHAPE_COLUMNS).isin(listed)).select(*names, *SHAPE_COLUMNS, *_block_words())
         size = sum(shape.blocks for shape in group) * _BLOCK_BYTES
-        joined = lookup(placed, blocks, [*SHAPE_COLUMNS, "block"], size, "inner")
-        return joined.where(_accepts(max(shape.num_hashes for shape in group))).select(*rows.columns, *names)
+        joined = lookup(placed, blocks, [*SHAPE_COLUMNS, "_block"], size, "inner")
+        return joined.where(bloom.block_accepts("_words", hashes)).select(*rows.columns, *names)
 
     none = rows.limit(0).unionByName(filters.select(*names).limit(0), allowMissingColumns=True)
     return reduce(DataFrame.unionByName, [matches(group) for group in (shapes[:small], shapes[small:]) if group], none)
@@ -140,10 +136,13 @@ def _with_verdict(rows: DataFrame, key: str, filters: DataFrame, name: str) -> D
 
 
 def _placed(shaped: DataFrame, key: str) -> DataFrame:
-    hashed = shaped.withColumn("hash", bloom.key_hash(key, "seed"))
-    return hashed.withColumn("block", bloom.block_number("hash", "num_bits"))
+    hashed = shaped.select("*", computed_once(_hash=bloom.key_hash(key, "seed")))
+    return hashed.withColumn("_block", bloom.block_number("_hash", "num_bits"))
+
+
+def _with_bits(placed: DataFrame, max_hashes: int) -> DataFrame:
+    return placed.select("*", *bloom.bit_positions("_hash", "_block", max_hashes))
 
 
-def _accepts(max_hashes: int) -> Column:
-    length = bloom.block_length("block", "num_bits")
-    return bloom.block_accepts("words", "hash", length, F.col("num_hashes"), max_hashes)
+def _block_words() -> list[Column]:
+    return [F.col("block").alias("_block"), bloom.bitmap_words("bitmap").alias("_words")]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdgauge.operators.joins import shuffle_tasks
 from crowdgauge.sources.scratch import materialize
 
 WORD_BITS = 32
@@ -20,13 +21,27 @@ def number_items(items: DataFrame) -> DataFrame:
     return materialize(items.withColumn("slot", F.monotonically_increasing_id()))
 
 
+def slot_bits(slot: str) -> list[Column]:
+    """The `word` and `bits` of a mask that has just this slot."""
+    return [F.expr(f"{slot} div {WORD_BITS} AS word"), F.expr(f"shiftleft(1L, int({slot} % {WORD_BITS})) AS bits")]
+
+
 def pack(memberships: DataFrame, catalogue: DataFrame, item: str) -> DataFrame:
     """Rows of `user_id` and item, repeats allowed, as distinct rows of `user_id`, `word` and `bits`."""
     return (
         memberships.where("user_id IS NOT NULL")
-        .join(catalogue.select(item, "slot"), item)
-        .groupBy("user_id", F.expr(f"slot div {WORD_BITS} AS word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(slot % {WORD_BITS}))) AS bits"))
+        .join(catalogue.select(item, *slot_bits("slot")), item)
+        .groupBy("user_id", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+
+
+def unpack(packed: DataFrame) -> DataFrame:
+    """One copy of each row for every `bit` that is set in its `bits`, with the `slot` that it stands for."""
+    return (
+        packed.selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS bit")
+        .where("getbit(bits, bit) = 1")
+        .selectExpr("*", f"word * {WORD_BITS} + bit AS slot")
     )
 
 
@@ -43,15 +58,22 @@ def count_bits(packed: DataFrame, by: str) -> DataFrame:
 
 
 def count_shared(packed: DataFrame) -> DataFrame:
-    """The `shared_users` of `slot_a` and `slot_b`, where there are any: both orders and the diagonal."""
-    own = packed.selectExpr("user_id", "word AS own_word", "bits AS own_bits")
-    per_item = (
-        own.join(packed, "user_id")
-        .withColumn("own_bit", F.explode(F.expr(f"sequence(0, {WORD_BITS - 1})")))
-        .where("getbit(own_bits, own_bit) = 1")
-        .withColumn("slot_a", F.expr(f"own_word * {WORD_BITS} + own_bit"))
+    """The `shared_users` of `slot_a` and `slot_b`, where there are any: both orders and the diagonal.
+
+    A user's words are gathered in one row, whose length the catalogue bounds however busy the user is.
+    Only one half of the symmetric matrix is counted.
+    """
+    # A fixed number of tasks, since the work here is far greater than the shuffled bytes suggest.
+    users = (
+        packed.repartition(shuffle_tasks(packed.sparkSession), "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(word, bits))) AS words"))
     )
-    return count_bits(per_item, "slot_a").withColumnRenamed("slot", "slot_b")
+    own_words = users.selectExpr("words", "posexplode(words) AS (position, own)")
+    items = unpack(own_words.selectExpr("own.*", "slice(words, 1, position + 1) AS partners"))
+    half = count_bits(items.selectExpr("slot AS own_slot", "inline(partners)"), "own_slot").where("slot <= own_slot")
+    mirrored = half.selectExpr("stack(2, own_slot, slot, nullif(slot, own_slot), own_slot) AS (slot_a, slot_b)", "shared_users")
+    return mirrored.where("slot_a IS NOT NULL")
 
 
 def describe_pairs(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:

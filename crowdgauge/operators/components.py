@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +17,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves have no row. The passes needed grow with the logarithm of the longest chain.
     """
-    links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = materialize(links.distinct())
+    links = materialize(_contract_chunks(edges.toDF("node", "other").distinct()))
     while not _only_stars(links):
         links = materialize(_link_smaller_neighbours(_link_larger_neighbours(links)))
     return links.withColumnRenamed("other", "root")
 
 
+def _contract_chunks(links: DataFrame) -> DataFrame:
+    """Replace each chunk of links by stars that connect the same nodes, which saves most of the passes."""
+
+    def contract(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            nodes, ends = np.unique(chunk.to_numpy(), return_inverse=True)
+            ends, parents = ends.reshape(-1, 2), np.arange(len(nodes))
+            while (parents[ends[:, 0]] != parents[ends[:, 1]]).any():
+                np.minimum.at(parents, parents[ends].max(axis=1), parents[ends].min(axis=1))
+                while (parents != parents[parents]).any():
+                    parents = parents[parents]
+            yield pd.DataFrame({"node": nodes, "other": nodes[parents]})
+
+    return links.mapInPandas(contract, links.schema).where("node != other")
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("other").alias("lowest"))
 

@@ -19,6 +19,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory a table of numbers, flags and text takes when broadcast."""
     row_bytes = F.lit(32 + 16 * len(table.columns))
@@ -45,7 +49,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     also spreads rows that are identical.
     """
     on = list(on)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     loads = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / loads.agg(F.sum("_rows")).scalar()
     hot = F.broadcast(loads.select(F.struct(*on).alias("_key"), F.ceil(share * tasks).alias("_copies")).where("_copies > 1"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions import sketches
 from crowdgauge.functions.segments import Segments
-from crowdgauge.operators.co_audience import overlap_matrix, side
+from crowdgauge.operators.co_audience import count_shared, describe_pairs, side
 from crowdgauge.operators.report import ReportSpec
-from crowdgauge.operators.rules import match_rules, sketch_segments
+from crowdgauge.operators.rules import RuleSet, sketch_segments
 from crowdgauge.sources.scratch import materialize
 
 
@@ -36,7 +36,8 @@ def estimated_segment_overlap(views: DataFrame, rules: DataFrame) -> DataFrame:
 
 def exact_segment_overlap(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For each two rules, the exact users of either and of both, and their Jaccard similarity."""
-    matrix = materialize(overlap_matrix(match_rules(views, rules), rules.select("segment")).drop("users_a", "users_b"))
+    rule_set = RuleSet(rules)
+    matrix = materialize(describe_pairs(count_shared(rule_set.users(views)), rule_set.catalogue))
     sizes = matrix.where("segment_a = segment_b").selectExpr("segment_a AS segment", "shared_users AS users")
     pairs = (
         segment_pairs(rules)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import fields
+from crowdgauge.functions.columns import computed_once
 from crowdgauge.functions.fields import SEGMENT_SEPARATOR, VIEW_SEPARATOR
 
 
@@ -67,15 +68,12 @@ def fail_on_rejects(checked: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame, column: str, separator: str, layout: tuple[str, ...]) -> DataFrame:
-    # Going through a generator splits each line once. As a plain column, the split would be copied
-    # into every filter on a field.
-    parts = F.explode(F.array(fields.split_fields(column, separator, len(layout))))
-    named = {name: F.get("_fields", position) for position, name in enumerate(layout)}
-    return rows.withColumn("_fields", parts).withColumns(named).drop("_fields")
+    split = rows.select("*", computed_once(_fields=fields.split_fields(column, separator, len(layout))))
+    return split.select(*rows.columns, *[F.get("_fields", position).alias(name) for position, name in enumerate(layout)])
 
 
 def _check_payload(split: DataFrame, last_required: str) -> DataFrame:
-    numbered = split.withColumn("user_id", F.explode(F.array(fields.to_user_id("user_key"))))
+    numbered = split.select("*", computed_once(user_id=fields.to_user_id("user_key")))
     return numbered.withColumn("reason", _payload_fault(last_required))
 
 

@@ -1,19 +1,33 @@
-"""Segments that are defined by a table rather than in code.
+"""Putting rows into segments, by conditions in code or by the rows of a rule table.
 
-A rule table has a `segment` column and one column per attribute. A row matches a rule if it equals
-every attribute that the rule fills in, so a rule that fills in nothing matches everything.
+A rule table has a `segment` column and one column per attribute. A row matches a rule if it equals every
+attribute that the rule fills in, so a rule that fills in nothing matches everything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdgauge.functions import sketches
-from crowdgauge.operators.uniques import views_by_user
+from crowdgauge.functions.segments import Segments, holds, per_segment
+from crowdgauge.operators.co_audience import WORD_BITS, number_items, slot_bits, unpack
+from crowdgauge.sources.constants import constant_table
+
+
+def segment_rows(rows: DataFrame, segments: Segments) -> DataFrame:
+    """One copy of each row, with a `segment` column, for every condition that it meets."""
+    matches = per_segment(segments, _matches=lambda name: holds(segments[name]))
+    return rows.select(matches, "*").where("_matches").drop("_matches")
+
+
+def segment_names(spark: SparkSession, segments: Segments) -> DataFrame:
+    return constant_table(spark, [[name] for name in segments], "segment string")
 
 
 def rule_attributes(rules: DataFrame) -> list[str]:
@@ -37,6 +51,52 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return offers.join(rules.select("segment", F.struct(*attributes).alias("_demand")), "_demand").drop("_demand")
 
 
+class RuleSet:
+    """A rule table whose rules have numbered slots, so that a row's segments fit in a bit mask.
+
+    A user then takes one row in a shuffle, however many overlapping segments they are in. If the rules
+    fit in one word, the mask is a plain expression. A longer table is joined.
+    """
+
+    def __init__(self, rules: DataFrame) -> None:
+        self._attributes = rule_attributes(rules)
+        self._first_rules = rules.take(WORD_BITS + 1)
+        self._fits_one_word = len(self._first_rules) <= WORD_BITS
+        if self._fits_one_word:
+            numbered = [(*rule, slot) for slot, rule in enumerate(self._first_rules)]
+            self._rules = constant_table(rules.sparkSession, numbered, StructType(list(rules.schema)).add("slot", "long"))
+        else:
+            self._rules = number_items(rules)
+        self.catalogue = self._rules.select("segment", "slot")
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add a `word` and its `bits`. Over the copies of a row, each matching rule's bit is set once."""
+        if self._fits_one_word:
+            bits = reduce(Column.bitwiseAND, map(self._rules_content_with, self._attributes))
+            return rows.withColumns({"word": F.lit(0).cast("bigint"), "bits": bits})
+        matched = match_rules(rows, self._rules.select(F.col("slot").alias("segment"), *self._attributes))
+        return matched.select(*rows.columns, *slot_bits("segment"))
+
+    def users(self, views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Per group and user, the `word` and `bits` of the rules that any of their views match."""
+        marked = self.mark(views.where("user_id IS NOT NULL"))
+        return marked.groupBy(*by, "user_id", "word").agg(F.bit_or("bits").alias("bits"))
+
+    def name(self, marked: DataFrame) -> DataFrame:
+        """One copy of each row, with `bit` and `segment` columns, for every bit that it has set."""
+        return unpack(marked).join(self.catalogue, "slot")
+
+    def _rules_content_with(self, attribute: str) -> Column:
+        """The bits of the rules that demand either nothing of the attribute, or the row's value."""
+
+        def bits(value) -> Column:
+            slots = [slot for slot, rule in enumerate(self._first_rules) if rule[attribute] in (None, value)]
+            return F.lit(sum(1 << slot for slot in slots)).cast("bigint")
+
+        demanded = sorted({rule[attribute] for rule in self._first_rules} - {None})
+        return F.coalesce(*[F.when(F.col(attribute) == value, bits(value)) for value in demanded], bits(None))
+
+
 def sketch_segments(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule: `segment`, its `views`, and the `sketch` of its users (null if it has no views).
 
@@ -55,11 +115,12 @@ def sketch_segments(views: DataFrame, rules: DataFrame) -> DataFrame:
 
 def count_segments(views: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact `views` and `users` for every group and segment that has views."""
-    return (
-        match_rules(views_by_user(views, by, rule_attributes(rules)), rules)
-        .groupBy(*by, "segment")
-        .agg(F.sum("views").alias("views"), F.count_distinct("user_id").alias("users"))
-    )
+    rule_set = RuleSet(rules)
+    each_view = rule_set.mark(views).selectExpr(*by, "word", "bits", "1L AS views", "0L AS users")
+    each_user = rule_set.users(views, by).selectExpr(*by, "word", "bits", "0L AS views", "1L AS users")
+    totals = [F.sum("views").alias("views"), F.sum("users").alias("users")]
+    masks = each_view.union(each_user).groupBy(*by, "word", "bits").agg(*totals)
+    return rule_set.name(masks).groupBy(*by, "segment").agg(*totals)
 
 
 def segment_shares(views: DataFrame, rules: DataFrame) -> DataFrame:

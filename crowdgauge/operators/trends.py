@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import sketches
-from crowdgauge.functions.columns import or_zero
+from crowdgauge.functions.columns import or_zero, sum_where
 from crowdgauge.functions.periods import DAY, WEEK, Grain
 from crowdgauge.functions.segments import Segments, per_segment
 from crowdgauge.operators.report import ReportSpec, audience_report, entered_all
-from crowdgauge.operators.rules import match_rules, rule_attributes
+from crowdgauge.operators.rules import RuleSet
 from crowdgauge.operators.timeline import fill_gaps, in_period_order, so_far
-from crowdgauge.operators.uniques import views_by_user
 
 
 def running_estimates(views: DataFrame, segments: Segments, by: Sequence[str] = ()) -> DataFrame:
@@ -30,19 +29,21 @@ def running_estimates(views: DataFrame, segments: Segments, by: Sequence[str] =
 
 def daily_segment_growth(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule and day of the views' span: exact active, new, returning and total users."""
-    daily = _numbered(views, DAY)
-    per_user = views_by_user(daily.where("user_id IS NOT NULL"), (), ["period", *rule_attributes(rules)])
-    active = match_rules(per_user, rules).select("user_id", "segment", "period").distinct()
-    first_day = F.min("period").over(Window.partitionBy("user_id", "segment"))
-    counted = active.select(
-        "segment", "period", F.lit(True).alias("active"), (F.col("period") == first_day).alias("new")
-    )
+    rule_set = RuleSet(rules)
+    before = in_period_order(["user_id", "word"]).rowsBetween(Window.unboundedPreceding, -1)
+    masks = (
+        rule_set.users(_numbered(views, DAY), ["period"])
+        .withColumn("known_bits", or_zero(F.bit_or("bits").over(before)).bitwiseAND(F.col("bits")))
+        .groupBy("period", "word", "bits", "known_bits")
+        .count()
+    )
+    counted = rule_set.name(masks).selectExpr("segment", "period", "count", "getbit(known_bits, bit) = 0 AS is_new")
     span = views.agg(F.sequence(DAY.number(F.min("received_at")), DAY.number(F.max("received_at")))).scalar()
     calendar = rules.select("segment", F.explode(span).alias("period"))
     days = (
         counted.unionByName(calendar, allowMissingColumns=True)
         .groupBy("segment", "period")
-        .agg(F.count_if("active").alias("active_users"), F.count_if("new").alias("new_users"))
+        .agg(or_zero(F.sum("count")).alias("active_users"), sum_where("is_new", "count").alias("new_users"))
     )
     return days.select(
         "segment",

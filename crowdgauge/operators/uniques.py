@@ -4,22 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import sketches
 from crowdgauge.functions.segments import EVERYONE, Segments, holds, per_segment
-
-
-def views_by_user(views: DataFrame, by: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """The `views` of each group, user and set of attributes, with a user's rows in one partition.
-
-    Counting first shrinks a busy user to a few rows. These can then be copied into any number of
-    overlapping segments, and counted distinctly in each, without shuffling the copies.
-    """
-    counted = views.groupBy(*by, "user_id", *attributes).agg(F.count("*").alias("views"))
-    return counted.repartition(*by, "user_id")
+from crowdgauge.operators.rules import count_segments
+from crowdgauge.sources.constants import constant_table
 
 
 def member_spans(views: DataFrame, segments: Segments, by: Sequence[str] = ()) -> DataFrame:
@@ -41,12 +34,11 @@ def user_cube(views: DataFrame, codes: Mapping[str, Sequence[str]], by: Sequence
     coded = views.withColumns(
         {name: F.when(F.col(name).isin(*known), F.col(name)).otherwise("other") for name, known in codes.items()}
     )
-    cells = views_by_user(coded, by, list(codes))
-    for name in codes:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(EVERYONE))))
-    return cells.groupBy(*by, *codes).agg(
-        F.sum("views").alias("views"), F.count_distinct("user_id").alias("users")
-    )
+    demands = list(product(*[(*known, "other", None) for known in codes.values()]))
+    schema = ", ".join(["segment int", *[f"{name} string" for name in codes]])
+    cells = constant_table(views.sparkSession, [(number, *cell) for number, cell in enumerate(demands)], schema)
+    counts = count_segments(coded, cells, by).join(cells.fillna(EVERYONE), "segment")
+    return counts.select(*by, *codes, "views", "users")
 
 
 def sketch_rollup(views: DataFrame, levels: Sequence[str], grains: Sequence[str]) -> DataFrame:

@@ -14,12 +14,12 @@ from crowdgauge.operators.bloom_audit import audit_rule_filters, require_no_fals
 from crowdgauge.operators.bloom_build import build_segment_filters, describe_filters
 from crowdgauge.operators.bloom_probe import count_hits, probe_own
 from crowdgauge.operators.parsing import accepted, check_segment_lines
-from crowdgauge.operators.rules import match_rules
+from crowdgauge.operators.rules import match_rules, segment_names, segment_rows
 from crowdgauge.operators.segment_quality import membership_status
 from crowdgauge.plans.records import load_segment_lines
-from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.scratch import materialize, output_folder
 from crowdgauge.sources.tables import read_table
+from crowdgauge.sources.text import read_segment_files
 from crowdgauge.sources.versioned import VersionedTable, load, store
 
 
@@ -126,20 +126,14 @@ def merge_filters(spark: SparkSession, data_dir: str, output: str | None = None)
     lines = read_table(spark, data_dir, "segment_lines")
     line_count, dates = lines.agg(F.count("*"), F.collect_set("delivered_on")).first()
     shape = FilterShape.standard(line_count)
-    names = constant_table(
-        spark, [(name, day) for name in DEFAULT_SEGMENTS for day in dates], "segment string, delivered_on date"
-    )
+    segments = segment_names(spark, DEFAULT_SEGMENTS)
+    names = segments.withColumn("delivered_on", F.explode(F.lit(dates).cast("array<date>")))
     rows = accepted(check_segment_lines(lines))
-    members = bloom_build.segment_rows(rows, DEFAULT_SEGMENTS)
+    members = segment_rows(rows, DEFAULT_SEGMENTS)
 
     deliveries = store(bloom_build.build_filters(members, "user_key", names, shape), f"{folder}/deliveries")
     merged = store(bloom_build.accumulate_filters(deliveries, "delivered_on", dates), f"{folder}/filters")
-
-    joined_on = members.groupBy("segment", "user_key").agg(F.min("delivered_on").alias("joined_on"))
-    as_of_each_date = joined_on.withColumn("delivered_on", F.explode(F.lit(dates).cast("array<date>")))
-    rebuilt = materialize(
-        bloom_build.build_filters(as_of_each_date.where("joined_on <= delivered_on"), "user_key", names, shape)
-    )
+    rebuilt = materialize(bloom_build.build_filters_as_of(members, "user_key", segments, shape, "delivered_on", dates))
     return (
         describe_filters(rebuilt)
         .join(count_hits(rows.select("user_key").distinct(), "user_key", merged), names.columns, "left")
@@ -158,7 +152,7 @@ def rebuild_stale_filters(spark: SparkSession, data_dir: str, output: str | None
     folder = output_folder(spark, output)
     lines = read_table(spark, data_dir, "segment_lines")
     members = materialize(membership_status(accepted(check_segment_lines(lines)), DEFAULT_SEGMENTS))
-    names = constant_table(spark, [[name] for name in DEFAULT_SEGMENTS], "segment string")
+    names = segment_names(spark, DEFAULT_SEGMENTS)
     shape = FilterShape.standard(lines.count())
 
     filters = VersionedTable(spark, f"{folder}/filters")

@@ -15,6 +15,7 @@ from crowdgauge.functions.segments import DEFAULT_SEGMENTS
 from crowdgauge.operators import bloom_build, bloom_probe
 from crowdgauge.operators.newcomers import count_newcomers
 from crowdgauge.operators.parsing import accepted, check_view_ids
+from crowdgauge.operators.rules import segment_rows
 from crowdgauge.plans.filter_building import store_profile_filters, store_provider_filters
 from crowdgauge.sources.messages import POSITION
 from crowdgauge.sources.scratch import materialize, output_folder
@@ -34,7 +35,7 @@ def bloom_tag(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def filter_flagged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The id-only views of each segment, by its filter's flag."""
     flags = {name: f"in_{name}" for name in DEFAULT_SEGMENTS}
-    return bloom_build.segment_rows(bloom_tag(spark, data_dir, output), flags).drop(*flags.values())
+    return segment_rows(bloom_tag(spark, data_dir, output), flags).drop(*flags.values())
 
 
 def bloom_semi_join(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS
 from crowdgauge.operators import parsing
-from crowdgauge.operators.bloom_build import segment_rows
+from crowdgauge.operators.rules import segment_rows
 from crowdgauge.sources.messages import POSITION, VIEW_TOPIC, subscribed
 from crowdgauge.sources.scratch import output_folder
 from crowdgauge.sources.tables import read_table

@@ -12,13 +12,16 @@ SQL_DEFAULTS = {
     # Sketch aggregates start sorting their input beyond this many groups per task. A group's three
     # sketches take 12 KB at most, so this allows 100 MB per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Shuffled rows are a few numbers each, so even a small partition is enough work for a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression is a large part of a short batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for the compiled code of every step of a batch, so that the next batch finds it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -70,7 +70,7 @@ class AudienceStream:
         if self._folder.exists("checkpoint"):
             raise StateMismatchError(f"The job in {self._folder.path} has already started from zero")
         self._check_settings()
-        names = self._spec.names
+        names, started_at = self._spec.names, utc_now()
         users = self._starting_users.replace(
             archive.where("user_id IS NOT NULL")
             .select(F.col("user_id").cast("bigint"), *self._spec.flags())
@@ -80,7 +80,8 @@ class AudienceStream:
         all_new = users.selectExpr(
             "*", "1L AS records", "NULL AS rejected", *[f"bigint(in_{name}) AS ever_{name}" for name in names]
         )
-        self._starting_totals.replace(self._as_table(self._count(all_new, previous={})))
+        counts = self._count(all_new, previous={})
+        self._starting_totals.replace(self._as_table({**counts, "started_at": started_at, "finished_at": utc_now()}))
 
     def start(
         self, checked: DataFrame, interval: str | None = EVERY_SECOND, tagger: Tagger | None = None
@@ -145,6 +146,7 @@ class AudienceStream:
             rows = rows.withColumn("new_overlap", is_in_all & ~was_in_all)
             added_up = ("malformed", *[f"records_{name}" for name in spec.names])
             measures = [or_zero(F.sum(name)).alias(name) for name in added_up]
+            measures += [F.count_if(f"in_{name}").alias(f"exact_{name}_batch") for name in spec.names]
             measures += [F.count_if(f"new_{name}").alias(f"exact_{name}_new") for name in spec.totals]
         else:
             rows = batch
@@ -198,7 +200,7 @@ class AudienceStream:
         return [name for name in self._spec.count_columns if name.endswith("_total")]
 
     def _as_table(self, report: Report) -> DataFrame:
-        return constant_table(self._spark, [[report.get(name) for name in self._columns]], self._reports.schema)
+        return constant_table(self._spark, [[report[name] for name in self._columns]], self._reports.schema)
 
 
 def utc_now() -> datetime:

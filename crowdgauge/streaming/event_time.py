@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdgauge.functions.columns import computed_once, sum_where
 from crowdgauge.functions.fields import parse_wire_time
 from crowdgauge.functions.periods import MINUTE, utc_clock_time, utc_instant
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, EVERYONE, Segments
-from crowdgauge.functions.columns import sum_where
 from crowdgauge.operators.parsing import check_views
 from crowdgauge.operators.report import ReportSpec
 from crowdgauge.operators.upsert import KeyedTable, persisted
@@ -70,7 +70,7 @@ class ViewingMinutes:
             .when(viewed < received - F.lit(self._max_late), "stale")
             .when(viewed > received + F.lit(self._max_early), "future")
         )
-        timed = checked.withColumn("viewed_at", F.explode(F.array(parse_wire_time("ts_raw"))))
+        timed = checked.select("*", computed_once(viewed_at=parse_wire_time("ts_raw")))
         return timed.withColumn("reason", F.coalesce("reason", fault))
 
     def _is_stored(self, batch_id: int) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.segments import Segments, holds
 from crowdgauge.operators.bloom_probe import FilterBank
-from crowdgauge.operators.joins import broadcast_limit, measured_bytes
+from crowdgauge.operators.joins import broadcast_limit, measured_bytes, shuffle_tasks
 from crowdgauge.operators.report import ReportSpec
 from crowdgauge.operators.upsert import persisted
 from crowdgauge.sources.scratch import materialize
@@ -62,8 +62,7 @@ def _stream_join(table: DataFrame, on: str, table_bytes: int) -> Iterator[Tagger
     if table_bytes <= broadcast_limit(spark):
         yield lambda sightings: sightings.join(F.broadcast(table), on, "left")
         return
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with persisted(table.repartition(tasks, on).sortWithinPartitions(on)) as partitioned:
+    with persisted(table.repartition(shuffle_tasks(spark), on).sortWithinPartitions(on)) as partitioned:
         yield lambda sightings: _combine_repeats(sightings).join(partitioned.hint("merge"), on, "left")
 
 

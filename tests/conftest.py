@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -63,13 +63,27 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes session settings until the test ends."""
+    before: dict[str, str | None] = {}
+
+    def change(values: dict[str, str]) -> None:
+        for setting, value in values.items():
+            before.setdefault(setting, spark.conf.get(setting, None))
+            spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in before.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+def either_join(request: pytest.FixtureRequest, settings) -> str:
     """Run a test as it is, and again as if every table were too large to broadcast."""
-    settings = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     if request.param == "shuffle":
-        for setting, value in settings.items():
-            spark.conf.set(setting, value)
-    yield request.param
-    for setting in settings:
-        spark.conf.unset(setting)
+        settings({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return request.param

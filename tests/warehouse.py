@@ -61,6 +61,14 @@ def write_tables(path: Path, **tables: Sequence[tuple]) -> Warehouse:
     return Warehouse(path)
 
 
+def forget_last_confirmation(output: str) -> None:
+    """Leave a stream job as if it had crashed after storing its last batch, so that it gets it again."""
+    commits = Path(output) / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
