@@ -15,10 +15,11 @@ from crowdgauge.functions.periods import GRAINS
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
 from crowdgauge.functions.sketches import DEFAULT_PRECISION
 from crowdgauge.operators import parsing
+from crowdgauge.operators.bloom_build import describe_filters
 from crowdgauge.operators.report import ReportSpec, audience_report
 from crowdgauge.operators.report_text import batch_text, report_log
 from crowdgauge.plans.catalog import JOBS
-from crowdgauge.plans.filter_building import build_filters_from_files
+from crowdgauge.plans.filter_building import build_filters_from_files, merge_into_stored
 from crowdgauge.plans.records import load_segment_files
 from crowdgauge.session import build_session
 from crowdgauge.sources import messages
@@ -97,6 +98,11 @@ def build_filters(spark: SparkSession, args: Namespace) -> None:
     summary.show(truncate=False)
 
 
+def merge_filters(spark: SparkSession, args: Namespace) -> None:
+    """Fold the filters of further deliveries into stored ones, and show how full they now are."""
+    describe_filters(merge_into_stored(spark, args.output, args.filters)).show(truncate=False)
+
+
 def publish_views(spark: SparkSession, args: Namespace) -> None:
     """Send archived views to a Kafka topic. Those that a line cannot carry go to the table `rejected`."""
     encoded = parsing.encode_views(spark.read.parquet(args.table))
@@ -160,6 +166,10 @@ def _parser() -> ArgumentParser:
     options.add_argument("--seed", type=int, default=STANDARD_SEED)
     _add_segment_option(options)
 
+    options = add(merge_filters)
+    options.add_argument("--filters", required=True, nargs="+", metavar="FOLDER", help="outputs of build-filters")
+    options.add_argument("--output", required=True, metavar="FOLDER", help="whose filters are extended")
+
     options = add(publish_views)
     options.add_argument("--table", required=True, help="Parquet archive of views")
     options.add_argument("--brokers", required=True)

@@ -9,9 +9,7 @@ of an uncut filter.
 from __future__ import annotations
 
 import math
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -91,8 +89,7 @@ def size_class(num_bits: Column) -> Column:
 
 def key_hash(key: ColumnOrName, seed: ColumnOrName) -> Column:
     """The hash that places a key, null for a null key. Keys are hashed as text: 7 equals "7"."""
-    text = as_column(key).cast("string")
-    return F.when(text.isNotNull(), F.xxhash64(seed, text))
+    return F.when(F.isnotnull(key), F.xxhash64(seed, as_column(key).cast("string")))
 
 
 def block_number(hashed: ColumnOrName, num_bits: ColumnOrName) -> Column:

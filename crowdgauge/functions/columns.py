@@ -26,6 +26,11 @@ def or_zero(count: ColumnOrName) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
+def summed(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column under its own name, 0 if it has no values."""
+    return [or_zero(F.sum(name)).alias(name) for name in names]
+
+
 def sum_where(condition: ColumnOrName, amount: ColumnOrName) -> Column:
     """Aggregate: the sum of `amount` over the rows that meet the condition, 0 if there are none."""
     return or_zero(F.sum(F.when(as_column(condition), as_column(amount))))

@@ -27,7 +27,8 @@ def audit_rule_filters(filters: DataFrame, rules: DataFrame, profiles: DataFrame
 
     # Users with equal profiles are members of the same segments, so they are judged together.
     kinds = probes.groupBy("has_profile", *attributes).count()
-    members = match_rules(kinds.where("has_profile"), rules).groupBy("segment").agg(F.sum("count").alias("probed_members"))
+    member_kinds = match_rules(kinds.where("has_profile"), rules)
+    members = member_kinds.groupBy("segment").agg(F.sum("count").alias("probed_members"))
     accepted = probe_all(probes, "user_id", filters).groupBy("segment", "has_profile", *attributes).count()
     is_member = F.col("has_profile") & all_of(
         F.isnull(f"rule.{name}") | F.col(name).eqNullSafe(F.col(f"rule.{name}")) for name in attributes

@@ -30,16 +30,24 @@ def name_columns(filters: DataFrame) -> list[str]:
     return [name for name in filters.columns if name not in (*SHAPE_COLUMNS, "block", "bitmap", "members")]
 
 
-def build_filters(members: DataFrame, key: str, names: DataFrame, shape: FilterShape) -> DataFrame:
-    """One filter per row of `names`, holding the non-null keys of the members with that name."""
-    keys = members.where(F.isnotnull(key)).select(*names.columns, key).distinct()
-    routed = _route_to_blocks(keys.select("*", *shape.columns()), key, names.select("*", *shape.columns()))
-    return _fill_blocks(routed, shape.num_hashes)
+def build_filters(
+    members: DataFrame, key: str, names: DataFrame, shape: FilterShape, *, repeats: bool = True
+) -> DataFrame:
+    """One filter per row of `names`, holding the non-null keys of the members with that name.
 
+    If no filter's keys have `repeats`, saying so saves a shuffle.
+    """
+    keys = members.where(F.isnotnull(key)).select(*names.columns, key)
+    shaped = (keys.distinct() if repeats else keys).select("*", *shape.columns())
+    return _fill_blocks(_route_to_blocks(shaped, key, names.select("*", *shape.columns())), shape.num_hashes)
 
-def build_segment_filters(rows: DataFrame, key: str, segments: Segments, shape: FilterShape) -> DataFrame:
+
+def build_segment_filters(
+    rows: DataFrame, key: str, segments: Segments, shape: FilterShape, *, repeats: bool = True
+) -> DataFrame:
     """One filter per segment, holding the keys of the rows that match it."""
-    return build_filters(segment_rows(rows, segments), key, segment_names(rows.sparkSession, segments), shape)
+    names = segment_names(rows.sparkSession, segments)
+    return build_filters(segment_rows(rows, segments), key, names, shape, repeats=repeats)
 
 
 def build_filters_as_of(

@@ -65,7 +65,8 @@ class FilterBank:
         joined = join_blocks(placed) if join_blocks else lookup(placed, self.blocks, ["_block"], self.size_bytes)
         hashes = self.shape.num_hashes
         flags = {f"in_{name}": bloom.block_accepts(f"_words_{i}", hashes) for i, name in enumerate(self.names)}
-        return _with_bits(joined.select("*", *self.shape.columns()), hashes).select(*rows.columns, computed_once(**flags))
+        shaped = joined.select("*", *self.shape.columns())
+        return _with_bits(shaped, hashes).select(*rows.columns, computed_once(**flags))
 
 
 def tag(rows: DataFrame, key: str, filters: DataFrame, names: Sequence[str]) -> DataFrame:

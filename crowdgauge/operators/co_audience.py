@@ -72,8 +72,8 @@ def count_shared(packed: DataFrame) -> DataFrame:
     own_words = users.selectExpr("words", "posexplode(words) AS (position, own)")
     items = unpack(own_words.selectExpr("own.*", "slice(words, 1, position + 1) AS partners"))
     half = count_bits(items.selectExpr("slot AS own_slot", "inline(partners)"), "own_slot").where("slot <= own_slot")
-    mirrored = half.selectExpr("stack(2, own_slot, slot, nullif(slot, own_slot), own_slot) AS (slot_a, slot_b)", "shared_users")
-    return mirrored.where("slot_a IS NOT NULL")
+    both_orders = "stack(2, own_slot, slot, nullif(slot, own_slot), own_slot) AS (slot_a, slot_b)"
+    return half.selectExpr(both_orders, "shared_users").where("slot_a IS NOT NULL")
 
 
 def describe_pairs(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -52,10 +52,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     tasks = shuffle_tasks(rows.sparkSession)
     loads = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / loads.agg(F.sum("_rows")).scalar()
-    hot = F.broadcast(loads.select(F.struct(*on).alias("_key"), F.ceil(share * tasks).alias("_copies")).where("_copies > 1"))
+    hot = loads.select(F.struct(*on).alias("_key"), F.ceil(share * tasks).alias("_copies")).where("_copies > 1")
 
     def with_copies(side: DataFrame) -> DataFrame:
-        keyed = side.withColumn("_key", F.struct(*on)).join(hot, "_key", "left")
+        keyed = side.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
         return keyed.drop("_key").fillna(1, "_copies")
 
     spread = with_copies(rows).withColumn("_salt", F.spark_partition_id() % F.col("_copies"))

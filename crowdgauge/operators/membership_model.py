@@ -13,8 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,16 +48,14 @@ def user_features(visits: DataFrame, counts: DataFrame) -> DataFrame:
     """
     user = [name for name in visits.columns if name not in ("site", "asset_id")]
     sites = counts.where("asset_id IS NULL").selectExpr("site", "users AS site_users", "members AS site_members")
+    prior = ASSET_PRIOR_USERS
     rated = (
         visits.join(sites, "site", "left")
         .join(counts, ["site", "asset_id"], "left")
         .fillna(0, ["site_users", "site_members", "users", "members"])
-        .withColumns({"own_label": F.expr("coalesce(known, 0)"), "own_count": F.expr("int(known IS NOT NULL)")})
-        .withColumn("site_rate", F.expr("(site_members - own_label + 1) / (site_users - own_count + 2)"))
-        .withColumn(
-            "asset_rate",
-            F.expr(f"(members - own_label + {ASSET_PRIOR_USERS} * site_rate) / (users - own_count + {ASSET_PRIOR_USERS})"),
-        )
+        .withColumns({"own": F.expr("coalesce(known, 0)"), "counted": F.expr("int(known IS NOT NULL)")})
+        .withColumn("site_rate", F.expr("(site_members - own + 1) / (site_users - counted + 2)"))
+        .withColumn("asset_rate", F.expr(f"(members - own + {prior} * site_rate) / (users - counted + {prior})"))
     )
     per_site = rated.groupBy(*user, "site").agg(
         F.expr("max(site_rate) AS site_rate"),
@@ -86,7 +84,10 @@ class MembershipModel:
         # One featureless user of each label keeps the fit defined when a label is missing.
         prior = visits.sparkSession.range(2, numPartitions=1).selectExpr("id", *["0D" for _ in FEATURES])
         examples = features.where("known IS NOT NULL").select("known", *FEATURES).union(prior)
-        regression = LogisticRegression(labelCol="known", family="binomial", regParam=1e-3, tol=1e-5)
+        # With so few features, this solver needs a handful of passes where a gradient method needs dozens.
+        regression = GeneralizedLinearRegression(
+            family="binomial", labelCol="known", predictionCol="probability", regParam=1e-3, tol=1e-3
+        )
         regression.fit(_with_vector(examples)).save(f"{self._table.path}/{name}")
         self._table.publish(version)
         return features
@@ -97,9 +98,8 @@ class MembershipModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add each user's `probability` of being a member, by the stored model."""
-        model = LogisticRegressionModel.load(f"{self._table.path}/{self._table.notes()['regression']}")
-        scored = model.transform(_with_vector(features))
-        return scored.select(*features.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+        model = GeneralizedLinearRegressionModel.load(f"{self._table.path}/{self._table.notes()['regression']}")
+        return model.transform(_with_vector(features)).drop("features")
 
 
 def prediction_quality(scored: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:

@@ -31,19 +31,22 @@ def count_newcomers(
     """
     active = materialize(views.select(period, "user_id").dropna().distinct())
     dates, users = active.agg(F.sort_array(F.collect_set(period)), sketches.upper_bound("user_id")).first()
-    stored = seen.notes()
-    shape = FilterShape(**stored["shape"]) if stored else FilterShape.for_rate(capacity or HEADROOM * users, false_positive_rate)
+    notes = seen.notes()
+    new_shape = FilterShape.for_rate(capacity or HEADROOM * users, false_positive_rate)
+    shape = FilterShape(**notes["shape"]) if notes else new_shape
     names = constant_table(views.sparkSession, [[day] for day in dates], f"{period} date")
-    changes = build_filters(active, "user_id", names, shape).drop("members")
-    if stored:
+    changes = build_filters(active, "user_id", names, shape, repeats=False).drop("members")
+    if notes:
         changes = changes.unionByName(seen.read())
-        dates = sorted({*dates, *map(date.fromisoformat, stored["dates"])})
+        dates = sorted({*dates, *map(date.fromisoformat, notes["dates"])})
 
-    notes = {"shape": asdict(shape), "dates": [day.isoformat() for day in dates]}
-    version = seen.stage(accumulate_filters(changes, period, dates), notes=notes)
+    version = seen.stage(
+        accumulate_filters(changes, period, dates),
+        notes={"shape": asdict(shape), "dates": [day.isoformat() for day in dates]},
+    )
     filters = seen.read(version=version)
-    if (stored or capacity) and describe_filters(filters).where(F.col("false_positive_rate") > false_positive_rate).first():
-        raise ValueError(f"The filter at {seen.path} is too small for these users")
+    if notes or capacity:
+        _require_room(filters, false_positive_rate)
     seen.publish(version)
 
     calendar = F.lit(dates).cast("array<date>")
@@ -54,3 +57,8 @@ def count_newcomers(
         .groupBy(period)
         .agg(F.count("*").alias("active_users"), F.count_if(~F.col("accepted")).alias("approx_new_users"))
     )
+
+
+def _require_room(filters: DataFrame, false_positive_rate: float) -> None:
+    if too_full := describe_filters(filters).where(F.col("false_positive_rate") > false_positive_rate).first():
+        raise ValueError(f"The filter is too small for these users: {too_full}")

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions import sketches
 from crowdgauge.functions.segments import Segments
-from crowdgauge.operators.co_audience import count_shared, describe_pairs, side
+from crowdgauge.operators.co_audience import count_shared, describe_pairs
 from crowdgauge.operators.report import ReportSpec
 from crowdgauge.operators.rules import RuleSet, sketch_segments
 from crowdgauge.sources.scratch import materialize
 
 
-def segment_pairs(rules: DataFrame) -> DataFrame:
-    """The frame of an overlap report: each two rule names once, as `segment_a` before `segment_b`."""
-    later = Window.orderBy("segment").rowsBetween(1, Window.unboundedFollowing)
-    listed = rules.select(F.col("segment").alias("segment_a"), F.collect_list("segment").over(later).alias("later"))
-    return listed.select("segment_a", F.explode("later").alias("segment_b"))
+def segment_pairs(segments: DataFrame) -> DataFrame:
+    """The rows of an overlap report, from one summary row per `segment`.
+
+    Each two segments come once, with the columns of the first in name order as `_a` and the other's as `_b`.
+    """
+    earlier = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    as_a, as_b = ([F.col(name).alias(f"{name}_{letter}") for name in segments.columns] for letter in "ab")
+    listed = segments.withColumn("_earlier", F.collect_list(F.struct(*as_a)).over(earlier))
+    return listed.select(F.inline("_earlier"), *as_b)
 
 
 def estimated_segment_overlap(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For each two rules, the estimated users of either, of their union and of their overlap."""
-    sketched = sketch_segments(views, rules).select("segment", "sketch")
-    pairs = segment_pairs(rules).join(side(sketched, "a"), "segment_a").join(side(sketched, "b"), "segment_b")
+    pairs = segment_pairs(sketch_segments(views, rules).select("segment", "sketch"))
     return pairs.select(
         "segment_a",
         "segment_b",
@@ -38,14 +41,9 @@ def exact_segment_overlap(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For each two rules, the exact users of either and of both, and their Jaccard similarity."""
     rule_set = RuleSet(rules)
     matrix = materialize(describe_pairs(count_shared(rule_set.users(views)), rule_set.catalogue))
-    sizes = matrix.where("segment_a = segment_b").selectExpr("segment_a AS segment", "shared_users AS users")
-    pairs = (
-        segment_pairs(rules)
-        .join(side(sizes, "a"), "segment_a", "left")
-        .join(side(sizes, "b"), "segment_b", "left")
-        .join(matrix, ["segment_a", "segment_b"], "left")
-        .fillna(0)
-    )
+    diagonal = matrix.where("segment_a = segment_b").selectExpr("segment_a AS segment", "shared_users AS users")
+    sizes = rule_set.catalogue.select("segment").join(diagonal, "segment", "left")
+    pairs = segment_pairs(sizes).join(matrix, ["segment_a", "segment_b"], "left").fillna(0)
     return pairs.select("segment_a", "segment_b", "users_a", "users_b", "shared_users", jaccard())
 
 

@@ -69,7 +69,7 @@ def fail_on_rejects(checked: DataFrame) -> DataFrame:
 
 def _split(rows: DataFrame, column: str, separator: str, layout: tuple[str, ...]) -> DataFrame:
     split = rows.select("*", computed_once(_fields=fields.split_fields(column, separator, len(layout))))
-    return split.select(*rows.columns, *[F.get("_fields", position).alias(name) for position, name in enumerate(layout)])
+    return split.select(*rows.columns, *[F.get("_fields", index).alias(name) for index, name in enumerate(layout)])
 
 
 def _check_payload(split: DataFrame, last_required: str) -> DataFrame:

@@ -60,18 +60,25 @@ class ReportSpec:
         """All that has a lifetime total. The overlap has no count per period."""
         return [*self.names, OVERLAP] if self.overlapping else self.names
 
+    @property
+    def modes(self) -> list[str]:
+        return [mode for mode, wanted in (("exact", self.exact), ("approx", self.approx)) if wanted]
+
     @property
     def count_columns(self) -> list[str]:
         """The report's columns of users, such as `exact_male_batch` and `approx_overlap_total`."""
-        modes = [mode for mode, wanted in (("exact", self.exact), ("approx", self.approx)) if wanted]
         return [
             f"{mode}_{name}_{span}"
-            for mode in modes
+            for mode in self.modes
             for name in self.totals
             for span in ("batch", "total")
             if (name, span) != (OVERLAP, "batch")
         ]
 
+    @property
+    def total_columns(self) -> list[str]:
+        return [f"{mode}_{name}_total" for mode in self.modes for name in self.totals]
+
     def flags(self, user: str = "user_id") -> list[Column]:
         """One column `in_<name>` for each of `names`. A row without a user is in none."""
         has_user = F.isnotnull(user)
@@ -133,7 +140,7 @@ def report_from_activity(activity: DataFrame, spec: ReportSpec, by: Sequence[str
     report = periods.withColumns(counts)
     if spec.approx:
         report = report.withColumns(estimates(spec))
-    idle = {name: 0 for name in ("records", *spec.count_columns) if not name.endswith("_total")}
+    idle = {name: 0 for name in ("records", *spec.count_columns) if name not in spec.total_columns}
     return fill_gaps(report.select(*by, "period", "records", *spec.count_columns), idle, by)
 
 
@@ -149,7 +156,7 @@ def estimates(spec: ReportSpec) -> dict[str, Column]:
 def audience_totals(
     events: DataFrame, spec: ReportSpec = ESTIMATED, *, key: str = "user_id", by: Sequence[str] = ()
 ) -> DataFrame:
-    """The report without periods: per group, `records` and the columns that end in `_total`."""
+    """The report without periods: per group, `records` and the specification's `total_columns`."""
     activity = events.select(*by, F.lit(1).alias("records"), F.col(key).alias("user_id"), *spec.flags(key))
     measures = [or_zero(F.sum("records")).alias("records")]
     if spec.exact:
@@ -161,7 +168,7 @@ def audience_totals(
     if spec.approx:
         totals = totals.withColumns({f"so_far_{name}": F.col(f"sketch_{name}") for name in spec.names})
         totals = totals.withColumns(estimates(spec))
-    return totals.select(*by, "records", *[name for name in spec.count_columns if name.endswith("_total")])
+    return totals.select(*by, "records", *spec.total_columns)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

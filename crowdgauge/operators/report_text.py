@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdgauge.functions.periods import utc_clock_time
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, OVERLAP
 from crowdgauge.operators.report import ReportSpec
 
@@ -16,8 +17,10 @@ LINE_FORMAT = "OUT: %s: %d"
 START_MARKER = "---Start New Batch---"
 END_MARKER = "---End Batch---"
 RECORDS_LABEL = "Total records processed"
+BATCH_LABEL = "{mode} distinct {users} this batch"
+TOTAL_LABEL = "{mode} distinct {users} overall"
+OVERLAP_LABEL = "{mode} intersection {users}"
 SEGMENT_WORDS = {"all": "ids", "male": "males", "age_18_34": "18-34s"}
-SPAN_WORDS = {"batch": "this batch", "total": "overall"}
 DEFAULT_OVERLAP_WORDS = "18-34 males"
 
 
@@ -26,32 +29,34 @@ def labels(spec: ReportSpec) -> dict[str, str]:
     is_default = set(spec.overlapping) == set(DEFAULT_SEGMENTS)
     overlap_words = DEFAULT_OVERLAP_WORDS if is_default else " and ".join(spec.overlapping)
     named = {"records": RECORDS_LABEL}
-    for column in spec.count_columns:
-        mode, rest = column.split("_", 1)
-        name, span = rest.rsplit("_", 1)
-        if name == OVERLAP:
-            named[column] = f"{mode.title()} intersection {overlap_words}"
-        else:
-            named[column] = f"{mode.title()} distinct {SEGMENT_WORDS.get(name, name)} {SPAN_WORDS[span]}"
+    for mode in sorted(spec.modes):
+        for name in spec.names:
+            words = {"mode": mode.title(), "users": SEGMENT_WORDS.get(name, name)}
+            named[f"{mode}_{name}_batch"] = BATCH_LABEL.format(**words)
+            named[f"{mode}_{name}_total"] = TOTAL_LABEL.format(**words)
+        if spec.overlapping:
+            named[f"{mode}_{OVERLAP}_total"] = OVERLAP_LABEL.format(mode=mode.title(), users=overlap_words)
     return named
 
 
 def report_lines(report: DataFrame, spec: ReportSpec) -> DataFrame:
     """One row per period and count: `period`, `line_no` from 1, and the `line`."""
-    lines = [F.format_string(LINE_FORMAT, F.lit(label), column) for column, label in labels(spec).items()]
-    numbered = report.select("period", F.posexplode(F.array(*lines)).alias("position", "line"))
+    numbered = report.select("period", F.posexplode(F.array(*_lines(spec))).alias("position", "line"))
     return numbered.select("period", (F.col("position") + 1).alias("line_no"), "line")
 
 
 def report_log(report: DataFrame, spec: ReportSpec) -> DataFrame:
-    """The lines in reading order, each period between two markers that carry the wall-clock time."""
-    lines = [F.format_string(LINE_FORMAT, F.lit(label), column) for column, label in labels(spec).items()]
-    stamp = F.concat(F.lit("period "), "period", F.lit(", written "), F.current_timestamp())
+    """The lines in reading order, each period between two markers that carry the UTC wall-clock time."""
+    stamp = F.concat(F.lit("period "), "period", F.lit(", written "), utc_clock_time(F.current_timestamp()))
     start, end = (F.concat_ws(" ", F.lit(marker), stamp) for marker in (START_MARKER, END_MARKER))
-    return report.orderBy("period").select(F.explode(F.array(start, *lines, end)).alias("line"))
+    return report.orderBy("period").select(F.explode(F.array(start, *_lines(spec), end)).alias("line"))
 
 
 def batch_text(report: Mapping[str, Any], spec: ReportSpec) -> str:
     """The console text of one stream batch's report."""
     lines = [LINE_FORMAT % (label, report[column]) for column, label in labels(spec).items()]
     return "\n".join([f"{START_MARKER} {report['started_at']}", *lines, f"{END_MARKER} {report['finished_at']}"])
+
+
+def _lines(spec: ReportSpec) -> list[Column]:
+    return [F.format_string(LINE_FORMAT, F.lit(label), column) for column, label in labels(spec).items()]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdgauge.functions import sketches
+from crowdgauge.functions.columns import summed
 from crowdgauge.functions.segments import Segments, holds, per_segment
 from crowdgauge.operators.co_audience import WORD_BITS, number_items, slot_bits, unpack
 from crowdgauge.sources.constants import constant_table
@@ -64,7 +65,8 @@ class RuleSet:
         self._fits_one_word = len(self._first_rules) <= WORD_BITS
         if self._fits_one_word:
             numbered = [(*rule, slot) for slot, rule in enumerate(self._first_rules)]
-            self._rules = constant_table(rules.sparkSession, numbered, StructType(list(rules.schema)).add("slot", "long"))
+            schema = StructType(list(rules.schema)).add("slot", "long")
+            self._rules = constant_table(rules.sparkSession, numbered, schema)
         else:
             self._rules = number_items(rules)
         self.catalogue = self._rules.select("segment", "slot")
@@ -72,7 +74,7 @@ class RuleSet:
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add a `word` and its `bits`. Over the copies of a row, each matching rule's bit is set once."""
         if self._fits_one_word:
-            bits = reduce(Column.bitwiseAND, map(self._rules_content_with, self._attributes))
+            bits = reduce(Column.bitwiseAND, map(self._satisfied_rules, self._attributes))
             return rows.withColumns({"word": F.lit(0).cast("bigint"), "bits": bits})
         matched = match_rules(rows, self._rules.select(F.col("slot").alias("segment"), *self._attributes))
         return matched.select(*rows.columns, *slot_bits("segment"))
@@ -82,11 +84,15 @@ class RuleSet:
         marked = self.mark(views.where("user_id IS NOT NULL"))
         return marked.groupBy(*by, "user_id", "word").agg(F.bit_or("bits").alias("bits"))
 
-    def name(self, marked: DataFrame) -> DataFrame:
-        """One copy of each row, with `bit` and `segment` columns, for every bit that it has set."""
-        return unpack(marked).join(self.catalogue, "slot")
+    def name(self, marked: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+        """One copy of each row, with `bit` and `segment` columns, for every bit that it has set.
 
-    def _rules_content_with(self, attribute: str) -> Column:
+        With `keep_unmatched`, every rule also gets a row of nulls, so that it survives an aggregate.
+        """
+        named = unpack(marked).join(self.catalogue, "slot")
+        return named.unionByName(self.catalogue, allowMissingColumns=True) if keep_unmatched else named
+
+    def _satisfied_rules(self, attribute: str) -> Column:
         """The bits of the rules that demand either nothing of the attribute, or the row's value."""
 
         def bits(value) -> Column:
@@ -100,27 +106,28 @@ class RuleSet:
 def sketch_segments(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule: `segment`, its `views`, and the `sketch` of its users (null if it has no views).
 
-    Each view goes into one sketch, that of its attributes. Only those sketches meet the rules.
+    Each view goes into one sketch, that of its combination of rules. Only those sketches are merged.
     """
-    cells = views.groupBy(*rule_attributes(rules)).agg(
-        F.count("*").alias("views"), sketches.sketch("user_id").alias("sketch")
+    rule_set = RuleSet(rules)
+    masks = (
+        rule_set.mark(views)
+        .groupBy("word", "bits")
+        .agg(F.count("*").alias("views"), sketches.sketch("user_id").alias("sketch"))
     )
-    matched = (
-        match_rules(cells, rules)
+    return (
+        rule_set.name(masks, keep_unmatched=True)
         .groupBy("segment")
-        .agg(F.sum("views").alias("views"), F.hll_union_agg("sketch").alias("sketch"))
+        .agg(*summed("views"), F.hll_union_agg("sketch").alias("sketch"))
     )
-    return rules.select("segment").join(matched, "segment", "left").fillna(0, "views")
 
 
 def count_segments(views: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact `views` and `users` for every group and segment that has views."""
+    """Exact `views` and `users` for every rule, or for every group and rule that has views."""
     rule_set = RuleSet(rules)
     each_view = rule_set.mark(views).selectExpr(*by, "word", "bits", "1L AS views", "0L AS users")
     each_user = rule_set.users(views, by).selectExpr(*by, "word", "bits", "0L AS views", "1L AS users")
-    totals = [F.sum("views").alias("views"), F.sum("users").alias("users")]
-    masks = each_view.union(each_user).groupBy(*by, "word", "bits").agg(*totals)
-    return rule_set.name(masks).groupBy(*by, "segment").agg(*totals)
+    masks = each_view.union(each_user).groupBy(*by, "word", "bits").agg(*summed("views", "users"))
+    return rule_set.name(masks, keep_unmatched=not by).groupBy(*by, "segment").agg(*summed("views", "users"))
 
 
 def segment_shares(views: DataFrame, rules: DataFrame) -> DataFrame:
@@ -128,10 +135,5 @@ def segment_shares(views: DataFrame, rules: DataFrame) -> DataFrame:
     # A nameless rule without demands counts the whole audience in the same pass.
     nameless = views.sparkSession.range(1, numPartitions=1).drop("id")
     counts = count_segments(views, rules.unionByName(nameless, allowMissingColumns=True))
-    complete = (
-        counts.unionByName(rules.selectExpr("segment", "0L AS views", "0L AS users"))
-        .groupBy("segment")
-        .agg(F.sum("views").alias("views"), F.sum("users").alias("users"))
-    )
     share = F.try_divide("users", F.max("users").over(Window.partitionBy()))
-    return complete.withColumn("audience_share", share).where("segment IS NOT NULL")
+    return counts.withColumn("audience_share", share).where("segment IS NOT NULL")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import fields
-from crowdgauge.functions.columns import sum_where
+from crowdgauge.functions.columns import computed_once, sum_where, summed
 from crowdgauge.functions.segments import AGE_BANDS, GENDERS, Segments, holds, per_segment
+from crowdgauge.sources.constants import constant_table
 
 MATCH_STATUSES = ("matched", "other_spelling", "missing")
 
@@ -37,24 +38,25 @@ def match_rate(ids: DataFrame, segment_rows: DataFrame) -> DataFrame:
 
     A key is `matched` as written, has only an `other_spelling` of its number there, or is `missing`.
     """
-    sent = ids.groupBy("user_id", "user_key").agg(F.count("*").alias("views"))
-    listed = segment_rows.select(fields.to_user_id("user_key").alias("user_id"), "user_key").dropna().distinct()
-    numbers = listed.select("user_id").distinct()
-    status = F.when(F.col("as_written"), "matched").when(F.col("as_number"), "other_spelling").otherwise("missing")
-    looked_up = (
-        sent.join(listed.withColumn("as_written", F.lit(True)), ["user_id", "user_key"], "left")
-        .join(numbers.withColumn("as_number", F.lit(True)), "user_id", "left")
-        .withColumn("status", status)
+    sent = ids.selectExpr("user_id", "user_key", "1 AS views", "false AS listed")
+    listed = segment_rows.select(computed_once(user_id=fields.to_user_id("user_key")), "user_key")
+    keys = (
+        sent.union(listed.dropna().selectExpr("*", "0", "true"))
+        .groupBy("user_id", "user_key")
+        .agg(F.sum("views").alias("views"), F.bool_or("listed").alias("listed"))
     )
-    totals = [
-        F.struct(
-            F.lit(name).alias("match_status"),
-            F.count_if(F.col("status") == name).alias("user_keys"),
-            sum_where(F.col("status") == name, "views").alias("views"),
-        )
-        for name in MATCH_STATUSES
-    ]
-    return looked_up.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    numbers = keys.groupBy("user_id").agg(
+        F.expr("if(bool_or(listed), 'other_spelling', 'missing') AS status_of_rest"),
+        F.expr("count_if(listed AND views > 0) AS matched_keys"),
+        F.expr("sum(if(listed, views, 0)) AS matched_views"),
+        F.expr("count_if(NOT listed) AS other_keys"),
+        F.expr("sum(if(listed, 0, views)) AS other_views"),
+    )
+    statuses = numbers.selectExpr(
+        "stack(2, 'matched', matched_keys, matched_views, status_of_rest, other_keys, other_views)"
+    ).toDF("match_status", "user_keys", "views")
+    zeros = constant_table(ids.sparkSession, [(status, 0, 0) for status in MATCH_STATUSES], statuses.schema)
+    return statuses.union(zeros).groupBy("match_status").agg(*summed("user_keys", "views"))
 
 
 def compare_with_profiles(views: DataFrame, profiles: DataFrame, segments: Segments) -> DataFrame:
@@ -73,9 +75,8 @@ def compare_with_profiles(views: DataFrame, profiles: DataFrame, segments: Segme
         "no_profile_declared": "declared_{0} AND profiled_{0} IS NULL",
         "no_profile_other": "NOT declared_{0} AND profiled_{0} IS NULL",
     }
-    counts = declared.join(profiled, "user_id", "left").agg(
-        *[F.expr(f"count_if({test.format(name)}) AS {case}_{name}") for name in segments for case, test in cases.items()]
-    )
+    tallies = [f"count_if({test.format(name)}) AS {case}_{name}" for name in segments for case, test in cases.items()]
+    counts = declared.join(profiled, "user_id", "left").selectExpr(*tallies)
     return counts.select(per_segment(segments, **{case: f"{case}_{{}}".format for case in cases}))
 
 

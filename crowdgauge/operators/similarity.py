@@ -74,7 +74,8 @@ def overlap_clusters(
     items = catalogue.join(roots, item, "left").select(item, cluster)
     sizes = items.groupBy("cluster_id").agg(F.count("*").alias("cluster_items"))
     reach = audiences.join(roots, item, "left").groupBy(cluster).agg(F.count_distinct("user_id").alias("cluster_users"))
-    return items.join(sizes, "cluster_id").join(reach, "cluster_id").select(item, "cluster_id", "cluster_items", "cluster_users")
+    described = items.join(sizes, "cluster_id").join(reach, "cluster_id")
+    return described.select(item, "cluster_id", "cluster_items", "cluster_users")
 
 
 def _widest_users(audiences: DataFrame, limit: int, min_items: int) -> list[int]:

@@ -97,6 +97,7 @@ def heavy_users(views: DataFrame, min_share: float = 0.001, mergers: int = 256)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.count("*").alias("views"))
     )
+    # Grouped by a constant, since an ungrouped aggregate would also run when there is nothing to merge.
     merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("views").alias("total_views")
     )

@@ -40,7 +40,8 @@ class KeyedTable:
     """A stored table that holds each key once.
 
     `merge` gives, for every other column, the aggregate that combines a stored value with a new one.
-    If `part` is set, an expression of the keys, a load rewrites only the parts that it touches.
+    If `part` is set, an expression that cuts the keys into small groups, a load rewrites only the parts
+    that it touches.
     """
 
     storage: VersionedTable
@@ -71,4 +72,5 @@ class KeyedTable:
         return stored.unionByName(changes).groupBy(*self.keys).agg(*merged)
 
     def _write(self, rows: DataFrame, notes: Mapping[str, Any] | None) -> None:
-        self.storage.publish(self.storage.stage(rows, self.part, keep_other_parts=True, notes=notes))
+        one_file_per_part = rows if self.part is None else rows.repartition(self.part)
+        self.storage.publish(self.storage.stage(one_file_per_part, self.part, keep_other_parts=True, notes=notes))

@@ -1,4 +1,4 @@
-"""DuckDB subqueries that several reference statements share."""
+"""DuckDB subqueries that the statements of several jobs share."""
 
 _NUMBER = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN try_cast({0} AS BIGINT) END"
 

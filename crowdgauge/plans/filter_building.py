@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,15 +81,15 @@ def store_profile_filters(
     """Store and reload the standard filters of the user table."""
     profiles = read_table(spark, data_dir, "user_profiles")
     shape = FilterShape.standard(profiles.count())
-    return store(build_segment_filters(profiles, "user_id", segments, shape), f"{output}/filters")
+    return store(build_segment_filters(profiles, "user_id", segments, shape, repeats=False), f"{output}/filters")
 
 
 def store_rule_filters(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Store and reload one filter of the user table per defined segment, empty segments included."""
     profiles, rules = read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "segment_rules")
     shape = FilterShape.fitted(profiles.count())
-    filters = bloom_build.build_filters(match_rules(profiles, rules), "user_id", rules.select("segment"), shape)
-    return store(filters, f"{output}/filters")
+    members, names = match_rules(profiles, rules), rules.select("segment")
+    return store(bloom_build.build_filters(members, "user_id", names, shape, repeats=False), f"{output}/filters")
 
 
 def save_filters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -143,6 +144,17 @@ def merge_filters(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def merge_into_stored(spark: SparkSession, output: str, others: Sequence[str]) -> DataFrame:
+    """Fold the stored filters of other output folders, such as a new delivery's, into those of `output`.
+
+    Folding the same filters in twice changes nothing. Filters of another shape fail the job, which leaves
+    the current version in place.
+    """
+    table = VersionedTable(spark, f"{output}/filters")
+    parts = [load(spark, f"{folder}/filters") for folder in ([output, *others] if table.current() else others)]
+    return table.replace(bloom_build.merge_filters(*parts))
+
+
 def rebuild_stale_filters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Filters of each key's latest delivery only, since merged filters cannot forget a former member.
 
@@ -156,7 +168,8 @@ def rebuild_stale_filters(spark: SparkSession, data_dir: str, output: str | None
     shape = FilterShape.standard(lines.count())
 
     filters = VersionedTable(spark, f"{folder}/filters")
-    candidate = filters.stage(bloom_build.build_filters(members.where("is_current"), "user_key", names, shape))
+    rebuilt = bloom_build.build_filters(members.where("is_current"), "user_key", names, shape, repeats=False)
+    candidate = filters.stage(rebuilt)
     counts = (
         probe_own(members, "user_key", filters.read(version=candidate))
         .groupBy("segment")

@@ -61,7 +61,8 @@ def bloom_suppress_list(
     folder = output_folder(spark, output)
     listed = read_table(spark, data_dir, "audience_lists").where(F.col("list_name") == list_name)
     shape = FilterShape.for_rate(listed.agg(sketches.upper_bound("user_id")).first()[0], false_positive_rate)
-    filters = store(bloom_build.build_segment_filters(listed, "user_id", {"listed": "true"}, shape), f"{folder}/filters")
+    built = bloom_build.build_segment_filters(listed, "user_id", {"listed": "true"}, shape)
+    filters = store(built, f"{folder}/filters")
     views = read_table(spark, data_dir, "page_views").select(*_VIEW_COLUMNS)
     return store(bloom_probe.drop_members(views, "user_id", filters, "listed"), f"{folder}/views")
 

@@ -9,8 +9,9 @@ TRUE_TAGS = f"""
 
 TRUE_FLAGGED_VIEWS = f"""
     SELECT segment, topic, partition_no, msg_offset, user_key, user_id
-    FROM (SELECT *, unnest(['male', 'age_18_34']) AS segment, unnest([in_male, in_age_18_34]) AS flag FROM ({TRUE_TAGS}))
-    WHERE flag"""
+    FROM (
+        SELECT *, unnest(['male', 'age_18_34']) AS segment, unnest([in_male, in_age_18_34]) AS flag FROM ({TRUE_TAGS})
+    ) WHERE flag"""
 
 TRUE_MEMBER_VIEWS = """
     SELECT user_id, asset_id, received_at FROM page_views

@@ -4,8 +4,9 @@ from crowdgauge.plans.common_sql import ASSET_USERS, SITE_VIEWS, matching_rules
 
 SEGMENT_OVERLAP = f"""
     WITH members AS (SELECT DISTINCT segment, user_id FROM {matching_rules("page_views")} WHERE user_id IS NOT NULL),
-    sizes AS (SELECT segment, count(user_id) AS users FROM segment_rules LEFT JOIN members USING (segment) GROUP BY ALL),
-    shared AS (
+    sizes AS (
+        SELECT segment, count(user_id) AS users FROM segment_rules LEFT JOIN members USING (segment) GROUP BY ALL
+    ), shared AS (
         SELECT a.segment AS segment_a, b.segment AS segment_b, count(*) AS users
         FROM members a JOIN members b USING (user_id) GROUP BY ALL
     )

@@ -6,6 +6,7 @@ the classes in `crowdgauge.streaming` or the command line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
@@ -34,6 +35,8 @@ from crowdgauge.streaming.runner import BACKLOG, EVERY_SECOND
 from crowdgauge.streaming.series import ReportSeries
 from crowdgauge.streaming.tagging import Tagger, filter_tagger, lookup_tagger
 
+_DRILL_CRASH = "Stopped on purpose by the recovery drill"
+
 
 class StreamJob(Protocol):
     def start(self, rows: DataFrame, interval: str | None, /) -> StreamingQuery: ...
@@ -55,7 +58,9 @@ def stream_exact_audience_report(
     return _count_views(spark, data_dir, AudienceStream(spark, output_folder(spark, output), EXACT, strict=strict))
 
 
-def stream_bloom_report(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def stream_bloom_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Estimated unique users of id-only views, with segments from the provider's stored filters."""
     return _count_ids_by_filters(spark, data_dir, output_folder(spark, output), ESTIMATED, strict)
 
@@ -77,37 +82,38 @@ def stream_lookup_report(spark: SparkSession, data_dir: str, output: str | None
 def stream_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Exact lifetime users that span the archive and the stream, and how many the stream added."""
     job = AudienceStream(spark, output_folder(spark, output), EXACT)
-    job.warm_start(read_table(spark, data_dir, "page_views"))
+    if not job.is_warm():
+        job.warm_start(read_table(spark, data_dir, "page_views"))
     total = "exact_{}_total".format
     before = job.starting_totals().select(per_segment(EXACT.totals, archive_users=total))
     after = _count_views(spark, data_dir, job).select(per_segment(EXACT.totals, total_users=total))
     return before.join(after, "segment").withColumn("added_users", F.col("total_users") - F.col("archive_users"))
 
 
-def stream_restart_recovery(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def stream_restart_recovery(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
     """A recovery drill: crash the exact job once in mid-batch, restart it and reconcile its reports.
 
     The crash comes after a report is stored and before its batch is confirmed. Per segment, the new users
     of all reports must still add up to the last report's total.
     """
     folder = output_folder(spark, output)
-    crashes: list[int] = []
+    views = check_views(_paced_view_topic(spark, data_dir, folder, batches))
 
-    def crash_once(report: Report) -> None:
-        if not crashes:
-            crashes.append(report["batch_id"])
-            raise InterruptedError("Stopped on purpose by the recovery drill")
+    def crash(report: Report) -> None:
+        if report["batch_id"] == batches // 2:
+            raise InterruptedError(_DRILL_CRASH)
 
-    for stream in _replay(spark, data_dir, "view_messages", folder, batches):
-        views = check_views(subscribed(stream, VIEW_TOPIC))
-        try:
-            AudienceStream(spark, folder, EXACT, on_report=crash_once).start(views, BACKLOG).awaitTermination()
-        except StreamingQueryException as error:
-            if "recovery drill" not in str(error):
-                raise
-            AudienceStream(spark, folder, EXACT).start(views, BACKLOG).awaitTermination()
-
-    sums = AudienceStream(spark, folder, EXACT).reports().agg(
+    try:
+        AudienceStream(spark, folder, EXACT, on_report=crash).start(views, BACKLOG).awaitTermination()
+    except StreamingQueryException as error:
+        if _DRILL_CRASH not in str(error):
+            raise
+    restarted = AudienceStream(spark, folder, EXACT)
+    restarted.start(views, BACKLOG).awaitTermination()
+
+    sums = restarted.reports().agg(
         *[F.sum(f"records_{name}").alias(f"records_{name}") for name in EXACT.names],
         *[F.sum(f"exact_{name}_new").alias(f"new_{name}") for name in EXACT.names],
         *[F.max_by(f"exact_{name}_total", "batch_id").alias(f"total_{name}") for name in EXACT.names],
@@ -148,9 +154,8 @@ def stream_running_exact_overlap(
 def stream_batches(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """The start time, end time and record count of each one-second batch of the view topic."""
     folder = output_folder(spark, output)
-    stream = paced_replay(spark, table_path(data_dir, "view_messages"), MESSAGE_SCHEMA, f"{folder}/replay", batches)
     job = BatchTimes(spark, folder)
-    query = job.start(subscribed(stream, VIEW_TOPIC), EVERY_SECOND)
+    query = job.start(_paced_view_topic(spark, data_dir, folder, batches), EVERY_SECOND)
     try:
         query.processAllAvailable()
     finally:
@@ -247,7 +252,12 @@ def _view_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribed(_follow(spark, data_dir, "view_messages"), VIEW_TOPIC)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int | None):
+def _paced_view_topic(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
+    archive = table_path(data_dir, "view_messages")
+    return subscribed(paced_replay(spark, archive, MESSAGE_SCHEMA, f"{folder}/replay", batches), VIEW_TOPIC)
+
+
+def _replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int | None) -> Iterator[DataFrame]:
     return replay(spark, table_path(data_dir, table), SCHEMAS[table], f"{folder}/replay", batches)
 
 

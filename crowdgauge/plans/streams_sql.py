@@ -42,7 +42,8 @@ _BY_SEGMENT = """(
 )"""
 
 WARM_START_TOTALS = f"""
-    SELECT segment, archive.users AS archive_users, total.users AS total_users, total_users - archive_users AS added_users
+    SELECT segment, archive.users AS archive_users, total.users AS total_users,
+           total_users - archive_users AS added_users
     FROM {_BY_SEGMENT.format(audience_totals("page_views", "exact"))} archive
     JOIN {_BY_SEGMENT.format(audience_totals(_ARCHIVE_AND_TOPIC, "exact"))} total USING (segment)"""
 
@@ -60,7 +61,8 @@ VIEWS_PER_KEY = f"""
     SELECT user_key, count(*) AS views FROM {VIEW_FIELDS} WHERE topic = 'site_views' AND len(f) >= 2 GROUP BY ALL"""
 
 TRUE_USERS_PER_SECOND = f"""
-    SELECT date_trunc('second', received_at) AS period, count(*) AS records, count(DISTINCT user_id) AS approx_all_batch,
+    SELECT date_trunc('second', received_at) AS period, count(*) AS records,
+           count(DISTINCT user_id) AS approx_all_batch,
            count(DISTINCT user_id) FILTER (gender = 'M') AS approx_male_batch,
            count(DISTINCT user_id) FILTER (age_band = '18-34') AS approx_age_18_34_batch
     FROM {TOPIC_VIEWS} GROUP BY period"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdgauge.functions.periods import utc_clock_time
 from crowdgauge.sources.tables import MESSAGE_SCHEMA
@@ -26,12 +27,15 @@ def topic_names(topics: str) -> list[str]:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    max_batch_files: int | None = None,
 ) -> DataFrame:
-    """Follow a Parquet folder or file. Without `max_batch_bytes`, a batch takes all that is there."""
-    reader = spark.readStream.schema(schema)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    """Follow a Parquet folder or file. Give one limit at most; with none, a batch takes all that is there."""
+    limits = {"maxBytesPerTrigger": max_batch_bytes, "maxFilesPerTrigger": max_batch_files}
+    reader = spark.readStream.schema(schema).options(**{name: limit for name, limit in limits.items() if limit})
     # The file source refuses the path of a single file, but takes a pattern that matches just it.
     return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path)
 

@@ -14,8 +14,6 @@ from crowdgauge.sources.files import Folder
 from crowdgauge.sources.messages import MAX_BATCH_BYTES, stream_parquet
 from crowdgauge.sources.versioned import VersionedTable
 
-_FILE_BYTES = 128 * 2**20
-
 
 def replay(
     spark: SparkSession, path: str, schema: str, staging: str, slices: int | None = None
@@ -48,15 +46,19 @@ def replay(
         yield stream
 
 
-def paced_replay(spark: SparkSession, path: str, schema: str, staging: str, slices: int) -> DataFrame:
-    """One stream that hands the archive to a running job in about so many batches, in no set order."""
-    staged = VersionedTable(spark, staging)
-    if staged.current() is None:
-        files = max(slices, math.ceil(Folder(spark, path).size() / _FILE_BYTES))
-        staged.replace(spark.read.schema(schema).parquet(path).repartition(files), notes={"files": files})
-    (folder,) = staged.folders()
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(staged.notes()["files"] / slices))
-    return reader.parquet(folder)
+def paced_replay(spark: SparkSession, path: str, schema: str, staging: str, batches: int) -> DataFrame:
+    """One stream that hands the archive to a running job in at least so many batches, in no set order.
+
+    A batch is made of whole files, so an archive with too few of them is first copied into more.
+    """
+    archive = spark.read.schema(schema).parquet(path)
+    files = len(archive.inputFiles())
+    if files < batches:
+        staged = VersionedTable(spark, staging)
+        if staged.current() is None:
+            staged.replace(archive.repartition(batches))
+        (path,) = staged.folders()
+    return stream_parquet(spark, path, schema, max_batch_bytes=None, max_batch_files=max(1, files // batches))
 
 
 def write_time_slices(rows: DataFrame, path: str, slices: int) -> None:

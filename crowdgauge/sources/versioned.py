@@ -57,6 +57,8 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """The latest published version, if there is one."""
+        if self._published and not self._versions.exists(_file_name(self._published[-1].number + 1)):
+            return self._published[-1]
         names = self._versions.names()
         return Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
 
@@ -105,7 +107,7 @@ class VersionedTable:
 
     def publish(self, version: Version) -> None:
         """Make a staged version current. Fails if another writer has published in the meantime."""
-        self._versions.create_text(_file_name(version), json.dumps(asdict(version)))
+        self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
         self._published.append(version)
         if len(self._published) > self._keep:
             self._retire(self._published.popleft(), successor=self._published[0])
@@ -123,7 +125,7 @@ class VersionedTable:
         return version
 
     def _retire(self, version: Version, successor: Version) -> None:
-        self._versions.remove(_file_name(version))
+        self._versions.remove(_file_name(version.number))
         live_writes = {folder.split("/")[0] for folder in successor.parts.values()}
         for folder in set(version.parts.values()) - set(successor.parts.values()):
             write = folder.split("/")[0]
@@ -133,8 +135,8 @@ class VersionedTable:
                     self._written.discard(write)
 
 
-def _file_name(version: Version) -> str:
-    return f"{version.number:012d}.json"
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def store(rows: DataFrame, path: str, part: Column | None = None, **options: Any) -> DataFrame:

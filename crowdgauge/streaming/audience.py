@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge.functions import sketches
-from crowdgauge.functions.columns import or_zero, sum_where
+from crowdgauge.functions.columns import or_zero, sum_where, summed
 from crowdgauge.operators.report import ESTIMATED, ReportSpec, all_of, estimates
 from crowdgauge.operators.upsert import persisted
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.files import Folder
 from crowdgauge.sources.messages import stream_parquet
 from crowdgauge.sources.versioned import VersionedTable
-from crowdgauge.streaming.runner import EVERY_SECOND, StateMismatchError, start_stream
+from crowdgauge.streaming.runner import EVERY_SECOND, StateMismatchError, start_stream, utc_now
 from crowdgauge.streaming.sightings import carry_rejects, reject_log, rejects_of, users_of, with_history
 from crowdgauge.streaming.sinks import BatchLog, discard
 from crowdgauge.streaming.tagging import Tagger, tagged_spec
@@ -80,7 +79,7 @@ class AudienceStream:
         all_new = users.selectExpr(
             "*", "1L AS records", "NULL AS rejected", *[f"bigint(in_{name}) AS ever_{name}" for name in names]
         )
-        counts = self._count(all_new, previous={})
+        counts = count_batch(all_new, self._spec, previous={})
         self._starting_totals.replace(self._as_table({**counts, "started_at": started_at, "finished_at": utc_now()}))
 
     def start(
@@ -105,7 +104,7 @@ class AudienceStream:
 
     def starting_totals(self) -> DataFrame:
         """The totals that a warm start began with."""
-        return self._starting_totals.read().select(*self._total_columns())
+        return self._starting_totals.read().select(*self._spec.total_columns)
 
     def totals(self) -> DataFrame:
         """One row: `records` and `malformed` over all batches, and the totals after the last."""
@@ -114,8 +113,8 @@ class AudienceStream:
             start = self.starting_totals().withColumn("batch_id", F.lit(-1))
             reports = reports.unionByName(start, allowMissingColumns=True)
         return reports.agg(
-            *[or_zero(F.sum(name)).alias(name) for name in ("records", "malformed")],
-            *[or_zero(F.max_by(name, "batch_id")).alias(name) for name in self._total_columns()],
+            *summed("records", "malformed"),
+            *[or_zero(F.max_by(name, "batch_id")).alias(name) for name in self._spec.total_columns],
         )
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +123,7 @@ class AudienceStream:
             return
         started_at = utc_now()
         with persisted(batch):
-            counts = self._count(batch, self._report_before(batch_id))
+            counts = count_batch(batch, self._spec, self._report_before(batch_id))
             if counts["malformed"] and self._strict:
                 raise MalformedMessageError(f"Malformed input in strict mode: {rejects_of(batch).first()}")
             if counts["malformed"]:
@@ -135,36 +134,6 @@ class AudienceStream:
         if self._on_report:
             self._on_report(report)
 
-    def _count(self, batch: DataFrame, previous: Report) -> Report:
-        """Reduce a batch to one row, and carry on the previous report's totals."""
-        spec = self._spec
-        malformed = F.count("rejected").alias("malformed")
-        if spec.exact:
-            rows = users_of(batch, spec.names, also=[malformed])
-            was_in_all = all_of(F.col(f"known_{name}") for name in spec.overlapping)
-            is_in_all = all_of(F.col(f"ever_{name}") > 0 for name in spec.overlapping)
-            rows = rows.withColumn("new_overlap", is_in_all & ~was_in_all)
-            added_up = ("malformed", *[f"records_{name}" for name in spec.names])
-            measures = [or_zero(F.sum(name)).alias(name) for name in added_up]
-            measures += [F.count_if(f"in_{name}").alias(f"exact_{name}_batch") for name in spec.names]
-            measures += [F.count_if(f"new_{name}").alias(f"exact_{name}_new") for name in spec.totals]
-        else:
-            rows = batch
-            measures = [malformed, *[sum_where(f"in_{n}", "records").alias(f"records_{n}") for n in spec.names]]
-        summary = rows.agg(*measures, *(spec.sketches() if spec.approx else []))
-        if spec.approx:
-            so_far = {
-                f"so_far_{name}": sketches.union(f"sketch_{name}", F.lit(previous.get(f"so_far_{name}")).cast("binary"))
-                for name in spec.names
-            }
-            summary = summary.withColumns(so_far).withColumns(estimates(spec))
-
-        counts = summary.first().asDict()
-        counts["records"] = counts["records_all"]
-        for name in spec.totals if spec.exact else ():
-            counts[f"exact_{name}_total"] = previous.get(f"exact_{name}_total", 0) + counts[f"exact_{name}_new"]
-        return counts
-
     def _report_before(self, batch_id: int) -> Report:
         if self._latest.get("batch_id") == batch_id - 1:
             return self._latest
@@ -187,25 +156,49 @@ class AudienceStream:
 
     def _check_settings(self) -> None:
         """Totals only mean something if every batch behind them was counted in the same way."""
-        spec = self._spec
-        settings = json.dumps(
-            {"counts": spec.count_columns, "overlap": spec.overlapping, "precision": spec.precision}
-        )
+        settings = json.dumps({**vars(self._spec), "overlap": self._spec.overlapping}, default=str)
         if not self._folder.exists("settings.json"):
             self._folder.create_text("settings.json", settings)
         elif (stored := self._folder.read_text("settings.json")) != settings:
             raise StateMismatchError(f"The job in {self._folder.path} was started with {stored}, not {settings}")
 
-    def _total_columns(self) -> list[str]:
-        return [name for name in self._spec.count_columns if name.endswith("_total")]
-
     def _as_table(self, report: Report) -> DataFrame:
         return constant_table(self._spark, [[report[name] for name in self._columns]], self._reports.schema)
 
 
-def utc_now() -> datetime:
-    """The wall-clock time, as a `timestamp_ntz` column holds it."""
-    return datetime.now(UTC).replace(tzinfo=None)
+def count_batch(batch: DataFrame, spec: ReportSpec, previous: Report) -> Report:
+    """Reduce a batch of sightings to its one report row, carrying on the totals of the previous one."""
+    rows, measures = _exact_measures(batch, spec) if spec.exact else (batch, _record_measures(spec))
+    if spec.approx:
+        earlier = {name: F.lit(previous.get(f"so_far_{name}")).cast("binary") for name in spec.names}
+        so_far = {f"so_far_{name}": sketches.union(f"sketch_{name}", earlier[name]) for name in spec.names}
+        summary = rows.agg(*measures, *spec.sketches()).withColumns(so_far).withColumns(estimates(spec))
+    else:
+        summary = rows.agg(*measures)
+
+    counts = summary.first().asDict()
+    counts["records"] = counts["records_all"]
+    if spec.exact:
+        for name in spec.totals:
+            counts[f"exact_{name}_total"] = previous.get(f"exact_{name}_total", 0) + counts[f"exact_{name}_new"]
+    return counts
+
+
+def _record_measures(spec: ReportSpec) -> list[Column]:
+    records = [sum_where(f"in_{name}", "records").alias(f"records_{name}") for name in spec.names]
+    return [F.count("rejected").alias("malformed"), *records]
+
+
+def _exact_measures(batch: DataFrame, spec: ReportSpec) -> tuple[DataFrame, list[Column]]:
+    """The batch's users, and the aggregates over them that give its records and exact counts."""
+    was_in_overlap = all_of(F.col(f"known_{name}") for name in spec.overlapping)
+    is_in_overlap = all_of(F.col(f"ever_{name}") > 0 for name in spec.overlapping)
+    users = users_of(batch, spec.names, also=[F.count("rejected").alias("malformed")])
+    return users.withColumn("new_overlap", is_in_overlap & ~was_in_overlap), [
+        *summed("malformed", *[f"records_{name}" for name in spec.names]),
+        *[F.count_if(f"in_{name}").alias(f"exact_{name}_batch") for name in spec.names],
+        *[F.count_if(f"new_{name}").alias(f"exact_{name}_new") for name in spec.totals],
+    ]
 
 
 def _report_columns(spec: ReportSpec) -> dict[str, str]:

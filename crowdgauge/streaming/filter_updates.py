@@ -13,7 +13,7 @@ from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments, segment_fl
 from crowdgauge.operators.bloom_build import build_segment_filters, merge_filters
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.versioned import VersionedTable
-from crowdgauge.streaming.runner import EVERY_SECOND, start_stream
+from crowdgauge.streaming.runner import start_stream
 from crowdgauge.streaming.sinks import holds_batch
 
 
@@ -26,7 +26,8 @@ class FilterUpdates:
         self._spark, self._output, self._shape, self._segments = spark, output, shape, segments
         self._filters = VersionedTable(spark, f"{output}/filters")
 
-    def start(self, views: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
+    def start(self, views: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
+        """Start or resume. Any sizeable batch touches most blocks, so long batches are the cheaper ones."""
         flagged = views.where("user_id IS NOT NULL").select("user_id", *segment_flags(self._segments))
         return start_stream(flagged, self._output, self._handle_batch, self._is_stored, interval)
 

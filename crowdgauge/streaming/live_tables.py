@@ -28,9 +28,8 @@ class AssetUniques:
 
     def __init__(self, spark: SparkSession, output: str, segments: Segments = DEFAULT_SEGMENTS) -> None:
         self._output, self._spec = output, ReportSpec(segments)
-        totals = [name for name in self._spec.count_columns if name.endswith("_total")]
         # An asset's records only grow, so its row with the most is the latest.
-        latest = dict.fromkeys(["records", *totals], lambda name: F.max_by(name, "records"))
+        latest = dict.fromkeys(["records", *self._spec.total_columns], lambda name: F.max_by(name, "records"))
         self._table = KeyedTable(VersionedTable(spark, f"{output}/assets"), ["asset_id"], latest)
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:

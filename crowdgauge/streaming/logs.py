@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdgauge.operators.parsing import check_view_ids
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.tables import MESSAGE_SCHEMA
-from crowdgauge.streaming.audience import utc_now
-from crowdgauge.streaming.runner import EVERY_SECOND, start_stream, start_writer
+from crowdgauge.streaming.runner import EVERY_SECOND, start_stream, start_writer, utc_now
 from crowdgauge.streaming.sinks import BatchLog, start_appends
 
 
@@ -58,9 +57,7 @@ class SenderLog:
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
         keys = check_view_ids(messages).select("user_key").dropna()
-        return start_appends(
-            keys, self._log, lambda batch: batch.groupBy("user_key").agg(F.count("*").alias("views")), self._output, interval
-        )
+        return start_appends(keys, self._log, self._count_keys, self._output, interval)
 
     def per_batch(self) -> DataFrame:
         return self._log.read()
@@ -68,3 +65,7 @@ class SenderLog:
     def read(self) -> DataFrame:
         """Each key's views over all batches."""
         return self.per_batch().groupBy("user_key").agg(F.sum("views").alias("views"))
+
+    @staticmethod
+    def _count_keys(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("user_key").agg(F.count("*").alias("views"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,17 +16,23 @@ from crowdgauge.sources.files import Folder
 EVERY_SECOND = "1 second"
 BACKLOG = None
 
-# Used unless the session sets them. RocksDB keeps per-user state off the heap, and its changelog makes
-# a batch upload only what it changed. No job here needs a batch without data.
+# Settings that a stream job runs with, unless the session has its own.
 STREAM_DEFAULTS = {
+    # Per-user state stays off the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Results are written as they change, so none waits for a batch without data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A batch is cached for moments only.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 class StateMismatchError(RuntimeError):
     """The stream position and the stored results do not belong together."""
@@ -49,10 +57,15 @@ def start_stream(
 def start_writer(writer: DataStreamWriter, rows: DataFrame, output: str, interval: str | None) -> StreamingQuery:
     """Start any writer of the rows with its checkpoint in the output folder."""
     timed = writer.trigger(availableNow=True) if interval is BACKLOG else writer.trigger(processingTime=interval)
-    with _stream_defaults(rows.sparkSession):
+    with _SETTINGS_LOCK, _stream_defaults(rows.sparkSession):
         return timed.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
+def utc_now() -> datetime:
+    """The wall-clock time, as a `timestamp_ntz` column holds it."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _check_resumable(checkpoint: Folder, is_stored: Callable[[int], bool]) -> None:
     confirmed, begun = (
         max((int(name) for name in checkpoint.names(log) if name.isdigit()), default=-1)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdgauge.functions.columns import summed
 from crowdgauge.functions.periods import SECOND, Grain
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
 from crowdgauge.operators.parsing import accepted, check_views
@@ -56,35 +59,39 @@ class ReportSeries:
             discard(batch)
             return
         notes = self._reports.storage.notes()
-        open_period = notes.get("open_period")
+        reopened = notes.get("open_period")
         with persisted(batch):
-            flags = [f"in_{name}" for name in self._spec.names]
-            activity = batch.where("period IS NOT NULL").select("period", "user_id", "records", *flags)
-            known = users_of(batch, self._spec.names).where("known_all")
-            known = known.selectExpr("user_id", *[f"known_{name} AS in_{name}" for name in self._spec.names])
-            if open_period is not None:
+            activity, known = self._activity(batch), self._known_users(batch)
+            if reopened is not None:
                 carried = self._open_users.read(version=Version(**notes["open_users"]))
                 activity, known = activity.unionByName(carried), known.unionByName(carried.drop("period", "records"))
 
             first, last = activity.agg(F.min("period"), F.max("period")).first()
-            if open_period is not None and first < open_period:
+            if reopened is not None and first < reopened:
                 raise ValueError(f"Batch {batch_id} goes back in time; this job needs messages in order of arrival")
-            still_open = self._open_users.stage(
-                activity.where(F.col("period") == last)
-                .groupBy("period", "user_id", *flags)
-                .agg(F.sum("records").alias("records"))
-            )
-            self._open_users.publish(still_open)
-
-            with_known = activity.unionByName(known.withColumn("period", F.lit(EARLIER)), allowMissingColumns=True)
-            reports = report_from_activity(with_known, self._spec)
-            if open_period is not None:
-                reports = self._add_totals(reports, self._report_of(open_period))
-            self._reports.upsert(reports, {"batch_id": batch_id, "open_period": last, "open_users": vars(still_open)})
-
-    def _report_of(self, period: int) -> Row:
-        return self._reports.storage.read([str(period // _PERIODS_PER_PART)]).where(F.col("period") == period).first()
-
-    def _add_totals(self, reports: DataFrame, before: Row) -> DataFrame:
-        totals = [f"exact_{name}_total" for name in self._spec.totals]
-        return reports.withColumns({name: F.col(name) + before[name] for name in totals})
+            open_users = self._store_open_users(activity.where(F.col("period") == last))
+
+            earlier = known.withColumn("period", F.lit(EARLIER))
+            reports = report_from_activity(activity.unionByName(earlier, allowMissingColumns=True), self._spec)
+            if reopened is not None:
+                reports = self._add_totals_of(reopened, reports)
+            self._reports.upsert(reports, {"batch_id": batch_id, "open_period": last, "open_users": asdict(open_users)})
+
+    def _activity(self, batch: DataFrame) -> DataFrame:
+        flags = [f"in_{name}" for name in self._spec.names]
+        return batch.where("period IS NOT NULL").select("period", "user_id", "records", *flags)
+
+    def _known_users(self, batch: DataFrame) -> DataFrame:
+        """The batch's returning users, flagged with the segments that they were in before it."""
+        flags = [f"known_{name} AS in_{name}" for name in self._spec.names]
+        return users_of(batch, self._spec.names).where("known_all").selectExpr("user_id", *flags)
+
+    def _store_open_users(self, activity: DataFrame) -> Version:
+        version = self._open_users.stage(activity.groupBy(activity.drop("records").columns).agg(*summed("records")))
+        self._open_users.publish(version)
+        return version
+
+    def _add_totals_of(self, period: int, reports: DataFrame) -> DataFrame:
+        """Turn running counts of the batch's new users into lifetime totals."""
+        stored = self._reports.storage.read([str(period // _PERIODS_PER_PART)]).where(F.col("period") == period).first()
+        return reports.withColumns({name: F.col(name) + stored[name] for name in self._spec.total_columns})

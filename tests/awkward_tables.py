@@ -18,7 +18,7 @@ AGES = [*AGE_BANDS, "18-34", "18-34", None, "", " 18-34", "18–34", "a;b", "a,b
 GENDERS = ["M", "M", "M", "F", "F", "X", None, "", "m", "M ", "M\r", "all"]
 ODD_KEYS = ["007", "+7", "-0", "0" * 30 + "7", "", " 7", "7 ", "7\n", "7.0", "1e3", "٧", "+", '"7"', str(2**63)]
 ODD_TIMES = ["", "time", "20250230 020000", "20250309 020060", "20250309 240000", "20250309 2000", "20250309 020000 "]
-ODD_PAYLOADS = [None, "", ";", ";;;;", "1", "1;7", "1;7;;", "1;7;35-49;;", ";7;;;x", "1,7,18-34,M", "1;;18-34;M", "1;;x"]
+ODD_PAYLOADS = [None, "", ";", ";;;;", "1", "1;7", "1;7;;", "1;7;35-49;;", ";7;;;x", "1,7,65+,M", "1;;18-34;M", "1;;x"]
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -38,7 +38,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "assets": [(i, sites[i % len(sites)], random.choice(["news", "News", None])) for i in range(-1, 75)],
         "segment_rules": [
-            *[(f"{age}/{gender}", age, gender) for age in (*AGE_BANDS, None, "") for gender in ("M", "F", "X", "", None)],
+            *[(f"{age}/{gender}", age, gender) for age in (*AGE_BANDS, None, "") for gender in (*"MFX", "", None)],
             ("male", None, "M"),
             ("Ünder 12", "0-11", None),
             ("", None, None),

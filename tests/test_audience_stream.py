@@ -126,7 +126,8 @@ def test_a_job_does_not_resume_with_other_settings(spark, topic, output, changed
 
 
 def test_a_warm_start_reads_the_archive_once(spark, topic, output):
-    archive = constant_table(spark, [(1, None, "M"), (2, "18-34", "M"), (None, "18-34", "M")], "user_id int, age_band string, gender string")
+    views = [(1, None, "M"), (2, "18-34", "M"), (None, "18-34", "M")]
+    archive = constant_table(spark, views, "user_id int, age_band string, gender string")
     job = AudienceStream(spark, output, EXACT_AND_ESTIMATED)
     job.warm_start(archive)
     assert tuples_of(job.totals()) == [(0, 0, 2, 2, 1, 1, 2, 2, 1, 1)]
@@ -137,7 +138,8 @@ def test_a_warm_start_reads_the_archive_once(spark, topic, output):
     restarted.warm_start(archive.where("raise_error('read again') IS NULL"))
     topic.send("1;1;18-34;F")
     assert tuples_of(topic.count(restarted).totals()) == [(3, 0, 3, 2, 2, 2, 3, 2, 2, 2)]
-    assert tuples_of(restarted.reports().select("batch_id", "exact_all_batch", "approx_all_batch")) == [(0, 2, 2), (1, 1, 1)]
+    batches = restarted.reports().select("batch_id", "exact_all_batch", "approx_all_batch")
+    assert tuples_of(batches) == [(0, 2, 2), (1, 1, 1)]
 
 
 @pytest.mark.parametrize("source", ["filters", "lookup"])

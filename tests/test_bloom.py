@@ -42,7 +42,7 @@ def test_all_members_pass_and_others_at_the_planned_rate(spark, either_join, rat
 
 
 def test_every_way_of_probing_gives_the_same_verdicts(spark, either_join):
-    members = spark.range(9_000).selectExpr("id", "CASE WHEN id < 1 THEN 'one' WHEN id < 400 THEN 'few' ELSE 'many' END AS list")
+    members = spark.range(9_000).selectExpr("id", "if(id < 1, 'one', if(id < 400, 'few', 'many')) AS list")
     filters = materialize(bloom_build.build_sized_filters(members, "id", ["list"], 0.05))
     probes = spark.range(12_000).selectExpr("nullif(id, 11000) AS id")
 
@@ -110,7 +110,8 @@ def test_portable_words_can_be_probed_without_spark(spark, awkward):
     words = {row.word_idx: row.word for row in rows}
 
     def accepts(user):
-        positions = [int(hashlib.md5(f"1:{i}:{user}".encode()).hexdigest()[:15], 16) % rows[0].num_bits for i in range(5)]
+        digests = [hashlib.md5(f"1:{i}:{user}".encode()).hexdigest() for i in range(5)]
+        positions = [int(digest[:15], 16) % rows[0].num_bits for digest in digests]
         return all(words.get(position // 64, 0) >> position % 64 & 1 for position in positions)
 
     for profile in awkward.rows("SELECT * FROM user_profiles"):
@@ -122,8 +123,8 @@ def forgetful_builder(monkeypatch):
     """Returns a function that makes filters leave out half of their members from then on."""
     build = bloom_build.build_filters
 
-    def forgetful(members, key, names, shape):
-        return build(members.where(F.hash(key) > 0), key, names, shape)
+    def forgetful(members, key, *others, **options):
+        return build(members.where(F.hash(key) > 0), key, *others, **options)
 
     return lambda: monkeypatch.setattr(bloom_build, "build_filters", forgetful)
 
@@ -153,7 +154,8 @@ def test_a_rebuild_spares_the_old_version_and_is_published_only_if_sound(spark,
 def test_later_weeks_extend_the_filter_of_users_seen(spark, tmp_path, output):
     def load(day, users):
         views = [(1, user, None, None, None, datetime(2025, 1, day)) for user in users]
-        return tuples_of(filter_probing.bloom_new_users(spark, write_tables(tmp_path / str(day), page_views=views).path, output))
+        tables = write_tables(tmp_path / str(day), page_views=views)
+        return tuples_of(filter_probing.bloom_new_users(spark, tables.path, output))
 
     assert load(6, range(20)) == [(date(2025, 1, 6), 20, 20)]
     assert load(22, range(10, 35)) == load(23, range(10, 35)) == [(date(2025, 1, 20), 25, 15)]

@@ -1,13 +1,15 @@
 """The commands, end to end. All lines are made up for the tests."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from crowdgauge.cli import main
+from crowdgauge.operators.bloom_probe import keep_members
 from crowdgauge.plans import overlaps_sql, streams_sql
 from crowdgauge.plans.catalog import JOBS
 from crowdgauge.sources.versioned import load
 from crowdgauge.streaming.logs import SenderLog
-from tests.warehouse import assert_same_rows
+from tests.warehouse import assert_same_rows, tuples_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -53,6 +55,18 @@ def test_segment_files_tag_an_id_only_stream(tmp_path, output, capsys, source):
     assert "Approx" not in printed
 
 
+def test_deliveries_are_folded_into_stored_filters(spark, tmp_path, output):
+    for name, line, bits in [("first", "1,65+,M", "9000"), ("second", "2,65+,M", "9000"), ("other", "3,65+,M", "9001")]:
+        files = text_folder(tmp_path / f"{name}-files", line)
+        main(["build-filters", "--files", files, "--output", str(tmp_path / name), "--bits", bits])
+
+    for name in ("first", "second", "second"):
+        main(["merge-filters", "--filters", str(tmp_path / name), "--output", output])
+    with pytest.raises(PySparkException, match="different shapes"):
+        main(["merge-filters", "--filters", str(tmp_path / "other"), "--output", output])
+    assert tuples_of(keep_members(spark.range(5), "id", load(spark, f"{output}/filters"), "male")) == [(1,), (2,)]
+
+
 def test_count_fails_without_its_filters(tmp_path, output):
     with pytest.raises(FileNotFoundError):
         main(["count", "--folder", str(tmp_path), "--output", output, "--filters", str(tmp_path / "missing")])

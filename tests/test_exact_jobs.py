@@ -86,4 +86,5 @@ def test_reach_curve_fit(spark, warehouse):
         return true - 1e-9 * max(1, abs(true)), true + 1e-9 * max(1, abs(true))
 
     bounds = dict.fromkeys(["intercept", "slope", "forecast_users"], rounding)
-    assert_within(trends.reach_curve_fit(spark, warehouse.path), warehouse.query(trends_sql.REACH_CURVES), ["site"], bounds)
+    truth = warehouse.query(trends_sql.REACH_CURVES)
+    assert_within(trends.reach_curve_fit(spark, warehouse.path), truth, ["site"], bounds)

@@ -5,7 +5,14 @@ from collections import Counter
 
 import pytest
 
-from crowdgauge.plans import filter_building, filter_building_sql, filter_probing, filter_probing_sql, streams, streams_sql
+from crowdgauge.plans import (
+    filter_building,
+    filter_building_sql,
+    filter_probing,
+    filter_probing_sql,
+    streams,
+    streams_sql,
+)
 from crowdgauge.plans.common_sql import SEGMENT_ROWS, VALID_IDS, standard_bits
 from crowdgauge.plans.uniques_sql import AUDIENCE_SIZE, DEFAULT_SEGMENT_USERS
 from tests.warehouse import above_by, allowed_false_positives, assert_within, rows_of
@@ -50,14 +57,16 @@ def test_merge_filters(spark, warehouse):
     num_bits = warehouse.value(standard_bits("segment_lines"))
     hits = above_by(lambda row: allowed_false_positives(row["members"], keys - row["members"], num_bits))
     truth = warehouse.query(filter_building_sql.TRUE_MERGED_FILTERS)
-    assert_within(filter_building.merge_filters(spark, warehouse.path), truth, ["segment", "delivered_on"], {"hits": hits})
+    merged = filter_building.merge_filters(spark, warehouse.path)
+    assert_within(merged, truth, ["segment", "delivered_on"], {"hits": hits})
 
 
 def test_rebuild_stale_filters(spark, warehouse):
     num_bits = warehouse.value(standard_bits("segment_lines"))
     hits = above_by(lambda row: allowed_false_positives(row["current_members"], row["stale_members"], num_bits))
     truth = warehouse.query(filter_building_sql.TRUE_REBUILT_FILTERS)
-    assert_within(filter_building.rebuild_stale_filters(spark, warehouse.path), truth, ["segment"], {"stale_hits": hits})
+    rebuilt = filter_building.rebuild_stale_filters(spark, warehouse.path)
+    assert_within(rebuilt, truth, ["segment"], {"stale_hits": hits})
 
 
 def test_size_list_filters(spark, warehouse):
@@ -129,7 +138,8 @@ def test_bloom_new_users(spark, warehouse):
         return 0.96 * true - 20, true
 
     truth = warehouse.query(filter_probing_sql.TRUE_NEW_USERS)
-    assert_within(filter_probing.bloom_new_users(spark, warehouse.path), truth, ["week_start"], {"approx": missing_a_few})
+    weeks = filter_probing.bloom_new_users(spark, warehouse.path)
+    assert_within(weeks, truth, ["week_start"], {"approx": missing_a_few})
 
 
 def test_stream_bloom_exact_report(spark, warehouse):

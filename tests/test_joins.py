@@ -17,7 +17,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_is_a_plain_join(skewed, either_join, how):
     rows, table = skewed
-    assert tuples_of(lookup(rows, table, ["key"], measured_bytes(table), how)) == tuples_of(rows.join(table, "key", how))
+    joined = lookup(rows, table, ["key"], measured_bytes(table), how)
+    assert tuples_of(joined) == tuples_of(rows.join(table, "key", how))
 
 
 def test_a_table_is_broadcast_only_within_the_limit(skewed, either_join, capsys):

@@ -66,5 +66,6 @@ def test_held_out_labels_and_declared_genders_are_never_learned(spark, awkward,
 def test_a_stored_model_scores_visits_to_places_it_has_not_seen(spark, awkward, output):
     predict_segment_membership(spark, awkward.path, output)
     model = MembershipModel(VersionedTable(spark, f"{output}/model"))
-    visits = constant_table(spark, [(1, "site1", 12345), (2, "new site", 54321)], "user_id bigint, site string, asset_id bigint")
+    rows = [(1, "site1", 12345), (2, "new site", 54321)]
+    visits = constant_table(spark, rows, "user_id bigint, site string, asset_id bigint")
     assert model.score(model.features(visits)).where("probability BETWEEN 0.01 AND 0.99").count() == 2

@@ -21,7 +21,8 @@ def at(hour):
 
 
 def test_overlap_joins_separate_views_and_idle_hours_repeat_the_totals(spark):
-    views = constant_table(spark, [(42, "65+", "M", at(1)), (None, "18-34", "M", at(1)), (42, "18-34", "F", at(3))], VIEWS)
+    rows = [(42, "65+", "M", at(1)), (None, "18-34", "M", at(1)), (42, "18-34", "F", at(3))]
+    views = constant_table(spark, rows, VIEWS)
     counts = {at(1): (1, 1, 1, 1, 0, 0, 0), at(2): (0, 1, 0, 1, 0, 0, 0), at(3): (1, 1, 0, 1, 1, 1, 1)}
     expected = [(hour, records, *counts[hour], *counts[hour]) for hour, records in zip(counts, (2, 0, 1))]
     assert tuples_of(audience_report(views, HOUR, EXACT_AND_ESTIMATED)) == expected
@@ -74,7 +75,8 @@ def test_sketch_algebra(spark):
 
 def test_heavy_users_among_far_more_users_than_counters(spark):
     user = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2400 = 2 THEN -3 ELSE id END AS user_id"
-    found = {row.user_id: row.approx_views for row in heavy_users(spark.range(0, 600_000, 1, 7).selectExpr(user), mergers=3).collect()}
+    views = spark.range(0, 600_000, 1, 7).selectExpr(user)
+    found = {row.user_id: row.approx_views for row in heavy_users(views, mergers=3).collect()}
     assert found.keys() == {-1, -2}
     assert 200_000 <= found[-1] < 200_300
     assert 601 <= found[-2] < 901

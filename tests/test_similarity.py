@@ -73,11 +73,13 @@ def test_greedy_plan(audiences, memberships, shortlist):
     expected, reached = [], set()
     for step in range(1, 9):
         item = min(audiences, key=lambda item: (-len(audiences[item] - reached), item))
-        expected.append((step, item, len(audiences[item]), len(audiences[item] - reached), len(audiences[item] | reached)))
-        reached |= audiences[item]
+        users = audiences[item]
+        expected.append((step, item, len(users), len(users - reached), len(users | reached)))
+        reached |= users
     assert tuples_of(greedy_plan(memberships, "item", 8, shortlist)) == expected
 
 
 def test_a_plan_ends_when_nobody_is_left(spark):
-    memberships = constant_table(spark, [("b", 1), ("b", 2), ("a", 1), ("a", 2), ("c", 3)], "item string, user_id bigint")
+    rows = [("b", 1), ("b", 2), ("a", 1), ("a", 2), ("c", 3)]
+    memberships = constant_table(spark, rows, "item string, user_id bigint")
     assert tuples_of(greedy_plan(memberships, "item", 10)) == [(1, "a", 2, 2, 2), (2, "c", 1, 1, 3)]

@@ -98,7 +98,7 @@ def test_filters_kept_by_a_stream_equal_filters_built_at_once(spark, awkward, tm
     at_once = build_segment_filters(read_table(spark, awkward.path, "page_views"), "user_id", DEFAULT_SEGMENTS, shape)
 
     assert tuples_of(compare_filters(job.read(), at_once)) == [("age_18_34", 0), ("male", 0)]
-    assert_same_rows(job.views_added(), awkward.query(f"SELECT segment, views FROM ({streams_sql.TRUE_UPDATED_FILTERS})"))
+    assert_same_rows(job.views_added(), awkward.query(streams_sql.TRUE_UPDATED_FILTERS).select(["segment", "views"]))
 
 
 def send_in_turn(spark, folder, job, hours):
