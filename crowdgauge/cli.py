@@ -16,11 +16,12 @@ from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
 from crowdgauge.functions.sketches import DEFAULT_PRECISION
 from crowdgauge.operators import parsing
 from crowdgauge.operators.bloom_build import describe_filters
-from crowdgauge.operators.report import ReportSpec, audience_report
-from crowdgauge.operators.report_text import batch_text, report_log
+from crowdgauge.operators.report import ReportSpec
+from crowdgauge.operators.report_text import batch_text
 from crowdgauge.plans.catalog import JOBS
 from crowdgauge.plans.filter_building import build_filters_from_files, merge_into_stored
 from crowdgauge.plans.records import load_segment_files
+from crowdgauge.plans.reports import store_report
 from crowdgauge.session import build_session
 from crowdgauge.sources import messages
 from crowdgauge.sources.text import read_segment_files
@@ -70,12 +71,16 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the audience report of any event table, as the table `report` and as the text `log`."""
-    spec = _spec(args)
-    users = spark.read.parquet(args.users) if args.users else None
-    events = spark.read.parquet(args.table)
-    rows = audience_report(events, GRAINS[args.period], spec, key=args.key, time=args.time, users=users)
-    stored = store(rows, f"{args.output}/report")
-    store(report_log(stored, spec), f"{args.output}/log", file_format="text")
+    store_report(
+        spark.read.parquet(args.table),
+        args.output,
+        GRAINS[args.period],
+        _spec(args),
+        key=args.key,
+        time=args.time,
+        users=spark.read.parquet(args.users) if args.users else None,
+        as_text=True,
+    )
 
 
 def load_segments(spark: SparkSession, args: Namespace) -> None:

@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames, which know nothing of where their input lies."""
+"""Operators on DataFrames, which know nothing of the warehouse that their input comes from."""

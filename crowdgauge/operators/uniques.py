@@ -37,7 +37,7 @@ def user_cube(views: DataFrame, codes: Mapping[str, Sequence[str]], by: Sequence
     demands = list(product(*[(*known, "other", None) for known in codes.values()]))
     schema = ", ".join(["segment int", *[f"{name} string" for name in codes]])
     cells = constant_table(views.sparkSession, [(number, *cell) for number, cell in enumerate(demands)], schema)
-    counts = count_segments(coded, cells, by).join(cells.fillna(EVERYONE), "segment")
+    counts = count_segments(coded, cells, by).where("views > 0").join(cells.fillna(EVERYONE), "segment")
     return counts.select(*by, *codes, "views", "users")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,15 +13,6 @@ from crowdgauge.sources.scratch import working_folder
 from crowdgauge.sources.versioned import VersionedTable
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached while several actions read them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def split_loads(changes: DataFrame, load: str) -> Iterator[tuple[str, DataFrame]]:
     """Yield each value of a date column, in order and as text, with its rows.
 

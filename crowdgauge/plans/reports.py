@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.periods import DAY, HOUR
+from crowdgauge.functions.periods import DAY, HOUR, Grain
 from crowdgauge.operators import report, report_text
 from crowdgauge.operators.report import EXACT, EXACT_AND_ESTIMATED, ReportSpec
 from crowdgauge.sources.scratch import output_folder
@@ -13,24 +13,37 @@ from crowdgauge.sources.tables import read_table
 from crowdgauge.sources.versioned import store
 
 
-def audience_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hourly and cumulative unique users and overlap, exact beside estimated.
+def store_report(
+    events: DataFrame,
+    output: str,
+    period: Grain = HOUR,
+    spec: ReportSpec = EXACT_AND_ESTIMATED,
+    *,
+    key: str = "user_id",
+    time: str = "received_at",
+    users: DataFrame | None = None,
+    as_text: bool = False,
+) -> DataFrame:
+    """Write the audience report of any event table to `report`, which a rerun replaces.
 
-    Writes `report`, which a rerun replaces.
+    `spec` holds the segments and the switches for exact counts and estimates. With `as_text`, the labelled
+    lines also go to the text files of `log`, in order and with a timed marker before and after every period.
     """
-    hourly = report.audience_report(read_table(spark, data_dir, "page_views"), HOUR, EXACT_AND_ESTIMATED)
-    return store(hourly, f"{output_folder(spark, output)}/report")
+    stored = store(report.audience_report(events, period, spec, key=key, time=time, users=users), f"{output}/report")
+    if as_text:
+        store(report_text.report_log(stored, spec), f"{output}/log", file_format="text")
+    return stored
 
 
-def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The exact hourly report as the labelled lines that operators read, eight for each hour.
+def audience_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hourly and cumulative unique users and overlap, exact beside estimated, written to `report`."""
+    return store_report(read_table(spark, data_dir, "page_views"), output_folder(spark, output))
 
-    Writes the figures to `report`, and the lines to the text files of `log`, in order and with a timed
-    marker before and after every hour.
-    """
-    folder = output_folder(spark, output)
-    hourly = store(report.audience_report(read_table(spark, data_dir, "page_views"), HOUR, EXACT), f"{folder}/report")
-    store(report_text.report_log(hourly, EXACT), f"{folder}/log", file_format="text")
+
+def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The exact hourly report as the labelled lines that operators read, also written to `log`."""
+    views = read_table(spark, data_dir, "page_views")
+    hourly = store_report(views, output_folder(spark, output), spec=EXACT, as_text=True)
     return report_text.report_lines(hourly, EXACT)
 
 

@@ -1,7 +1,7 @@
 """The stream jobs, run over the messages retained in the warehouse until they have caught up.
 
-Run again with the same output, a job goes on from where it stopped. To follow a live source instead, use
-the classes in `crowdgauge.streaming` or the command line.
+Run again with the same output, a job goes on from where it stopped. The commands `count` and `follow` run
+the same jobs on a live broker or folder, with any topics and batch interval.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ _DRILL_CRASH = "Stopped on purpose by the recovery drill"
 
 
 class StreamJob(Protocol):
+    """A job of `crowdgauge.streaming` that keeps one table."""
+
     def start(self, rows: DataFrame, interval: str | None, /) -> StreamingQuery: ...
 
     def read(self) -> DataFrame: ...
@@ -168,7 +170,7 @@ def read_view_stream(
 ) -> DataFrame:
     """Land the messages of the listed topics in `messages`, and sum up the copy per topic and partition."""
     job = MessageArchive(spark, output_folder(spark, output))
-    landed = _catch_up(job, subscribed(_follow(spark, data_dir, "view_messages"), topics))
+    landed = _catch_up(job, [subscribed(_follow(spark, data_dir, "view_messages"), topics)])
     return landed.groupBy("topic", "partition_no").agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("payload")).alias("null_payloads"),
@@ -181,36 +183,38 @@ def read_view_stream(
 
 def stream_views_per_user(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many views each user key sent in total. Each batch's own figures are kept in `views`."""
-    return _catch_up(SenderLog(spark, output_folder(spark, output)), _view_topic(spark, data_dir))
+    return _catch_up(SenderLog(spark, output_folder(spark, output)), [_view_topic(spark, data_dir)])
 
 
 def stream_asset_uniques(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A live table of each asset's estimated lifetime users, per segment and in both."""
-    return _catch_up(AssetUniques(spark, output_folder(spark, output)), _view_topic(spark, data_dir))
+    return _catch_up(AssetUniques(spark, output_folder(spark, output)), [_view_topic(spark, data_dir)])
 
 
 def stream_batch_uniques(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The estimated users of each second alone, overall and per segment: the pulse of the audience."""
-    return _catch_up(PeriodUniques(spark, output_folder(spark, output)), _view_topic(spark, data_dir))
+    return _catch_up(PeriodUniques(spark, output_folder(spark, output)), [_view_topic(spark, data_dir)])
 
 
 def stream_sliding_uniques(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Users active now: the estimated users of id-only views over five minutes, for every minute."""
-    return _catch_up(SlidingUniques(spark, output_folder(spark, output)), _follow(spark, data_dir, "id_messages"))
+    return _catch_up(SlidingUniques(spark, output_folder(spark, output)), [_follow(spark, data_dir, "id_messages")])
 
 
 def stream_carry_forward(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """An unbroken series of exact one-second reports, in which idle seconds carry the totals forward."""
-    return _replay_through(ReportSeries, spark, data_dir, "view_messages", output, batches)
+    folder = output_folder(spark, output)
+    return _catch_up(ReportSeries(spark, folder), _view_topic_in_order(spark, data_dir, folder, batches))
 
 
 def stream_event_time_uniques(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Exact users per minute of viewing time. Stale and wrongly timed views go to `rejected`."""
-    minutes = _replay_through(ViewingMinutes, spark, data_dir, "view_messages", output, batches)
+    folder = output_folder(spark, output)
+    minutes = _catch_up(ViewingMinutes(spark, folder), _view_topic_in_order(spark, data_dir, folder, batches))
     return minutes.drop("overdue_records")
 
 
@@ -218,14 +222,18 @@ def stream_first_seen_users(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Every user once, when first seen, with the asset that brought them."""
-    return _replay_through(FirstSeenFeed, spark, data_dir, "page_views", output, batches).drop("batch_id")
+    folder = output_folder(spark, output)
+    feed = _catch_up(FirstSeenFeed(spark, folder), _in_order(spark, data_dir, "page_views", folder, batches))
+    return feed.drop("batch_id")
 
 
 def stream_overlap_entries(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Every user once, at the moment they have been seen in both segments."""
-    return _replay_through(OverlapFeed, spark, data_dir, "view_messages", output, batches).drop("batch_id")
+    folder = output_folder(spark, output)
+    feed = _catch_up(OverlapFeed(spark, folder), _view_topic_in_order(spark, data_dir, folder, batches))
+    return feed.drop("batch_id")
 
 
 def stream_filter_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -234,7 +242,7 @@ def stream_filter_updates(spark: SparkSession, data_dir: str, output: str | None
     users = profiles.count()
     shape = FilterShape.standard(users)
     job = FilterUpdates(spark, output_folder(spark, output), shape)
-    hits = count_hits(profiles, "user_id", _catch_up(job, _follow(spark, data_dir, "page_views")))
+    hits = count_hits(profiles, "user_id", _catch_up(job, [_follow(spark, data_dir, "page_views")]))
     return job.views_added().join(hits, "segment", "left").select(
         "segment",
         F.lit(shape.num_bits).cast("bigint").alias("num_bits"),
@@ -257,23 +265,17 @@ def _paced_view_topic(spark: SparkSession, data_dir: str, folder: str, batches:
     return subscribed(paced_replay(spark, archive, MESSAGE_SCHEMA, f"{folder}/replay", batches), VIEW_TOPIC)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int | None) -> Iterator[DataFrame]:
+def _in_order(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int | None) -> Iterator[DataFrame]:
     return replay(spark, table_path(data_dir, table), SCHEMAS[table], f"{folder}/replay", batches)
 
 
-def _catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
-    job.start(stream, BACKLOG).awaitTermination()
-    return job.read()
+def _view_topic_in_order(spark: SparkSession, data_dir: str, folder: str, batches: int | None) -> Iterator[DataFrame]:
+    return (subscribed(stream, VIEW_TOPIC) for stream in _in_order(spark, data_dir, "view_messages", folder, batches))
 
 
-def _replay_through(
-    job_type: type, spark: SparkSession, data_dir: str, table: str, output: str | None, batches: int | None
-) -> DataFrame:
-    """Run a job that needs its input in order of arrival. Of messages, it gets the view topic."""
-    folder = output_folder(spark, output)
-    job = job_type(spark, folder)
-    for stream in _replay(spark, data_dir, table, folder, batches):
-        job.start(subscribed(stream, VIEW_TOPIC if "topic" in stream.columns else None), BACKLOG).awaitTermination()
+def _catch_up(job: StreamJob, streams: Iterable[DataFrame]) -> DataFrame:
+    for stream in streams:
+        job.start(stream, BACKLOG).awaitTermination()
     return job.read()
 
 
@@ -295,6 +297,6 @@ def _count_ids_by_filters(spark: SparkSession, data_dir: str, folder: str, spec:
 def _batch_reports(spark: SparkSession, data_dir: str, output: str | None, spec: ReportSpec, batches: int) -> DataFrame:
     folder = output_folder(spark, output)
     job = AudienceStream(spark, folder, spec)
-    for stream in _replay(spark, data_dir, "view_messages", folder, batches):
-        job.start(check_views(subscribed(stream, VIEW_TOPIC)), BACKLOG).awaitTermination()
+    for stream in _view_topic_in_order(spark, data_dir, folder, batches):
+        job.start(check_views(stream), BACKLOG).awaitTermination()
     return job.reports()

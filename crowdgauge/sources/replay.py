@@ -14,6 +14,8 @@ from crowdgauge.sources.files import Folder
 from crowdgauge.sources.messages import MAX_BATCH_BYTES, stream_parquet
 from crowdgauge.sources.versioned import VersionedTable
 
+_FILE_BYTES = 128 * 2**20
+
 
 def replay(
     spark: SparkSession, path: str, schema: str, staging: str, slices: int | None = None
@@ -51,14 +53,15 @@ def paced_replay(spark: SparkSession, path: str, schema: str, staging: str, batc
 
     A batch is made of whole files, so an archive with too few of them is first copied into more.
     """
-    archive = spark.read.schema(schema).parquet(path)
-    files = len(archive.inputFiles())
-    if files < batches:
+    reader = spark.read.schema(schema)
+    if len(reader.parquet(path).inputFiles()) < batches:
         staged = VersionedTable(spark, staging)
         if staged.current() is None:
-            staged.replace(archive.repartition(batches))
+            files = max(batches, Folder(spark, path).size() // _FILE_BYTES)
+            staged.replace(reader.parquet(path).repartition(files))
         (path,) = staged.folders()
-    return stream_parquet(spark, path, schema, max_batch_bytes=None, max_batch_files=max(1, files // batches))
+    files_per_batch = max(1, len(reader.parquet(path).inputFiles()) // batches)
+    return stream_parquet(spark, path, schema, max_batch_bytes=None, max_batch_files=files_per_batch)
 
 
 def write_time_slices(rows: DataFrame, path: str, slices: int) -> None:

@@ -1,8 +1,10 @@
-"""Working space in the cluster's shared checkpoint folder."""
+"""Working space for intermediate results: the cluster's shared checkpoint folder, and the cache."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{working_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows cached while several actions read them. What is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdgauge.functions import sketches
 from crowdgauge.functions.columns import or_zero, sum_where, summed
 from crowdgauge.operators.report import ESTIMATED, ReportSpec, all_of, estimates
-from crowdgauge.operators.upsert import persisted
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.files import Folder
 from crowdgauge.sources.messages import stream_parquet
+from crowdgauge.sources.scratch import persisted
 from crowdgauge.sources.versioned import VersionedTable
 from crowdgauge.streaming.runner import EVERY_SECOND, StateMismatchError, start_stream, utc_now
 from crowdgauge.streaming.sightings import carry_rejects, reject_log, rejects_of, users_of, with_history

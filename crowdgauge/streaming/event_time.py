@@ -14,7 +14,8 @@ from crowdgauge.functions.periods import MINUTE, utc_clock_time, utc_instant
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, EVERYONE, Segments
 from crowdgauge.operators.parsing import check_views
 from crowdgauge.operators.report import ReportSpec
-from crowdgauge.operators.upsert import KeyedTable, persisted
+from crowdgauge.operators.upsert import KeyedTable
+from crowdgauge.sources.scratch import persisted
 from crowdgauge.sources.versioned import VersionedTable
 from crowdgauge.streaming.runner import EVERY_SECOND, start_stream
 from crowdgauge.streaming.sightings import carry_rejects, reject_log, rejects_of, users_of, with_history

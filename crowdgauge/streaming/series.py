@@ -13,7 +13,8 @@ from crowdgauge.functions.periods import SECOND, Grain
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
 from crowdgauge.operators.parsing import accepted, check_views
 from crowdgauge.operators.report import EARLIER, ReportSpec, report_from_activity
-from crowdgauge.operators.upsert import KeyedTable, persisted
+from crowdgauge.operators.upsert import KeyedTable
+from crowdgauge.sources.scratch import persisted
 from crowdgauge.sources.versioned import Version, VersionedTable
 from crowdgauge.streaming.runner import EVERY_SECOND, start_stream
 from crowdgauge.streaming.sightings import users_of, with_history

@@ -19,8 +19,7 @@ from crowdgauge.functions.segments import Segments, holds
 from crowdgauge.operators.bloom_probe import FilterBank
 from crowdgauge.operators.joins import broadcast_limit, measured_bytes, shuffle_tasks
 from crowdgauge.operators.report import ReportSpec
-from crowdgauge.operators.upsert import persisted
-from crowdgauge.sources.scratch import materialize
+from crowdgauge.sources.scratch import materialize, persisted
 
 Tagger = Callable[[DataFrame], DataFrame]
 
