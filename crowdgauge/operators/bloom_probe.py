@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +15,9 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions import bloom
 from crowdgauge.functions.bloom import SHAPE_COLUMNS, FilterShape
-from crowdgauge.functions.columns import computed_once
+from crowdgauge.functions.columns import computed_once, or_zero, sum_where
 from crowdgauge.operators.bloom_build import name_columns
-from crowdgauge.operators.joins import broadcast_limit, lookup
-
-# What a row takes in a broadcast table besides a block's bits.
-_ROW_BYTES = 256
-_BLOCK_BYTES = bloom.BLOCK_BITS // 8 + _ROW_BYTES
+from crowdgauge.operators.joins import broadcast_limit, lookup, row_bytes
 
 
 @dataclass(frozen=True)
@@ -39,7 +34,7 @@ class FilterBank:
         """Pick filters from a table with one name column. Fails if any of them is missing."""
         (name_column,) = name_columns(filters)
         chosen = filters.where(F.col(name_column).isin(list(names)))
-        found = chosen.groupBy(name_column, *SHAPE_COLUMNS).agg(F.count("*").alias("blocks")).collect()
+        found = chosen.groupBy(name_column, *SHAPE_COLUMNS).agg(_size_in_memory(filters)).collect()
         if missing := set(names) - {row[name_column] for row in found}:
             raise LookupError(f"No filter is stored for {sorted(missing)}")
         shapes = {FilterShape(row.num_bits, row.num_hashes, row.seed) for row in found}
@@ -52,7 +47,7 @@ class FilterBank:
                 for i, name in enumerate(names)
             ]
         )
-        return cls(list(names), shapes.pop(), blocks, _BLOCK_BYTES * sum(row.blocks for row in found))
+        return cls(list(names), shapes.pop(), blocks, sum(row.size_bytes for row in found))
 
     def tag(
         self, rows: DataFrame, key: str, join_blocks: Callable[[DataFrame], DataFrame] | None = None
@@ -90,12 +85,14 @@ def probe_own(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
     A row that names no filter of the table is not accepted.
     """
     names = name_columns(filters)
-    size = filters.selectExpr(
-        "count(*) AS blocks", "count_if(block = 0) AS filters", "coalesce(max(num_hashes), 1) AS max_hashes"
+    size = filters.agg(
+        _size_in_memory(filters),
+        sum_where(F.col("block") == 0, row_bytes(filters)).alias("shape_bytes"),
+        F.expr("coalesce(max(num_hashes), 1) AS max_hashes"),
     ).first()
     shapes = filters.where("block = 0").select(*names, *SHAPE_COLUMNS)
-    placed = _placed(lookup(rows, shapes, names, size.filters * _ROW_BYTES), key)
-    joined = lookup(placed, filters.select(*names, *_block_words()), [*names, "_block"], size.blocks * _BLOCK_BYTES)
+    placed = _placed(lookup(rows, shapes, names, size.shape_bytes), key)
+    joined = lookup(placed, filters.select(*names, *_block_words()), [*names, "_block"], size.size_bytes)
     verdict = computed_once(accepted=bloom.block_accepts("_words", size.max_hashes))
     return _with_bits(joined, size.max_hashes).select(*rows.columns, verdict)
 
@@ -107,24 +104,16 @@ def probe_all(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
     within the join, so a key and a filter that do not match never make a row. Shapes are broadcast from
     the smallest up while they fit, and only the others cost a shuffle.
     """
-    names = name_columns(filters)
-    shapes = filters.groupBy(*SHAPE_COLUMNS).agg(F.count("*").alias("blocks")).collect()
-    shapes.sort(key=lambda shape: shape.blocks)
-    sizes = accumulate(shape.blocks * _BLOCK_BYTES for shape in shapes)
+    found = filters.groupBy(*SHAPE_COLUMNS).agg(_size_in_memory(filters)).collect()
+    sizes = {FilterShape(row.num_bits, row.num_hashes, row.seed): row.size_bytes for row in found}
+    shapes = sorted(sizes, key=sizes.get)
     limit = broadcast_limit(rows.sparkSession)
-    small = sum(size <= limit for size in sizes)
+    small = sum(total <= limit for total in accumulate(map(sizes.get, shapes)))
 
-    def matches(group: list) -> DataFrame:
-        listed = [F.struct(*FilterShape(shape.num_bits, shape.num_hashes, shape.seed).columns()) for shape in group]
-        hashes = max(shape.num_hashes for shape in group)
-        placed = _with_bits(_placed(rows.select("*", F.inline(F.array(*listed))), key), hashes)
-        blocks = filters.where(F.struct(*SHAPE_COLUMNS).isin(listed)).select(*names, *SHAPE_COLUMNS, *_block_words())
-        size = sum(shape.blocks for shape in group) * _BLOCK_BYTES
-        joined = lookup(placed, blocks, [*SHAPE_COLUMNS, "_block"], size, "inner")
-        return joined.where(bloom.block_accepts("_words", hashes)).select(*rows.columns, *names)
-
-    none = rows.limit(0).unionByName(filters.select(*names).limit(0), allowMissingColumns=True)
-    return reduce(DataFrame.unionByName, [matches(group) for group in (shapes[:small], shapes[small:]) if group], none)
+    matches = rows.limit(0).unionByName(filters.select(name_columns(filters)).limit(0), allowMissingColumns=True)
+    for group in filter(None, (shapes[:small], shapes[small:])):
+        matches = matches.unionByName(_probe_shapes(rows, key, filters, group, sum(map(sizes.get, group))))
+    return matches
 
 
 def count_hits(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
@@ -132,6 +121,23 @@ def count_hits(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
     return probe_all(rows.select(key), key, filters).groupBy(*name_columns(filters)).agg(F.count("*").alias("hits"))
 
 
+def _probe_shapes(
+    rows: DataFrame, key: str, filters: DataFrame, shapes: Sequence[FilterShape], size_bytes: int
+) -> DataFrame:
+    listed = [F.struct(*shape.columns()) for shape in shapes]
+    hashes = max(shape.num_hashes for shape in shapes)
+    placed = _with_bits(_placed(rows.select("*", F.inline(F.array(*listed))), key), hashes)
+    names = name_columns(filters)
+    blocks = filters.where(F.struct(*SHAPE_COLUMNS).isin(listed)).select(*names, *SHAPE_COLUMNS, *_block_words())
+    joined = lookup(placed, blocks, [*SHAPE_COLUMNS, "_block"], size_bytes, "inner")
+    return joined.where(bloom.block_accepts("_words", hashes)).select(*rows.columns, *names)
+
+
+def _size_in_memory(filters: DataFrame) -> Column:
+    """Aggregate: the `size_bytes` of the blocks, worked out without reading their bitmaps."""
+    return or_zero(F.sum(row_bytes(filters) + bloom.BLOCK_BITS // 8)).alias("size_bytes")
+
+
 def _with_verdict(rows: DataFrame, key: str, filters: DataFrame, name: str) -> DataFrame:
     return tag(rows, key, filters, [name]).toDF(*rows.columns, "_accepted")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import or_zero
@@ -23,13 +23,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each row of a table of numbers, flags and text takes when broadcast."""
+    texts = [or_zero(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string"]
+    return sum(texts, F.lit(32 + 16 * len(table.columns)))
+
+
 def measured_bytes(table: DataFrame) -> int:
-    """About how much memory a table of numbers, flags and text takes when broadcast."""
-    row_bytes = F.lit(32 + 16 * len(table.columns))
-    for name, data_type in table.dtypes:
-        if data_type == "string":
-            row_bytes += or_zero(F.octet_length(name))
-    return table.agg(or_zero(F.sum(row_bytes))).first()[0]
+    return table.agg(or_zero(F.sum(row_bytes(table)))).first()[0]
 
 
 def lookup(

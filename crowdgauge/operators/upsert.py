@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.sources.scratch import working_folder
+from crowdgauge.sources.scratch import persisted, working_folder
 from crowdgauge.sources.versioned import VersionedTable
 
 

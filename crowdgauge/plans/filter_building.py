@@ -189,7 +189,10 @@ def rebuild_stale_filters(spark: SparkSession, data_dir: str, output: str | None
 def size_list_filters(
     spark: SparkSession, data_dir: str, output: str | None = None, false_positive_rate: float = 0.03
 ) -> DataFrame:
-    """One filter per audience list, sized from its member count, and checked with its members."""
+    """One filter per audience list, sized from its member count, and checked with its members.
+
+    The files are sorted by `list_name`, so a condition on it loads one list's filter alone.
+    """
     members = read_table(spark, data_dir, "audience_lists").select("list_name", "user_id").dropna()
     sized = bloom_build.build_sized_filters(members, "user_id", ["list_name"], false_positive_rate)
     filters = store(sized.sortWithinPartitions("list_name"), f"{output_folder(spark, output)}/filters")

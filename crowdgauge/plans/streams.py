@@ -6,7 +6,7 @@ the same jobs on a live broker or folder, with any topics and batch interval.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException

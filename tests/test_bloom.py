@@ -13,8 +13,8 @@ from crowdgauge.operators.newcomers import count_newcomers
 from crowdgauge.plans import filter_building, filter_probing
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.scratch import materialize
-from crowdgauge.sources.versioned import VersionedTable
-from tests.warehouse import tuples_of, write_tables
+from crowdgauge.sources.versioned import VersionedTable, load
+from tests.warehouse import plan_of, tuples_of, write_tables
 
 # Two full blocks and a short one.
 SMALL = FilterShape(70_001)
@@ -71,6 +71,21 @@ def test_keys_are_text_and_null_is_no_key(spark, either_join):
         bloom_probe.tag(probes, "id", filters, ["some", "other"])
 
 
+def test_a_filter_that_fits_is_probed_without_moving_the_rows(spark):
+    rows = spark.range(0, 5000, 1, 7).withColumn("read_by", F.spark_partition_id())
+    kept = bloom_probe.keep_members(rows, "id", filter_of(spark.range(2000)), "members")
+    assert kept.where(F.col("read_by") == F.spark_partition_id()).count() == kept.count() >= 2000
+
+
+def test_one_list_can_be_loaded_alone(spark, awkward, output):
+    filter_building.size_list_filters(spark, awkward.path, output)
+    for name in ("opt_out", "opt_out ", "", "ü/ber"):
+        alone = load(spark, f"{output}/filters").where(F.col("list_name") == name)
+        members = awkward.value(f"SELECT count(DISTINCT user_id) FROM audience_lists WHERE list_name = '{name}'")
+        assert f"EqualTo(list_name,{name})" in plan_of(alone)
+        assert describe_filters(alone).first().members == members
+
+
 def test_a_full_filter_still_rejects_null(spark):
     full = filter_of(spark.range(1000), FilterShape(8))
     probes = constant_table(spark, [(None, "members")], "id bigint, segment string")
@@ -152,14 +167,14 @@ def test_a_rebuild_spares_the_old_version_and_is_published_only_if_sound(spark,
 
 
 def test_later_weeks_extend_the_filter_of_users_seen(spark, tmp_path, output):
-    def load(day, users):
+    def run(day, users):
         views = [(1, user, None, None, None, datetime(2025, 1, day)) for user in users]
         tables = write_tables(tmp_path / str(day), page_views=views)
         return tuples_of(filter_probing.bloom_new_users(spark, tables.path, output))
 
-    assert load(6, range(20)) == [(date(2025, 1, 6), 20, 20)]
-    assert load(22, range(10, 35)) == load(23, range(10, 35)) == [(date(2025, 1, 20), 25, 15)]
-    assert load(27, range(40)) == [(date(2025, 1, 27), 40, 5)]
+    assert run(6, range(20)) == [(date(2025, 1, 6), 20, 20)]
+    assert run(22, range(10, 35)) == run(23, range(10, 35)) == [(date(2025, 1, 20), 25, 15)]
+    assert run(27, range(40)) == [(date(2025, 1, 27), 40, 5)]
 
 
 def test_a_filter_of_users_seen_refuses_to_overflow(spark, output):

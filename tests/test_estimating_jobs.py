@@ -20,7 +20,7 @@ from crowdgauge.plans import (
     uniques_sql,
 )
 from crowdgauge.plans.common_sql import SITE_VIEWS
-from tests.warehouse import assert_within, off_by, rows_of, segments_union
+from tests.warehouse import assert_plan_scales, assert_within, off_by, rows_of, segments_union
 
 # Four standard errors of a sketch where a job returns few estimates, and five where it returns many.
 FEW, MANY = 0.065, 0.08
@@ -86,7 +86,9 @@ CASES = {
 @pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
 def test_estimates_are_near_the_truth(spark, warehouse, job):
     statement, key, bounds = CASES[job]
-    assert_within(job(spark, warehouse.path), warehouse.query(statement), key, bounds)
+    result = job(spark, warehouse.path)
+    assert_within(result, warehouse.query(statement), key, bounds)
+    assert_plan_scales(result)
 
 
 def test_audience_report(spark, warehouse):

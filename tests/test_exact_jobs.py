@@ -24,7 +24,7 @@ from crowdgauge.plans import (
     uniques,
     uniques_sql,
 )
-from tests.warehouse import assert_same_rows, assert_within
+from tests.warehouse import assert_plan_scales, assert_same_rows, assert_within
 
 STATEMENTS = {
     reports.write_report: reports_sql.REPORT_LINES,
@@ -78,7 +78,9 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_equals_its_statement(spark, warehouse, job):
-    assert_same_rows(job(spark, warehouse.path), warehouse.query(STATEMENTS[job]))
+    result = job(spark, warehouse.path)
+    assert_same_rows(result, warehouse.query(STATEMENTS[job]))
+    assert_plan_scales(result)
 
 
 def test_reach_curve_fit(spark, warehouse):

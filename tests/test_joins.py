@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from crowdgauge.operators.joins import lookup, measured_bytes, salted_join
 from crowdgauge.operators.rules import count_segments
 from crowdgauge.sources.tables import read_table
-from tests.warehouse import tuples_of
+from tests.warehouse import plan_of, tuples_of
 
 
 @pytest.fixture
@@ -21,15 +21,17 @@ def test_a_lookup_is_a_plain_join(skewed, either_join, how):
     assert tuples_of(joined) == tuples_of(rows.join(table, "key", how))
 
 
-def test_a_table_is_broadcast_only_within_the_limit(skewed, either_join, capsys):
+def test_a_table_is_broadcast_only_within_the_limit(skewed, either_join):
     rows, table = skewed
-    lookup(rows, table, ["key"], measured_bytes(table)).explain()
-    assert ("SortMergeJoin" in capsys.readouterr().out) == (either_join == "shuffle")
+    plan = plan_of(lookup(rows, table, ["key"], measured_bytes(table)))
+    assert ("SortMergeJoin" in plan) == (either_join == "shuffle")
 
 
-def test_salting_spreads_identical_rows(skewed, settings):
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 5)"])
+def test_salting_spreads_identical_rows(skewed, settings, hot_key):
+    rows, table = skewed
     settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
-    tasks = salted_join(*skewed, ["key"]).groupBy(F.spark_partition_id()).count()
+    tasks = salted_join(rows.selectExpr(f"{hot_key} AS key"), table, ["key"]).groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] < 9000 / 3
 
 

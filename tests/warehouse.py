@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -78,6 +81,18 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_plan_scales(frame: DataFrame) -> None:
+    """No join compares every row with every other, and no row goes through Python by itself."""
+    found = re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+    assert not found, found
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns and rows in any order, with floats equal to nine places."""
 
