@@ -1 +1,5 @@
-"""Operators on DataFrames, which know nothing of the warehouse that their input comes from."""
+"""Operators on DataFrames, which know nothing of the warehouse that their input comes from.
+
+Unless an operator takes a `key` or a `time`, it finds the user in `user_id` and the time in `received_at`.
+`by` always names further columns to group on.
+"""
