@@ -20,7 +20,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a large shuffle gets: the most that the session's settings or its cores call for."""
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *[int(spark.conf.get(name) or 0) for name in settings])
 
 
 def row_bytes(table: DataFrame) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,7 +27,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
-    return str(output) if output else f"{shared_root(spark)}/output-{uuid4().hex}"
+    folder = str(output) if output else f"{shared_root(spark)}/output-{uuid4().hex}"
+    logging.getLogger(__name__).info("Job output goes to %s", folder)
+    return folder
 
 
 def working_folder(spark: SparkSession) -> str:

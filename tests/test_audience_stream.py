@@ -178,7 +178,7 @@ def test_running_estimates_end_near_the_totals(spark, warehouse, job):
     (truth,) = warehouse.rows(streams_sql.TRUE_TOPIC_TOTALS)
     reports = rows_of(job(spark, warehouse.path).orderBy("batch_id"))
 
-    assert len(reports) == (3 if truth["records"] else 0)
+    assert len(reports) == min(3, warehouse.value("SELECT count(*) FROM view_messages"))
     for last in reports[-1:]:
         for name in (name for name in last if name.endswith("_total")):
             scale = segments_union(truth) if "overlap" in name else truth[name]

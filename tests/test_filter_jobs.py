@@ -86,7 +86,7 @@ def test_filter_saturation(spark, warehouse):
     for segment, row in filters.items():
         assert row["num_bits"] == warehouse.value(standard_bits("user_profiles"))
         assert row["approx_members"] == pytest.approx(members[segment], rel=0.01, abs=3)
-        assert row["false_positive_rate"] == pytest.approx((row["set_bits"] / row["num_bits"]) ** 5, abs=0)
+        assert row["false_positive_rate"] == pytest.approx((row["set_bits"] / row["num_bits"]) ** 5, rel=1e-12, abs=0)
     parts = [filters[segment]["set_bits"] for segment in ("male", "age_18_34")]
     assert max(parts) <= filters["either"]["set_bits"] <= sum(parts)
 

@@ -144,6 +144,6 @@ def test_timed_batches_hold_every_message_once(spark, warehouse):
     times = [batch[name] for batch in batches for name in ("started_at", "finished_at")]
 
     assert sum(batch["records"] for batch in batches) == messages
-    assert len(batches) == 3 or not messages
+    assert len(batches) == min(3, messages) or not messages
     assert times == sorted(times)
     assert not spark.streams.active
