@@ -26,6 +26,9 @@ FEATURES = ("site_leaning", "site_evidence", "asset_evidence")
 # An asset's rate starts from its site's, with the weight of this many users.
 ASSET_PRIOR_USERS = 50
 
+# The last digits of a sum depend on the order of its rows. Without them, reruns give equal probabilities.
+PROBABILITY_DIGITS = 6
+
 # Scores are ranked in this many steps for the area under the ROC curve.
 SCORE_STEPS = 100_000
 
@@ -99,7 +102,8 @@ class MembershipModel:
     def score(self, features: DataFrame) -> DataFrame:
         """Add each user's `probability` of being a member, by the stored model."""
         model = GeneralizedLinearRegressionModel.load(f"{self._table.path}/{self._table.notes()['regression']}")
-        return model.transform(_with_vector(features)).drop("features")
+        scored = model.transform(_with_vector(features)).drop("features")
+        return scored.withColumn("probability", F.round("probability", PROBABILITY_DIGITS))
 
 
 def prediction_quality(scored: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:

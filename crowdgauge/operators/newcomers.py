@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import asdict
 from datetime import date
 
@@ -14,7 +15,7 @@ from crowdgauge.operators.bloom_build import accumulate_filters, build_filters,
 from crowdgauge.operators.bloom_probe import probe_own
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.scratch import materialize
-from crowdgauge.sources.versioned import VersionedTable
+from crowdgauge.sources.versioned import Version, VersionedTable
 
 # Unless told otherwise, a new filter has room for this many times the users of its first load.
 HEADROOM = 2
@@ -31,21 +32,21 @@ def count_newcomers(
     """
     active = materialize(views.select(period, "user_id").dropna().distinct())
     dates, users = active.agg(F.sort_array(F.collect_set(period)), sketches.upper_bound("user_id")).first()
-    notes = seen.notes()
-    new_shape = FilterShape.for_rate(capacity or HEADROOM * users, false_positive_rate)
-    shape = FilterShape(**notes["shape"]) if notes else new_shape
+    shape = FilterShape.for_rate(capacity or HEADROOM * users, false_positive_rate)
+    stored, affected = seen.current(), []
+    if stored and stored.parts:
+        shape, affected = FilterShape(**stored.notes), _affected_dates(stored, dates)
+
     names = constant_table(views.sparkSession, [[day] for day in dates], f"{period} date")
     changes = build_filters(active, "user_id", names, shape, repeats=False).drop("members")
-    if notes:
-        changes = changes.unionByName(seen.read())
-        dates = sorted({*dates, *map(date.fromisoformat, notes["dates"])})
-
+    if affected:
+        changes = changes.unionByName(seen.read(map(str, affected), stored))
+    dates = sorted({*dates, *affected})
     version = seen.stage(
-        accumulate_filters(changes, period, dates),
-        notes={"shape": asdict(shape), "dates": [day.isoformat() for day in dates]},
+        accumulate_filters(changes, period, dates), F.col(period), keep_other_parts=True, notes=asdict(shape)
     )
-    filters = seen.read(version=version)
-    if notes or capacity:
+    filters = seen.read(map(str, dates), version)
+    if affected or capacity:
         _require_room(filters, false_positive_rate)
     seen.publish(version)
 
@@ -59,6 +60,12 @@ def count_newcomers(
     )
 
 
+def _affected_dates(stored: Version, loaded: list[date]) -> list[date]:
+    """The stored periods that a load builds on or changes: the last one before it, and all from then on."""
+    history = sorted(map(date.fromisoformat, stored.parts))
+    return history[max(0, bisect_left(history, loaded[0]) - 1) :] if loaded else []
+
+
 def _require_room(filters: DataFrame, false_positive_rate: float) -> None:
     if too_full := describe_filters(filters).where(F.col("false_positive_rate") > false_positive_rate).first():
         raise ValueError(f"The filter is too small for these users: {too_full}")

@@ -77,8 +77,9 @@ def overlap_so_far(views: DataFrame, segments: Segments, by: Sequence[str] = ())
 
     # The frame takes in both kinds of row of a day, so each carries the day's whole totals.
     to_date = in_period_order(by)
-    merged = [F.hll_union_agg(f"sketch_{name}").over(to_date) for name in segments]
-    totals = sketched.unionByName(entries, allowMissingColumns=True).select(
+    merged = {f"so_far_{name}": F.hll_union_agg(f"sketch_{name}").over(to_date) for name in segments}
+    days = sketched.unionByName(entries, allowMissingColumns=True).withColumns(merged)
+    totals = days.select(
         *by,
         "period",
         or_zero(F.sum("new_overlap").over(to_date)).alias("exact_overlap_total"),

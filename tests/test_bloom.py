@@ -172,9 +172,16 @@ def test_later_weeks_extend_the_filter_of_users_seen(spark, tmp_path, output):
         tables = write_tables(tmp_path / str(day), page_views=views)
         return tuples_of(filter_probing.bloom_new_users(spark, tables.path, output))
 
+    assert run(1, []) == []
     assert run(6, range(20)) == [(date(2025, 1, 6), 20, 20)]
     assert run(22, range(10, 35)) == run(23, range(10, 35)) == [(date(2025, 1, 20), 25, 15)]
+    seen = VersionedTable(spark, f"{output}/filters")
+    first_week = seen.folders(["2025-01-06"])
     assert run(27, range(40)) == [(date(2025, 1, 27), 40, 5)]
+    assert seen.folders(["2025-01-06"]) == first_week
+
+    assert run(13, [0, 30, 99]) == [(date(2025, 1, 13), 3, 2)]
+    assert run(28, [99]) == [(date(2025, 1, 27), 1, 0)]
 
 
 def test_a_filter_of_users_seen_refuses_to_overflow(spark, output):
