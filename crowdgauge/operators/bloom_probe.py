@@ -18,6 +18,7 @@ from crowdgauge.functions.bloom import SHAPE_COLUMNS, FilterShape
 from crowdgauge.functions.columns import computed_once, or_zero, sum_where
 from crowdgauge.operators.bloom_build import name_columns
 from crowdgauge.operators.joins import broadcast_limit, lookup, row_bytes
+from crowdgauge.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,11 @@ class FilterBank:
                 for i, name in enumerate(names)
             ]
         )
-        return cls(list(names), shapes.pop(), blocks, sum(row.size_bytes for row in found))
+        size_bytes = sum(row.size_bytes for row in found)
+        if size_bytes > broadcast_limit(filters.sparkSession):
+            # Spark splits the hot blocks of a join only if the other side is not itself an aggregate.
+            blocks = materialize(blocks)
+        return cls(list(names), shapes.pop(), blocks, size_bytes)
 
     def tag(
         self, rows: DataFrame, key: str, join_blocks: Callable[[DataFrame], DataFrame] | None = None
@@ -87,7 +92,7 @@ def probe_own(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
     names = name_columns(filters)
     size = filters.agg(
         _size_in_memory(filters),
-        sum_where(F.col("block") == 0, row_bytes(filters)).alias("shape_bytes"),
+        sum_where(F.col("block") == 0, row_bytes(filters.drop("bitmap"))).alias("shape_bytes"),
         F.expr("coalesce(max(num_hashes), 1) AS max_hashes"),
     ).first()
     shapes = filters.where("block = 0").select(*names, *SHAPE_COLUMNS)
@@ -135,7 +140,7 @@ def _probe_shapes(
 
 def _size_in_memory(filters: DataFrame) -> Column:
     """Aggregate: the `size_bytes` of the blocks, worked out without reading their bitmaps."""
-    return or_zero(F.sum(row_bytes(filters) + bloom.BLOCK_BITS // 8)).alias("size_bytes")
+    return or_zero(F.sum(row_bytes(filters.drop("bitmap")) + bloom.BLOCK_BITS // 8)).alias("size_bytes")
 
 
 def _with_verdict(rows: DataFrame, key: str, filters: DataFrame, name: str) -> DataFrame:

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from crowdgauge.functions.columns import or_zero
 from crowdgauge.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.crowdgauge.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# Unless the setting says otherwise, a hash table may take this share of a heap.
+_HEAP_SHARE = 1 / 16
+_LARGEST_BROADCAST = 2 * 2**30
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, by its measured size in memory, that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if chosen := spark.conf.get(BROADCAST_SETTING, None):
+        return int(chosen)
+    collected = _size_setting(spark, "spark.driver.maxResultSize", "b") // 2 or _LARGEST_BROADCAST
+    built = int(_size_setting(spark, "spark.driver.memory") * _HEAP_SHARE)
+    return min(_hash_table_limit(spark), built, collected, _LARGEST_BROADCAST)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -26,9 +35,8 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """About how much memory each row of a table of numbers, flags and text takes when broadcast."""
-    texts = [or_zero(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string"]
-    return sum(texts, F.lit(32 + 16 * len(table.columns)))
+    """About how much memory each row of a table takes when broadcast."""
+    return sum((_value_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(32))
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -36,16 +44,27 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int, how: str = "left"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int | None = None, how: str = "left"
 ) -> DataFrame:
-    """A left or inner join that broadcasts the table if it is small enough, and salts otherwise."""
-    if table_bytes <= broadcast_limit(rows.sparkSession):
+    """A left, inner, semi or anti join with a stored table, whose size is measured unless it is given.
+
+    A table within the broadcast limit goes to the rows. With a larger one both sides are shuffled, each
+    task hashes its share of the table, and adaptive execution splits the tasks of hot keys. Either way
+    the rows are read once, and they are sorted only if a task's share of the table would not fit in memory.
+    A session that does not split hot keys by itself gets a salted join.
+    """
+    spark = rows.sparkSession
+    table_bytes = measured_bytes(table) if table_bytes is None else table_bytes
+    if table_bytes <= broadcast_limit(spark):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    if any(spark.conf.get(f"spark.sql.adaptive.{name}").lower() != "true" for name in ("enabled", "skewJoin.enabled")):
+        return salted_join(rows, table, on, how)
+    fits = table_bytes / int(spark.conf.get("spark.sql.shuffle.partitions")) <= _hash_table_limit(spark)
+    return rows.join(table.hint("shuffle_hash" if fits else "merge"), list(on), how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or inner shuffle join that spreads each hot key of `rows` over several tasks.
+    """A shuffle join that spreads each hot key of `rows` over several tasks.
 
     A key is hot if it has more than one task's share of the rows, so there are fewer hot keys than
     tasks, and only their rows of `table` are copied. Rows are salted by their input partition, which
@@ -64,3 +83,25 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     spread = with_copies(rows).withColumn("_salt", F.spark_partition_id() % F.col("_copies"))
     copied = with_copies(table).withColumn("_salt", F.explode(F.expr("sequence(0L, _copies - 1)")))
     return spread.drop("_copies").join(copied.drop("_copies").hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hash_table_limit(spark: SparkSession) -> int:
+    is_local = spark.sparkContext.master.split("[")[0] == "local"
+    return int(_size_setting(spark, "spark.driver.memory" if is_local else "spark.executor.memory") * _HEAP_SHARE)
+
+
+def _size_setting(spark: SparkSession, name: str, default_unit: str = "m") -> int:
+    """The bytes of a memory setting such as "8g". Spark's default for each of these is 1 GB."""
+    number, unit = re.match(r"\s*(\d+)([bkmgtp]?)", spark.conf.get(name, "1g").lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType | BinaryType):
+        return or_zero(F.octet_length(value)) + 16
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(16))
+    if isinstance(data_type, ArrayType):
+        start = F.lit(16).cast("bigint")
+        return or_zero(F.aggregate(value, start, lambda total, item: total + _value_bytes(item, data_type.elementType)))
+    return F.lit(16)

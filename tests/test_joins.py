@@ -1,10 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from crowdgauge.operators.joins import lookup, measured_bytes, salted_join
+from crowdgauge.operators.joins import BROADCAST_SETTING, broadcast_limit, lookup, measured_bytes, salted_join
 from crowdgauge.operators.rules import count_segments
 from crowdgauge.sources.tables import read_table
-from tests.warehouse import plan_of, tuples_of
+from tests.warehouse import SMALL_SKEW, plan_of, tuples_of
 
 
 @pytest.fixture
@@ -24,7 +26,32 @@ def test_a_lookup_is_a_plain_join(skewed, either_join, how):
 def test_a_table_is_broadcast_only_within_the_limit(skewed, either_join):
     rows, table = skewed
     plan = plan_of(lookup(rows, table, ["key"], measured_bytes(table)))
-    assert ("SortMergeJoin" in plan) == (either_join == "shuffle")
+    assert ("ShuffledHashJoin" in plan) == (either_join == "shuffle")
+    assert ("BroadcastHashJoin" in plan) == (either_join == "broadcast")
+    assert "Sort" not in plan
+
+
+def test_the_broadcast_limit_follows_the_heap_unless_it_is_set(spark, settings):
+    assert broadcast_limit(spark) == 6 * 2**30 / 16
+    settings({BROADCAST_SETTING: "1000"})
+    assert broadcast_limit(spark) == 1000
+
+
+def test_nested_values_count_towards_a_table_size(spark):
+    def size(items):
+        return measured_bytes(spark.range(1).selectExpr(f"array_repeat(struct(repeat('x', 100)), {items}) AS items"))
+
+    assert size(1000) - size(0) > 100_000
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 5)"])
+def test_a_large_lookup_spreads_a_hot_key(skewed, settings, hot_key, adaptive):
+    rows, table = skewed
+    settings({**SMALL_SKEW, BROADCAST_SETTING: "0", "spark.sql.adaptive.enabled": adaptive})
+    rows = rows.selectExpr(f"{hot_key} AS key", "xxhash64(monotonically_increasing_id()) AS payload")
+    joined = lookup(rows, table, ["key"]).select("payload", F.spark_partition_id().alias("task"))
+    assert max(Counter(row.task for row in joined.collect()).values()) < 9000 / 3
 
 
 @pytest.mark.parametrize("hot_key", ["key", "nullif(key, 5)"])

@@ -28,6 +28,15 @@ _ARROW_TYPES = {
 # From a column's true value and the whole true row, the lowest and highest values that pass.
 Bounds = Callable[[float, dict], tuple[float, float]]
 
+# Settings under which adaptive execution treats a few thousand rows of one key as it would billions.
+SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
+
 
 class Warehouse:
     def __init__(self, path: str | Path) -> None:
