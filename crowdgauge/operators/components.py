@@ -1,4 +1,4 @@
-"""Connected components by alternating star contractions (Kiveris et al., 2014)."""
+"""Connected components by hooking and shortcutting (Liu and Tarjan, 2019)."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdgauge.operators.joins import lookup, measured_bytes
 from crowdgauge.sources.scratch import materialize
 
 
@@ -16,11 +17,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges, each `node` with the smallest node of its component as `root`.
 
     The roots themselves have no row. The passes needed grow with the logarithm of the longest chain.
+    No step gathers the neighbours of a node, so one component may hold any share of the graph.
     """
-    links = materialize(_contract_chunks(edges.toDF("node", "other").distinct()))
-    while not _only_stars(links):
-        links = materialize(_link_smaller_neighbours(_link_larger_neighbours(links)))
-    return links.withColumnRenamed("other", "root")
+    links = materialize(_contract_chunks(edges.toDF("node", "other")))
+    while True:
+        parents = materialize(links.groupBy("node").agg(F.min("other").alias("root")))
+        moved = materialize(_move_towards_roots(links, parents))
+        if moved.where("moved").isEmpty():
+            return parents
+        links = moved.where("node != other").drop("moved")
 
 
 def _contract_chunks(links: DataFrame) -> DataFrame:
@@ -39,24 +44,17 @@ def _contract_chunks(links: DataFrame) -> DataFrame:
     return links.mapInPandas(contract, links.schema).where("node != other")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("lowest"))
+def _move_towards_roots(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """A node's link to its parent moves on to its grandparent, and any other link to the parents of its ends.
 
-
-def _link_larger_neighbours(links: DataFrame) -> DataFrame:
-    """Every node hands its larger neighbours on to its lowest one."""
-    handed_on = links.join(_lowest_neighbours(links).withColumnRenamed("node", "other"), "other", "left")
-    return handed_on.selectExpr("node", "coalesce(lowest, other) AS other")
-
-
-def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
-    """Every node keeps only its lowest neighbour, and hands its other smaller neighbours on to it."""
-    joined = links.join(_lowest_neighbours(links), "node")
-    return joined.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node either points at just one other, or is only pointed at."""
-    ends = links.selectExpr("stack(2, node, true, other, false) AS (node, points)")
-    roles = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("links"))
-    return roles.where("points AND links > 1").isEmpty()
+    Links point from the larger node to the smaller, and a node's parent is its smallest neighbour.
+    """
+    size = measured_bytes(parents)
+    ends = lookup(links, parents.toDF("node", "parent"), ["node"], size)
+    ends = lookup(ends, parents.toDF("other", "above"), ["other"], size)
+    near, far = F.expr("if(other = parent, node, parent)"), F.coalesce("above", "other")
+    return ends.select(
+        F.greatest(near, far).alias("node"),
+        F.least(near, far).alias("other"),
+        F.expr("other != parent OR above IS NOT NULL").alias("moved"),
+    )
