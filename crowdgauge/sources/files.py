@@ -21,6 +21,10 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 
+    def uri(self, name: str) -> str:
+        """The entry's full address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._locate(name)).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 
@@ -53,11 +57,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, data: bytes) -> None:
         """Create a small file that readers find either whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._file_system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
         self.rename(draft, name)
