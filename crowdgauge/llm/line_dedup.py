@@ -101,19 +101,21 @@ def _winnow(lines: DataFrame, min_run: int, gram: int) -> DataFrame:
     choices = F.expr(f"""
         transform(sequence(0, size(hashes) - {min_run}), i -> i - 1 + int(
             array_position(slice(grams, i + 1, {window}), array_min(slice(grams, i + 1, {window})))))""")
-    extensions = F.expr(f"""
-        transform(
-            filter(sequence(position - {window - 1}, position), i -> get(choices, i) <=> position),
-            i -> struct(
-                xxhash64(slice(hashes, i + 1, {min_run})) AS lines,
-                numbers[i] AS start,
-                numbers[i + {min_run - 1}] + 1 AS end))""")
+    # The rows are finished before they are exploded, or each would get its own copy of the document's arrays.
+    positions = F.expr(f"""
+        transform(array_distinct(choices), position -> struct(
+            grams[position] AS fingerprint,
+            transform(
+                filter(sequence(position - {window - 1}, position), i -> get(choices, i) <=> position),
+                i -> struct(
+                    xxhash64(slice(hashes, i + 1, {min_run})) AS lines,
+                    numbers[i] AS start,
+                    numbers[i + {min_run - 1}] + 1 AS end)) AS extensions))""")
     return (
         lines.where(F.size("hashes") >= min_run)
         .select("*", computed_once(grams=grams))
         .select("*", computed_once(choices=choices))
-        .withColumn("position", F.explode(F.array_distinct("choices")))
-        .select(*row_key(), F.expr("grams[position] AS fingerprint"), extensions.alias("extensions"))
+        .select(*row_key(), F.inline(positions))
     )
 
 
