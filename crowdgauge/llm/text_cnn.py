@@ -29,10 +29,11 @@ class Architecture:
     stems: tuple[int, ...] = (4, 5, 7)
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    steps: int = 300
+    max_steps: int = 300
+    max_epochs: int = 40
     batch_texts: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.5
     seed: int = 0
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -74,10 +75,12 @@ class ConvolutionalNetwork:
         self._start_from_counts(texts, labels)
         dense = [self.output, self.intercept, self.biases, *self.kernels]
         means, squares = ([np.zeros_like(values) for values in dense] for _ in range(2))
-        for step in range(1, shape.steps + 1):
-            batch = random.integers(len(texts), size=shape.batch_texts)
+        batch_texts = min(shape.batch_texts, len(texts))
+        steps = min(shape.max_steps, shape.max_epochs * len(texts) // batch_texts)
+        for step in range(1, steps + 1):
+            batch = random.choice(len(texts), batch_texts, replace=False)
             gradients, rows, row_gradients = self.gradients([texts[i] for i in batch], labels[batch])
-            decay = 1 - step / (shape.steps + 1)
+            decay = 1 - step / (steps + 1)
             for values, gradient, mean, square in zip(dense, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -114,7 +117,7 @@ class ConvolutionalNetwork:
     def _pool(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's largest response in each text, and where it is. Long texts go a stretch at a time."""
         filters, reach = np.arange(len(self.biases)), len(self.kernels) - 1
-        pooled = np.full((len(texts), len(filters)), -np.inf, np.float32)
+        pooled = np.full((len(texts), len(filters)), -np.inf, self.table.dtype)
         peaks = np.zeros(pooled.shape, np.int64)
         for text, best, peak in zip(texts, pooled, peaks):
             for start in range(0, text.shape[1] - reach, _WORDS_AT_ONCE):
