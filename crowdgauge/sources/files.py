@@ -21,8 +21,12 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 
+    def qualified(self, name: str) -> str:
+        """The entry's absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._locate(name)).toString()
+
     def uri(self, name: str) -> str:
-        """The entry's full address, with the scheme of its file system."""
+        """The qualified path with its special characters escaped."""
         return self._file_system.makeQualified(self._locate(name)).toUri().toString()
 
     def exists(self, name: str = "") -> bool:

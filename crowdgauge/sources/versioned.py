@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from crowdgauge.sources.files import Folder
@@ -32,6 +32,10 @@ class Version:
     parts: dict[str, str]
     notes: dict[str, Any]
 
+    def writes(self) -> set[str]:
+        """The subfolders, one for each write, that hold its parts."""
+        return {folder.split("/")[0] for folder in self.parts.values()}
+
 
 class VersionedTable:
     """A table of Parquet or text files with one writer at a time.
@@ -59,8 +63,21 @@ class VersionedTable:
         """The latest published version, if there is one."""
         if self._published and not self._versions.exists(_file_name(self._published[-1].number + 1)):
             return self._published[-1]
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
+        numbers = self.numbers()
+        return self.version(numbers[-1]) if numbers else None
+
+    def version(self, number: int | None = None) -> Version:
+        """A published version, by default the current one. Fails if it is not there."""
+        if number is None and (current := self.current()):
+            return current
+        if number is None or not self._versions.exists(_file_name(number)):
+            wanted = "table" if number is None else f"version {number}"
+            raise FileNotFoundError(f"No {wanted} has been published at {self.path}")
+        return Version(**json.loads(self._versions.read_text(_file_name(number))))
+
+    def numbers(self) -> list[int]:
+        """The numbers of all published versions that are still there, oldest first."""
+        return [int(name.removesuffix(".json")) for name in self._versions.names()]
 
     def notes(self) -> dict[str, Any]:
         version = self.current()
@@ -68,16 +85,26 @@ class VersionedTable:
 
     def folders(self, parts: Iterable[str] | None = None, version: Version | None = None) -> list[str]:
         """Where the files of all or some parts lie, for tools that read them directly."""
-        version = version or self._required()
+        version = version or self.version()
         names = version.parts if parts is None else parts
         return [self._folder / version.parts[name] for name in names if name in version.parts]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of data that the current version does not use: older versions, and writes that were given up."""
+        version, unused = self.version(), []
+        for write in self._folder.names():
+            if write not in version.writes():
+                unused.append(write)
+            elif _WHOLE not in version.parts:
+                unused += [f"{write}/{part}" for part in self._folder.names(write)]
+        return [self._folder / name for name in sorted(set(unused) - set(version.parts.values()))]
+
     def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """All or some parts of a version, by default the current one."""
-        version = version or self._required()
+        version = version or self.version()
         reader = self.spark.read.format(version.file_format).schema(StructType.fromJson(version.schema))
-        writes = {folder.split("/")[0] for folder in version.parts.values()}
-        if parts is None and len(writes) == 1:
+        writes = version.writes()
+        if parts is None and len(writes) == 1 and len(self._folder.names(*writes)) == len(version.parts):
             return reader.option("recursiveFileLookup", True).load(self._folder / writes.pop())
         return reader.load(self.folders(parts, version))
 
@@ -87,22 +114,27 @@ class VersionedTable:
         part: Column | None = None,
         *,
         keep_other_parts: bool = False,
+        drop_parts: Iterable[str] = (),
         file_format: str = "parquet",
         notes: Mapping[str, Any] | None = None,
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.save,
     ) -> Version:
-        """Write the next version without showing it to readers, so that it can be checked first."""
+        """Write the next version without showing it to readers, so that it can be checked first.
+
+        With `keep_other_parts`, the parts for which there are no rows stay as they are, but for `drop_parts`.
+        """
         previous = self.current()
         number = previous.number + 1 if previous else 0
         write = f"v{number}-{uuid4().hex[:12]}"
         if part is None:
-            rows.write.format(file_format).save(self._folder / write)
+            save(rows.write.format(file_format), self._folder / write)
             parts = {_WHOLE: write}
         else:
-            rows.withColumn("part", part).write.partitionBy("part").format(file_format).save(self._folder / write)
+            save(rows.withColumn("part", part).write.partitionBy("part").format(file_format), self._folder / write)
             parts = {name.removeprefix("part="): f"{write}/{name}" for name in self._folder.names(write)}
         self._written.add(write)
         if keep_other_parts and previous:
-            parts = {**previous.parts, **parts}
+            parts = {name: previous.parts[name] for name in sorted(previous.parts.keys() - drop_parts)} | parts
         return Version(number, file_format, rows.drop("part").schema.jsonValue(), parts, dict(notes or {}))
 
     def publish(self, version: Version) -> None:
@@ -118,15 +150,9 @@ class VersionedTable:
         self.publish(version)
         return self.read(version=version)
 
-    def _required(self) -> Version:
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        return version
-
     def _retire(self, version: Version, successor: Version) -> None:
         self._versions.remove(_file_name(version.number))
-        live_writes = {folder.split("/")[0] for folder in successor.parts.values()}
+        live_writes = successor.writes()
         for folder in set(version.parts.values()) - set(successor.parts.values()):
             write = folder.split("/")[0]
             if write in self._written:
