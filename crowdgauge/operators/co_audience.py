@@ -16,9 +16,13 @@ from crowdgauge.sources.scratch import materialize
 WORD_BITS = 32
 
 
-def number_items(items: DataFrame) -> DataFrame:
-    """Give each row a `slot`. Slots run on within a partition, so nearly every word is filled."""
-    return materialize(items.withColumn("slot", F.monotonically_increasing_id()))
+def number_items(items: DataFrame, *order: Column) -> DataFrame:
+    """Give the rows the slots 0 to n - 1, in the given order, so that they take as few words as possible.
+
+    One task numbers them. That suits a catalogue, which does not grow with the traffic.
+    """
+    slot = F.row_number().over(Window.orderBy(*order, *items.columns)) - 1
+    return materialize(items.withColumn("slot", slot.cast("bigint")))
 
 
 def slot_bits(slot: str) -> list[Column]:

@@ -87,7 +87,7 @@ def _catalogue(audiences: DataFrame, item: str, hubs: list[int]) -> DataFrame:
     """Each item's `users`, `hubs` and `slot`. Popular items come first, so users need fewer words."""
     hub_bit = sum((F.when(F.col("user_id") == hub, 1 << i).otherwise(0) for i, hub in enumerate(hubs)), F.lit(0))
     items = audiences.groupBy(item).agg(F.count("*").alias("users"), F.bit_or(hub_bit).alias("hubs"))
-    return number_items(items.sortWithinPartitions(F.desc("users"), item))
+    return number_items(items, F.desc("users"))
 
 
 def _pairs_beyond_hubs(audiences: DataFrame, catalogue: DataFrame, item: str, hubs: list[int]) -> DataFrame:
