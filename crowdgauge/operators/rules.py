@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdgauge.functions import sketches
-from crowdgauge.functions.columns import summed
+from crowdgauge.functions.columns import sum_where, summed
 from crowdgauge.functions.segments import Segments, holds, per_segment
 from crowdgauge.operators.co_audience import WORD_BITS, number_items, slot_bits, unpack
 from crowdgauge.sources.constants import constant_table
@@ -122,18 +122,29 @@ def sketch_segments(views: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def count_segments(views: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact `views` and `users` for every rule, or for every group and rule that has views."""
-    rule_set = RuleSet(rules)
-    each_view = rule_set.mark(views).selectExpr(*by, "word", "bits", "1L AS views", "0L AS users")
-    each_user = rule_set.users(views, by).selectExpr(*by, "word", "bits", "0L AS views", "1L AS users")
-    masks = each_view.union(each_user).groupBy(*by, "word", "bits").agg(*summed("views", "users"))
+    """Exact `views` and `users` for every rule, or for every group and rule that has views.
+
+    Two grouping sets count the views per mask and gather each user's mask in one pass.
+    """
+    rule_set, word = RuleSet(rules), [*by, "word"]
+    marked = rule_set.mark(views).withColumn("view_bits", F.col("bits"))
+    masks = (
+        marked.groupingSets([[*word, "user_id"], [*word, "view_bits"]], *word, "user_id", "view_bits")
+        .agg(F.bit_or("bits").alias("bits"), F.count("*").alias("views"))
+        .groupBy(*word, "bits")
+        .agg(sum_where(F.isnotnull("view_bits"), "views").alias("views"), F.count("user_id").alias("users"))
+    )
     return rule_set.name(masks, keep_unmatched=not by).groupBy(*by, "segment").agg(*summed("views", "users"))
 
 
+def with_catch_all(rules: DataFrame) -> DataFrame:
+    """The rules, and a nameless one without demands, which brings the whole audience through the same pass."""
+    nameless = rules.sparkSession.range(1, numPartitions=1).drop("id")
+    return rules.unionByName(nameless, allowMissingColumns=True)
+
+
 def segment_shares(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule: exact `views` and `users`, and the users' `audience_share`."""
-    # A nameless rule without demands counts the whole audience in the same pass.
-    nameless = views.sparkSession.range(1, numPartitions=1).drop("id")
-    counts = count_segments(views, rules.unionByName(nameless, allowMissingColumns=True))
+    counts = count_segments(views, with_catch_all(rules))
     share = F.try_divide("users", F.max("users").over(Window.partitionBy()))
     return counts.withColumn("audience_share", share).where("segment IS NOT NULL")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import sketches
-from crowdgauge.functions.columns import or_zero, sum_where
+from crowdgauge.functions.columns import or_zero, sum_where, summed
 from crowdgauge.functions.periods import DAY, WEEK, Grain
 from crowdgauge.functions.segments import Segments, per_segment
 from crowdgauge.operators.report import ReportSpec, audience_report, entered_all
-from crowdgauge.operators.rules import RuleSet
+from crowdgauge.operators.rules import RuleSet, with_catch_all
 from crowdgauge.operators.timeline import fill_gaps, in_period_order, so_far
 
 
@@ -29,23 +29,29 @@ def running_estimates(views: DataFrame, segments: Segments, by: Sequence[str] =
 
 def daily_segment_growth(views: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule and day of the views' span: exact active, new, returning and total users."""
-    rule_set = RuleSet(rules)
+    # Views without a user or a segment count for no rule, but they do widen the span.
+    rule_set = RuleSet(with_catch_all(rules))
     before = in_period_order(["user_id", "word"]).rowsBetween(Window.unboundedPreceding, -1)
     masks = (
-        rule_set.users(_numbered(views, DAY), ["period"])
+        rule_set.mark(_numbered(views, DAY))
+        .groupBy("period", "user_id", "word")
+        .agg(F.bit_or("bits").alias("bits"))
         .withColumn("known_bits", or_zero(F.bit_or("bits").over(before)).bitwiseAND(F.col("bits")))
         .groupBy("period", "word", "bits", "known_bits")
-        .count()
+        .agg(F.count("user_id").alias("active_users"))
     )
-    counted = rule_set.name(masks).selectExpr("segment", "period", "count", "getbit(known_bits, bit) = 0 AS is_new")
-    span = views.agg(F.sequence(DAY.number(F.min("received_at")), DAY.number(F.max("received_at")))).scalar()
-    calendar = rules.select("segment", F.explode(span).alias("period"))
+    new_users = sum_where(F.expr("getbit(known_bits, bit) = 0"), "active_users").alias("new_users")
+    first_day, last_day = (edge("period").over(Window.partitionBy()) for edge in (F.min, F.max))
     days = (
-        counted.unionByName(calendar, allowMissingColumns=True)
+        rule_set.name(masks, keep_unmatched=True)
         .groupBy("segment", "period")
-        .agg(or_zero(F.sum("count")).alias("active_users"), sum_where("is_new", "count").alias("new_users"))
+        .agg(*summed("active_users"), new_users)
+        .withColumns({"period": F.coalesce("period", first_day), "last_day": last_day})
+        .dropna()
+        .groupBy("segment", "period", "last_day")
+        .agg(*summed("active_users", "new_users"))
     )
-    return days.select(
+    return fill_gaps(days, {"active_users": 0, "new_users": 0}, ["segment"], until=F.col("last_day")).select(
         "segment",
         DAY.start_date("period").alias("day"),
         "active_users",
@@ -56,37 +62,38 @@ def daily_segment_growth(views: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def overlap_so_far(views: DataFrame, segments: Segments, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and day: the users so far in all of the segments (exact and estimated) and in any."""
+    """Per group and day: the users so far in all of the segments (exact and estimated) and in any.
+
+    Only the days on which a user first enters a segment matter, to the sketches too. Their first and last
+    day of all go along, since those mark out the group's span.
+    """
     activity = _numbered(views, DAY).select(*by, "period", "user_id", *ReportSpec(segments).flags())
     firsts = [f"first_{name}" for name in segments]
-    members = (
-        activity.where(" OR ".join(f"in_{name}" for name in segments))
-        .groupBy(*by, "user_id")
-        .agg(*[F.expr(f"min(if(in_{name}, period, NULL)) AS first_{name}") for name in segments])
-        .select(*by, entered_all(firsts).alias("overlap"), F.least(*firsts).alias("union"))
-    )
-    entries = (
-        members.unpivot(list(by), ["overlap", "union"], "entered", "period")
-        .where("period IS NOT NULL")
-        .groupBy(*by, "period")
-        .agg(*[F.count_if(F.col("entered") == name).alias(f"new_{name}") for name in ("overlap", "union")])
+    users = activity.groupBy(*by, "user_id").agg(
+        F.min("period").alias("earliest"),
+        F.max("period").alias("latest"),
+        *[F.expr(f"min(if(in_{name}, period, NULL)) AS first_{name}") for name in segments],
     )
-    sketched = activity.groupBy(*by, "period").agg(
-        *[sketches.sketch("user_id", f"in_{name}").alias(f"sketch_{name}") for name in segments]
+    period = F.col("period")
+    days = (
+        users.withColumn("period", F.explode(F.array_distinct(F.array("earliest", "latest", *firsts))))
+        .where(period.isNotNull())
+        .groupBy(*by, "period")
+        .agg(
+            F.count_if(period == entered_all(firsts)).alias("new_overlap"),
+            F.count_if(period == F.least(*firsts)).alias("new_union"),
+            *[sketches.sketch("user_id", period == F.col(first)).alias(f"sketch_{first}") for first in firsts],
+        )
     )
-
-    # The frame takes in both kinds of row of a day, so each carries the day's whole totals.
-    to_date = in_period_order(by)
-    merged = {f"so_far_{name}": F.hll_union_agg(f"sketch_{name}").over(to_date) for name in segments}
-    days = sketched.unionByName(entries, allowMissingColumns=True).withColumns(merged)
-    totals = days.select(
+    merged = {f"so_far_{first}": F.hll_union_agg(f"sketch_{first}").over(so_far(by)) for first in firsts}
+    totals = days.withColumns(merged).select(
         *by,
         "period",
-        or_zero(F.sum("new_overlap").over(to_date)).alias("exact_overlap_total"),
-        or_zero(F.sum("new_union").over(to_date)).alias("exact_union_total"),
+        F.sum("new_overlap").over(so_far(by)).alias("exact_overlap_total"),
+        F.sum("new_union").over(so_far(by)).alias("exact_union_total"),
         sketches.estimate_overlap(*merged).alias("approx_overlap_total"),
     )
-    return _dated(fill_gaps(totals.distinct(), {}, by))
+    return _dated(fill_gaps(totals, {}, by))
 
 
 def trailing_users(views: DataFrame, segments: Segments, lengths: Sequence[int]) -> DataFrame:
@@ -186,12 +193,13 @@ def cohort_retention(views: DataFrame) -> DataFrame:
 def reach_curve(views: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and day with views: `total_views` and the exact `total_users` up to that day."""
     daily = _numbered(views.where("user_id IS NOT NULL"), DAY)
-    arrivals = daily.groupBy(*by, "user_id").agg(F.min("period").alias("period"))
+    # One pass gives each day's views and each user's first day.
     days = (
-        daily.select(*by, "period", F.lit(True).alias("is_view"))
-        .unionByName(arrivals.select(*by, "period", F.lit(False).alias("is_view")))
+        daily.withColumn("viewed_in", F.col("period"))
+        .groupingSets([[*by, "user_id"], [*by, "viewed_in"]], *by, "user_id", "viewed_in")
+        .agg(F.min("period").alias("period"), F.count("*").alias("views"))
         .groupBy(*by, "period")
-        .agg(F.count_if("is_view").alias("views"), F.count_if(~F.col("is_view")).alias("new_users"))
+        .agg(sum_where(F.isnull("user_id"), "views").alias("views"), F.count("user_id").alias("new_users"))
     )
     return days.select(
         *by,
