@@ -1,9 +1,12 @@
-"""Telling new from returning users with a Bloom filter in place of the exact lifetime set."""
+"""Telling new from returning users with a Bloom filter in place of the exact lifetime set.
+
+The filter grows in layers (Almeida and others, 2007). New users go into the last layer. When that is full, a
+larger one with half its false-positive rate is added, so the rates of all layers stay below the wanted one.
+"""
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,46 +20,53 @@ from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.scratch import materialize
 from crowdgauge.sources.versioned import Version, VersionedTable
 
-# Unless told otherwise, a new filter has room for this many times the users of its first load.
-HEADROOM = 2
+# A new layer has room for this many times the layer before it, or the load that opens it if that is larger.
+GROWTH = 3
 
 
 def count_newcomers(
-    views: DataFrame, period: str, seen: VersionedTable, false_positive_rate: float = 0.03, capacity: int | None = None
+    views: DataFrame, period: str, seen: VersionedTable, false_positive_rate: float = 0.03
 ) -> DataFrame:
     """Per date in the `period` column: the exact `active_users`, and `approx_new_users` among them.
 
-    `seen` keeps the filter of everyone up to each period, and later loads extend it. A returning user
-    never counts as new, while a false positive makes a new one look known. A load that would fill the
-    filter beyond the rate fails, and needs a new table of larger `capacity`.
+    `seen` keeps the filter of everyone up to each period, and later loads extend it without limit. A
+    returning user never counts as new, while a false positive makes a new one look known.
     """
     active = materialize(views.select(period, "user_id").dropna().distinct())
-    dates, users = active.agg(F.sort_array(F.collect_set(period)), sketches.upper_bound("user_id")).first()
-    shape = FilterShape.for_rate(capacity or HEADROOM * users, false_positive_rate)
-    stored, affected = seen.current(), []
-    if stored and stored.parts:
-        shape, affected = FilterShape(**stored.notes), _affected_dates(stored, dates)
+    loaded, users = active.agg(F.sort_array(F.collect_set(period)), sketches.upper_bound("user_id")).first()
+    stored = seen.current()
+    capacities = stored.notes["capacities"] if stored and stored.parts else []
+    affected = _affected_dates(stored, loaded) if stored else []
+    dates = sorted({*loaded, *affected})
 
-    names = constant_table(views.sparkSession, [[day] for day in dates], f"{period} date")
-    changes = build_filters(active, "user_id", names, shape, repeats=False).drop("members")
-    if affected:
-        changes = changes.unionByName(seen.read(map(str, affected), stored))
-    dates = sorted({*dates, *affected})
-    version = seen.stage(
-        accumulate_filters(changes, period, dates), F.col(period), keep_other_parts=True, notes=asdict(shape)
-    )
-    filters = seen.read(map(str, dates), version)
-    if affected or capacity:
-        _require_room(filters, false_positive_rate)
+    def stage(capacities: list[int]) -> tuple[Version, bool]:
+        """Add the load to the last of these layers, and tell whether it still keeps to its rate."""
+        layer, rate = len(capacities) - 1, false_positive_rate / 2 ** len(capacities)
+        names = constant_table(views.sparkSession, [(day, layer) for day in loaded], f"{period} date, layer int")
+        members, shape = active.withColumn("layer", F.lit(layer)), FilterShape.for_rate(capacities[-1], rate)
+        changes = build_filters(members, "user_id", names, shape, repeats=False).drop("members")
+        if affected:
+            changes = changes.unionByName(seen.read(map(str, affected), stored))
+        filters, notes = accumulate_filters(changes, period, dates), {"capacities": capacities}
+        version = seen.stage(filters, F.col(period), keep_other_parts=True, notes=notes)
+        fills = describe_filters(seen.read(map(str, dates[-1:]), version).where(F.col("layer") == layer))
+        return version, fills.where(F.col("false_positive_rate") > rate).isEmpty()
+
+    version, has_room = stage(capacities) if capacities else (None, False)
+    while not has_room:
+        capacities = [*capacities, GROWTH * max([users, *capacities[-1:]])]
+        version, has_room = stage(capacities)
     seen.publish(version)
 
     calendar = F.lit(dates).cast("array<date>")
     next_date = F.get(calendar, F.array_position(calendar, F.col(period)).cast("int"))
-    before = filters.withColumn(period, next_date).where(F.isnotnull(period))
-    return (
-        probe_own(active, "user_id", before)
-        .groupBy(period)
-        .agg(F.count("*").alias("active_users"), F.count_if(~F.col("accepted")).alias("approx_new_users"))
+    before = seen.read(map(str, dates), version).withColumn(period, next_date).where(F.isnotnull(period))
+    probed = active.withColumn("known", F.lit(False))
+    for layer in range(len(capacities)):
+        probed = probe_own(probed, "user_id", before.where(F.col("layer") == layer).drop("layer"))
+        probed = probed.withColumn("known", F.expr("known OR accepted")).drop("accepted")
+    return probed.groupBy(period).agg(
+        F.count("*").alias("active_users"), F.count_if(~F.col("known")).alias("approx_new_users")
     )
 
 
@@ -64,8 +74,3 @@ def _affected_dates(stored: Version, loaded: list[date]) -> list[date]:
     """The stored periods that a load builds on or changes: the last one before it, and all from then on."""
     history = sorted(map(date.fromisoformat, stored.parts))
     return history[max(0, bisect_left(history, loaded[0]) - 1) :] if loaded else []
-
-
-def _require_room(filters: DataFrame, false_positive_rate: float) -> None:
-    if too_full := describe_filters(filters).where(F.col("false_positive_rate") > false_positive_rate).first():
-        raise ValueError(f"The filter is too small for these users: {too_full}")

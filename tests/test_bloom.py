@@ -184,9 +184,14 @@ def test_later_weeks_extend_the_filter_of_users_seen(spark, tmp_path, output):
     assert run(28, [99]) == [(date(2025, 1, 27), 1, 0)]
 
 
-def test_a_filter_of_users_seen_refuses_to_overflow(spark, output):
-    views = spark.range(5000).selectExpr("id AS user_id", "date'2025-01-06' AS week")
-    seen = VersionedTable(spark, output)
-    with pytest.raises(ValueError, match="too small"):
-        count_newcomers(views, "week", seen, capacity=1000)
-    assert seen.current() is None
+def test_a_full_filter_of_users_seen_gets_a_layer_and_keeps_its_rate(spark, output):
+    def new_users(day, users):
+        views = spark.range(users).selectExpr("id AS user_id", f"date'2025-01-{day}' AS week")
+        return count_newcomers(views, "week", VersionedTable(spark, output)).first().approx_new_users
+
+    assert new_users(6, 1000) == 1000
+    assert 0.97 * 19_000 <= new_users(13, 20_000) <= 19_000
+    assert 0.97 * 180_000 <= new_users(20, 200_000) <= 180_000
+    assert new_users(27, 200_000) == 0
+    layers = describe_filters(load(spark, output, ["2025-01-27"])).collect()
+    assert len(layers) == 3 and sum(layer.false_positive_rate for layer in layers) <= 0.03
