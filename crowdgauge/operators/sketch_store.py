@@ -46,7 +46,7 @@ def roll_up_days(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def viewing_day_sketches(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`views`, `late_views` and a `sketch` per day of viewing.
+    """`views`, `late_views`, a `sketch`, and the `first_received` and `last_received` per day of viewing.
 
     The device's clock gives the day, unless it is missing or claims a time after the view arrived.
     """
@@ -55,6 +55,8 @@ def viewing_day_sketches(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count("*").alias("views"),
         F.count_if(F.col("received_at").cast("date") > day).alias("late_views"),
         sketches.sketch("user_id").alias("sketch"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
     )
 
 

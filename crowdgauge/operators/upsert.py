@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdgauge.sources.bucketed import BucketedTable
 from crowdgauge.sources.scratch import persisted, working_folder
 from crowdgauge.sources.versioned import VersionedTable
 
@@ -51,12 +52,6 @@ class KeyedTable:
                 touched = [row[0] for row in changes.select(self.part.cast("string")).distinct().collect()]
                 self._write(self._merged(self.storage.read(touched), changes), notes)
 
-    def upsert_once(self, load: str, changes: DataFrame) -> None:
-        """Upsert a named load, unless the table already holds it. Needed where values add up."""
-        loads = self.storage.notes().get("loads", [])
-        if load not in loads:
-            self.upsert(changes, {"loads": [*loads, load]})
-
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         merged = [combine(name).alias(name) for name, combine in self.merge.items()]
         return stored.unionByName(changes).groupBy(*self.keys).agg(*merged)
@@ -64,3 +59,44 @@ class KeyedTable:
     def _write(self, rows: DataFrame, notes: Mapping[str, Any] | None) -> None:
         one_file_per_part = rows if self.part is None else rows.repartition(self.part)
         self.storage.publish(self.storage.stage(one_file_per_part, self.part, keep_other_parts=True, notes=notes))
+
+
+def upsert_buckets(table: BucketedTable, changes: DataFrame, merge: Mapping[str, Callable[..., Column]]) -> None:
+    """Merge stored rows with distinct keys into a table that may be far larger, creating it if need be.
+
+    `merge` gives, for every other column, the function of a stored and a new value, one of which may be null.
+    Only the changes are shuffled, and only the buckets that they touch are read and rewritten.
+    """
+    changes = changes.select(*table.keys, *merge)
+    if table.storage.current() is None:
+        table.replace_buckets(table.deal(changes))
+        return
+    touched = table.buckets_of(changes)
+    with table.read_buckets(touched) as stored:
+        fresh = table.deal(changes).withColumnsRenamed({name: f"_new_{name}" for name in merge})
+        merged = [combine(name, f"_new_{name}").alias(name) for name, combine in merge.items()]
+        table.replace_buckets(stored.join(fresh, table.keys, "full").select(*table.keys, *merged), touched)
+
+
+def replace_share(shares: VersionedTable, changes: DataFrame, part: str, first: str, last: str) -> None:
+    """Store what one load adds to some sums, as rows with its name in `load`. Readers add up the shares.
+
+    A load stands for all that arrived from the time `first` to `last`, given as text that sorts. It replaces
+    the loads within that span, so half a week and then the whole week count as the week. A load within a
+    stored one is already counted. One that overlaps another only in part is refused, as it cannot count once.
+    """
+    loads = shares.notes()
+    met = {name: load for name, load in loads.items() if load["first"] <= last and first <= load["last"]}
+    for name, load in met.items():
+        if load["first"] < first or last < load["last"]:
+            if load["first"] <= first and last <= load["last"]:
+                return
+            raise ValueError(f"The load from {first} to {last} overlaps the stored load {name} in part")
+
+    name, parts = f"{first} to {last}", [str(row[0]) for row in changes.select(part).distinct().collect()]
+    touched = set(parts).union(*[load["parts"] for load in met.values()])
+    rows = changes.withColumn("load", F.lit(name))
+    if shares.current():
+        rows = rows.unionByName(shares.read(touched).where(~F.col("load").isin(list(met))))
+    notes = {other: loads[other] for other in loads.keys() - met} | {name: dict(first=first, last=last, parts=parts)}
+    shares.replace(rows.repartition(part), F.col(part), keep_other_parts=True, drop_parts=touched, notes=notes)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import sketches
+from crowdgauge.functions.columns import summed
 from crowdgauge.functions.periods import month_start, week_start
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, with_everyone
 from crowdgauge.operators import sketch_store
+from crowdgauge.operators.erasure import SKETCH_KEY, AudienceState
 from crowdgauge.operators.uniques import member_spans
-from crowdgauge.operators.upsert import KeyedTable, split_loads
+from crowdgauge.operators.upsert import replace_share, split_loads, upsert_buckets
+from crowdgauge.sources.bucketed import BucketedTable
 from crowdgauge.sources.scratch import output_folder
 from crowdgauge.sources.tables import read_site_views, read_table
 from crowdgauge.sources.versioned import VersionedTable, store
@@ -41,24 +46,53 @@ def merge_sketches(spark: SparkSession, data_dir: str, output: str | None = None
 def merge_user_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each segment's exact members, with when they were first and last seen, loaded month by month.
 
-    Upserts into `members`. Loads can come in any order and any number of times.
+    Upserts into `members`, which is bucketed so that only the load is shuffled. Loads can come in any order
+    and any number of times.
     """
     storage = VersionedTable(spark, f"{output_folder(spark, output)}/members", keep=2)
-    members = KeyedTable(storage, ["segment", "user_id"], {"first_seen": F.min, "last_seen": F.max})
+    members = BucketedTable(storage, ["segment", "user_id"])
     views = read_table(spark, data_dir, "page_views").withColumn("load", month_start("received_at"))
     for _, spans in split_loads(member_spans(views, with_everyone(DEFAULT_SEGMENTS), ["load"]), "load"):
-        members.upsert(spans)
+        upsert_buckets(members, spans, {"first_seen": F.least, "last_seen": F.greatest})
     return storage.read()
 
 
 def upsert_late_view_sketches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Views and estimated users per day of viewing, kept right as late views arrive week by week.
 
-    Upserts into `days`. A week that the table has already taken in is skipped, so load whole weeks.
+    Upserts into `days`, which keeps each load's share of a day. A week that is loaded again, perhaps because
+    it had not ended the first time, replaces its own shares.
     """
-    storage = VersionedTable(spark, f"{output_folder(spark, output)}/days")
-    days = KeyedTable(storage, ["day"], {"views": F.sum, "late_views": F.sum, "sketch": F.hll_union_agg})
+    days = VersionedTable(spark, f"{output_folder(spark, output)}/days")
     views = read_table(spark, data_dir, "page_views").withColumn("load", week_start("received_at"))
-    for week, changes in split_loads(sketch_store.viewing_day_sketches(views, ["load"]), "load"):
-        days.upsert_once(week, changes)
-    return sketch_store.with_estimates(storage.read())
+    span = [F.min("first_received").cast("string"), F.max("last_received").cast("string")]
+    for _, changes in split_loads(sketch_store.viewing_day_sketches(views, ["load"]), "load"):
+        replace_share(days, changes, "day", *[time or "" for time in changes.agg(*span).first()])
+    merged = days.read().groupBy("day").agg(*summed("views", "late_views"), F.hll_union_agg("sketch").alias("sketch"))
+    return sketch_store.with_estimates(merged)
+
+
+def erase_users(spark: SparkSession, data_dir: str, output: str | None = None, list_name: str = "opt_out") -> DataFrame:
+    """Erase a list's users from the stored members and daily sketches, and show what became of each sketch.
+
+    If the output folder holds no audience state yet, it is first built from the views.
+    """
+    state, views = AudienceState(spark, output_folder(spark, output)), read_table(spark, data_dir, "page_views")
+    if not state.exists():
+        state.build(views)
+    listed = read_table(spark, data_dir, "audience_lists").where(F.col("list_name") == list_name)
+    return erase_from_state(state, views, listed)
+
+
+def erase_from_state(state: AudienceState, views: DataFrame, users: DataFrame) -> DataFrame:
+    """Erase the users, and give every former sketch's `erased_users`, `outcome`, and reloaded `views` and estimate.
+
+    Copies that earlier runs left are logged as a warning, since a job removes only what it wrote itself.
+    """
+    affected = state.erase(views, users)
+    if copies := state.earlier_copies():
+        logging.getLogger(__name__).warning("To complete the erasure, delete these folders:\n%s", "\n".join(copies))
+    both = sketch_store.with_estimates(state.sketches.read()).unionByName(affected, allowMissingColumns=True)
+    outcome = F.expr("CASE WHEN erased_users = 0 THEN 'kept' WHEN views = 0 THEN 'dropped' ELSE 'rebuilt' END")
+    figures = both.groupBy(*SKETCH_KEY).agg(*summed("erased_users", "views", "approx_users"))
+    return figures.select(*SKETCH_KEY, "erased_users", "views", outcome.alias("outcome"), "approx_users")

@@ -24,3 +24,12 @@ TRUE_VIEWING_DAYS = """
     SELECT day, count(*) AS views, count(*) FILTER (received_at::DATE > day) AS late_views,
            count(DISTINCT user_id) AS approx_users
     FROM (SELECT *, if(viewed_at <= received_at, viewed_at, received_at)::DATE AS day FROM page_views) GROUP BY day"""
+
+TRUE_ERASED_SKETCHES = f"""
+    SELECT received_at::DATE AS day, asset_id, segment, count(DISTINCT listed) AS erased_users,
+           count(*) - count(listed) AS views,
+           CASE WHEN erased_users = 0 THEN 'kept' WHEN views = 0 THEN 'dropped' ELSE 'rebuilt' END AS outcome,
+           count(DISTINCT user_id) - erased_users AS approx_users
+    FROM {_MEMBER_VIEWS}
+    LEFT JOIN (SELECT DISTINCT user_id AS listed FROM audience_lists WHERE list_name = 'opt_out') ON listed = user_id
+    GROUP BY day, asset_id, segment"""

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from crowdgauge.operators.upsert import KeyedTable
+from crowdgauge.operators.upsert import KeyedTable, upsert_buckets
 from crowdgauge.plans import stores, stores_sql
+from crowdgauge.sources.bucketed import BucketedTable
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.scratch import materialize, shared_root
 from crowdgauge.sources.versioned import VersionedTable, load, store
@@ -55,6 +56,17 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, output):
     assert table.storage.folders(["0"]) == untouched
 
 
+def test_a_bucketed_upsert_leaves_other_buckets_in_place(spark, output):
+    table = BucketedTable(VersionedTable(spark, f"{output}/it's here"), ["id"])
+    upsert_buckets(table, counts(spark, *range(100)), {"count": F.greatest})
+    before = set(table.storage.folders())
+    upsert_buckets(table, counts(spark, 7).withColumn("count", F.col("count") + 1), {"count": F.greatest})
+
+    assert tuples_of(table.storage.read()) == [(key, 1 + (key == 7)) for key in range(100)]
+    assert len(before - set(table.storage.folders())) == 1 < len(before)
+    assert not spark.catalog.listTables()
+
+
 def test_a_writer_retires_its_own_old_versions_and_nothing_else(spark, output):
     counter_table(spark, output).upsert(counts(spark, 1, 11))
     from_an_earlier_run = set(Path(output).rglob("*"))
