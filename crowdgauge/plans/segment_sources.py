@@ -1,4 +1,4 @@
-"""Checks of the data that segments come from."""
+"""Checks and history of the data that segments come from."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS
 from crowdgauge.operators import segment_quality
+from crowdgauge.operators.history import record_deliveries
 from crowdgauge.operators.parsing import accepted, check_segment_lines, check_view_ids
+from crowdgauge.plans.records import load_segment_lines
+from crowdgauge.sources.scratch import output_folder
 from crowdgauge.sources.tables import read_table
+from crowdgauge.sources.versioned import VersionedTable
 
 
 def segment_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +29,16 @@ def declared_vs_profile_segments(spark: SparkSession, data_dir: str) -> DataFram
     """How far the segments that views declare agree with the user table."""
     views, profiles = read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "user_profiles")
     return segment_quality.compare_with_profiles(views, profiles, DEFAULT_SEGMENTS)
+
+
+def segment_history(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Who joined and left each segment, and when: one row per key and unbroken spell of membership.
+
+    Upserts the deliveries into `history` one by one. Malformed lines are set aside in `segments`, or fail a
+    `strict` job.
+    """
+    folder = output_folder(spark, output)
+    history = VersionedTable(spark, f"{folder}/history", keep=2)
+    rows = load_segment_lines(read_table(spark, data_dir, "segment_lines"), folder, strict)
+    record_deliveries(history, rows, DEFAULT_SEGMENTS)
+    return history.read()

@@ -44,3 +44,15 @@ DECLARED_AGAINST_PROFILED = f"""
            count(*) FILTER (declared AND profiled IS NULL) AS no_profile_declared,
            count(*) FILTER (NOT declared AND profiled IS NULL) AS no_profile_other
     FROM {TWO_SEGMENTS} LEFT JOIN viewers USING (segment) LEFT JOIN profiles USING (segment, user_id) GROUP BY ALL"""
+
+MEMBERSHIP_SPELLS = f"""
+    WITH stated AS (
+        SELECT segment, user_key, delivered_on, bool_or({IN_SEGMENT}) AS member
+        FROM {SEGMENT_ROWS}, {TWO_SEGMENTS} GROUP BY ALL
+    ), changes AS (
+        SELECT * FROM stated
+        QUALIFY member != lag(member, 1, false) OVER (PARTITION BY segment, user_key ORDER BY delivered_on)
+    )
+    SELECT segment, user_key, delivered_on AS joined_on,
+           lead(delivered_on) OVER (PARTITION BY segment, user_key ORDER BY delivered_on) AS left_on
+    FROM changes QUALIFY member"""
