@@ -129,8 +129,13 @@ def bitmap_words(bitmap: ColumnOrName) -> Column:
 
 def block_accepts(words: str, max_hashes: int) -> Column:
     """Whether all `bit_positions` are set in a block's words. The tests stop at the first clear bit."""
+    return F.expr(block_accepts_sql(words, max_hashes))
+
+
+def block_accepts_sql(words: str, max_hashes: int) -> str:
+    """`block_accepts` as SQL text, in which `words` can also be the argument of a lambda."""
     tests = [f"getbit({words}[shiftright(_bit_{i}, 6)], _bit_{i} & 63) = 1" for i in range(max_hashes)]
-    return F.expr(" AND ".join([f"{words} IS NOT NULL", *tests]))
+    return " AND ".join([f"{words} IS NOT NULL", *tests])
 
 
 def portable_position(key: ColumnOrName, hash_no: int, shape: FilterShape) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions import bloom
@@ -54,6 +54,11 @@ class FilterBank:
             blocks = materialize(blocks)
         return cls(list(names), shapes.pop(), blocks, size_bytes)
 
+    def place(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the `_block` of each row's key, and the key's `_bit_<i>` within it."""
+        placed = _with_bits(_placed(rows.select("*", *self.shape.columns()), key), self.shape.num_hashes)
+        return placed.drop("_hash", *SHAPE_COLUMNS)
+
     def tag(
         self, rows: DataFrame, key: str, join_blocks: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
@@ -126,6 +131,27 @@ def count_hits(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
     return probe_all(rows.select(key), key, filters).groupBy(*name_columns(filters)).agg(F.count("*").alias("hits"))
 
 
+def count_hits_over_time(rows: DataFrame, key: str, history: DataFrame, dated_by: str, shape: FilterShape) -> DataFrame:
+    """`hits` for every name and date of filters that only gain bits from one date to the next.
+
+    A key meets each name once, to find the first date that accepts it. The rest is a running sum.
+    """
+    names = [name for name in name_columns(history) if name != dated_by]
+    states = F.sort_array(F.collect_list(F.struct(F.col(dated_by).alias("since"), "_words"))).alias("_states")
+    blocks = materialize(history.select(*names, dated_by, *_block_words()).groupBy(*names, "_block").agg(states))
+    size_bytes = history.agg(_size_in_memory(history)).first().size_bytes
+    placed = _with_bits(_placed(rows.select(key, *shape.columns()), key), shape.num_hashes)
+    accepts = bloom.block_accepts_sql("state._words", shape.num_hashes)
+    firsts = (
+        lookup(placed, blocks, ["_block"], size_bytes, "inner")
+        .where(bloom.block_accepts("element_at(_states, -1)._words", shape.num_hashes))
+        .select(*names, F.expr(f"array_min(transform(_states, state -> if({accepts}, state.since, NULL)))"), F.lit(1))
+    )
+    every_date = history.where("block = 0").select(*names, dated_by, F.lit(0).alias("hits"))
+    gains = every_date.union(firsts).groupBy(*names, dated_by).agg(F.sum("hits").alias("hits"))
+    return gains.withColumn("hits", F.sum("hits").over(Window.partitionBy(*names).orderBy(dated_by)))
+
+
 def _probe_shapes(
     rows: DataFrame, key: str, filters: DataFrame, shapes: Sequence[FilterShape], size_bytes: int
 ) -> DataFrame:

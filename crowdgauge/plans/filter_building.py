@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.bloom import SHAPE_COLUMNS, STANDARD_HASHES, STANDARD_SEED, FilterShape
@@ -13,15 +14,17 @@ from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
 from crowdgauge.operators import bloom_build
 from crowdgauge.operators.bloom_audit import audit_rule_filters, require_no_false_negatives
 from crowdgauge.operators.bloom_build import build_segment_filters, describe_filters
-from crowdgauge.operators.bloom_probe import count_hits, probe_own
+from crowdgauge.operators.bloom_probe import FilterBank, count_hits, count_hits_over_time, probe_own
+from crowdgauge.operators.history import restatements
 from crowdgauge.operators.parsing import accepted, check_segment_lines
 from crowdgauge.operators.rules import match_rules, segment_names, segment_rows
 from crowdgauge.operators.segment_quality import membership_status
 from crowdgauge.plans.records import load_segment_lines
+from crowdgauge.sources.filter_store import FilterStore
 from crowdgauge.sources.scratch import materialize, output_folder
 from crowdgauge.sources.tables import read_table
 from crowdgauge.sources.text import read_segment_files
-from crowdgauge.sources.versioned import VersionedTable, load, store
+from crowdgauge.sources.versioned import load, store
 
 
 def build_filters(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
@@ -54,11 +57,12 @@ def build_filters_from_lines(
     standard size for the number of lines, and a rerun replaces them. As a quick check, `hits` is how many
     of the ids 0 to `valid_lines` - 1 each reloaded filter accepts.
     """
-    rows = load_segment_lines(lines, output, strict)
-    shape = FilterShape(num_bits or FilterShape.standard(lines.count()).num_bits, num_hashes, seed)
-    filters = store(build_segment_filters(rows, "user_key", segments, shape), f"{output}/filters")
-    valid_lines = rows.count()
-    hits = count_hits(lines.sparkSession.range(valid_lines), "id", filters)
+    spark, rows = lines.sparkSession, load_segment_lines(lines, output, strict)
+    # Both counts come from the footers of the stored table, so the text is read only once.
+    all_lines, valid_lines = load(spark, f"{output}/segments").count(), rows.count()
+    shape = FilterShape(num_bits or FilterShape.standard(all_lines).num_bits, num_hashes, seed)
+    filters = FilterStore(spark, output).save(build_segment_filters(rows, "user_key", segments, shape))
+    hits = count_hits(spark.range(valid_lines), "id", filters)
     return (
         describe_filters(filters)
         .withColumn("valid_lines", F.lit(valid_lines).cast("bigint"))
@@ -70,9 +74,12 @@ def build_filters_from_lines(
 
 def store_provider_filters(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Store and reload the standard filters of the provider's segment files."""
-    lines = read_table(spark, data_dir, "segment_lines")
+    return _store_standard_filters(read_table(spark, data_dir, "segment_lines"), output)
+
+
+def _store_standard_filters(lines: DataFrame, output: str) -> DataFrame:
     rows, shape = accepted(check_segment_lines(lines)), FilterShape.standard(lines.count())
-    return store(build_segment_filters(rows, "user_key", DEFAULT_SEGMENTS, shape), f"{output}/filters")
+    return FilterStore(lines.sparkSession, output).save(build_segment_filters(rows, "user_key", DEFAULT_SEGMENTS, shape))
 
 
 def store_profile_filters(
@@ -81,7 +88,7 @@ def store_profile_filters(
     """Store and reload the standard filters of the user table."""
     profiles = read_table(spark, data_dir, "user_profiles")
     shape = FilterShape.standard(profiles.count())
-    return store(build_segment_filters(profiles, "user_id", segments, shape, repeats=False), f"{output}/filters")
+    return FilterStore(spark, output).save(build_segment_filters(profiles, "user_id", segments, shape, repeats=False))
 
 
 def store_rule_filters(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -89,7 +96,7 @@ def store_rule_filters(spark: SparkSession, data_dir: str, output: str) -> DataF
     profiles, rules = read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "segment_rules")
     shape = FilterShape.fitted(profiles.count())
     members, names = match_rules(profiles, rules), rules.select("segment")
-    return store(bloom_build.build_filters(members, "user_id", names, shape, repeats=False), f"{output}/filters")
+    return FilterStore(spark, output).save(bloom_build.build_filters(members, "user_id", names, shape, repeats=False))
 
 
 def save_filters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -99,11 +106,14 @@ def save_filters(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def load_filters(spark: SparkSession, data_dir: str, output: str | None = None, segment: str = "male") -> DataFrame:
-    """Load one segment's filter from `filters`, building the store if it is missing, and describe it."""
+    """Load one segment's filter alone and describe it, building the store if it is missing.
+
+    Fails if the store has no filter of that name.
+    """
     folder = output_folder(spark, output)
-    if VersionedTable(spark, f"{folder}/filters").current() is None:
+    if not FilterStore(spark, folder).exists():
         store_rule_filters(spark, data_dir, folder)
-    return describe_filters(load(spark, f"{folder}/filters").where(F.col("segment") == segment))
+    return describe_filters(FilterStore(spark, folder).load([segment]))
 
 
 def audit_filters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -120,8 +130,8 @@ def audit_filters(spark: SparkSession, data_dir: str, output: str | None = None)
 def merge_filters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The filters as of each delivery of segment files, made by merging and compared with a rebuild.
 
-    Writes each delivery's own filters to `deliveries`, from which alone `filters` is merged. `hits` counts
-    the keys of all deliveries that a merged filter accepts.
+    Writes each delivery's own filters to `deliveries`, from which alone `history` is merged. Its latest date
+    becomes `filters`, for the stream jobs. `hits` counts the keys of all deliveries that a merged filter accepts.
     """
     folder = output_folder(spark, output)
     lines = read_table(spark, data_dir, "segment_lines")
@@ -129,18 +139,21 @@ def merge_filters(spark: SparkSession, data_dir: str, output: str | None = None)
     shape = FilterShape.standard(line_count)
     segments = segment_names(spark, DEFAULT_SEGMENTS)
     names = segments.withColumn("delivered_on", F.explode(F.lit(dates).cast("array<date>")))
-    rows = accepted(check_segment_lines(lines))
-    members = segment_rows(rows, DEFAULT_SEGMENTS)
-
-    deliveries = store(bloom_build.build_filters(members, "user_key", names, shape), f"{folder}/deliveries")
-    merged = store(bloom_build.accumulate_filters(deliveries, "delivered_on", dates), f"{folder}/filters")
+    keys = materialize(restatements(accepted(check_segment_lines(lines)), DEFAULT_SEGMENTS))
+    members = segment_rows(keys, {name: f"in_{name}" for name in DEFAULT_SEGMENTS})
+
+    own = bloom_build.build_filters(members, "user_key", names, shape, repeats=False)
+    deliveries = store(own, f"{folder}/deliveries")
+    merged = store(bloom_build.accumulate_filters(deliveries, "delivered_on", dates), f"{folder}/history")
+    if dates:
+        FilterStore(spark, folder).save(merged.where(F.col("delivered_on") == max(dates)).drop("delivered_on"))
     rebuilt = materialize(bloom_build.build_filters_as_of(members, "user_key", segments, shape, "delivered_on", dates))
+    hits = count_hits_over_time(keys.select("user_key").distinct(), "user_key", merged, "delivered_on", shape)
     return (
         describe_filters(rebuilt)
-        .join(count_hits(rows.select("user_key").distinct(), "user_key", merged), names.columns, "left")
+        .join(hits, names.columns)
         .join(bloom_build.compare_filters(merged, rebuilt), names.columns)
         .select(*names.columns, "members", "hits", "differing_bits")
-        .fillna(0)
     )
 
 
@@ -150,9 +163,83 @@ def merge_into_stored(spark: SparkSession, output: str, others: Sequence[str]) -
     Folding the same filters in twice changes nothing. Filters of another shape fail the job, which leaves
     the current version in place.
     """
-    table = VersionedTable(spark, f"{output}/filters")
-    parts = [load(spark, f"{folder}/filters") for folder in ([output, *others] if table.current() else others)]
-    return table.replace(bloom_build.merge_filters(*parts))
+    stored = FilterStore(spark, output)
+    parts = [FilterStore(spark, folder).load() for folder in ([output, *others] if stored.exists() else others)]
+    return stored.save(bloom_build.merge_filters(*parts))
+
+
+def fold_delivery(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Fold the latest delivery of segment files into the stored filters, and count the hits before and after.
+
+    If the output folder holds no filters yet, they are first built from the earlier deliveries. The hits are
+    counted among the keys of all deliveries.
+    """
+    folder = output_folder(spark, output)
+    lines = read_table(spark, data_dir, "segment_lines")
+    is_latest = F.col("delivered_on") == F.lit(lines.agg(F.max("delivered_on")).first()[0])
+    if not FilterStore(spark, folder).exists():
+        _store_standard_filters(lines.where(~is_latest), folder)
+    return fold_lines(lines.where(is_latest), folder, strict=strict, probes=accepted(check_segment_lines(lines)))
+
+
+def fold_files(spark: SparkSession, files: str | list[str], filters: str, **options: Any) -> DataFrame:
+    """Read a delivery's files as headerless, unquoted text, and pass them to `fold_lines`."""
+    return fold_lines(read_segment_files(spark, files), filters, **options)
+
+
+def fold_lines(
+    lines: DataFrame,
+    filters: str,
+    *,
+    segments: Segments = DEFAULT_SEGMENTS,
+    strict: bool = False,
+    probes: DataFrame | None = None,
+) -> DataFrame:
+    """Add one delivery to the filters of a folder, in their stored shape. Fails if they are missing.
+
+    Malformed lines are set aside in `segments`, or fail a `strict` job. No key leaves a filter, and folding a
+    delivery twice changes none. Per segment, this gives the `delivered_keys`, those `already_accepted`, and the
+    filter's `hits_before` and `hits_after` among the keys of `probes`, by default the delivery's own.
+    """
+    spark = lines.sparkSession
+    stored = FilterStore(spark, filters)
+    before = stored.load(list(segments))
+    shape = FilterBank.of(before, list(segments)).shape
+    rows = load_segment_lines(lines, filters, strict)
+    stored.save(bloom_build.merge_filters(stored.load(), build_segment_filters(rows, "user_key", segments, shape)))
+
+    delivered = probe_own(segment_rows(rows, segments).select("segment", "user_key").distinct(), "user_key", before)
+    keys = materialize((rows if probes is None else probes).select("user_key").distinct())
+    figures = segment_names(spark, segments).select("segment", shape.columns()[0])
+    for counts in (
+        delivered.groupBy("segment").agg(F.count("*"), F.count_if("accepted")),
+        count_hits(keys, "user_key", before),
+        count_hits(keys, "user_key", stored.load(list(segments))),
+    ):
+        figures = figures.join(counts, "segment", "left")
+    columns = ("segment", "num_bits", "delivered_keys", "already_accepted", "hits_before", "hits_after")
+    return figures.toDF(*columns).fillna(0)
+
+
+def publish_deliveries(lines: DataFrame, filters: str, segments: Segments = DEFAULT_SEGMENTS) -> None:
+    """Publish one version of the filters for each delivery that is later than the last published one.
+
+    A version holds the keys whose latest lines by then match, and is sized for all lines delivered by then.
+    """
+    spark = lines.sparkSession
+    published = FilterStore(spark, filters).table.notes().get("delivered_on", "")
+    sizes = sorted(lines.groupBy("delivered_on").count().collect())
+    due = [(day, total) for (day, _), total in zip(sizes, accumulate(n for _, n in sizes)) if str(day) > published]
+    if not due:
+        return
+    until = F.lead("delivered_on").over(Window.partitionBy("user_key").orderBy("delivered_on"))
+    stated = materialize(restatements(accepted(check_segment_lines(lines)), segments).withColumn("until", until))
+    flags = {name: f"in_{name}" for name in segments}
+    for day, line_count in due:
+        in_force = stated.where((F.col("delivered_on") <= day) & (F.isnull("until") | (F.col("until") > day)))
+        built = build_segment_filters(in_force, "user_key", flags, FilterShape.standard(line_count), repeats=False)
+        # A store of its own for each version, since a writer clears away its older ones.
+        FilterStore(spark, filters).save(built, {"delivered_on": str(day)})
 
 
 def rebuild_stale_filters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -167,11 +254,11 @@ def rebuild_stale_filters(spark: SparkSession, data_dir: str, output: str | None
     names = segment_names(spark, DEFAULT_SEGMENTS)
     shape = FilterShape.standard(lines.count())
 
-    filters = VersionedTable(spark, f"{folder}/filters")
+    filters = FilterStore(spark, folder)
     rebuilt = bloom_build.build_filters(members.where("is_current"), "user_key", names, shape, repeats=False)
     candidate = filters.stage(rebuilt)
     counts = (
-        probe_own(members, "user_key", filters.read(version=candidate))
+        probe_own(members, "user_key", filters.load(version=candidate))
         .groupBy("segment")
         .agg(
             F.expr("count(*) AS ever_members"),
@@ -182,7 +269,7 @@ def rebuild_stale_filters(spark: SparkSession, data_dir: str, output: str | None
         )
     )
     audit = require_no_false_negatives(store(names.join(counts, "segment", "left").fillna(0), f"{folder}/audit"))
-    filters.publish(candidate)
+    filters.table.publish(candidate)
     return audit
 
 

@@ -67,3 +67,15 @@ PORTABLE_WORDS = f"""
         FROM positions
         UNION ALL SELECT segment, 0, 0 FROM {TWO_SEGMENTS}
     ) GROUP BY segment, word_idx"""
+
+_LATEST_DELIVERY = "(SELECT max(delivered_on) FROM segment_lines)"
+
+TRUE_FOLDED_DELIVERY = f"""
+    SELECT segment, {standard_bits(f"segment_lines WHERE delivered_on < {_LATEST_DELIVERY}")} AS num_bits,
+           count(*) FILTER (delivered) AS delivered_keys, count(*) FILTER (delivered AND known) AS already_accepted,
+           count(*) FILTER (known) AS hits_before, count(user_key) AS hits_after
+    FROM {TWO_SEGMENTS} LEFT JOIN (
+        SELECT segment, user_key, max(delivered_on) = {_LATEST_DELIVERY} AS delivered,
+               min(delivered_on) < {_LATEST_DELIVERY} AS known
+        FROM {_PROVIDER_MEMBERS} GROUP BY segment, user_key
+    ) USING (segment) GROUP BY segment"""

@@ -1,6 +1,7 @@
 """Jobs that answer from stored Bloom filters instead of joining the member rows.
 
-Each first writes the filters that it needs to `filters`.
+A job that is given `filters`, the folder that a building job wrote, loads them and fails if they are missing.
+Otherwise it first writes the filters that it needs to its own output.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from crowdgauge.operators.newcomers import count_newcomers
 from crowdgauge.operators.parsing import accepted, check_view_ids
 from crowdgauge.operators.rules import segment_rows
 from crowdgauge.plans.filter_building import store_profile_filters, store_provider_filters
+from crowdgauge.sources.filter_store import FilterStore
 from crowdgauge.sources.messages import POSITION
 from crowdgauge.sources.scratch import materialize, output_folder
 from crowdgauge.sources.tables import read_table
@@ -25,26 +27,37 @@ from crowdgauge.sources.versioned import VersionedTable, store
 _VIEW_COLUMNS = ("user_id", "asset_id", "received_at")
 
 
-def bloom_tag(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def bloom_tag(spark: SparkSession, data_dir: str, output: str | None = None, filters: str | None = None) -> DataFrame:
     """Every id-only view with one membership flag per segment, from the provider's filters."""
-    filters = store_provider_filters(spark, data_dir, output_folder(spark, output))
+    names = list(DEFAULT_SEGMENTS)
+    if filters is None:
+        filters = output_folder(spark, output)
+        store_provider_filters(spark, data_dir, filters)
     ids = accepted(check_view_ids(read_table(spark, data_dir, "id_messages"))).select(*POSITION, "user_key", "user_id")
-    return bloom_probe.tag(ids, "user_key", filters, list(DEFAULT_SEGMENTS))
+    return bloom_probe.tag(ids, "user_key", FilterStore(spark, filters).load(names), names)
 
 
-def filter_flagged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def filter_flagged(
+    spark: SparkSession, data_dir: str, output: str | None = None, filters: str | None = None
+) -> DataFrame:
     """The id-only views of each segment, by its filter's flag."""
     flags = {name: f"in_{name}" for name in DEFAULT_SEGMENTS}
-    return segment_rows(bloom_tag(spark, data_dir, output), flags).drop(*flags.values())
+    return segment_rows(bloom_tag(spark, data_dir, output, filters), flags).drop(*flags.values())
 
 
 def bloom_semi_join(
-    spark: SparkSession, data_dir: str, output: str | None = None, segment: str = "age_18_34"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    segment: str = "age_18_34",
+    filters: str | None = None,
 ) -> DataFrame:
     """The views of the users whose profile is in the segment, and of a few false positives."""
-    filters = store_profile_filters(spark, data_dir, output_folder(spark, output), {segment: DEFAULT_SEGMENTS[segment]})
+    if filters is None:
+        filters = output_folder(spark, output)
+        store_profile_filters(spark, data_dir, filters, {segment: DEFAULT_SEGMENTS[segment]})
     views = read_table(spark, data_dir, "page_views").select(*_VIEW_COLUMNS)
-    return bloom_probe.keep_members(views, "user_id", filters, segment)
+    return bloom_probe.keep_members(views, "user_id", FilterStore(spark, filters).load([segment]), segment)
 
 
 def bloom_suppress_list(
