@@ -17,9 +17,6 @@ from crowdgauge.functions.periods import Grain
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, EVERYONE, OVERLAP, Segments, holds, with_everyone
 from crowdgauge.operators.timeline import fill_gaps, so_far
 
-# Activity in this period marks users who were known before the report begins.
-EARLIER = -1
-
 
 @dataclass(frozen=True)
 class ReportSpec:
@@ -136,7 +133,7 @@ def report_from_activity(activity: DataFrame, spec: ReportSpec, by: Sequence[str
         measures += spec.sketches()
         counts |= {f"so_far_{name}": F.hll_union_agg(f"sketch_{name}").over(running) for name in spec.names}
 
-    periods = activity.where(F.col("period") != EARLIER).groupBy(*by, "period").agg(*measures)
+    periods = activity.groupBy(*by, "period").agg(*measures)
     report = periods.withColumns(counts)
     if spec.approx:
         report = report.withColumns(estimates(spec))

@@ -1,12 +1,12 @@
 """The stream jobs, run over the messages retained in the warehouse until they have caught up.
 
-Run again with the same output, a job goes on from where it stopped. The commands `count` and `follow` run
-the same jobs on a live broker or folder, with any topics and batch interval.
+A job reads the table's files where they lie, in batches of at most `batch_bytes`. Run again with the same output,
+it takes in just the files that were added. No final result depends on how the rows are spread over files or
+batches. The commands `count` and `follow` run the same jobs on a live broker or folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
@@ -20,20 +20,22 @@ from crowdgauge.functions.segments import DEFAULT_SEGMENTS, per_segment
 from crowdgauge.operators.bloom_probe import count_hits
 from crowdgauge.operators.parsing import accepted, check_segment_lines, check_view_ids, check_views
 from crowdgauge.operators.report import ESTIMATED, EXACT, ReportSpec
-from crowdgauge.plans.filter_building import store_provider_filters
-from crowdgauge.sources.messages import VIEW_TOPIC, stream_parquet, subscribed
-from crowdgauge.sources.replay import paced_replay, replay
+from crowdgauge.plans.filter_building import publish_deliveries, store_provider_filters
+from crowdgauge.sources.files import Folder
+from crowdgauge.sources.filter_store import FilterStore
+from crowdgauge.sources.messages import MAX_BATCH_BYTES, VIEW_TOPIC, read_message_folder, stream_parquet, subscribed
 from crowdgauge.sources.scratch import output_folder
-from crowdgauge.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, table_path
+from crowdgauge.sources.tables import SCHEMAS, read_table, table_path
 from crowdgauge.streaming.audience import AudienceStream, Report
 from crowdgauge.streaming.event_time import ViewingMinutes
 from crowdgauge.streaming.feeds import FirstSeenFeed, OverlapFeed
 from crowdgauge.streaming.filter_updates import FilterUpdates
 from crowdgauge.streaming.live_tables import AssetUniques, PeriodUniques, SlidingUniques
 from crowdgauge.streaming.logs import BatchTimes, MessageArchive, SenderLog
+from crowdgauge.streaming.rollover import FilterRollover
 from crowdgauge.streaming.runner import BACKLOG, EVERY_SECOND
 from crowdgauge.streaming.series import ReportSeries
-from crowdgauge.streaming.tagging import Tagger, filter_tagger, lookup_tagger
+from crowdgauge.streaming.tagging import Tagger, lookup_tagger, pinned_filter_tagger
 
 _DRILL_CRASH = "Stopped on purpose by the recovery drill"
 
@@ -61,24 +63,32 @@ def stream_exact_audience_report(
 
 
 def stream_bloom_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, filters: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Estimated unique users of id-only views, with segments from the provider's stored filters."""
-    return _count_ids_by_filters(spark, data_dir, output_folder(spark, output), ESTIMATED, strict)
+    """Estimated unique users of id-only views, with segments from the provider's stored filters.
+
+    `filters` is the folder that `build_filters` wrote; the job fails if they are missing, and keeps to the
+    version that it first loaded. Without a folder, its first start builds the filters into its own output.
+    """
+    return _count_ids_by_filters(spark, data_dir, output_folder(spark, output), filters, ESTIMATED, strict)
 
 
 def stream_bloom_exact_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, filters: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Exact unique users of id-only views, so that the filters' false positives are the only error."""
-    return _count_ids_by_filters(spark, data_dir, output_folder(spark, output), EXACT, strict)
+    """Exact unique users of id-only views, so that the filters' false positives are the only error.
+
+    `filters` is as for `stream_bloom_report`.
+    """
+    return _count_ids_by_filters(spark, data_dir, output_folder(spark, output), filters, EXACT, strict)
 
 
 def stream_lookup_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Exact unique users of id-only views, with segments looked up in the segment files themselves."""
+    folder = output_folder(spark, output)
     segment_rows = accepted(check_segment_lines(read_table(spark, data_dir, "segment_lines")))
-    with lookup_tagger(segment_rows, DEFAULT_SEGMENTS) as tagger:
-        return _count_ids(spark, data_dir, AudienceStream(spark, output_folder(spark, output), EXACT), tagger)
+    with lookup_tagger(segment_rows, DEFAULT_SEGMENTS, folder) as tagger:
+        return _count_ids(spark, data_dir, AudienceStream(spark, folder, EXACT), tagger)
 
 
 def stream_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,18 +103,22 @@ def stream_warm_start(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_restart_recovery(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """A recovery drill: crash the exact job once in mid-batch, restart it and reconcile its reports.
 
     The crash comes after a report is stored and before its batch is confirmed. Per segment, the new users
-    of all reports must still add up to the last report's total.
+    of all reports must still add up to the last report's total. The drill works on its own landed copy of
+    the topic, whose files for each broker partition make several batches even of a single archive file.
     """
     folder = output_folder(spark, output)
-    views = check_views(_paced_view_topic(spark, data_dir, folder, batches))
+    landed = MessageArchive(spark, f"{folder}/landed")
+    files = _catch_up(landed, _view_topic(spark, data_dir, batch_bytes)).inputFiles()
+    batch_bytes = min(batch_bytes, Folder(spark, landed.path).size() // 2 + 1)
+    views = check_views(read_message_folder(spark, landed.path, None, batch_bytes))
 
     def crash(report: Report) -> None:
-        if report["batch_id"] == batches // 2:
+        if report["batch_id"] > 0 or len(files) == 1:
             raise InterruptedError(_DRILL_CRASH)
 
     try:
@@ -125,39 +139,44 @@ def stream_restart_recovery(
     )
 
 
-def stream_running_approx(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def stream_running_approx(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Batch by batch, the view topic's estimated users in that batch and so far."""
     columns = [name for name in ESTIMATED.count_columns if "overlap" not in name]
-    return _batch_reports(spark, data_dir, output, ESTIMATED, batches).select("batch_id", "records", *columns)
+    return _batch_reports(spark, data_dir, output, ESTIMATED, batch_bytes).select("batch_id", "records", *columns)
 
 
 def stream_running_approx_overlap(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Batch by batch, the estimated lifetime users of the two segments and of their overlap."""
     columns = [f"approx_{name}_total" for name in ESTIMATED.totals[1:]]
-    return _batch_reports(spark, data_dir, output, ESTIMATED, batches).select("batch_id", *columns)
+    return _batch_reports(spark, data_dir, output, ESTIMATED, batch_bytes).select("batch_id", *columns)
 
 
-def stream_running_exact(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def stream_running_exact(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Batch by batch, the view topic's exact users in that batch, new in it, and so far."""
     columns = [f"exact_{name}_{span}" for name in EXACT.names for span in ("batch", "new", "total")]
-    return _batch_reports(spark, data_dir, output, EXACT, batches).select("batch_id", "records", *columns)
+    return _batch_reports(spark, data_dir, output, EXACT, batch_bytes).select("batch_id", "records", *columns)
 
 
 def stream_running_exact_overlap(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Batch by batch, how many users have just completed both segments, and how many have in all."""
-    reports = _batch_reports(spark, data_dir, output, EXACT, batches)
+    reports = _batch_reports(spark, data_dir, output, EXACT, batch_bytes)
     return reports.select("batch_id", "exact_overlap_new", "exact_overlap_total")
 
 
-def stream_batches(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def stream_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The start time, end time and record count of each one-second batch of the view topic."""
-    folder = output_folder(spark, output)
-    job = BatchTimes(spark, folder)
-    query = job.start(_paced_view_topic(spark, data_dir, folder, batches), EVERY_SECOND)
+    job = BatchTimes(spark, output_folder(spark, output))
+    query = job.start(_view_topic(spark, data_dir, batch_bytes), EVERY_SECOND)
     try:
         query.processAllAvailable()
     finally:
@@ -170,7 +189,7 @@ def read_view_stream(
 ) -> DataFrame:
     """Land the messages of the listed topics in `messages`, and sum up the copy per topic and partition."""
     job = MessageArchive(spark, output_folder(spark, output))
-    landed = _catch_up(job, [subscribed(_follow(spark, data_dir, "view_messages"), topics)])
+    landed = _catch_up(job, subscribed(_follow(spark, data_dir, "view_messages"), topics))
     return landed.groupBy("topic", "partition_no").agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("payload")).alias("null_payloads"),
@@ -183,57 +202,56 @@ def read_view_stream(
 
 def stream_views_per_user(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many views each user key sent in total. Each batch's own figures are kept in `views`."""
-    return _catch_up(SenderLog(spark, output_folder(spark, output)), [_view_topic(spark, data_dir)])
+    return _catch_up(SenderLog(spark, output_folder(spark, output)), _view_topic(spark, data_dir))
 
 
 def stream_asset_uniques(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A live table of each asset's estimated lifetime users, per segment and in both."""
-    return _catch_up(AssetUniques(spark, output_folder(spark, output)), [_view_topic(spark, data_dir)])
+    return _catch_up(AssetUniques(spark, output_folder(spark, output)), _view_topic(spark, data_dir))
 
 
 def stream_batch_uniques(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The estimated users of each second alone, overall and per segment: the pulse of the audience."""
-    return _catch_up(PeriodUniques(spark, output_folder(spark, output)), [_view_topic(spark, data_dir)])
+    return _catch_up(PeriodUniques(spark, output_folder(spark, output)), _view_topic(spark, data_dir))
 
 
 def stream_sliding_uniques(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Users active now: the estimated users of id-only views over five minutes, for every minute."""
-    return _catch_up(SlidingUniques(spark, output_folder(spark, output)), [_follow(spark, data_dir, "id_messages")])
+    return _catch_up(SlidingUniques(spark, output_folder(spark, output)), _follow(spark, data_dir, "id_messages"))
 
 
 def stream_carry_forward(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """An unbroken series of exact one-second reports, in which idle seconds carry the totals forward."""
-    folder = output_folder(spark, output)
-    return _catch_up(ReportSeries(spark, folder), _view_topic_in_order(spark, data_dir, folder, batches))
+    return _catch_up(ReportSeries(spark, output_folder(spark, output)), _view_topic(spark, data_dir, batch_bytes))
 
 
 def stream_event_time_uniques(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Exact users per minute of viewing time. Stale and wrongly timed views go to `rejected`."""
-    folder = output_folder(spark, output)
-    minutes = _catch_up(ViewingMinutes(spark, folder), _view_topic_in_order(spark, data_dir, folder, batches))
-    return minutes.drop("overdue_records")
+    """Exact users per minute of viewing time. Stale and wrongly timed views go to `rejected`.
+
+    Any file of an archive may hold any time, so no minute is forgotten.
+    """
+    job = ViewingMinutes(spark, output_folder(spark, output), max_disorder=None)
+    return _catch_up(job, _view_topic(spark, data_dir, batch_bytes))
 
 
 def stream_first_seen_users(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Every user once, when first seen, with the asset that brought them."""
-    folder = output_folder(spark, output)
-    feed = _catch_up(FirstSeenFeed(spark, folder), _in_order(spark, data_dir, "page_views", folder, batches))
-    return feed.drop("batch_id")
+    job = FirstSeenFeed(spark, output_folder(spark, output))
+    return _catch_up(job, _follow(spark, data_dir, "page_views", batch_bytes)).drop("batch_id")
 
 
 def stream_overlap_entries(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Every user once, at the moment they have been seen in both segments."""
-    folder = output_folder(spark, output)
-    feed = _catch_up(OverlapFeed(spark, folder), _view_topic_in_order(spark, data_dir, folder, batches))
-    return feed.drop("batch_id")
+    job = OverlapFeed(spark, output_folder(spark, output))
+    return _catch_up(job, _view_topic(spark, data_dir, batch_bytes)).drop("batch_id")
 
 
 def stream_filter_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -242,7 +260,7 @@ def stream_filter_updates(spark: SparkSession, data_dir: str, output: str | None
     users = profiles.count()
     shape = FilterShape.standard(users)
     job = FilterUpdates(spark, output_folder(spark, output), shape)
-    hits = count_hits(profiles, "user_id", _catch_up(job, [_follow(spark, data_dir, "page_views")]))
+    hits = count_hits(profiles, "user_id", _catch_up(job, _follow(spark, data_dir, "page_views")))
     return job.views_added().join(hits, "segment", "left").select(
         "segment",
         F.lit(shape.num_bits).cast("bigint").alias("num_bits"),
@@ -252,30 +270,35 @@ def stream_filter_updates(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def _follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
-
-
-def _view_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subscribed(_follow(spark, data_dir, "view_messages"), VIEW_TOPIC)
-
+def stream_filter_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    filters: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """Exact users per published version of the filters and so far, with segments from the version then in force.
 
-def _paced_view_topic(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
-    archive = table_path(data_dir, "view_messages")
-    return subscribed(paced_replay(spark, archive, MESSAGE_SCHEMA, f"{folder}/replay", batches), VIEW_TOPIC)
+    `filters` is a folder that `publish-filters` keeps. Without one, the deliveries that are due are first
+    published into the job's own output.
+    """
+    folder = output_folder(spark, output)
+    if filters is None:
+        publish_deliveries(read_table(spark, data_dir, "segment_lines"), folder)
+    job = FilterRollover(spark, folder, filters or folder)
+    return _catch_up(job, _follow(spark, data_dir, "page_views", batch_bytes)).drop("filter_version")
 
 
-def _in_order(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int | None) -> Iterator[DataFrame]:
-    return replay(spark, table_path(data_dir, table), SCHEMAS[table], f"{folder}/replay", batches)
+def _follow(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table], batch_bytes)
 
 
-def _view_topic_in_order(spark: SparkSession, data_dir: str, folder: str, batches: int | None) -> Iterator[DataFrame]:
-    return (subscribed(stream, VIEW_TOPIC) for stream in _in_order(spark, data_dir, "view_messages", folder, batches))
+def _view_topic(spark: SparkSession, data_dir: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    return subscribed(_follow(spark, data_dir, "view_messages", batch_bytes), VIEW_TOPIC)
 
 
-def _catch_up(job: StreamJob, streams: Iterable[DataFrame]) -> DataFrame:
-    for stream in streams:
-        job.start(stream, BACKLOG).awaitTermination()
+def _catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
+    job.start(stream, BACKLOG).awaitTermination()
     return job.read()
 
 
@@ -289,14 +312,18 @@ def _count_ids(spark: SparkSession, data_dir: str, job: AudienceStream, tagger:
     return job.totals().drop("malformed")
 
 
-def _count_ids_by_filters(spark: SparkSession, data_dir: str, folder: str, spec: ReportSpec, strict: bool) -> DataFrame:
-    with filter_tagger(store_provider_filters(spark, data_dir, folder), list(spec.segments)) as tagger:
+def _count_ids_by_filters(
+    spark: SparkSession, data_dir: str, folder: str, filters: str | None, spec: ReportSpec, strict: bool
+) -> DataFrame:
+    if filters is None and not FilterStore(spark, folder).exists():
+        store_provider_filters(spark, data_dir, folder)
+    with pinned_filter_tagger(spark, filters or folder, list(spec.segments), folder) as tagger:
         return _count_ids(spark, data_dir, AudienceStream(spark, folder, spec, strict=strict), tagger)
 
 
-def _batch_reports(spark: SparkSession, data_dir: str, output: str | None, spec: ReportSpec, batches: int) -> DataFrame:
-    folder = output_folder(spark, output)
-    job = AudienceStream(spark, folder, spec)
-    for stream in _view_topic_in_order(spark, data_dir, folder, batches):
-        job.start(check_views(stream), BACKLOG).awaitTermination()
+def _batch_reports(
+    spark: SparkSession, data_dir: str, output: str | None, spec: ReportSpec, batch_bytes: int
+) -> DataFrame:
+    job = AudienceStream(spark, output_folder(spark, output), spec)
+    job.start(check_views(_view_topic(spark, data_dir, batch_bytes)), BACKLOG).awaitTermination()
     return job.reports()

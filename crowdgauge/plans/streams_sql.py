@@ -6,6 +6,7 @@
 from crowdgauge.plans.common_sql import (
     IN_SEGMENT,
     LOOKED_UP_IDS,
+    SEGMENT_ROWS,
     THREE_SEGMENTS,
     TOPIC_VIEWS,
     TWO_SEGMENTS,
@@ -98,3 +99,27 @@ TRUE_UPDATED_FILTERS = f"""
            (SELECT count(*) FROM user_profiles) AS probed,
            count(DISTINCT user_id) FILTER (user_id IN (SELECT user_id FROM user_profiles)) AS hits
     FROM {TWO_SEGMENTS} LEFT JOIN page_views ON {IN_SEGMENT} GROUP BY segment"""
+
+TRUE_USERS_PER_FILTER_VERSION = f"""
+    WITH versions AS (
+        SELECT DISTINCT delivered_on FROM segment_lines
+    ), stated AS (
+        SELECT user_key, delivered_on AS stated_on, bool_or(gender = 'M') AS male, bool_or(age_band = '18-34') AS young
+        FROM {SEGMENT_ROWS} GROUP BY ALL
+    ), visits AS (
+        SELECT delivered_on, user_id::TEXT AS visitor, count(*) AS views
+        FROM page_views ASOF JOIN versions ON received_at::DATE >= delivered_on WHERE user_id IS NOT NULL GROUP BY ALL
+    ), tagged AS (
+        SELECT * FROM visits ASOF LEFT JOIN stated ON visitor = user_key AND delivered_on >= stated_on
+    ), firsts AS (
+        SELECT min(delivered_on) AS seen, min(delivered_on) FILTER (male) AS as_male,
+               min(delivered_on) FILTER (young) AS as_young
+        FROM tagged GROUP BY visitor
+    )
+    SELECT delivered_on, coalesce(sum(views), 0)::BIGINT AS records, count(visitor) AS all_users,
+           count(*) FILTER (male) AS male_users, count(*) FILTER (young) AS age_18_34_users,
+           (SELECT count(*) FROM firsts WHERE seen <= delivered_on) AS all_total,
+           (SELECT count(*) FROM firsts WHERE as_male <= delivered_on) AS male_total,
+           (SELECT count(*) FROM firsts WHERE as_young <= delivered_on) AS age_18_34_total,
+           (SELECT count(*) FROM firsts WHERE as_male <= delivered_on AND as_young <= delivered_on) AS overlap_total
+    FROM versions LEFT JOIN tagged USING (delivered_on) GROUP BY delivered_on"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from crowdgauge.functions.periods import utc_clock_time
@@ -27,15 +28,13 @@ def topic_names(topics: str) -> list[str]:
 
 
 def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    max_batch_bytes: int | None = MAX_BATCH_BYTES,
-    max_batch_files: int | None = None,
+    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Follow a Parquet folder or file. Give one limit at most; with none, a batch takes all that is there."""
-    limits = {"maxBytesPerTrigger": max_batch_bytes, "maxFilesPerTrigger": max_batch_files}
-    reader = spark.readStream.schema(schema).options(**{name: limit for name, limit in limits.items() if limit})
+    """Follow a Parquet folder or file, oldest files first.
+
+    A batch is made of whole files, and has at least one. Without a limit it takes all that is there.
+    """
+    reader = _file_reader(spark, max_batch_bytes).schema(schema)
     # The file source refuses the path of a single file, but takes a pattern that matches just it.
     return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path)
 
@@ -57,7 +56,7 @@ def read_line_folder(
 ) -> DataFrame:
     """Follow text files with one payload per line, each received when its file was written."""
     return (
-        spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+        _file_reader(spark, max_batch_bytes)
         .text(path)
         .select(
             F.lit(topic).alias("topic"),
@@ -70,10 +69,20 @@ def read_line_folder(
     )
 
 
-def read_kafka(spark: SparkSession, brokers: str, topics: str, **options: str) -> DataFrame:
+def kafka_options(brokers: str, topics: str, backlog: bool = False, **options: str) -> dict[str, str]:
+    """The connector's options. A new job starts at the oldest message for a `backlog`, and else at the newest."""
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": ",".join(topic_names(topics)),
+        "startingOffsets": "earliest" if backlog else "latest",
+        **options,
+    }
+
+
+def read_kafka(spark: SparkSession, brokers: str, topics: str, backlog: bool = False, **options: str) -> DataFrame:
     """Subscribe to topics. This needs Spark's Kafka connector, which also takes the options."""
-    subscription = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(topic_names(topics))}
-    return decode_kafka_records(spark.readStream.format("kafka").options(**subscription, **options).load())
+    reader = spark.readStream.format("kafka").options(**kafka_options(brokers, topics, backlog, **options))
+    return decode_kafka_records(reader.load())
 
 
 def decode_kafka_records(records: DataFrame) -> DataFrame:
@@ -92,3 +101,9 @@ def publish_lines(lines: DataFrame, brokers: str, topic: str) -> None:
     """Send every `line` to a topic, at least once. This needs Spark's Kafka connector."""
     writer = lines.select(F.col("line").alias("value")).write.format("kafka")
     writer.option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
+
+
+def _file_reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    # By default, Spark passes over a file that is added with a date a week before the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader

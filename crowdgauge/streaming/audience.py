@@ -87,6 +87,7 @@ class AudienceStream:
     ) -> StreamingQuery:
         """Start or resume. Segments are conditions on the messages, unless a tagger supplies them."""
         self._check_settings()
+        self._require_unchanged("segment_source.txt", tagger.source if tagger else "the messages")
         rows, spec = carry_rejects(checked), self._spec
         if tagger:
             rows, spec = tagger(rows), tagged_spec(spec)
@@ -155,11 +156,14 @@ class AudienceStream:
         return self._reports.holds(batch_id)
 
     def _check_settings(self) -> None:
+        settings = {**vars(self._spec), "overlap": self._spec.overlapping}
+        self._require_unchanged("settings.json", json.dumps(settings, default=str))
+
+    def _require_unchanged(self, file_name: str, settings: str) -> None:
         """Totals only mean something if every batch behind them was counted in the same way."""
-        settings = json.dumps({**vars(self._spec), "overlap": self._spec.overlapping}, default=str)
-        if not self._folder.exists("settings.json"):
-            self._folder.create_text("settings.json", settings)
-        elif (stored := self._folder.read_text("settings.json")) != settings:
+        if not self._folder.exists(file_name):
+            self._folder.create_text(file_name, settings)
+        elif (stored := self._folder.read_text(file_name)) != settings:
             raise StateMismatchError(f"The job in {self._folder.path} was started with {stored}, not {settings}")
 
     def _as_table(self, report: Report) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdgauge.functions.columns import computed_once, sum_where
+from crowdgauge.functions.columns import computed_once, summed
 from crowdgauge.functions.fields import parse_wire_time
 from crowdgauge.functions.periods import MINUTE, utc_clock_time, utc_instant
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, EVERYONE, Segments
@@ -18,7 +18,7 @@ from crowdgauge.operators.upsert import KeyedTable
 from crowdgauge.sources.scratch import persisted
 from crowdgauge.sources.versioned import VersionedTable
 from crowdgauge.streaming.runner import EVERY_SECOND, start_stream
-from crowdgauge.streaming.sightings import carry_rejects, reject_log, rejects_of, users_of, with_history
+from crowdgauge.streaming.sightings import carry_rejects, reject_entry, reject_log, rejects_of, users_of, with_history
 from crowdgauge.streaming.sinks import holds_batch
 
 
@@ -28,7 +28,8 @@ class ViewingMinutes:
     A view's time is judged against its own arrival, so the verdict does not depend on batch cuts, and a
     wrong clock cannot move the watermark. A minute's users are remembered for as long as a plausible
     view can still name it, plus `max_disorder` for messages that are read out of their arrival order.
-    Views that come later still show up as the minute's `overdue_records`.
+    Views that are read later still go to `rejected` as overdue. With a `max_disorder` of None, no minute
+    is ever forgotten and messages may be read in any order.
     """
 
     def __init__(
@@ -39,23 +40,26 @@ class ViewingMinutes:
         *,
         max_late: timedelta = timedelta(minutes=10),
         max_early: timedelta = timedelta(minutes=1),
-        max_disorder: timedelta = timedelta(minutes=10),
+        max_disorder: timedelta | None = timedelta(minutes=10),
     ) -> None:
         self._output, self._spec = output, ReportSpec(segments)
-        self._max_late, self._max_early = max_late, max_early
-        self._memory = max_late + max_early + max_disorder + timedelta(seconds=MINUTE.seconds)
+        self._max_late, self._max_early, self._max_disorder = max_late, max_early, max_disorder
         self._rejects = reject_log(spark, output)
-        counts = ["records", *[f"{name}_users" for name in self._spec.names], "overdue_records"]
+        counts = ["records", *[f"{name}_users" for name in self._spec.names]]
         storage = VersionedTable(spark, f"{output}/minutes")
         self._table = KeyedTable(storage, ["period"], dict.fromkeys(counts, F.sum), F.col("period").cast("date"))
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
         minute = F.when(F.isnull("reason"), utc_instant(MINUTE.floor("viewed_at"))).alias("minute")
+        if_overdue = F.when(F.lit(self._max_disorder is not None), reject_entry(F.lit("overdue"))).alias("if_overdue")
         sightings = carry_rejects(self._check_times(check_views(messages))).select(
-            minute, "user_id", "records", "rejected", *self._spec.flags()
+            minute, "user_id", "records", "rejected", if_overdue, *self._spec.flags()
         )
-        recent = sightings.where("rejected IS NULL").withWatermark("minute", f"{self._memory.total_seconds()} seconds")
-        rows = with_history(sightings, self._spec.names, by=["minute"], tracked=recent)
+        tracked = sightings.where("rejected IS NULL")
+        if self._max_disorder is not None:
+            memory = self._max_late + self._max_early + self._max_disorder + timedelta(seconds=MINUTE.seconds)
+            tracked = tracked.withWatermark("minute", f"{memory.total_seconds()} seconds")
+        rows = with_history(sightings, self._spec.names, by=["minute"], tracked=tracked)
         return start_stream(rows, self._output, self._handle_batch, self._is_stored, interval)
 
     def read(self) -> DataFrame:
@@ -79,18 +83,22 @@ class ViewingMinutes:
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
-            self._rejects.append(batch_id, rejects_of(batch))
+            self._rejects.append(batch_id, self._set_aside(batch))
             if not self._is_stored(batch_id):
                 self._table.upsert(self._additions(batch), {"batch_id": batch_id})
 
+    def _set_aside(self, batch: DataFrame) -> DataFrame:
+        """The faulty messages, and those of forgotten minutes, for which the state returns no history."""
+        if self._max_disorder is None:
+            return rejects_of(batch)
+        minutes = batch.groupBy("minute").agg(F.count(f"ever_{EVERYONE}").alias("remembered"))
+        overdue = batch.join(minutes.where("remembered = 0"), "minute", "left_semi")
+        return rejects_of(batch).unionByName(overdue.select("if_overdue.*"))
+
     def _additions(self, batch: DataFrame) -> DataFrame:
-        remembered = F.isnotnull(f"ever_{EVERYONE}")
         return (
             users_of(batch.where("rejected IS NULL"), self._spec.names, by=["minute"])
+            .where(F.isnotnull(f"ever_{EVERYONE}"))
             .groupBy(utc_clock_time("minute").alias("period"))
-            .agg(
-                sum_where(remembered, "records").alias("records"),
-                *[F.count_if(f"new_{name}").alias(f"{name}_users") for name in self._spec.names],
-                sum_where(~remembered, "records").alias("overdue_records"),
-            )
+            .agg(*summed("records"), *[F.count_if(f"new_{name}").alias(f"{name}_users") for name in self._spec.names])
         )

@@ -1,10 +1,13 @@
 """Feeds that emit each user once, in the batch in which something first becomes true of them.
 
-Users never expire. The times in a feed are the earliest ones if the stream comes in order of arrival.
+Users never expire. If a later batch turns out to hold an earlier view of someone in the `feed`, they are not
+emitted again: their new times go to `corrections`, and `read` applies those.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,50 +15,80 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, EVERYONE, Segments, segment_flags
 from crowdgauge.operators.parsing import accepted, check_views
 from crowdgauge.operators.report import all_of, entered_all
-from crowdgauge.streaming.runner import EVERY_SECOND
+from crowdgauge.sources.scratch import persisted
+from crowdgauge.streaming.runner import EVERY_SECOND, start_stream
 from crowdgauge.streaming.sightings import users_of, with_history
-from crowdgauge.streaming.sinks import BatchLog, start_appends
+from crowdgauge.streaming.sinks import BatchLog
+
+
+class _Feed(ABC):
+    def __init__(self, spark: SparkSession, output: str, schema: str) -> None:
+        self._output = output
+        self._feed = BatchLog(spark, f"{output}/feed", schema)
+        self._corrections = BatchLog(spark, f"{output}/corrections", schema)
 
+    def emitted(self) -> DataFrame:
+        """The feed as it was written."""
+        return self._feed.read()
+
+    def read(self) -> DataFrame:
+        """One row per user, as last corrected, with the `batch_id` that wrote it."""
+        corrections = self._corrections.read()
+        latest = corrections.groupBy("user_id").agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
+        return self.emitted().join(corrections, "user_id", "left_anti").unionByName(latest)
 
-class FirstSeenFeed:
+    @abstractmethod
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        """The rows of the users whose entry rests on a view of this batch, and whether each `is_new`."""
+
+    def _start(self, rows: DataFrame, interval: str | None) -> StreamingQuery:
+        return start_stream(rows, self._output, self._handle_batch, self._feed.holds, interval)
+
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(self._entries(batch)) as entries:
+            self._feed.append(batch_id, entries.where("is_new").drop("is_new"))
+            if not (corrected := entries.where("NOT is_new").drop("is_new")).isEmpty():
+                self._corrections.append(batch_id, corrected)
+
+
+class FirstSeenFeed(_Feed):
     """Emits every user when first seen, with the asset that brought them."""
 
+    # Of views at the same time, the one with the smallest asset counts, and one without comes last.
+    _FIRST_VIEW = "min(struct(received_at, asset_id IS NULL AS no_asset, asset_id)) FILTER (WHERE records > 0)"
+
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._output = output
-        self._feed = BatchLog(
-            spark, f"{output}/feed", "user_id bigint, first_seen timestamp_ntz, first_asset_id bigint"
-        )
+        super().__init__(spark, output, "user_id bigint, first_seen timestamp_ntz, first_asset_id bigint")
 
     def start(self, views: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
         sightings = views.where("user_id IS NOT NULL").selectExpr(
-            "user_id", "received_at", "asset_id", "1L AS records", f"true AS in_{EVERYONE}"
+            "user_id", "received_at", "try_cast(asset_id AS bigint)", "1L AS records", f"true AS in_{EVERYONE}"
         )
-        return start_appends(with_history(sightings, [EVERYONE]), self._feed, self._newcomers, self._output, interval)
-
-    def read(self) -> DataFrame:
-        return self._feed.read()
+        first_ever = F.expr(f"{self._FIRST_VIEW} AS first_ever")
+        return self._start(with_history(sightings, [EVERYONE], remembered=[first_ever]), interval)
 
-    @staticmethod
-    def _newcomers(batch: DataFrame) -> DataFrame:
-        # Of views at the same time, the one with the smallest asset counts, and one without comes last.
-        first_view = F.expr(
-            "min(struct(received_at, asset_id IS NULL, asset_id)) FILTER (WHERE records > 0) AS first_view"
-        )
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        firsts = [F.expr(f"{self._FIRST_VIEW} AS first_view"), F.max("first_ever").alias("first_ever")]
         return (
-            users_of(batch, [EVERYONE], also=[first_view])
-            .where(f"new_{EVERYONE}")
-            .selectExpr("user_id", "first_view.received_at AS first_seen", "first_view.asset_id AS first_asset_id")
+            users_of(batch, [EVERYONE], also=firsts)
+            .where("first_view = first_ever")
+            .selectExpr(
+                "user_id",
+                "first_view.received_at AS first_seen",
+                "first_view.asset_id AS first_asset_id",
+                f"new_{EVERYONE} AS is_new",
+            )
         )
 
 
-class OverlapFeed:
+class OverlapFeed(_Feed):
     """Emits each user at the moment they have been seen in all of the segments."""
 
     def __init__(self, spark: SparkSession, output: str, segments: Segments = DEFAULT_SEGMENTS) -> None:
-        self._output, self._segments = output, segments
-        self._firsts = {name: f"first_{name}_at" for name in segments}
-        times = ", ".join(f"{name} timestamp_ntz" for name in (*self._firsts.values(), "entered_at"))
-        self._feed = BatchLog(spark, f"{output}/feed", f"user_id bigint, {times}")
+        self._segments = segments
+        self._firsts = {f"first_{name}_at": f"min(if(in_{name}, received_at, NULL))" for name in segments}
+        times = ", ".join(f"{name} timestamp_ntz" for name in (*self._firsts, "entered_at"))
+        super().__init__(spark, output, f"user_id bigint, {times}")
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
         sightings = (
@@ -63,15 +96,17 @@ class OverlapFeed:
             .select("user_id", "received_at", F.lit(1).alias("records"), *segment_flags(self._segments))
             .where(" OR ".join(f"in_{name}" for name in self._segments))
         )
-        firsts = [F.expr(f"min(if(in_{name}, received_at, NULL)) AS {first}") for name, first in self._firsts.items()]
-        rows = with_history(sightings, list(self._segments), remembered=firsts)
-        return start_appends(rows, self._feed, self._entries, self._output, interval)
-
-    def read(self) -> DataFrame:
-        return self._feed.read()
+        firsts = [F.expr(f"{first} AS {name}") for name, first in self._firsts.items()]
+        return self._start(with_history(sightings, list(self._segments), remembered=firsts), interval)
 
     def _entries(self, batch: DataFrame) -> DataFrame:
-        firsts = list(self._firsts.values())
-        users = users_of(batch, list(self._segments), also=[F.max(first).alias(first) for first in firsts])
+        firsts = list(self._firsts)
+        holds_a_first = " OR ".join(f"{first} = max({name})" for name, first in self._firsts.items())
+        also = [*[F.max(name).alias(name) for name in firsts], F.expr(holds_a_first).alias("holds_a_first")]
         was_in_all = all_of(F.col(f"known_{name}") for name in self._segments)
-        return users.where(~was_in_all).select("user_id", *firsts, entered_all(firsts).alias("entered_at")).dropna()
+        return (
+            users_of(batch, list(self._segments), also=also)
+            .where("holds_a_first")
+            .select("user_id", *firsts, entered_all(firsts).alias("entered_at"), (~was_in_all).alias("is_new"))
+            .dropna()
+        )

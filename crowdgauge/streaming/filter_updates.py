@@ -12,7 +12,7 @@ from crowdgauge.functions.bloom import FilterShape
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments, segment_flags
 from crowdgauge.operators.bloom_build import build_segment_filters, merge_filters
 from crowdgauge.sources.constants import constant_table
-from crowdgauge.sources.versioned import VersionedTable
+from crowdgauge.sources.filter_store import FilterStore
 from crowdgauge.streaming.runner import start_stream
 from crowdgauge.streaming.sinks import holds_batch
 
@@ -24,7 +24,7 @@ class FilterUpdates:
         self, spark: SparkSession, output: str, shape: FilterShape, segments: Segments = DEFAULT_SEGMENTS
     ) -> None:
         self._spark, self._output, self._shape, self._segments = spark, output, shape, segments
-        self._filters = VersionedTable(spark, f"{output}/filters")
+        self._filters = FilterStore(spark, output)
 
     def start(self, views: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
         """Start or resume. Any sizeable batch touches most blocks, so long batches are the cheaper ones."""
@@ -33,16 +33,16 @@ class FilterUpdates:
 
     def read(self) -> DataFrame:
         """The current filters."""
-        return self._filters.read()
+        return self._filters.load()
 
     def views_added(self) -> DataFrame:
         """Per segment, the number of `views` that have gone into its filter."""
-        views = self._filters.notes().get("views", {})
+        views = self._filters.table.notes().get("views", {})
         rows = [(name, views.get(name, 0)) for name in self._segments]
         return constant_table(self._spark, rows, "segment string, views bigint")
 
     def _is_stored(self, batch_id: int) -> bool:
-        return holds_batch(self._filters, batch_id)
+        return holds_batch(self._filters.table, batch_id)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._is_stored(batch_id):
@@ -50,7 +50,7 @@ class FilterUpdates:
         flags = {name: f"in_{name}" for name in self._segments}
         views = Counter(batch.agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()]).first().asDict())
         filters = build_segment_filters(batch, "user_id", flags, self._shape).drop("members")
-        if stored := self._filters.current():
-            filters = merge_filters(self._filters.read(version=stored), filters)
+        if stored := self._filters.table.current():
+            filters = merge_filters(self._filters.load(version=stored), filters)
             views.update(stored.notes.get("views", {}))
-        self._filters.publish(self._filters.stage(filters, notes={"batch_id": batch_id, "views": dict(views)}))
+        self._filters.save(filters, {"batch_id": batch_id, "views": dict(views)})

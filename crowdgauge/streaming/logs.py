@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge.operators.parsing import check_view_ids
 from crowdgauge.sources.constants import constant_table
+from crowdgauge.sources.messages import POSITION
 from crowdgauge.sources.tables import MESSAGE_SCHEMA
 from crowdgauge.streaming.runner import EVERY_SECOND, start_stream, start_writer, utc_now
-from crowdgauge.streaming.sinks import BatchLog, start_appends
+from crowdgauge.streaming.sinks import BatchLog, Listener
 
 
 class MessageArchive:
@@ -18,13 +19,14 @@ class MessageArchive:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark, self._output = spark, output
+        self.path = f"{output}/messages"
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
-        writer = messages.drop("msg_key").writeStream.format("parquet").option("path", f"{self._output}/messages")
-        return start_writer(writer, messages, self._output, interval)
+        writer = messages.drop("msg_key").writeStream.format("parquet").partitionBy("partition_no")
+        return start_writer(writer.option("path", self.path), messages, self._output, interval)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self._output}/messages").drop("msg_key")
+        return self._spark.read.schema(MESSAGE_SCHEMA).parquet(self.path).select(*POSITION, "received_at", "payload")
 
 
 class BatchTimes:
@@ -49,15 +51,18 @@ class BatchTimes:
 
 
 class SenderLog:
-    """Logs each batch's views per `user_key`. Keys are taken as written, to show what senders do."""
+    """Logs each batch's views per `user_key`. Keys are taken as written, to show what senders do.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self._output = output
+    `on_batch` is given each batch's table, busiest keys first.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, on_batch: Listener | None = None) -> None:
+        self._output, self._on_batch = output, on_batch
         self._log = BatchLog(spark, f"{output}/views", "user_key string, views bigint")
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
         keys = check_view_ids(messages).select("user_key").dropna()
-        return start_appends(keys, self._log, self._count_keys, self._output, interval)
+        return start_stream(keys, self._output, self._log_batch, self._log.holds, interval)
 
     def per_batch(self) -> DataFrame:
         return self._log.read()
@@ -66,6 +71,7 @@ class SenderLog:
         """Each key's views over all batches."""
         return self.per_batch().groupBy("user_key").agg(F.sum("views").alias("views"))
 
-    @staticmethod
-    def _count_keys(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("user_key").agg(F.count("*").alias("views"))
+    def _log_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._log.append(batch_id, batch.groupBy("user_key").agg(F.count("*").alias("views")))
+        if self._on_batch:
+            self._on_batch(self._log.read_batch(batch_id).orderBy(F.desc("views"), "user_key"))

@@ -1,24 +1,25 @@
-"""An unbroken series of exact reports, one per period of arrival, from a stream in arrival order."""
+"""An unbroken series of exact reports, one per period of arrival."""
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge.functions.columns import summed
 from crowdgauge.functions.periods import SECOND, Grain
-from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
+from crowdgauge.functions.segments import DEFAULT_SEGMENTS, OVERLAP, Segments, holds
 from crowdgauge.operators.parsing import accepted, check_views
-from crowdgauge.operators.report import EARLIER, ReportSpec, report_from_activity
+from crowdgauge.operators.report import ReportSpec, all_of
+from crowdgauge.operators.timeline import fill_gaps, in_period_order, so_far
 from crowdgauge.operators.upsert import KeyedTable
 from crowdgauge.sources.scratch import persisted
-from crowdgauge.sources.versioned import Version, VersionedTable
+from crowdgauge.sources.versioned import VersionedTable
 from crowdgauge.streaming.runner import EVERY_SECOND, start_stream
 from crowdgauge.streaming.sightings import users_of, with_history
-from crowdgauge.streaming.sinks import discard, holds_batch
+from crowdgauge.streaming.sinks import BatchLog, Listener, discard, holds_batch
 
 _PERIODS_PER_PART = 3600
 
@@ -26,20 +27,29 @@ _PERIODS_PER_PART = 3600
 class ReportSeries:
     """Keeps the table that `audience_report` would give for everything streamed so far.
 
-    Idle periods report 0 and repeat the totals. A batch can end in the middle of a period, so the users
-    of the last, open period are stored, and its report is worked out again with the next batch.
+    Idle periods report 0 and repeat the totals. Messages may be read in any order: each period's users are
+    kept in `activity`, and a batch works the series out again from the earliest period that it touches. In
+    order of arrival that is just the last period, so a batch costs more only as far as it reaches back.
+    `on_batch` is given the reports that a batch has added or changed.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, segments: Segments = DEFAULT_SEGMENTS, grain: Grain = SECOND
+        self,
+        spark: SparkSession,
+        output: str,
+        segments: Segments = DEFAULT_SEGMENTS,
+        grain: Grain = SECOND,
+        on_batch: Listener | None = None,
     ) -> None:
-        self._output, self._grain = output, grain
+        self._output, self._grain, self._on_batch = output, grain, on_batch
         self._spec = ReportSpec(segments, approx=False, exact=True)
-        # The counts of a period only ever grow, so its latest report is its highest.
-        highest = dict.fromkeys(["records", *self._spec.count_columns], F.max)
+        # More messages can only raise a period's counts, so its latest report is its highest.
+        highest = dict.fromkeys(["records", *self._spec.count_columns, "batch_id"], F.max)
         part = F.floor(F.col("period") / _PERIODS_PER_PART)
         self._reports = KeyedTable(VersionedTable(spark, f"{output}/reports"), ["period"], highest, part)
-        self._open_users = VersionedTable(spark, f"{output}/open_period")
+        flags = ", ".join(f"in_{name} boolean, known_{name} boolean" for name in self._spec.names)
+        columns = f"period bigint, user_id bigint, records bigint, {flags}"
+        self._activity = BatchLog(spark, f"{output}/activity", columns)
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
         period = self._grain.number("received_at").alias("period")
@@ -50,7 +60,10 @@ class ReportSeries:
         return start_stream(rows, self._output, self._handle_batch, self._is_stored, interval)
 
     def read(self) -> DataFrame:
-        return self._reports.storage.read().withColumn("period", self._grain.start("period"))
+        return self._as_reports(self._reports.storage.read())
+
+    def _as_reports(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn("period", self._grain.start("period")).drop("batch_id")
 
     def _is_stored(self, batch_id: int) -> bool:
         return holds_batch(self._reports.storage, batch_id)
@@ -59,40 +72,67 @@ class ReportSeries:
         if self._is_stored(batch_id):
             discard(batch)
             return
-        notes = self._reports.storage.notes()
-        reopened = notes.get("open_period")
+        stored_until = self._reports.storage.notes().get("last_period")
+        totals = dict.fromkeys(self._spec.total_columns, 0)
         with persisted(batch):
-            activity, known = self._activity(batch), self._known_users(batch)
-            if reopened is not None:
-                carried = self._open_users.read(version=Version(**notes["open_users"]))
-                activity, known = activity.unionByName(carried), known.unionByName(carried.drop("period", "records"))
-
-            first, last = activity.agg(F.min("period"), F.max("period")).first()
-            if reopened is not None and first < reopened:
-                raise ValueError(f"Batch {batch_id} goes back in time; this job needs messages in order of arrival")
-            open_users = self._store_open_users(activity.where(F.col("period") == last))
-
-            earlier = known.withColumn("period", F.lit(EARLIER))
-            reports = report_from_activity(activity.unionByName(earlier, allowMissingColumns=True), self._spec)
-            if reopened is not None:
-                reports = self._add_totals_of(reopened, reports)
-            self._reports.upsert(reports, {"batch_id": batch_id, "open_period": last, "open_users": asdict(open_users)})
-
-    def _activity(self, batch: DataFrame) -> DataFrame:
-        flags = [f"in_{name}" for name in self._spec.names]
-        return batch.where("period IS NOT NULL").select("period", "user_id", "records", *flags)
-
-    def _known_users(self, batch: DataFrame) -> DataFrame:
-        """The batch's returning users, flagged with the segments that they were in before it."""
-        flags = [f"known_{name} AS in_{name}" for name in self._spec.names]
-        return users_of(batch, self._spec.names).where("known_all").selectExpr("user_id", *flags)
-
-    def _store_open_users(self, activity: DataFrame) -> Version:
-        version = self._open_users.stage(activity.groupBy(activity.drop("records").columns).agg(*summed("records")))
-        self._open_users.publish(version)
-        return version
-
-    def _add_totals_of(self, period: int, reports: DataFrame) -> DataFrame:
-        """Turn running counts of the batch's new users into lifetime totals."""
-        stored = self._reports.storage.read([str(period // _PERIODS_PER_PART)]).where(F.col("period") == period).first()
-        return reports.withColumns({name: F.col(name) + stored[name] for name in self._spec.total_columns})
+            first, last = batch.agg(F.min("period"), F.greatest(F.max("period"), F.lit(stored_until))).first()
+            rows = self._sightings_and_history(batch)
+            if first is not None and stored_until is not None:
+                first = min(first, stored_until)
+                reopened = self._stored_reports(first - 1, stored_until)
+                totals = reopened.where(F.col("period") < first).first() or totals
+                rows = rows.unionByName(self._activity_behind(reopened.where(F.col("period") >= first)))
+            self._activity.append(batch_id, self._per_user_and_period(rows))
+        reports = self._count(self._activity.read_batch(batch_id), totals)
+        notes = {"batch_id": batch_id, "last_period": last}
+        self._reports.upsert(reports.withColumn("batch_id", F.lit(batch_id).cast("bigint")), notes)
+        if self._on_batch and first is not None:
+            self._on_batch(self._as_reports(self._stored_reports(first, last)).orderBy("period"))
+
+    def _sightings_and_history(self, batch: DataFrame) -> DataFrame:
+        """The batch's sightings, and for each of its users a row with the segments that they were in before it."""
+        names = self._spec.names
+        sightings = batch.where("period IS NOT NULL").drop(*[f"ever_{name}" for name in names])
+        history = users_of(batch, names).select("user_id", *[f"known_{name}" for name in names])
+        return sightings.unionByName(history, allowMissingColumns=True)
+
+    def _stored_reports(self, first: int, last: int) -> DataFrame:
+        parts = range(first // _PERIODS_PER_PART, last // _PERIODS_PER_PART + 1)
+        return self._reports.storage.read(map(str, parts)).where(F.col("period") >= first)
+
+    def _activity_behind(self, reports: DataFrame) -> DataFrame:
+        """The users of these periods, each from the batch that worked the period out last."""
+        batch_ids = [row.batch_id for row in reports.select("batch_id").distinct().collect()]
+        return self._activity.read(batch_ids).join(reports, ["period", "batch_id"], "left_semi").drop("batch_id")
+
+    def _per_user_and_period(self, rows: DataFrame) -> DataFrame:
+        """One row per user and period, with `known_<name>` if they were in the segment in an earlier period."""
+        names = self._spec.names
+        periods = rows.groupBy("user_id", "period").agg(
+            *summed("records"),
+            *[F.bool_or(f"in_{name}").alias(f"in_{name}") for name in names],
+            *[F.bool_and(f"known_{name}").alias(f"known_{name}") for name in names],
+        )
+        user = Window.partitionBy("user_id")
+        before = in_period_order(["user_id"]).rowsBetween(Window.unboundedPreceding, -1)
+        # Someone was known before all these periods only if none of their rows says otherwise.
+        known = {
+            f"known_{name}": F.bool_and(f"known_{name}").over(user) | holds(F.bool_or(f"in_{name}").over(before))
+            for name in names
+        }
+        return periods.withColumns(known).where("period IS NOT NULL")
+
+    def _count(self, activity: DataFrame, totals_before: Mapping[str, int]) -> DataFrame:
+        spec = self._spec
+        is_new = {name: F.expr(f"in_{name} AND NOT known_{name}") for name in spec.names}
+        if spec.overlapping:
+            is_in_all = all_of(F.expr(f"in_{name} OR known_{name}") for name in spec.overlapping)
+            is_new[OVERLAP] = is_in_all & ~all_of(F.col(f"known_{name}") for name in spec.overlapping)
+        periods = activity.groupBy("period").agg(
+            *summed("records"),
+            *[F.count_if(f"in_{name}").alias(f"exact_{name}_batch") for name in spec.names],
+            *[F.count_if(new).alias(f"exact_{name}_total") for name, new in is_new.items()],
+        )
+        totals = {name: F.sum(name).over(so_far()) + totals_before[name] for name in spec.total_columns}
+        idle = {name: 0 for name in ("records", *spec.count_columns) if name not in totals}
+        return fill_gaps(periods.withColumns(totals), idle)

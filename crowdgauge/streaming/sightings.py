@@ -33,11 +33,16 @@ def carry_rejects(checked: DataFrame) -> DataFrame:
         {
             "user_id": F.when(good, F.col("user_id")),
             "records": good.cast("bigint"),
-            "rejected": F.when(~good, F.struct(*POSITION, "received_at", "payload", "reason")),
+            "rejected": F.when(~good, reject_entry(F.col("reason"))),
         }
     )
 
 
+def reject_entry(reason: Column) -> Column:
+    """A message as it would stand in the log of rejects."""
+    return F.struct(*POSITION, "received_at", "payload", reason.alias("reason"))
+
+
 def reject_log(spark: SparkSession, output: str) -> BatchLog:
     """Where a job keeps the messages that it set aside, each with its position and the reason."""
     return BatchLog(spark, f"{output}/rejected", _REJECT_SCHEMA)

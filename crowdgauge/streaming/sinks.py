@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from crowdgauge.streaming.runner import start_stream
 # A folder per second would pass the limits that file systems put on one folder within weeks.
 _BATCHES_PER_GROUP = 10_000
 
+# Is given a batch's results once they are stored, for instance to show them.
+Listener = Callable[[DataFrame], None]
+
 
 class BatchLog:
     """A Parquet table partitioned by `batch_id`. A batch appears whole, and is never changed after."""
@@ -38,10 +41,13 @@ class BatchLog:
         self._folder.make(target.split("/")[0])
         self._folder.rename(attempt, target)
 
-    def read(self) -> DataFrame:
-        """All batches' rows with their `batch_id`."""
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all or some batches, with their `batch_id`."""
         reader = self._spark.read.schema(f"{self.schema}, batch_group bigint, batch_id bigint")
-        return reader.parquet(*([self._folder.path] if self._folder.exists() else [])).drop("batch_group")
+        if not self._folder.exists():
+            return reader.parquet().drop("batch_group")
+        paths = [self._folder.path] if batch_ids is None else [self._folder / _batch_folder(i) for i in batch_ids]
+        return reader.option("basePath", self._folder.path).parquet(*paths).drop("batch_group")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(self._folder / _batch_folder(batch_id))
@@ -77,10 +83,3 @@ def start_upserts(
             table.upsert(changes(batch), {"batch_id": batch_id})
 
     return start_stream(rows, output, upsert, lambda batch_id: holds_batch(table.storage, batch_id), interval)
-
-
-def start_appends(
-    rows: DataFrame, log: BatchLog, entries: Callable[[DataFrame], DataFrame], output: str, interval: str | None
-) -> StreamingQuery:
-    """Append the `entries` of every batch to the log, exactly once."""
-    return start_stream(rows, output, lambda batch, batch_id: log.append(batch_id, entries(batch)), log.holds, interval)

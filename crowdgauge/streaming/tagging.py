@@ -2,67 +2,156 @@
 
 A tagger copies what it needs before the stream starts, so that later changes to its source do not reach
 a running job. It adds one flag `in_<segment>` to sightings that have a `user_key`.
+
+A broadcast join would read, hash and send its table again for every batch. So a table within the broadcast
+limit is sent once, as a broadcast variable, and a batch then costs only its own keys.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import replace
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdgauge.functions.bloom import BLOCK_BITS
 from crowdgauge.functions.segments import Segments, holds
 from crowdgauge.operators.bloom_probe import FilterBank
 from crowdgauge.operators.joins import broadcast_limit, measured_bytes, shuffle_tasks
 from crowdgauge.operators.report import ReportSpec
+from crowdgauge.sources.files import Folder
+from crowdgauge.sources.filter_store import FilterStore
 from crowdgauge.sources.scratch import materialize, persisted
-
-Tagger = Callable[[DataFrame], DataFrame]
+from crowdgauge.sources.versioned import VersionedTable
 
 _SIGHTING = ("user_key", "user_id", "records", "rejected")
 
 
+@dataclass(frozen=True)
+class Tagger:
+    """How to `tag` sightings, and a name for the `source` of the tags, which a job keeps among its settings."""
+
+    source: str
+    tag: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, sightings: DataFrame) -> DataFrame:
+        return self.tag(sightings.select(*_SIGHTING))
+
+
 def tagged_spec(spec: ReportSpec) -> ReportSpec:
     """The specification with each segment's condition replaced by a tagger's flag."""
     return replace(spec, segments={name: f"in_{name}" for name in spec.segments})
 
 
+def pinned_filter_tagger(
+    spark: SparkSession, filters: str, names: Sequence[str], output: str
+) -> AbstractContextManager[Tagger]:
+    """Tag by the version of a filter folder that was current when the job in `output` first started.
+
+    Lifetime totals thus never mix two sets of filters. Fails if the filters are missing.
+    """
+    store, job = FilterStore(spark, filters), Folder(spark, output)
+    if not job.exists("filters.json"):
+        store.load(names)
+        job.create_text("filters.json", json.dumps({"version": store.table.version().number}))
+    version = store.table.version(json.loads(job.read_text("filters.json"))["version"])
+    return filter_tagger(store.load(names, version), names, f"filters {min(version.writes())}")
+
+
 @contextmanager
-def filter_tagger(filters: DataFrame, names: Sequence[str]) -> Iterator[Tagger]:
+def filter_tagger(filters: DataFrame, names: Sequence[str], source: str = "filters") -> Iterator[Tagger]:
     """Tag by the named Bloom filters, with their false positives. Fails if one is missing."""
     bank = FilterBank.of(filters, names)
-    with _stream_join(materialize(bank.blocks), "_block", bank.size_bytes) as join:
-        yield lambda sightings: bank.tag(sightings.select(*_SIGHTING), "user_key", join)
+    if bank.size_bytes > broadcast_limit(filters.sparkSession):
+        with _partitioned_join(bank.blocks, "_block") as join:
+            yield Tagger(source, lambda sightings: bank.tag(sightings, "user_key", join))
+        return
+
+    stored = bank.blocks.toArrow()
+    # The extra last row stays empty. It is the one that a block without any set bit finds.
+    words = np.zeros((len(stored) + 1, BLOCK_BITS // 64, len(names)), np.int64)
+    for i in range(len(names)):
+        column = stored[f"_words_{i}"].combine_chunks()
+        words[np.flatnonzero(column.is_valid()), :, i] = column.flatten().to_numpy().reshape(-1, words.shape[1])
+
+    def probe(table: tuple[pd.Index, np.ndarray], blocks: pd.Series, *bits: pd.Series) -> np.ndarray:
+        rows = table[0].get_indexer(blocks)
+        places = [bit.to_numpy(np.int64, na_value=0) for bit in bits]
+        return np.logical_and.reduce([table[1][rows, at // 64] >> (at % 64)[:, None] & 1 for at in places])
+
+    def tag(sightings: DataFrame) -> DataFrame:
+        placed = bank.place(sightings, "user_key")
+        return placed.select(*_SIGHTING, flags(*placed.drop(*_SIGHTING).columns)).select(*_SIGHTING, "flags.*")
+
+    with _sent_once(filters.sparkSession, (pd.Index(stored["_block"].to_numpy()), words), probe, names) as flags:
+        yield Tagger(source, tag)
 
 
 @contextmanager
-def lookup_tagger(segment_rows: DataFrame, segments: Segments) -> Iterator[Tagger]:
-    """Tag exactly: a `user_key` is in a segment if any of its rows is."""
-    members = materialize(
+def lookup_tagger(segment_rows: DataFrame, segments: Segments, output: str | None = None) -> Iterator[Tagger]:
+    """Tag exactly: a `user_key` is in a segment if any of its rows is.
+
+    A job that names its `output` keeps the members there, and a resumed one does not read the rows again.
+    """
+    spark = segment_rows.sparkSession
+    members = (
         segment_rows.groupBy("user_key")
         .agg(*[F.bool_or(holds(rule)).alias(f"in_{name}") for name, rule in segments.items()])
         .where(" OR ".join(f"in_{name}" for name in segments))
     )
-    with _stream_join(members, "user_key", measured_bytes(members)) as join:
-        yield lambda sightings: join(sightings.select(*_SIGHTING))
+    if output is None:
+        members = materialize(members)
+    else:
+        kept = VersionedTable(spark, f"{output}/segment_members")
+        members = kept.read() if kept.current() else kept.replace(members)
+    if measured_bytes(members) > broadcast_limit(spark):
+        with _partitioned_join(members, "user_key") as join:
+            yield Tagger("segment files", join)
+        return
+
+    def look_up(table: pd.DataFrame, keys: pd.Series) -> np.ndarray:
+        return table.reindex(keys, fill_value=False).to_numpy(bool)
+
+    with _sent_once(spark, members.toArrow().to_pandas().set_index("user_key"), look_up, list(segments)) as flags:
+        yield Tagger("segment files", lambda rows: rows.select("*", flags("user_key")).select(*_SIGHTING, "flags.*"))
 
 
 @contextmanager
-def _stream_join(table: DataFrame, on: str, table_bytes: int) -> Iterator[Tagger]:
-    """A left join from streamed sightings to a stored table.
+def _sent_once(
+    spark: SparkSession, table: Any, find: Callable[..., np.ndarray], names: Sequence[str]
+) -> Iterator[Callable[..., Column]]:
+    """A function from key columns to the struct `flags`, which `find` works out with the broadcast table."""
+    shared, columns = spark.sparkContext.broadcast(table), [f"in_{name}" for name in names]
 
-    A table too large to broadcast is partitioned and sorted once, so only the batches are shuffled.
-    """
-    spark = table.sparkSession
-    if table_bytes <= broadcast_limit(spark):
-        yield lambda sightings: sightings.join(F.broadcast(table), on, "left")
-        return
-    with persisted(table.repartition(shuffle_tasks(spark), on).sortWithinPartitions(on)) as partitioned:
-        yield lambda sightings: _combine_repeats(sightings).join(partitioned.hint("merge"), on, "left")
+    @F.pandas_udf(", ".join(f"{name} boolean" for name in columns))
+    def flags(*keys: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(find(shared.value, *keys), columns=columns)
+
+    try:
+        yield lambda *keys: flags(*keys).alias("flags")
+    finally:
+        shared.unpersist()
+
+
+@contextmanager
+def _partitioned_join(table: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A left join with a table too large to broadcast. It is partitioned once, so only the batches are shuffled."""
+    key_type = table.schema[on].dataType
+
+    def join(sightings: DataFrame) -> DataFrame:
+        # A rejected message has no user, so its flags do not matter and any key will do to spread it.
+        spread = F.when(F.isnull("rejected"), F.col(on)).otherwise(F.xxhash64("rejected").cast(key_type))
+        return _combine_repeats(sightings).withColumn(on, spread).join(partitioned.hint("merge"), on, "left")
+
+    with persisted(table.repartition(shuffle_tasks(table.sparkSession), on).sortWithinPartitions(on)) as partitioned:
+        yield join
 
 
 def _combine_repeats(sightings: DataFrame) -> DataFrame:

@@ -16,11 +16,13 @@ from crowdgauge.operators.report import ESTIMATED, EXACT, EXACT_AND_ESTIMATED, R
 from crowdgauge.plans import streams, streams_sql
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.messages import read_message_folder
+from crowdgauge.sources.tables import read_table
 from crowdgauge.sources.versioned import store
 from crowdgauge.streaming.audience import AudienceStream
 from crowdgauge.streaming.runner import BACKLOG, STREAM_DEFAULTS, StateMismatchError
+from crowdgauge.streaming.sightings import carry_rejects
 from crowdgauge.streaming.tagging import filter_tagger, lookup_tagger
-from tests.warehouse import forget_last_confirmation, rows_of, segments_union, tuples_of, write_file
+from tests.warehouse import forget_last_confirmation, plan_of, rows_of, segments_union, tuples_of, write_file
 
 # Each batch's users, then its own and the lifetime counts of all, male and 18-34, and the overlap.
 BATCHES = [
@@ -157,13 +159,15 @@ def test_id_only_views_are_tagged_by_key_and_counted_by_number(spark, topic, tmp
         for payloads in (["1;7"] * 5 + ["1;08", "1;x", "1;x", None], ["1;007", "1;9;18-34;F"], ["broken"]):
             topic.send(*payloads)
             job = topic.count(AudienceStream(spark, output, EXACT_AND_ESTIMATED), tagger)
+        reads_its_table_in_every_batch = "Join" in plan_of(tagger(carry_rejects(check_view_ids(topic.stream))))
+    assert reads_its_table_in_every_batch == (either_join == "shuffle")
     assert tuples_of(job.totals()) == [(8, 4, 3, 2, 1, 1, 3, 2, 1, 1)]
 
 
 def test_running_reports_add_up_to_the_totals(spark, warehouse):
     (truth,) = warehouse.rows(streams_sql.TOPIC_TOTALS)
-    users = rows_of(streams.stream_running_exact(spark, warehouse.path).orderBy("batch_id"))
-    overlap = rows_of(streams.stream_running_exact_overlap(spark, warehouse.path).orderBy("batch_id"))
+    users = rows_of(streams.stream_running_exact(spark, warehouse.path, batch_bytes=1).orderBy("batch_id"))
+    overlap = rows_of(streams.stream_running_exact_overlap(spark, warehouse.path, batch_bytes=1).orderBy("batch_id"))
 
     assert sum(row["records"] for row in users) == truth["records"]
     for name in EXACT.totals:
@@ -176,9 +180,9 @@ def test_running_reports_add_up_to_the_totals(spark, warehouse):
 @pytest.mark.parametrize("job", [streams.stream_running_approx, streams.stream_running_approx_overlap])
 def test_running_estimates_end_near_the_totals(spark, warehouse, job):
     (truth,) = warehouse.rows(streams_sql.TRUE_TOPIC_TOTALS)
-    reports = rows_of(job(spark, warehouse.path).orderBy("batch_id"))
+    reports = rows_of(job(spark, warehouse.path, batch_bytes=1).orderBy("batch_id"))
 
-    assert len(reports) == min(3, warehouse.value("SELECT count(*) FROM view_messages"))
+    assert len(reports) == len(read_table(spark, warehouse.path, "view_messages").inputFiles())
     for last in reports[-1:]:
         for name in (name for name in last if name.endswith("_total")):
             scale = segments_union(truth) if "overlap" in name else truth[name]

@@ -4,15 +4,14 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from crowdgauge.functions.bloom import FilterShape
+from crowdgauge.functions.periods import HOUR
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS
 from crowdgauge.operators.bloom_build import build_segment_filters, compare_filters
 from crowdgauge.plans import streams, streams_sql
 from crowdgauge.sources.messages import stream_parquet, subscribed
-from crowdgauge.sources.replay import replay
-from crowdgauge.sources.tables import SCHEMAS, read_table, table_path
+from crowdgauge.sources.tables import SCHEMAS, read_table
 from crowdgauge.streaming.event_time import ViewingMinutes
 from crowdgauge.streaming.feeds import FirstSeenFeed, OverlapFeed
 from crowdgauge.streaming.filter_updates import FilterUpdates
@@ -83,7 +82,7 @@ def test_estimated_tables(spark, awkward, tmp_path, output, job, table, statemen
 
 def test_every_message_is_in_a_viewing_minute_or_set_aside(spark, awkward, tmp_path, output):
     job = feed(spark, tmp_path / "source", output, ViewingMinutes, "view_messages")
-    expected = awkward.query(f"SELECT *, 0 AS overdue_records FROM ({streams_sql.USERS_PER_VIEWING_MINUTE})")
+    expected = awkward.query(streams_sql.USERS_PER_VIEWING_MINUTE)
     assert_same_rows(job.read(), expected)
 
     reasons = dict(job.rejected().groupBy("reason").count().collect())
@@ -109,41 +108,39 @@ def send_in_turn(spark, folder, job, hours):
         job.start(stream_parquet(spark, str(folder), SCHEMAS["view_messages"]), BACKLOG).awaitTermination()
 
 
-def test_views_for_a_forgotten_minute_are_shown_as_overdue(spark, tmp_path, output):
+def test_views_for_a_forgotten_minute_are_set_aside_as_overdue(spark, tmp_path, output):
     job = ViewingMinutes(spark, output)
     send_in_turn(spark, tmp_path / "source", job, hours=[1, 3, 3, 1])
-    assert tuples_of(job.read().select("period", "records", "all_users", "overdue_records")) == [
-        (datetime(2025, 1, 1, 1), 1, 1, 1),
-        (datetime(2025, 1, 1, 3), 2, 1, 0),
+    assert tuples_of(job.read().select("period", "records", "all_users")) == [
+        (datetime(2025, 1, 1, 1), 1, 1),
+        (datetime(2025, 1, 1, 3), 2, 1),
     ]
+    assert tuples_of(job.rejected().select("msg_offset", "reason")) == [(3, "overdue")]
 
 
-def test_the_report_series_refuses_to_go_back_in_time(spark, tmp_path, output):
-    with pytest.raises(StreamingQueryException, match="back in time"):
-        send_in_turn(spark, tmp_path / "source", ReportSeries(spark, output), hours=[2, 1])
+def test_the_report_series_reopens_only_as_far_back_as_a_batch_reaches(spark, tmp_path, output):
+    changed = []
+    job = ReportSeries(spark, output, grain=HOUR, on_batch=lambda rows: changed.append(rows.count()))
+    send_in_turn(spark, tmp_path / "source", job, hours=[3, 5, 6, 4, 1])
 
+    hours = tuples_of(job.read().selectExpr("hour(period)", "records", "exact_all_batch", "exact_overlap_total"))
+    assert hours == [(1, 1, 1, 1), (2, 0, 0, 1), (3, 1, 1, 1), (4, 1, 1, 1), (5, 1, 1, 1), (6, 1, 1, 1)]
+    assert changed == [1, 3, 2, 3, 6]
 
-def test_a_replay_is_in_order_and_goes_on_where_it_stopped(spark, awkward, output):
-    def slices():
-        return replay(spark, table_path(awkward.path, "page_views"), SCHEMAS["page_views"], f"{output}/replay", 4)
 
-    job = FirstSeenFeed(spark, output)
-    interrupted = slices()
-    job.start(next(interrupted), BACKLOG).awaitTermination()
-    next(interrupted)
-    for stream in slices():
-        job.start(stream, BACKLOG).awaitTermination()
-
-    assert job.read().select("batch_id").distinct().count() == 4
-    assert_same_rows(job.read().drop("batch_id"), awkward.query(streams_sql.FIRST_VIEWS))
+def test_an_earlier_view_corrects_a_feed_without_emitting_the_user_again(spark, tmp_path, output):
+    job = OverlapFeed(spark, output)
+    send_in_turn(spark, tmp_path / "source", job, hours=[3, 1, 2])
+    assert tuples_of(job.emitted().select("user_id", "entered_at")) == [(7, datetime(2025, 1, 1, 3))]
+    assert tuples_of(job.read().select("user_id", "entered_at")) == [(7, datetime(2025, 1, 1, 1))]
 
 
 def test_timed_batches_hold_every_message_once(spark, warehouse):
-    batches = rows_of(streams.stream_batches(spark, warehouse.path).orderBy("batch_id"))
+    batches = rows_of(streams.stream_batches(spark, warehouse.path, batch_bytes=1).orderBy("batch_id"))
     messages = warehouse.value("SELECT count(*) FROM view_messages WHERE topic = 'site_views'")
     times = [batch[name] for batch in batches for name in ("started_at", "finished_at")]
 
     assert sum(batch["records"] for batch in batches) == messages
-    assert len(batches) == min(3, messages) or not messages
+    assert len(batches) == len(read_table(spark, warehouse.path, "view_messages").inputFiles())
     assert times == sorted(times)
     assert not spark.streams.active
