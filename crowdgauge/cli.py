@@ -11,29 +11,34 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdgauge.functions.bloom import STANDARD_HASHES, STANDARD_SEED
+from crowdgauge.functions.bloom import STANDARD_HASHES, STANDARD_KEYS, STANDARD_SEED, FilterShape
 from crowdgauge.functions.periods import GRAINS
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, Segments
 from crowdgauge.functions.sketches import DEFAULT_PRECISION
 from crowdgauge.operators import parsing
 from crowdgauge.operators.bloom_build import describe_filters
+from crowdgauge.operators.erasure import AudienceState
 from crowdgauge.operators.report import ReportSpec
 from crowdgauge.operators.report_text import batch_text
 from crowdgauge.plans.catalog import JOBS
-from crowdgauge.plans.filter_building import build_filters_from_files, merge_into_stored
+from crowdgauge.plans.filter_building import build_filters_from_files, fold_files, merge_into_stored, publish_deliveries
 from crowdgauge.plans.records import load_segment_files
 from crowdgauge.plans.reports import store_report
+from crowdgauge.plans.stores import erase_from_state
 from crowdgauge.session import build_session
 from crowdgauge.sources import messages
 from crowdgauge.sources.text import read_segment_files
-from crowdgauge.sources.versioned import VersionedTable, load, store
+from crowdgauge.sources.versioned import VersionedTable, store
 from crowdgauge.streaming.audience import AudienceStream
 from crowdgauge.streaming.event_time import ViewingMinutes
-from crowdgauge.streaming.feeds import OverlapFeed
+from crowdgauge.streaming.feeds import FirstSeenFeed, OverlapFeed
+from crowdgauge.streaming.filter_updates import FilterUpdates
 from crowdgauge.streaming.live_tables import AssetUniques, PeriodUniques, SlidingUniques
 from crowdgauge.streaming.logs import BatchTimes, MessageArchive, SenderLog
+from crowdgauge.streaming.rollover import FilterRollover
 from crowdgauge.streaming.runner import BACKLOG, EVERY_SECOND
-from crowdgauge.streaming.tagging import Tagger, filter_tagger, lookup_tagger
+from crowdgauge.streaming.series import ReportSeries
+from crowdgauge.streaming.tagging import Tagger, lookup_tagger, pinned_filter_tagger
 
 LIVE_JOBS = {
     "archive": MessageArchive,
@@ -44,6 +49,17 @@ LIVE_JOBS = {
     "sliding": SlidingUniques,
     "viewing-minutes": ViewingMinutes,
     "overlap-feed": OverlapFeed,
+    "report-series": ReportSeries,
+    "first-seen": FirstSeenFeed,
+    "filter-updates": FilterUpdates,
+    "filter-rollover": FilterRollover,
+}
+
+# The jobs that take typed views instead of messages, and how the payloads are read for them.
+_PARSERS = {
+    FirstSeenFeed: parsing.check_view_ids,
+    FilterUpdates: parsing.check_views,
+    FilterRollover: parsing.check_view_ids,
 }
 
 
@@ -69,7 +85,16 @@ def count(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Follow topics with one of the other stream jobs."""
-    LIVE_JOBS[args.job](spark, args.output).start(_messages(spark, args), args.interval).awaitTermination()
+    job, rows, options = LIVE_JOBS[args.job], _messages(spark, args), {}
+    if "show_rows" in args:
+        options["on_batch"] = lambda table: table.show(args.show_rows, truncate=False)
+    if "capacity" in args:
+        options["shape"] = FilterShape.standard(args.capacity)
+    if "filters" in args:
+        options["filters"] = args.filters
+    if job in _PARSERS:
+        rows = parsing.accepted(_PARSERS[job](rows))
+    job(spark, args.output, **options).start(rows, args.interval).awaitTermination()
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +136,22 @@ def merge_filters(spark: SparkSession, args: Namespace) -> None:
     describe_filters(merge_into_stored(spark, args.output, args.filters)).show(truncate=False)
 
 
+def fold_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Add the segment files of one delivery to stored filters."""
+    fold_files(spark, args.files, args.output, segments=_segments(args), strict=args.strict).show(truncate=False)
+
+
+def publish_filters(spark: SparkSession, args: Namespace) -> None:
+    """From the segment files of all deliveries, publish a version of the filters for each new one."""
+    publish_deliveries(read_segment_files(spark, args.files), args.output)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from stored audience state, and count the sketches that were kept, rebuilt and dropped."""
+    views, users = spark.read.parquet(args.views), spark.read.parquet(args.users)
+    erase_from_state(AudienceState(spark, args.state), views, users).groupBy("outcome").count().show()
+
+
 def publish_views(spark: SparkSession, args: Namespace) -> None:
     """Send archived views to a Kafka topic. Those that a line cannot carry go to the table `rejected`."""
     encoded = parsing.encode_views(spark.read.parquet(args.table))
@@ -154,7 +195,7 @@ def _parser() -> ArgumentParser:
 
     jobs = add(follow).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in LIVE_JOBS.items():
-        _add_stream_options(jobs.add_parser(name, help=_summary(job), description=job.__doc__))
+        _add_live_job_options(jobs.add_parser(name, help=_summary(job), description=job.__doc__), job)
 
     options = add(report)
     options.add_argument("--table", required=True, help="Parquet table of events")
@@ -178,6 +219,19 @@ def _parser() -> ArgumentParser:
     options.add_argument("--filters", required=True, nargs="+", metavar="FOLDER", help="outputs of build-filters")
     options.add_argument("--output", required=True, metavar="FOLDER", help="whose filters are extended")
 
+    options = add(fold_delivery)
+    _add_segment_file_options(options)
+    _add_segment_option(options)
+
+    options = add(publish_filters)
+    options.add_argument("--files", required=True, nargs="+", metavar="PATH", help="dated like segments-20241202.csv")
+    options.add_argument("--output", required=True, metavar="FOLDER")
+
+    options = add(erase)
+    options.add_argument("--state", required=True, metavar="FOLDER", help="the output of the job erase_users")
+    options.add_argument("--views", required=True, metavar="TABLE", help="the Parquet archive that it was built from")
+    options.add_argument("--users", required=True, metavar="TABLE", help="Parquet table with the column user_id")
+
     options = add(publish_views)
     options.add_argument("--table", required=True, help="Parquet archive of views")
     options.add_argument("--brokers", required=True)
@@ -210,6 +264,17 @@ def _add_stream_options(options: ArgumentParser) -> None:
     )
 
 
+def _add_live_job_options(options: ArgumentParser, job: type) -> None:
+    _add_stream_options(options)
+    needs = inspect.signature(job).parameters
+    if "on_batch" in needs:
+        options.add_argument("--show-rows", type=int, default=20, help="of each batch's table; default: %(default)s")
+    if "shape" in needs:
+        options.add_argument("--capacity", type=int, default=STANDARD_KEYS, help="users per filter at 3%% error")
+    if "filters" in needs:
+        options.add_argument("--filters", required=True, metavar="FOLDER", help="the output of publish-filters")
+
+
 def _add_segment_file_options(options: ArgumentParser) -> None:
     options.add_argument("--files", required=True, nargs="+", metavar="PATH", help="lines of user,age band,gender")
     options.add_argument("--output", required=True, metavar="FOLDER")
@@ -268,7 +333,7 @@ def _spec(args: Namespace) -> ReportSpec:
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
-        return messages.read_kafka(spark, args.brokers, args.topics, **dict(args.kafka_option))
+        return messages.read_kafka(spark, args.brokers, args.topics, args.interval is BACKLOG, **dict(args.kafka_option))
     if args.text_folder:
         return messages.read_line_folder(spark, args.text_folder, messages.topic_names(args.topics)[0])
     return messages.read_message_folder(spark, args.folder, args.topics)
@@ -276,8 +341,8 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _tagger(spark: SparkSession, args: Namespace, segments: Segments) -> AbstractContextManager[Tagger | None]:
     if args.filters:
-        return filter_tagger(load(spark, f"{args.filters}/filters"), list(segments))
+        return pinned_filter_tagger(spark, args.filters, list(segments), args.output)
     if args.segment_files:
         checked = parsing.check_segment_lines(read_segment_files(spark, args.segment_files))
-        return lookup_tagger(parsing.accepted(checked, args.strict), segments)
+        return lookup_tagger(parsing.accepted(checked, args.strict), segments, args.output)
     return nullcontext()

@@ -2,13 +2,17 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.streaming import DataStreamReader
 
 from crowdgauge.cli import main
 from crowdgauge.operators.bloom_probe import keep_members
 from crowdgauge.plans import overlaps_sql, streams_sql
 from crowdgauge.plans.catalog import JOBS
 from crowdgauge.sources.versioned import load
+from crowdgauge.streaming.feeds import FirstSeenFeed
 from crowdgauge.streaming.logs import SenderLog
+from crowdgauge.streaming.rollover import FilterRollover
+from crowdgauge.streaming.series import ReportSeries
 from tests.warehouse import assert_same_rows, tuples_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -72,9 +76,51 @@ def test_count_fails_without_its_filters(tmp_path, output):
         main(["count", "--folder", str(tmp_path), "--output", output, "--filters", str(tmp_path / "missing")])
 
 
-def test_follow(spark, awkward, output):
+def test_follow_senders_stores_and_shows_each_batch(spark, awkward, output, capsys):
     main(["follow", "senders", "--folder", f"{awkward.path}/view_messages.parquet", "--output", output, "--backlog"])
     assert_same_rows(SenderLog(spark, output).read(), awkward.query(streams_sql.VIEWS_PER_KEY))
+    busiest = awkward.value(f"SELECT max(views) FROM ({streams_sql.VIEWS_PER_KEY})")
+    assert f"|0|{busiest}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_follow_report_series(spark, awkward, output, capsys):
+    source = f"{awkward.path}/view_messages.parquet"
+    main(["follow", "report-series", "--folder", source, "--output", output, "--backlog"])
+    assert_same_rows(ReportSeries(spark, output).read(), awkward.query(streams_sql.REPORT_PER_SECOND))
+    assert "exact_overlap_total" in capsys.readouterr().out
+
+
+def test_follow_first_seen_and_filter_updates(spark, tmp_path, output):
+    source = ["--text-folder", text_folder(tmp_path / "views", "5;1;65+;M", "4;01;65+;F", "x;2;65+;F", "broken")]
+    main(["follow", "first-seen", *source, "--output", f"{output}/feed", "--backlog"])
+    main(["follow", "filter-updates", *source, "--output", output, "--backlog", "--capacity", "10"])
+
+    feed = FirstSeenFeed(spark, f"{output}/feed").read()
+    assert tuples_of(feed.select("user_id", "first_asset_id")) == [(1, 4), (2, None)]
+    assert tuples_of(keep_members(spark.range(5), "id", load(spark, f"{output}/filters"), "male")) == [(1,)]
+
+
+def test_published_filters_feed_a_rollover_stream(spark, tmp_path, output):
+    (files := tmp_path / "segments-20000103.csv").write_text("1,18-34,M")
+    main(["publish-filters", "--files", str(files), "--output", str(tmp_path)])
+    source = ["--text-folder", text_folder(tmp_path / "ids", "5;1", "5;2")]
+    main(["follow", "filter-rollover", *source, "--filters", str(tmp_path), "--output", output, "--backlog"])
+    assert tuples_of(FilterRollover(spark, output, str(tmp_path)).read().select("all_total", "male_total")) == [(2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("flags", "start"),
+    [([], "latest"), (["--backlog"], "earliest"), (["--backlog", "--kafka-option", "startingOffsets={}"], "{}")],
+)
+def test_a_kafka_backlog_starts_at_the_oldest_message(monkeypatch, output, flags, start):
+    def stop_before_connecting(reader, **options):
+        raise ConnectionAbortedError(options)
+
+    monkeypatch.setattr(DataStreamReader, "options", stop_before_connecting)
+    with pytest.raises(ConnectionAbortedError) as stopped:
+        main(["count", "--brokers", "broker:9092", "--topics", "a, b", "--output", output, *flags])
+    expected = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "startingOffsets": start}
+    assert stopped.value.args == (expected,)
 
 
 def test_report_and_show(spark, awkward, output, capsys):
