@@ -4,12 +4,12 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crowdgauge.operators.joins import BROADCAST_SETTING
 from crowdgauge.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.warehouse import Warehouse, write_tables
+from tests.warehouse import Warehouse, plan_of, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -81,6 +81,20 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(setting, value)
 
 
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that receives the plan of everything that is written during the test."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def write(rows: DataFrame) -> DataFrameWriter:
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(write))
+    return plans
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request: pytest.FixtureRequest, settings) -> str:
     """Run a test as it is, and again as if every table were too large to broadcast."""

@@ -20,7 +20,7 @@ from crowdgauge.plans import (
     uniques_sql,
 )
 from crowdgauge.plans.common_sql import SITE_VIEWS
-from tests.warehouse import assert_plan_scales, assert_within, off_by, rows_of, segments_union
+from tests.warehouse import assert_plans_scale, assert_within, off_by, rows_of, segments_union
 
 # Four standard errors of a sketch where a job returns few estimates, and five where it returns many.
 FEW, MANY = 0.065, 0.08
@@ -41,6 +41,7 @@ CASES = {
     stores.sketch_users: (stores_sql.TRUE_DAILY_ASSET_USERS, ["day", "asset_id", "segment"], {"approx": off_by(MANY)}),
     stores.merge_sketches: (stores_sql.TRUE_SITE_ROLLUPS, ["site", "grain", "period_start"], {"approx": off_by(MANY)}),
     stores.upsert_late_view_sketches: (stores_sql.TRUE_VIEWING_DAYS, ["day"], {"approx": off_by(MANY)}),
+    stores.erase_users: (stores_sql.TRUE_ERASED_SKETCHES, ["day", "asset_id", "segment"], {"approx": off_by(MANY)}),
     trends.running_approx_uniques: (trends_sql.TRUE_CUMULATIVE_SITE_USERS, ["site", "day"], {"approx": off_by(MANY)}),
     trends.rolling_approx_uniques: (trends_sql.TRUE_TRAILING_SITE_USERS, ["site", "day"], {"approx": off_by(MANY)}),
     trends.running_overlap: (
@@ -84,11 +85,11 @@ CASES = {
 
 
 @pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
-def test_estimates_are_near_the_truth(spark, warehouse, job):
+def test_estimates_are_near_the_truth(spark, warehouse, written_plans, job):
     statement, key, bounds = CASES[job]
     result = job(spark, warehouse.path)
     assert_within(result, warehouse.query(statement), key, bounds)
-    assert_plan_scales(result)
+    assert_plans_scale(result, written_plans)
 
 
 def test_audience_report(spark, warehouse):

@@ -24,7 +24,7 @@ from crowdgauge.plans import (
     uniques,
     uniques_sql,
 )
-from tests.warehouse import assert_plan_scales, assert_same_rows, assert_within
+from tests.warehouse import assert_plans_scale, assert_same_rows, assert_within
 
 STATEMENTS = {
     reports.write_report: reports_sql.REPORT_LINES,
@@ -43,6 +43,7 @@ STATEMENTS = {
     segment_sources.segment_file_audit: segment_sources_sql.FILE_AUDIT,
     segment_sources.segment_file_match_rate: segment_sources_sql.MATCH_RATE,
     segment_sources.declared_vs_profile_segments: segment_sources_sql.DECLARED_AGAINST_PROFILED,
+    segment_sources.segment_history: segment_sources_sql.MEMBERSHIP_SPELLS,
     uniques.record_count: uniques_sql.RECORD_COUNT,
     uniques.views_per_user: uniques_sql.VIEWS_PER_USER,
     uniques.exact_uniques: uniques_sql.AUDIENCE_SIZE,
@@ -77,10 +78,10 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_statement(spark, warehouse, job):
+def test_job_equals_its_statement(spark, warehouse, written_plans, job):
     result = job(spark, warehouse.path)
     assert_same_rows(result, warehouse.query(STATEMENTS[job]))
-    assert_plan_scales(result)
+    assert_plans_scale(result, written_plans)
 
 
 def test_reach_curve_fit(spark, warehouse):

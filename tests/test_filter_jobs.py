@@ -61,6 +61,15 @@ def test_merge_filters(spark, warehouse):
     assert_within(merged, truth, ["segment", "delivered_on"], {"hits": hits})
 
 
+def test_fold_delivery(spark, warehouse):
+    keys = warehouse.value(f"SELECT count(DISTINCT user_key) FROM {SEGMENT_ROWS}")
+    errors = above_by(lambda row: allowed_false_positives(row["hits_after"], keys, row["num_bits"]))
+    folded = filter_building.fold_delivery(spark, warehouse.path)
+    truth = warehouse.query(filter_building_sql.TRUE_FOLDED_DELIVERY)
+    assert_within(folded, truth, ["segment"], {"hits": errors, "already_accepted": errors})
+    assert folded.where("hits_after < hits_before + delivered_keys - already_accepted").isEmpty()
+
+
 def test_rebuild_stale_filters(spark, warehouse):
     num_bits = warehouse.value(standard_bits("segment_lines"))
     hits = above_by(lambda row: allowed_false_positives(row["current_members"], row["stale_members"], num_bits))
@@ -95,6 +104,12 @@ def test_bloom_tag(spark, warehouse):
     tagged, truth = filter_probing.bloom_tag(spark, warehouse.path), warehouse.query(filter_probing_sql.TRUE_TAGS)
     assert_within(tagged, truth, ["topic", "partition_no", "msg_offset"], {"in_": above_by(lambda row: 1)})
 
+    keys = rows_of(tagged.select("user_key", "in_male", "in_age_18_34").distinct())
+    assert len(keys) == len({row["user_key"] for row in keys})
+    for name, allowed in allowed_tags(warehouse).items():
+        members = {row["user_key"] for row in truth.to_pylist() if row[f"in_{name}"]}
+        assert sum(row[f"in_{name}"] for row in keys) - len(members) <= allowed
+
 
 def test_filter_flagged(spark, warehouse):
     flagged = counted(rows_of(filter_probing.filter_flagged(spark, warehouse.path)))
@@ -150,6 +165,14 @@ def test_stream_bloom_exact_report(spark, warehouse):
     assert_within(streams.stream_bloom_exact_report(spark, warehouse.path), truth, [], bounds)
 
 
+def test_stream_filter_rollover(spark, warehouse):
+    keys, viewers = warehouse.value(f"SELECT count(*) FROM {SEGMENT_ROWS}"), warehouse.value(AUDIENCE_SIZE)
+    errors = above_by(lambda row: allowed_false_positives(keys, viewers))
+    truth = warehouse.query(streams_sql.TRUE_USERS_PER_FILTER_VERSION)
+    reports = streams.stream_filter_rollover(spark, warehouse.path)
+    assert_within(reports, truth, ["delivered_on"], dict.fromkeys(["male", "age_18_34", "overlap"], errors))
+
+
 def test_stream_filter_updates(spark, warehouse):
     members = {row["segment"]: row["users"] for row in warehouse.rows(DEFAULT_SEGMENT_USERS)}
     hits = above_by(lambda row: allowed_false_positives(members[row["segment"]], row["probed"], row["num_bits"]))

@@ -96,9 +96,9 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-def assert_plan_scales(frame: DataFrame) -> None:
-    """No join compares every row with every other, and no row goes through Python by itself."""
-    found = re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+def assert_plans_scale(result: DataFrame, written_plans: Sequence[str]) -> None:
+    """In neither a result nor what was stored for it does a join compare all rows, or a row go through Python alone."""
+    found = re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([plan_of(result), *written_plans]))
     assert not found, found
 
 
