@@ -9,7 +9,7 @@ document happen to begin. So it is enough to index each document's non-overlappi
    keep the windows that an earlier document has too. That is a minimum per window, not a comparison of pairs.
 3. Overlapping windows join up into maximal repeats, which are cut out.
 
-The index is sharded by hash and never broadcast. Entries travel as one row of arrays per slice of documents
+The index is sharded by hash and never broadcast. Entries travel packed, as one row per slice of documents
 and shard. A slice settles its own repeats first and sends each hash for one document only, so a passage
 that a third of the corpus shares weighs on no shard.
 """
@@ -34,18 +34,23 @@ from crowdgauge.sources.scratch import materialize
 
 # A shard holds the anchors of this much text, or this many extended windows.
 _TEXT_BYTES_PER_SHARD = 2**27
-_WINDOWS_PER_SHARD = 2**20
+_WINDOWS_PER_SHARD = 2**21
 _SLICE_BYTES = 2**22
 
 # What an entry is to its shard, in the order of arrival: kept in memory, looked up, or only passed on.
 _INDEXED, _PROBE, _SETTLED = range(3)
 
+# A probe's short key may hit by chance, which costs a needless extension and nothing else.
+_BLOCK_ENTRY = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("place", "<i4")])
+_WINDOW_ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("text_tag", "<i4"), ("place", "<i4")])
+
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _CUT = pa.struct(
     [("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(_SPAN))]
 )
 
 Batches = Iterator[pa.RecordBatch]
+Step = Callable[[Batches], Batches]
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -74,42 +79,33 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _find_hits(texts: DataFrame, block: int) -> DataFrame:
-    """Per document, the first `places` of its blocks in which a hit begins or which a later document hits."""
+    """Per document, as `places`, the numbers of its blocks in which a hit begins or which a later document hits."""
     text_bytes = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
     shards = max(shuffle_tasks(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_SHARD)
     send = partial(_send_blocks, block=block, shards=shards)
-    return _ask_shards(texts.drop("text_tag"), send, _probe_anchors, shards, "int", {"doc_id": "bigint"})
+    return _ask_shards(texts.drop("text_tag"), send, _probe_anchors, shards, "doc_id bigint")
 
 
 def _extend_hits(texts: DataFrame, hits: DataFrame, block: int, min_words: int) -> DataFrame:
-    """Per document, the `places` where a window begins that an earlier document has too."""
+    """Per document, as `places`, the words that begin a window which an earlier document has too."""
     hit_blocks = hits.select(F.inline("places")).agg(or_zero(F.sum(F.bit_count("bits")))).first()[0]
     shards = max(shuffle_tasks(texts.sparkSession), hit_blocks * 2 * block // _WINDOWS_PER_SHARD)
     send = partial(_send_extensions, block=block, min_words=min_words, shards=shards)
-    owner = {"doc_id": "bigint", "text_tag": "int"}
-    return _ask_shards(lookup(texts, hits, ["doc_id"], how="inner"), send, _keep_later, shards, "bigint", owner)
-
-
-def _ask_shards(
-    texts: DataFrame,
-    send: Callable[[Batches], Batches],
-    answer: Callable[[Batches], Batches],
-    shards: int,
-    key_type: str,
-    owner: dict[str, str],
-) -> DataFrame:
-    """Send entries to one task per shard, and gather the positions that come back into a bitmap per document."""
-    fields = {**owner, "position": "int"}
-    packed = ", ".join(f"{name} array<{kind}>" for name, kind in {"key": key_type, **fields}.items())
-    positions = (
-        texts.mapInArrow(send, f"shard int, role int, {packed}")
+    hit_texts = lookup(texts, hits, ["doc_id"], how="inner")
+    return _ask_shards(hit_texts, send, _keep_later, shards, "doc_id bigint, text_tag int")
+
+
+def _ask_shards(texts: DataFrame, send: Step, answer: Step, shards: int, owner_schema: str) -> DataFrame:
+    """Send entries to one task per shard, and gather the places that come back into a bitmap per document."""
+    places = (
+        texts.mapInArrow(send, "shard int, role int, entries binary")
         .repartitionById(shards, "shard")
         .sortWithinPartitions("role")
-        .mapInArrow(answer, ", ".join(map(" ".join, fields.items())))
-    )
-    words = positions.groupBy(*owner, F.expr("position & -64 AS first")).agg(
-        F.expr("bit_or(shiftleft(1L, position % 64)) AS bits")
+        .mapInArrow(answer, f"{owner_schema}, place int")
     )
+    owner = places.drop("place").columns
+    bits = F.expr("bit_or(shiftleft(1L, place % 64)) AS bits")
+    words = places.groupBy(*owner, F.expr("place - place % 64 AS first")).agg(bits)
     return materialize(words.groupBy(*owner).agg(F.collect_list(F.struct("first", "bits")).alias("places")))
 
 
@@ -120,26 +116,25 @@ def _send_blocks(batches: Batches, block: int, shards: int) -> Batches:
         words = Words.as_written(batch["text"])
         texts, positions = words.windows(block)
         hashes = RollingHash(words.hashes)(words.bounds[texts] + positions, block)
-        ids, offsets = batch["doc_id"].to_numpy()[texts], positions % block
-        block_starts = (positions - offsets).astype(np.int32)
-        entries = {"key": hashes.astype(np.int32), "doc_id": ids, "position": block_starts}
+        ids, (blocks, offsets) = batch["doc_id"].to_numpy()[texts], np.divmod(positions, block)
+        entries = np.rec.fromarrays([hashes, ids, blocks], _BLOCK_ENTRY)
 
         aligned = np.flatnonzero(offsets == 0)
         anchors = aligned[np.unique(hashes[aligned], return_index=True)[1]]
         order = np.argsort(hashes)
         firsts, sizes = runs_of(hashes[order])
         recurring = np.sort(order[np.repeat(sizes > 1, sizes)])
-        recurring = recurring[runs_of(texts[recurring], block_starts[recurring])[0]]
+        recurring = recurring[runs_of(texts[recurring], blocks[recurring])[0]]
 
         for role, chosen in ((_INDEXED, np.sort(anchors)), (_PROBE, np.sort(np.maximum.reduceat(order, firsts)))):
-            yield _pack(role, entries, chosen, (hashes[chosen] >> np.uint64(32)) % shards)
-        yield _pack(_SETTLED, entries, recurring, scramble(ids[recurring]) % shards)
+            yield _pack(role, entries.take(chosen), (hashes[chosen] >> np.uint64(32)) % shards)
+        yield _pack(_SETTLED, entries.take(recurring), scramble(ids[recurring]) % shards)
 
 
 def _probe_anchors(batches: Batches) -> Batches:
     """Hold one shard's anchors and stream its probes past them. Both ends of every hit are returned."""
     anchors, index, hit_keys = [], None, None
-    for role, entries in _unpack(batches):
+    for role, entries in _unpack(batches, _BLOCK_ENTRY):
         if role == _INDEXED:
             anchors.append(entries)
         elif role == _SETTLED:
@@ -160,7 +155,7 @@ def _send_extensions(batches: Batches, block: int, min_words: int, shards: int)
     """The whole windows around the hits. Of equal ones in a slice, only the earliest document's are in doubt."""
     for batch in sliced_batches(batches, _SLICE_BYTES):
         words = Words.as_written(batch["text"])
-        near_hit = covered(_marked_words(words, batch["places"]) - (block - 1), 2 * block - 1, len(words))
+        near_hit = covered(_marked_words(words, batch["places"], block) - (block - 1), 2 * block - 1, len(words))
         texts, positions = words.windows(min_words)
         wanted = near_hit[words.bounds[texts] + positions]
         texts, positions = texts[wanted], positions[wanted]
@@ -173,15 +168,15 @@ def _send_extensions(batches: Batches, block: int, min_words: int, shards: int)
         is_later = np.empty(len(keys), bool)
         is_later[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], firsts), sizes)
         keys[is_later] = 0
-        entries = {"key": keys.view(np.int64), "doc_id": ids, "text_tag": tags, "position": positions.astype(np.int32)}
-        yield _pack(_INDEXED, entries, np.flatnonzero(~is_later), routes[~is_later] % shards)
-        yield _pack(_SETTLED, entries, np.flatnonzero(is_later), scramble(ids[is_later]) % shards)
+        entries = np.rec.fromarrays([keys, ids, tags, positions], _WINDOW_ENTRY)
+        yield _pack(_INDEXED, entries.compress(~is_later), routes[~is_later] % shards)
+        yield _pack(_SETTLED, entries.compress(is_later), scramble(ids[is_later]) % shards)
 
 
 def _keep_later(batches: Batches) -> Batches:
     """Those windows of one shard that a document with a smaller id has too."""
     windows = []
-    for role, entries in _unpack(batches):
+    for role, entries in _unpack(batches, _WINDOW_ENTRY):
         if role == _SETTLED:
             yield entries.drop_columns("key")
         else:
@@ -197,31 +192,38 @@ def _earliest_ids(entries: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.concat_batches(grouped.to_batches())
 
 
-def _pack(role: int, entries: dict[str, np.ndarray], chosen: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with the chosen entries that belong to it as arrays."""
+def _pack(role: int, entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    """One row per shard. It holds the first bytes of all its entries, then the second bytes and so on.
+
+    Neighbouring entries differ little in all but their keys, so the shuffle compresses the rest away.
+    """
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    chosen, shards = chosen[order], shards[order].astype(np.int32)
+    table, shards = entries.take(order).view(np.uint8, np.ndarray).reshape(-1, entries.itemsize), shards[order]
     firsts, sizes = runs_of(shards)
-    arrays = {name: pa.ListArray.from_arrays(offsets_of(sizes), values[chosen]) for name, values in entries.items()}
-    return pa.record_batch({"shard": shards[firsts], "role": np.full(len(firsts), role, np.int32), **arrays})
+    packed = pa.array((table[first : first + size].T.tobytes() for first, size in zip(firsts, sizes)), pa.binary())
+    roles = np.full(len(firsts), role, np.int32)
+    return pa.record_batch({"shard": shards[firsts].astype(np.int32), "role": roles, "entries": packed})
 
 
-def _unpack(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _unpack(batches: Batches, entry: np.dtype) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The entries of packed rows, in batches of one role each."""
     for batch in batches:
         roles = batch["role"].to_numpy()
         for first, size in zip(*runs_of(roles)):
-            rows = batch.slice(first, size).drop_columns(["shard", "role"])
-            yield roles[first], pa.record_batch({name: rows[name].flatten() for name in rows.column_names})
+            rows = batch["entries"].slice(first, size)
+            table = np.hstack([np.frombuffer(row.as_buffer(), np.uint8).reshape(entry.itemsize, -1) for row in rows])
+            entries = table.T.ravel().view(entry)
+            yield roles[first], pa.record_batch({name: entries[name].copy() for name in entry.names})
 
 
-def _marked_words(words: Words, places: pa.ListArray) -> np.ndarray:
-    """The numbers of the words whose bits are set in the texts' bitmaps."""
+def _marked_words(words: Words, places: pa.ListArray, words_per_place: int = 1) -> np.ndarray:
+    """The numbers of the words at the places whose bits are set in the texts' bitmaps."""
     texts = np.repeat(np.arange(len(places)), pc.list_value_length(places).fill_null(0).to_numpy())
     firsts, bits = (field.to_numpy() for field in places.flatten().flatten())
     set_bits = np.flatnonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little"))
-    numbers = (words.bounds[texts] + firsts)[set_bits // 64] + set_bits % 64
-    return numbers[numbers < words.bounds[texts + 1][set_bits // 64]]
+    texts = texts[set_bits // 64]
+    numbers = words.bounds[texts] + (firsts[set_bits // 64] + set_bits % 64) * words_per_place
+    return numbers[numbers < words.bounds[texts + 1]]
 
 
 def _cut_out(texts: pa.Array, places: pa.ListArray, min_words: int) -> pa.StructArray:
