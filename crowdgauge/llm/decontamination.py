@@ -96,12 +96,13 @@ class _SeedIndex:
     def __init__(self, items: pa.Table, tiling: Tiling) -> None:
         words = Words.normalised(items["text"].combine_chunks())
         owners, positions = words.windows(tiling.min_tile)
-        seeds = RollingHash(words.hashes)(words.bounds[owners] + positions, tiling.min_tile)
+        starts = words.bounds[owners] + positions
+        seeds = RollingHash(words.hashes)(starts, tiling.min_tile)
         order = np.argsort(seeds)
         self._tiling = tiling
         self._item_ids = items["item_id"].to_pylist()
         self._words, self._bounds, self._lengths = words.hashes, words.bounds, words.counts
-        self._seeds, self._owners = seeds[order], owners[order].astype(np.int32)
+        self._seeds, self._starts = seeds[order], starts[order].astype(np.int32)
         self._sieve = np.zeros(_SIEVE_SLOTS_PER_SEED * len(seeds) + 1, bool)
         self._sieve[seeds % len(self._sieve)] = True
 
@@ -118,14 +119,16 @@ class _SeedIndex:
         return pa.array(leaks, _LEAKS)
 
     def _tile(self, document: np.ndarray, seeds: np.ndarray, positions: np.ndarray) -> list[tuple]:
-        """Tile a document with each item of which its seeds could cover enough."""
+        """Tile a document with each item of which its seeds cover enough. A stock phrase alone starts no tiling."""
         width, needed = self._tiling.min_tile, self._tiling.min_coverage
         distinct = np.unique(seeds)
         firsts = self._seeds.searchsorted(distinct)
         which, numbers = unroll(self._seeds.searchsorted(distinct, side="right") - firsts)
-        items, shared_seeds = np.unique(self._owners[firsts[which] + numbers], return_counts=True)
+        starts = np.sort(self._starts[firsts[which] + numbers])
+        items, owners = np.unique(self._bounds.searchsorted(starts, side="right") - 1, return_inverse=True)
+        seeded_words = np.bincount(owners, np.minimum(np.diff(starts, prepend=-width), width))
         leaks = []
-        for item in items[shared_seeds * width / self._lengths[items] >= needed]:
+        for item in items[seeded_words / self._lengths[items] >= needed]:
             pattern = self._words[slice(*self._bounds[item : item + 2])]
             tiles = greedy_tiles(pattern, document, width, covered(positions, width, len(document)))
             coverage = sum(length for _, _, length in tiles) / len(pattern)
