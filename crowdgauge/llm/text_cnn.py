@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from crowdgauge.llm.words import Words, offsets_of
+from crowdgauge.llm.words import Words
 
 _PADDING_ROW = 0
 _WORDS_AT_ONCE = 2**13

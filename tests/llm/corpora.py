@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.sources.constants import constant_table
 
-ODD_TEXTS = [None, "", " \t\r\n", "word", "12 345 !?", "naïve 漢字 😀    \x00 end"]
+ODD_TEXTS = [None, "", " \t\r\n", "word", "12 345 !?", "naïve 漢字 😀 \u00a0\u2028 \x00 end"]
 
 
 def given_tables() -> str:

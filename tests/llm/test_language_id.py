@@ -42,7 +42,7 @@ def test_short_unseen_texts_are_recognised_also_in_a_rare_language(spark):
     predicted = identify_languages(labelled(spark, 2, 4, north=100, south=100, east=100), model)
     assert predicted.where("lang = lang_pred AND score BETWEEN 0 AND 1").count() >= 297
 
-    texts = [None, "", "12 + 3 😀", "́", "1 " * 100_000 + "канито"]
+    texts = [None, "", "12 + 3 😀", "\u0301", "1 " * 100_000 + "канито"]
     *undetermined, (late, _) = in_order(identify_languages(documents(spark, texts), model), "lang_pred", "score")
     assert undetermined == [("und", 0.0)] * 4 and late == "east"
 

@@ -83,7 +83,7 @@ def test_a_secret_is_found_under_any_three_layers(spark):
     ("before", "value", "after", "layers"),
     [
         ("%20 token%253D", "made%252FUp%2531", "%2520x", ["url", "url"]),
-        ("pass​word: ", "made​Up1", "​ x", ["unicode"]),
+        ("pass\u200bword: ", "made\u200bUp1", "\u200b x", ["unicode"]),
         ("/path/" + WRAPPERS["base64"]("password="), WRAPPERS["base64"]("madeUp123"), "ICAg", ["base64"]),
         ("%20 token=", "madeUp1", " %20", []),
     ],

@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, given_rows, given_tables, in
 
 FRAGMENTS = [
     *"the in form ation al ly The aaaa 's 'll 're 've 'd ' l r 12 0000 ... !! < | > é 漢 😀 ² ٣ ـ".split(),
-    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", " ", "　", "\x1c", "\x85", "́"),
+    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "\u0301"),
     *("<|endoftext|>", "<|endof"),
 ]
 
