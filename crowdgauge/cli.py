@@ -333,7 +333,8 @@ def _spec(args: Namespace) -> ReportSpec:
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
-        return messages.read_kafka(spark, args.brokers, args.topics, args.interval is BACKLOG, **dict(args.kafka_option))
+        backlog = args.interval is BACKLOG
+        return messages.read_kafka(spark, args.brokers, args.topics, backlog, **dict(args.kafka_option))
     if args.text_folder:
         return messages.read_line_folder(spark, args.text_folder, messages.topic_names(args.topics)[0])
     return messages.read_message_folder(spark, args.folder, args.topics)

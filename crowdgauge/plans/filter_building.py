@@ -79,7 +79,8 @@ def store_provider_filters(spark: SparkSession, data_dir: str, output: str) -> D
 
 def _store_standard_filters(lines: DataFrame, output: str) -> DataFrame:
     rows, shape = accepted(check_segment_lines(lines)), FilterShape.standard(lines.count())
-    return FilterStore(lines.sparkSession, output).save(build_segment_filters(rows, "user_key", DEFAULT_SEGMENTS, shape))
+    filters = build_segment_filters(rows, "user_key", DEFAULT_SEGMENTS, shape)
+    return FilterStore(lines.sparkSession, output).save(filters)
 
 
 def store_profile_filters(

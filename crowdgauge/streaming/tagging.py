@@ -147,7 +147,8 @@ def _partitioned_join(table: DataFrame, on: str) -> Iterator[Callable[[DataFrame
 
     def join(sightings: DataFrame) -> DataFrame:
         # A rejected message has no user, so its flags do not matter and any key will do to spread it.
-        spread = F.when(F.isnull("rejected"), F.col(on)).otherwise(F.xxhash64("rejected").cast(key_type))
+        any_key = (-1 - F.pmod(F.hash("rejected"), F.lit(2**30))).cast(key_type)
+        spread = F.when(F.isnull("rejected"), F.col(on)).otherwise(any_key)
         return _combine_repeats(sightings).withColumn(on, spread).join(partitioned.hint("merge"), on, "left")
 
     with persisted(table.repartition(shuffle_tasks(table.sparkSession), on).sortWithinPartitions(on)) as partitioned:
