@@ -96,9 +96,14 @@ def _extend_hits(texts: DataFrame, hits: DataFrame, block: int, min_words: int)
 
 
 def _ask_shards(texts: DataFrame, send: Step, answer: Step, shards: int, owner_schema: str) -> DataFrame:
-    """Send entries to one task per shard, and gather the places that come back into a bitmap per document."""
+    """Send entries to one task per shard, and gather the places that come back into a bitmap per document.
+
+    Where an entry goes depends on its slice. Sorting the texts makes a task that is run again cut the same
+    slices, so that shards may read from different attempts of it.
+    """
     places = (
-        texts.mapInArrow(send, "shard int, role int, entries binary")
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(send, "shard int, role int, entries binary")
         .repartitionById(shards, "shard")
         .sortWithinPartitions("role")
         .mapInArrow(answer, f"{owner_schema}, place int")
@@ -110,9 +115,8 @@ def _ask_shards(texts: DataFrame, send: Step, answer: Step, shards: int, owner_s
 
 
 def _send_blocks(batches: Batches, block: int, shards: int) -> Batches:
-    """Of each hash in a slice, the earliest anchor and the latest probe. A hash that recurs there is a hit already."""
+    """Of each hash in a slice of sorted texts, the first anchor and the last probe. One that recurs is a hit."""
     for batch in sliced_batches(batches, _SLICE_BYTES):
-        batch = batch.sort_by("doc_id")
         words = Words.as_written(batch["text"])
         texts, positions = words.windows(block)
         hashes = RollingHash(words.hashes)(words.bounds[texts] + positions, block)
