@@ -7,6 +7,8 @@ texts, repeated rows and empty tables are treated as the operators of `crowdgaug
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.llm.corpus import read_corpus_table
@@ -16,6 +18,7 @@ from crowdgauge.llm.mixing import mix_sources
 from crowdgauge.llm.near_dedup import drop_near_duplicates
 from crowdgauge.llm.queries import training_labels
 from crowdgauge.llm.toxicity import drop_toxic, fit_toxicity_model
+from crowdgauge.session import build_session
 from crowdgauge.sources.scratch import materialize
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the mix, in training order")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).orderBy("position").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
