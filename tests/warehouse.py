@@ -42,10 +42,9 @@ class Warehouse:
     def __init__(self, path: str | Path) -> None:
         self.path = str(path)
         self._connection = duckdb.connect()
-        for name in SCHEMAS:
-            table = Path(path) / f"{name}.parquet"
+        for table in Path(path).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            self._connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            self._connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
 
     def query(self, sql: str) -> pa.Table:
         return self._connection.sql(sql).to_arrow_table()
