@@ -13,7 +13,7 @@ import math
 import re
 import sys
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 from operator import sub
 from pathlib import Path
@@ -33,7 +33,9 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_MEMO_ENTRIES = 340_000
+_MEMO_ENTRIES = 690_000
+# Rare words mostly begin like others, so the table of so many first bytes is remembered by itself.
+_SHARED_BYTES = 6
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 _COUNTS = pa.struct([("n_tokens", pa.int64()), ("fit_chars", pa.int32()), ("fit_tokens", pa.int32())])
 _TABLE = pa.list_(pa.int32())
@@ -112,6 +114,7 @@ class PrefixCounter:
         self._blank_run = re.compile(f"[{blank}][{blank}]+")
         self._cut_contraction = re.compile("'(?:" + "|".join(end[0] for end in _CONTRACTIONS if len(end) > 1) + ")")
         self._steps = _Memo(self._count_piece)
+        self._beginnings = _Memo(self._extend)
         self._neighbours = _Memo(self._may_follow)
 
     def table(self, text: str) -> np.ndarray:
@@ -151,17 +154,25 @@ class PrefixCounter:
 
     def _count_piece(self, piece: str) -> bytes:
         """By how much the count changes with each character of one piece, as packed 32-bit numbers."""
-        data, token_of, may_follow = piece.encode(), self._tokens.get, self._neighbours
-        last_tokens, counts = [None], [0]
-        for end in range(1, len(data) + 1):
+        data = piece.encode()
+        _, counts = self._extend(data, *self._beginnings[data[:_SHARED_BYTES]])
+        if len(data) > len(piece):
+            counts = [count for count, following in zip(counts, data + b" ") if following & 0xC0 != 0x80]
+        return array("i", map(sub, counts[1:], counts)).tobytes()
+
+    def _extend(
+        self, data: bytes, last_tokens: Sequence[int | None] = (None,), counts: Sequence[int] = (0,)
+    ) -> tuple[Sequence[int | None], Sequence[int]]:
+        """The last token and the count of every prefix of the bytes, given those of the shortest prefixes."""
+        token_of, may_follow = self._tokens.get, self._neighbours
+        last_tokens, counts = list(last_tokens), list(counts)
+        for end in range(len(counts), len(data) + 1):
             start = end - 1
             while (token := token_of(data[start:end])) is None or not may_follow[last_tokens[start], token]:
                 start -= 1
             last_tokens.append(token)
             counts.append(counts[start] + 1)
-        if len(data) > len(piece):
-            counts = [count for count, following in zip(counts, data + b" ") if following & 0xC0 != 0x80]
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        return last_tokens, counts
 
     def _may_follow(self, pair: tuple[int | None, int]) -> bool:
         """Whether BPE turns the bytes of two tokens into just those two. The first is None at a piece's start."""
