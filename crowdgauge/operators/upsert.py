@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -90,6 +91,7 @@ def replace_share(shares: VersionedTable, changes: DataFrame, part: str, first:
     for name, load in met.items():
         if load["first"] < first or last < load["last"]:
             if load["first"] <= first and last <= load["last"]:
+                logging.getLogger(__name__).warning("%s to %s is already counted in the load %s", first, last, name)
                 return
             raise ValueError(f"The load from {first} to {last} overlaps the stored load {name} in part")
 

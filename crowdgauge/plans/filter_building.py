@@ -225,7 +225,8 @@ def fold_lines(
 def publish_deliveries(lines: DataFrame, filters: str, segments: Segments = DEFAULT_SEGMENTS) -> None:
     """Publish one version of the filters for each delivery that is later than the last published one.
 
-    A version holds the keys whose latest lines by then match, and is sized for all lines delivered by then.
+    A version holds the keys whose latest lines by then match, and is sized for all lines delivered by then. It never
+    changes, so lines that are added to a published delivery take effect with the next one.
     """
     spark = lines.sparkSession
     published = FilterStore(spark, filters).table.notes().get("delivered_on", "")

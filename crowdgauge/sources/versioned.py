@@ -104,7 +104,8 @@ class VersionedTable:
         version = version or self.version()
         reader = self.spark.read.format(version.file_format).schema(StructType.fromJson(version.schema))
         writes = version.writes()
-        if parts is None and len(writes) == 1 and len(self._folder.names(*writes)) == len(version.parts):
+        if parts is None and len(writes) == 1 < len(version.parts) == len(self._folder.names(*writes)):
+            # The parts are all of one write, which is quicker to list as a whole.
             return reader.option("recursiveFileLookup", True).load(self._folder / writes.pop())
         return reader.load(self.folders(parts, version))
 
