@@ -1,48 +1,51 @@
 """Exact duplicates by two-pass Bloom filtering, in DataFrame functions alone.
 
-The first pass builds a filter of the bits that at least two rows set. The second tests every row against
-it. A row that misses a bit has no copy and passes straight through; only the others are grouped by digest.
+The first pass adds the rows' digests to a counting Bloom filter. The second tests every row against it. A row
+that has one of its counters to itself has no copy and passes straight through; only the others are grouped.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.bloom import BLOCK_BITS, bitmap_words, block_accepts
+from crowdgauge.functions.segments import holds
 from crowdgauge.llm.corpus import named, row_key, whole_text, without_listed
-from crowdgauge.operators.joins import broadcast_limit, lookup
+from crowdgauge.operators.joins import broadcast_limit, lookup, measured_bytes
+from crowdgauge.operators.report import all_of
 from crowdgauge.sources.scratch import materialize
 
-_HASHES = 3
-_BLOCK_BYTES = BLOCK_BITS // 8 + 128
+# A block has one 64-bit word per hash, and each hex digit of a word but the first is a counter.
+_HASHES = 4
+_COUNTERS_PER_WORD = 15
+_MAX_COUNT = 0xF
+_HIGH_BITS = 0x0EEE_EEEE_EEEE_EEEE
 
 
-def exact_duplicates(docs: DataFrame, bits_per_row: int = 12) -> DataFrame:
+def exact_duplicates(docs: DataFrame, rows_per_block: int = 4) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Texts are equal if they are identical once A to Z are in lower case, and a null text equals an empty
     one. Of equal texts, the largest `doc_id` stays. A null id loses against any other, and rows that tie
     for the largest id all stay. `group_size` counts rows, repeated ones too. Other columns are ignored.
 
-    `bits_per_row` sizes the filter and never changes the result: at 12, about 1% of the unique rows are
+    `rows_per_block` sizes the filter and never changes the result: at 4, about 1% of the unique rows are
     shuffled needlessly.
     """
-    return _decide(docs, bits_per_row).drop("text_tag")
+    return _decide(docs, rows_per_block).drop("text_tag")
 
 
-def drop_exact_duplicates(docs: DataFrame, bits_per_row: int = 12) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, rows_per_block: int = 4) -> DataFrame:
     """The rows that `exact_duplicates` keeps, and those without an id, with all their columns."""
-    losers = materialize(_decide(docs, bits_per_row).where("NOT kept").select(*row_key(), "kept").distinct())
+    losers = materialize(_decide(docs, rows_per_block).where("NOT kept").select(*row_key(), "kept").distinct())
     return without_listed(docs, losers, row_key())
 
 
-def _decide(docs: DataFrame, bits_per_row: int) -> DataFrame:
+def _decide(docs: DataFrame, rows_per_block: int) -> DataFrame:
     digests = materialize(docs.select(*named(row_key()), _digest().alias("digest")))
-    tested = _RepeatFilter.sized_for(digests, bits_per_row).test(digests)
+    tested = _flag_suspects(digests, rows_per_block)
     suspects, unique = tested.where("suspect"), tested.where("NOT suspect")
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("copies"))
     grouped = lookup(suspects, materialize(groups.where("copies > 1")), ["digest"])
@@ -64,33 +67,29 @@ def _digest() -> Column:
     return F.unhex(F.sha2(folded, 256))
 
 
-@dataclass(frozen=True)
-class _RepeatFilter:
-    """A blocked Bloom filter of the digests that may occur twice.
+def _flag_suspects(digests: DataFrame, rows_per_block: int) -> DataFrame:
+    """Add `suspect`, which is true for every digest that is repeated. The rows are not shuffled.
 
-    Only the first `built_blocks` exist: as many as may be broadcast. A digest that belongs to a later block
-    is a suspect untested, so a filter that outgrows the limit saves less shuffling but misses no copy.
+    A digest picks a block, and one counter in each of the block's words, so plain sums fill the filter. Only
+    blocks that could accept a row are kept. If even those exceed the broadcast limit, the last are left out
+    and their rows are suspects untested: such a filter saves less shuffling, but misses no copy.
     """
-
-    blocks: int
-    built_blocks: int
-
-    @classmethod
-    def sized_for(cls, digests: DataFrame, bits_per_row: int) -> _RepeatFilter:
-        blocks = digests.count() * bits_per_row // BLOCK_BITS + 1
-        return cls(blocks, min(blocks, broadcast_limit(digests.sparkSession) // _BLOCK_BYTES))
-
-    def test(self, digests: DataFrame) -> DataFrame:
-        """Add `suspect`, which is true for every digest that is repeated. The rows are not shuffled."""
-        bits = {f"_bit_{i}": F.pmod(F.hash("digest", F.lit(i)), F.lit(BLOCK_BITS)) for i in range(_HASHES)}
-        placed = digests.withColumns({"block": F.pmod(F.xxhash64("digest"), F.lit(self.blocks)), **bits})
-        is_built = F.col("block") < self.built_blocks
-
-        counters = placed.where(is_built).select("block", F.explode(F.array_distinct(F.array(*bits))).alias("bit"))
-        set_twice = counters.groupBy("block", "bit").count().where("count > 1")
-        # `bitmap_words` reads the bytes of each word from the last to the first.
-        words = bitmap_words(F.bitmap_construct_agg(F.col("bit").bitwiseXOR(56)))
-        built = materialize(set_twice.repartition("block").groupBy("block").agg(words.alias("words")))
-
-        suspect = ~is_built | block_accepts("words", _HASHES)
-        return placed.join(F.broadcast(built), "block", "left").select(*digests.columns, suspect.alias("suspect"))
+    blocks, words = digests.count() // rows_per_block + 1, [f"word_{i}" for i in range(_HASHES)]
+    ones = [F.expr(f"shiftleft(1L, 4 * pmod(hash(digest, {i}), {_COUNTERS_PER_WORD}))") for i in range(_HASHES)]
+    placed = digests.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+
+    # In a block with more rows than a counter can count, any counter that was raised at all is taken as repeated.
+    may_overflow = F.count("*") > _MAX_COUNT
+    above_one = [
+        F.when(may_overflow, F.bit_or(one) * 2).otherwise(F.try_sum(one).bitwiseAND(_HIGH_BITS)) for one in ones
+    ]
+    counted = placed.groupBy("block").agg(*above_one).toDF("block", *words)
+    repeats = materialize(counted.where(all_of(F.col(word) != 0 for word in words)))
+
+    tested_blocks, limit = blocks, broadcast_limit(digests.sparkSession)
+    while (size := measured_bytes(repeats)) > limit:
+        tested_blocks = int(0.9 * tested_blocks * limit / size)
+        repeats = repeats.where(F.col("block") < tested_blocks)
+    accepted = all_of(F.col(word).bitwiseAND(one * _MAX_COUNT) != 0 for word, one in zip(words, ones))
+    suspect = holds(accepted) | (F.col("block") >= tested_blocks)
+    return placed.join(F.broadcast(repeats), "block", "left").select(*digests.columns, suspect.alias("suspect"))

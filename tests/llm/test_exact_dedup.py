@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from crowdgauge.llm import queries, queries_sql
-from crowdgauge.llm.exact_dedup import _RepeatFilter, drop_exact_duplicates, exact_duplicates
+from crowdgauge.llm.exact_dedup import _flag_suspects, drop_exact_duplicates, exact_duplicates
 from crowdgauge.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import ODD_TEXTS, documents, given_rows, given_tables, in_order, run_sql, words
 from tests.warehouse import assert_same_rows, plan_of, tuples_of
@@ -19,12 +19,13 @@ def test_the_query_equals_its_statement_and_runs_no_python(spark, written_plans)
 @pytest.mark.parametrize("limit", ["0", "5000", "1000000"], ids=["no filter", "part of the filter", "whole filter"])
 def test_the_result_does_not_depend_on_how_much_of_the_filter_fits(spark, settings, limit):
     settings({BROADCAST_SETTING: limit})
-    docs = documents(spark, [*words(Random(1), 6000), *["a third of all rows"] * 3000, *ODD_TEXTS])
+    groups_of_every_size = [f"one of {size}" for size in range(1, 40) for _ in range(size)]
+    docs = documents(spark, [*words(Random(1), 6000), *groups_of_every_size, *["a third"] * 3000, *ODD_TEXTS])
     assert_same_rows(exact_duplicates(docs), run_sql(queries_sql.EXACT_DUPLICATE_GROUPS, docs.toArrow()))
 
 
 def test_only_a_to_z_are_folded_and_null_is_empty(spark):
-    docs = documents(spark, ["Émile Z", "ÉMILE z", "émile z", None, "", "K", "K", "k"])
+    docs = documents(spark, ["Émile Z", "ÉMILE z", "émile z", None, "", "K", "\u212a", "k"])
     assert in_order(exact_duplicates(docs), "keep_id") == [1, 1, 2, 4, 4, 7, 6, 7]
     assert in_order(drop_exact_duplicates(docs), "doc_id") == [1, 2, 4, 6, 7]
 
@@ -36,6 +37,6 @@ def test_tied_ids_all_stay_and_a_null_id_loses(spark):
 
 def test_nearly_all_unique_rows_pass_the_filter(spark):
     digests = spark.range(30_000).selectExpr("id", "unhex(sha2(string(greatest(id, 9999)), 256)) AS digest")
-    suspects = _RepeatFilter.sized_for(digests, 12).test(digests).where("suspect")
+    suspects = _flag_suspects(digests, rows_per_block=4).where("suspect")
     assert suspects.where("id < 10000").count() == 10_000
     assert suspects.where("id >= 10000").count() < 0.02 * 20_000
