@@ -140,10 +140,12 @@ class ConvolutionalNetwork:
         """
         base_rate, confidence = labels.mean(), 3.0
         for kind in range(len(texts[0])):
-            present = [np.unique(text[kind]) for text in texts]
-            rows, owners = np.unique(np.concatenate(present), return_inverse=True)
-            seen = np.bincount(owners)
-            positive = np.bincount(owners, np.repeat(labels, list(map(len, present))))
+            texts_with_row = np.zeros((2, len(self.table)), np.float32)
+            for text, label in zip(texts, labels):
+                # However often a row is indexed here, it is raised once.
+                texts_with_row[int(label), text[kind]] += 1
+            rows = np.flatnonzero(texts_with_row.any(axis=0))
+            seen, positive = texts_with_row[:, rows].sum(axis=0), texts_with_row[1, rows]
             spread = confidence * np.sqrt(positive * (seen - positive) / seen + confidence**2 / 4)
             at_least = (positive + confidence**2 / 2 - spread) / (seen + confidence**2)
             self.table[rows, kind % self.shape.dimensions] += 4 * np.maximum(at_least - base_rate, 0) / (1 - base_rate)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from crowdgauge.llm.corpus import spare_name, with_findings
 from crowdgauge.llm.sampling import balanced_sample, text_draw
 from crowdgauge.llm.tasks import over_texts, sliced_batches
 from crowdgauge.llm.text_cnn import Architecture, ConvolutionalNetwork
-from crowdgauge.operators.joins import lookup
-from crowdgauge.sources.constants import constant_table
+from crowdgauge.operators.joins import lookup, measured_bytes
 from crowdgauge.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -29,6 +29,8 @@ _SCORE_BINS = 50
 # One text in so many is never fitted on, so that even a small corpus leaves some for calibration.
 _RESERVED_ONE_IN = 10
 
+_FETCH_BYTES = 2**22
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -54,19 +56,13 @@ def fit_toxicity_model(
     Null labels and ids are ignored. A document with several labels is toxic if one says so. If only one
     label occurs, or none, every text gets the same score, which is below 0.5 unless all examples are toxic.
     """
-    spark = docs.sparkSession
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS label"))
     labelled = lookup(docs.select("doc_id", "text", "lang"), materialize(marks), ["doc_id"], how="inner")
     pool = labelled.where(F.pmod(F.hash(text_draw()), F.lit(_RESERVED_ONE_IN)) > 0)
-    sample = balanced_sample(pool, max_fit_texts // 2, max_fit_bytes // 2).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-
-    network = ConvolutionalNetwork(shape)
-    encoded = [text for batch in sliced_batches(sample.to_batches()) for text in shape.encode(batch["text"])]
-    network.fit(encoded, sample["label"].to_numpy())
+    sample = materialize(balanced_sample(pool, max_fit_texts // 2, max_fit_bytes // 2))
+    network = _fit_network(sample, shape)
 
-    draws = [(draw, True) for draw in sample["draw"].unique().to_pylist()]
-    fitted = constant_table(spark, draws, "draw bigint, fitted boolean")
+    fitted = sample.select("draw", F.lit(True).alias("fitted")).distinct()
     scored = labelled.withColumn("draw", text_draw()).join(F.broadcast(fitted), "draw", "left")
     scored = scored.select("lang", "label", F.isnotnull("fitted").alias("fitted"), _score(docs, network).alias("score"))
     return ToxicityModel(network, materialize(calibrate_thresholds(scored, min_examples)))
@@ -112,6 +108,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _with_threshold(docs, model, threshold).where(_score(docs, model.network) < F.col(threshold)).drop(threshold)
 
 
+def _fit_network(sample: DataFrame, shape: Architecture) -> ConvolutionalNetwork:
+    """Fit on a bounded sample. It is fetched and encoded a part at a time, so that only the encoding is held whole."""
+    examples, parts = [], measured_bytes(sample) // _FETCH_BYTES + 1
+    for part in range(parts):
+        for batch in sliced_batches(sample.where(F.pmod("draw", F.lit(parts)) == part).toArrow().to_batches()):
+            examples += zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), shape.encode(batch["text"]))
+    examples.sort(key=lambda example: example[:2])
+    network = ConvolutionalNetwork(shape)
+    network.fit([text for _, _, text in examples], np.array([label for _, label, _ in examples], bool))
+    return network
+
+
 def _score(docs: DataFrame, network: ConvolutionalNetwork) -> Column:
     return over_texts(docs.sparkSession, network.probabilities, pa.float64())
 
