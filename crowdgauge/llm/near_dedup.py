@@ -46,7 +46,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     rows: int = 5
-    cell_shingles: int = 500_000
+    cell_shingles: int = 200_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows, self.cell_shingles) < 1:
