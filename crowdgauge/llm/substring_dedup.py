@@ -16,7 +16,6 @@ that a third of the corpus shares weighs on no shard.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import or_zero
 from crowdgauge.llm.corpus import named, row_key, whole_text, with_findings
+from crowdgauge.llm.shards import INDEXED, PROBE, SETTLED, Batches, ask_shards, pack, unpack
 from crowdgauge.llm.tasks import over_texts, prepare_workers, sliced_batches, struct_array
 from crowdgauge.llm.words import MULTIPLIERS, RollingHash, Words, covered, offsets_of, runs_of, scramble
 from crowdgauge.operators.joins import lookup, shuffle_tasks
@@ -37,9 +37,6 @@ _TEXT_BYTES_PER_SHARD = 2**27
 _WINDOWS_PER_SHARD = 2**21
 _SLICE_BYTES = 2**22
 
-# What an entry is to its shard, in the order of arrival: kept in memory, looked up, or only passed on.
-_INDEXED, _PROBE, _SETTLED = range(3)
-
 # A probe's short key may hit by chance, which costs a needless extension and nothing else.
 _BLOCK_ENTRY = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("place", "<i4")])
 _WINDOW_ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("text_tag", "<i4"), ("place", "<i4")])
@@ -49,9 +46,6 @@ _CUT = pa.struct(
     [("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(_SPAN))]
 )
 
-Batches = Iterator[pa.RecordBatch]
-Step = Callable[[Batches], Batches]
-
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete from `text` every word in a window of `min_words` that a document with a smaller id also has.
@@ -83,7 +77,7 @@ def _find_hits(texts: DataFrame, block: int) -> DataFrame:
     text_bytes = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
     shards = max(shuffle_tasks(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_SHARD)
     send = partial(_send_blocks, block=block, shards=shards)
-    return _ask_shards(texts.drop("text_tag"), send, _probe_anchors, shards, "doc_id bigint")
+    return _as_bitmaps(ask_shards(texts.drop("text_tag"), send, _probe_anchors, shards, "doc_id bigint, place int"))
 
 
 def _extend_hits(texts: DataFrame, hits: DataFrame, block: int, min_words: int) -> DataFrame:
@@ -92,22 +86,11 @@ def _extend_hits(texts: DataFrame, hits: DataFrame, block: int, min_words: int)
     shards = max(shuffle_tasks(texts.sparkSession), hit_blocks * 2 * block // _WINDOWS_PER_SHARD)
     send = partial(_send_extensions, block=block, min_words=min_words, shards=shards)
     hit_texts = lookup(texts, hits, ["doc_id"], how="inner")
-    return _ask_shards(hit_texts, send, _keep_later, shards, "doc_id bigint, text_tag int")
+    return _as_bitmaps(ask_shards(hit_texts, send, _keep_later, shards, "doc_id bigint, text_tag int, place int"))
 
 
-def _ask_shards(texts: DataFrame, send: Step, answer: Step, shards: int, owner_schema: str) -> DataFrame:
-    """Send entries to one task per shard, and gather the places that come back into a bitmap per document.
-
-    Where an entry goes depends on its slice. Sorting the texts makes a task that is run again cut the same
-    slices, so that shards may read from different attempts of it.
-    """
-    places = (
-        texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(send, "shard int, role int, entries binary")
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("role")
-        .mapInArrow(answer, f"{owner_schema}, place int")
-    )
+def _as_bitmaps(places: DataFrame) -> DataFrame:
+    """Gather the rows of each document into `places`: words of `bits`, each with the place of its `first`."""
     owner = places.drop("place").columns
     bits = F.expr("bit_or(shiftleft(1L, place % 64)) AS bits")
     words = places.groupBy(*owner, F.expr("place - place % 64 AS first")).agg(bits)
@@ -130,18 +113,18 @@ def _send_blocks(batches: Batches, block: int, shards: int) -> Batches:
         recurring = np.sort(order[np.repeat(sizes > 1, sizes)])
         recurring = recurring[runs_of(texts[recurring], blocks[recurring])[0]]
 
-        for role, chosen in ((_INDEXED, np.sort(anchors)), (_PROBE, np.sort(np.maximum.reduceat(order, firsts)))):
-            yield _pack(role, entries.take(chosen), (hashes[chosen] >> np.uint64(32)) % shards)
-        yield _pack(_SETTLED, entries.take(recurring), scramble(ids[recurring]) % shards)
+        for role, chosen in ((INDEXED, np.sort(anchors)), (PROBE, np.sort(np.maximum.reduceat(order, firsts)))):
+            yield pack(role, entries.take(chosen), (hashes[chosen] >> np.uint64(32)) % shards)
+        yield pack(SETTLED, entries.take(recurring), scramble(ids[recurring]) % shards)
 
 
 def _probe_anchors(batches: Batches) -> Batches:
     """Hold one shard's anchors and stream its probes past them. Both ends of every hit are returned."""
     anchors, index, hit_keys = [], None, None
-    for role, entries in _unpack(batches, _BLOCK_ENTRY):
-        if role == _INDEXED:
+    for role, entries in unpack(batches, _BLOCK_ENTRY):
+        if role == INDEXED:
             anchors.append(entries)
-        elif role == _SETTLED:
+        elif role == SETTLED:
             yield entries.drop_columns("key")
         elif anchors:
             if index is None:
@@ -173,15 +156,15 @@ def _send_extensions(batches: Batches, block: int, min_words: int, shards: int)
         is_later[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], firsts), sizes)
         keys[is_later] = 0
         entries = np.rec.fromarrays([keys, ids, tags, positions], _WINDOW_ENTRY)
-        yield _pack(_INDEXED, entries.compress(~is_later), routes[~is_later] % shards)
-        yield _pack(_SETTLED, entries.compress(is_later), scramble(ids[is_later]) % shards)
+        yield pack(INDEXED, entries.compress(~is_later), routes[~is_later] % shards)
+        yield pack(SETTLED, entries.compress(is_later), scramble(ids[is_later]) % shards)
 
 
 def _keep_later(batches: Batches) -> Batches:
     """Those windows of one shard that a document with a smaller id has too."""
     windows = []
-    for role, entries in _unpack(batches, _WINDOW_ENTRY):
-        if role == _SETTLED:
+    for role, entries in unpack(batches, _WINDOW_ENTRY):
+        if role == SETTLED:
             yield entries.drop_columns("key")
         else:
             windows.append(entries)
@@ -196,30 +179,6 @@ def _earliest_ids(entries: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.concat_batches(grouped.to_batches())
 
 
-def _pack(role: int, entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row per shard. It holds the first bytes of all its entries, then the second bytes and so on.
-
-    Neighbouring entries differ little in all but their keys, so the shuffle compresses the rest away.
-    """
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    table, shards = entries.take(order).view(np.uint8, np.ndarray).reshape(-1, entries.itemsize), shards[order]
-    firsts, sizes = runs_of(shards)
-    packed = pa.array((table[first : first + size].T.tobytes() for first, size in zip(firsts, sizes)), pa.binary())
-    roles = np.full(len(firsts), role, np.int32)
-    return pa.record_batch({"shard": shards[firsts].astype(np.int32), "role": roles, "entries": packed})
-
-
-def _unpack(batches: Batches, entry: np.dtype) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The entries of packed rows, in batches of one role each."""
-    for batch in batches:
-        roles = batch["role"].to_numpy()
-        for first, size in zip(*runs_of(roles)):
-            rows = batch["entries"].slice(first, size)
-            table = np.hstack([np.frombuffer(row.as_buffer(), np.uint8).reshape(entry.itemsize, -1) for row in rows])
-            entries = table.T.ravel().view(entry)
-            yield roles[first], pa.record_batch({name: entries[name].copy() for name in entry.names})
-
-
 def _marked_words(words: Words, places: pa.ListArray, words_per_place: int = 1) -> np.ndarray:
     """The numbers of the words at the places whose bits are set in the texts' bitmaps."""
     texts = np.repeat(np.arange(len(places)), pc.list_value_length(places).fill_null(0).to_numpy())

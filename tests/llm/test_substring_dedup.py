@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from crowdgauge.llm import queries, queries_sql
-from crowdgauge.llm.substring_dedup import _BLOCK_ENTRY, _SETTLED, _send_blocks, _unpack, remove_repeated_passages
+from crowdgauge.llm.shards import SETTLED, unpack
+from crowdgauge.llm.substring_dedup import _BLOCK_ENTRY, _send_blocks, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, given_rows, given_tables, in_order, prose, run_sql, words
 from tests.warehouse import assert_same_rows, tuples_of
 
@@ -74,7 +75,7 @@ def test_spans_white_space_and_odd_ids(spark):
 def test_a_slice_sends_a_hot_passage_to_the_index_only_once():
     def sent(copies):
         batch = pa.record_batch({"doc_id": range(copies), "text": [" ".join(words(Random(1), 100))] * copies})
-        received = _unpack(_send_blocks([batch], block=25, shards=8), _BLOCK_ENTRY)
-        return sum(len(entries) for role, entries in received if role != _SETTLED)
+        received = unpack(_send_blocks([batch], block=25, shards=8), _BLOCK_ENTRY)
+        return sum(len(entries) for role, entries in received if role != SETTLED)
 
     assert sent(1000) == sent(1) == 4 + 76
