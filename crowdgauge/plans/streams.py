@@ -280,12 +280,14 @@ def stream_filter_rollover(
     """Exact users per published version of the filters and so far, with segments from the version then in force.
 
     `filters` is a folder that `publish-filters` keeps. Without one, the deliveries that are due are first
-    published into the job's own output.
+    published into the job's own output; before the first delivery there is nothing to report.
     """
     folder = output_folder(spark, output)
+    job = FilterRollover(spark, folder, filters or folder)
     if filters is None:
         publish_deliveries(read_table(spark, data_dir, "segment_lines"), folder)
-    job = FilterRollover(spark, folder, filters or folder)
+        if not FilterStore(spark, folder).exists():
+            return job.read().drop("filter_version")
     return _catch_up(job, _follow(spark, data_dir, "page_views", batch_bytes)).drop("filter_version")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from crowdgauge.cli import main
 from crowdgauge.operators.bloom_probe import keep_members
+from crowdgauge.operators.erasure import AudienceState
 from crowdgauge.plans import overlaps_sql, streams_sql
 from crowdgauge.plans.catalog import JOBS
 from crowdgauge.sources.versioned import load
@@ -71,6 +72,20 @@ def test_deliveries_are_folded_into_stored_filters(spark, tmp_path, output):
     assert tuples_of(keep_members(spark.range(5), "id", load(spark, f"{output}/filters"), "male")) == [(1,), (2,)]
 
 
+def test_fold_delivery_extends_built_filters(spark, tmp_path, output):
+    main(["build-filters", "--files", text_folder(tmp_path / "old", "1,65+,M"), "--output", output, "--bits", "9000"])
+    main(["fold-delivery", "--files", text_folder(tmp_path / "new", "3,65+,M"), "--output", output])
+    assert tuples_of(keep_members(spark.range(5), "id", load(spark, f"{output}/filters"), "male")) == [(1,), (3,)]
+
+
+def test_erase(spark, awkward, tmp_path, output):
+    views, users = f"{awkward.path}/page_views.parquet", str(tmp_path / "users")
+    AudienceState(spark, output).build(spark.read.parquet(views))
+    spark.range(1).toDF("user_id").write.parquet(users)
+    main(["erase", "--state", output, "--views", views, "--users", users])
+    assert load(spark, f"{output}/members").where("user_id = 0").isEmpty()
+
+
 def test_count_fails_without_its_filters(tmp_path, output):
     with pytest.raises(FileNotFoundError):
         main(["count", "--folder", str(tmp_path), "--output", output, "--filters", str(tmp_path / "missing")])

@@ -114,6 +114,10 @@ def test_rollover_on_growing_unordered_input_with_a_repeated_batch(spark, awkwar
     assert FilterStore(spark, output).table.numbers() == list(range(reports.count()))
 
 
+def test_rollover_reports_nothing_before_the_first_delivery(spark, empty):
+    assert streams.stream_filter_rollover(spark, empty.path).isEmpty()
+
+
 def test_a_running_stream_moves_on_to_a_new_version(spark, tmp_path, output):
     def publish(lines):
         data = write_tables(tmp_path / f"lines-{len(lines)}", segment_lines=lines)
