@@ -12,17 +12,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.functions.columns import or_zero
 from crowdgauge.llm.bag_minhash import Bags, signatures
 from crowdgauge.llm.corpus import whole_text, with_findings, without_listed
+from crowdgauge.llm.shards import INDEXED, SETTLED, Batches, ask_shards, pack, unpack
 from crowdgauge.llm.tasks import prepare_workers, sliced_batches
 from crowdgauge.llm.words import offsets_of, runs_of, scramble
 from crowdgauge.operators.components import connected_components
@@ -33,6 +35,10 @@ from crowdgauge.sources.scratch import materialize
 _MEMBER_COST = 1000
 _MATRIX_ENTRIES = 2**22
 
+_SHINGLE_ENTRY = np.dtype([("key", "<u8"), ("root", "<i8"), ("doc_id", "<i8"), ("weight", "<i4")])
+_SHINGLES_PER_SHARD = 2**20
+_COMMON_IN_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -103,7 +109,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document: a 128-bit digest of its `bag`, the bag's `size`, and its bucket in each band."""
     slots = similarity.bands * similarity.rows
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Batches) -> Batches:
         for batch in sliced_batches(batches):
             bags = Bags.of(batch["text"], similarity.shingle_words)
             values = scramble(signatures(bags, slots).view(np.uint64) ^ scramble(np.arange(slots)))
@@ -152,22 +158,55 @@ def _unsettled(crowded: DataFrame, roots: DataFrame, texts: DataFrame, similarit
         classes = members.groupBy("centre").agg((F.min("root") < F.max("root")).alias("mixed"))
         return lookup(members, materialize(classes.where("mixed")), ["centre"], how="left_semi")
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
-            bags = Bags.of(batch["text"], similarity.shingle_words)
-            classes = np.repeat(batch["root"].to_numpy(), bags.sizes)
-            held = pa.table({"root": classes, "shingle": bags.occurrences().view(np.int64)})
-            yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
-
     classed = materialize(lookup(crowded, roots, ["doc_id"]).withColumn("root", F.coalesce("root", "doc_id")))
     members = in_mixed_crowds(classed)
-    involved = lookup(texts, materialize(members.select("doc_id", "root").distinct()), ["doc_id"], how="inner")
-    held = materialize(involved.mapInArrow(occurrences, "root bigint, shingle bigint").distinct())
-    holders = held.groupBy("shingle").agg(F.min("root").alias("root"), F.count("*").alias("classes"))
-    balance = held.selectExpr("root", "1 AS shared").union(holders.where("classes = 1").selectExpr("root", "-1"))
-    shared = materialize(balance.groupBy("root").agg(F.sum("shared").alias("shared")))
+    involved = materialize(members.select("doc_id", "root", "cost").distinct())
+    shingles = involved.agg(or_zero(F.sum(F.col("cost") - _MEMBER_COST))).first()[0]
+    shards = max(texts.sparkSession.sparkContext.defaultParallelism, shingles // _SHINGLES_PER_SHARD)
+    send = partial(_send_shingles, shingle_words=similarity.shingle_words, shards=shards)
+    classed_texts = lookup(texts, involved.drop("cost"), ["doc_id"], how="inner")
+    counts = ask_shards(classed_texts, send, _count_shared, shards, "doc_id bigint, shared bigint")
+    shared = materialize(counts.groupBy("doc_id").agg(F.sum("shared").alias("shared")))
     may_link = F.col("shared") / (F.col("cost") - _MEMBER_COST) >= similarity.threshold
-    return in_mixed_crowds(materialize(lookup(members, shared, ["root"], how="inner").where(may_link)))
+    return in_mixed_crowds(materialize(lookup(members, shared, ["doc_id"], how="inner").where(may_link)))
+
+
+def _send_shingles(batches: Batches, shingle_words: int, shards: int) -> Batches:
+    """Each shingle with its document and class. One that is common within the slice counts as shared unasked.
+
+    Of such a shingle only the lowest and the highest class go on, without weight, for other slices to meet.
+    """
+    for batch in sliced_batches(batches):
+        bags = Bags.of(batch["text"], shingle_words)
+        owners = [np.repeat(batch[name].to_numpy(), bags.sizes) for name in ("root", "doc_id")]
+        entries = np.rec.fromarrays([bags.occurrences(), *owners, np.ones(bags.sizes.sum())], _SHINGLE_ENTRY)
+        entries = entries.take(np.lexsort((entries.root, entries.key)))
+        firsts, sizes = runs_of(entries.key)
+        lasts = firsts + sizes - 1
+        is_common = (entries.root[firsts] < entries.root[lasts]) | (sizes >= _COMMON_IN_SLICE)
+        settled, ends = np.repeat(is_common, sizes), entries.take(np.append(firsts[is_common], lasts[is_common]))
+        ends.weight = 0
+        asked = np.concatenate((entries.compress(~settled), ends))
+        yield pack(INDEXED, asked, asked["key"] % shards)
+        ids, counts = np.unique(entries.doc_id[settled], return_counts=True)
+        totals = np.zeros(len(ids), _SHINGLE_ENTRY)
+        totals["doc_id"], totals["weight"] = ids, counts
+        yield pack(SETTLED, totals, scramble(ids) % shards)
+
+
+def _count_shared(batches: Batches) -> Batches:
+    """Per document, how many of its shingles in one shard are found in another class too."""
+    asked, shared = [], []
+    for role, entries in unpack(batches, _SHINGLE_ENTRY):
+        (shared if role == SETTLED else asked).append(entries)
+    if asked:
+        entries = pa.Table.from_batches(asked)
+        classes = entries.group_by("key", use_threads=False).aggregate([("root", "min"), ("root", "max")])
+        in_several = classes["key"].filter(pc.less(classes["root_min"], classes["root_max"]))
+        shared += entries.filter(pc.is_in(entries["key"], in_several)).to_batches()
+    if shared:
+        counts = pa.Table.from_batches(shared).group_by("doc_id", use_threads=False).aggregate([("weight", "sum")])
+        yield from counts.rename_columns({"weight_sum": "shared"}).to_batches()
 
 
 def _pair_up_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
