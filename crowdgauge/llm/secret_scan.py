@@ -3,6 +3,9 @@
 A worklist starts with the text itself. Each layer is scanned and then offered to every decoder, whose results
 join the list, until none has anything new. Layers that were met before are skipped, which ends cycles. Every
 layer knows where its characters came from, so a secret is reported at its place in the original text.
+
+Escapes are undone line by line, and all kinds in one step. The layers of a text thus add up with the depth of
+each kind instead of multiplying, and lines without escapes are scanned only once.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ import zlib
 from array import array
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,13 +55,15 @@ _PATTERNS = {kind: (re.compile(pattern), least) for kind, (pattern, least) in KI
 _STREAM_STARTS = {name: re.compile(start) for name, (start, _) in _COMPRESSIONS.items()}
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 _BACKSLASH_ESCAPE = re.compile(
-    r"""\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|x[0-9A-Fa-f]{2}|["'/\\])"""
+    r"""\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|x[0-9A-Fa-f]{2}|["'/\\nrt])"""
 )
 _ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon|plus|sol|lowbar|period);")
 _LOOK_ALIKE = re.compile(f"[\u00a0\uff01-\uff5e{_INVISIBLE}]")
 _UTF8_BYTES = re.compile("\xc2[\x80-\xbf]|[\xe2\xef][\x80-\xbf]{2}")
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*")
-_BYTES = re.compile("[\x00-\xff]+")
+# No secret reaches over a line break, and no encoding but wrapped base64.
+_LINE_END = re.compile(r"\n(?<!\S{60}\n)(?<!\S{60}\r\n)", re.ASCII)
+_SOME_BYTES = re.compile("[\x00-\xff]{1,1024}")
 # Decoded bytes are worth a layer if they hold as much readable text as the shortest secret, or a compressed stream.
 _READABLE = f"(?:[ -~]|{_UTF8_BYTES.pattern}){{12}}"
 _MEANINGFUL = re.compile("|".join([_READABLE, *(start for start, _ in _COMPRESSIONS.values())]))
@@ -76,8 +81,9 @@ def scan_secrets(docs: DataFrame, max_expansion: int = 2**24) -> DataFrame:
 
     Spans count code points of the original text, end exclusive; that of an assignment is the assigned value.
     In each layer, the matches of a kind are leftmost and do not overlap. A secret in plain sight has no
-    layers, and one that is found twice is listed once, with the fewest. The order is by start, then by kind
-    as in `KINDS`, then by end. Every row is scanned by its text alone, and a null or empty one has no secrets.
+    layers, and one that is found twice is listed once, with the fewest. Kinds of escapes that were undone
+    together are one layer, such as "url+unicode". The order is by start, then by kind as in `KINDS`, then by
+    end. Every row is scanned by its text alone, and a null or empty one has no secrets.
 
     A decompression bomb must not take down a task. So decoding stops once the layers of a text add up to
     `max_expansion` characters beyond 64 times its length, and `fully_decoded` is then false. The text itself
@@ -93,25 +99,39 @@ def span_list(secrets: Column) -> Column:
     return F.array_join(spans, ",")
 
 
+@dataclass(frozen=True)
+class _Escape:
+    """A kind of escape, and how to `decode` one into a single character or none."""
+
+    encoding: str
+    pattern: re.Pattern
+    decode: Callable[[str], str]
+
+
 @dataclass(frozen=True)
 class _Layer:
-    """A text, the encodings that were undone to get it, and for each the way back from its spans."""
+    """A text, the encodings that were undone to get it, and for each the way back from its spans.
+
+    If it is `literal`, what looks like an escape in it is data, and another layer covers the other reading.
+    """
 
     text: str
     encodings: tuple[str, ...] = ()
     ways_back: tuple[Callable[[int, int], Span], ...] = ()
+    literal: bool = False
 
-    def inner(self, text: str, encoding: str, way_back: Callable[[int, int], Span]) -> _Layer:
-        return _Layer(text, (*self.encodings, encoding), (way_back, *self.ways_back))
+    def inner(self, text: str, encoding: str, way_back: Callable[[int, int], Span], literal: bool = False) -> _Layer:
+        return _Layer(text, (*self.encodings, encoding), (way_back, *self.ways_back), literal)
 
     def original_span(self, start: int, end: int) -> Span:
         for way_back in self.ways_back:
             start, end = way_back(start, end)
         return start, end
 
-    def identity(self) -> tuple[bytes, Span]:
-        """What the layer says and where it lies, by whichever route it was reached."""
-        return blake2b(self.text.encode(errors="surrogatepass")).digest(), self.original_span(0, len(self.text))
+    def identity(self) -> tuple[bytes, Span, bool]:
+        """What the layer says, where it lies and how it is read, by whichever route it was reached."""
+        digest = blake2b(self.text.encode(errors="surrogatepass")).digest()
+        return digest, self.original_span(0, len(self.text)), self.literal
 
 
 def _scan_texts(texts: pa.Array, max_expansion: int) -> pa.StructArray:
@@ -139,43 +159,69 @@ def _scan(text: str, allowance: int) -> tuple[list[tuple], bool]:
 
 def _unwrap(layer: _Layer, max_length: int) -> Iterator[_Layer]:
     """Every layer that lies directly under this one. Bytes are held as the first 256 code points."""
-    yield from _substitute(layer, "url", _URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
-    yield from _substitute(layer, "unicode", _BACKSLASH_ESCAPE, _unescape)
-    yield from _substitute(layer, "unicode", _ENTITY, html.unescape)
-    yield from _substitute(layer, "unicode", _LOOK_ALIKE, _plain_form)
+    if not layer.literal:
+        yield from _decode_escapes(layer)
     yield from _decode_base64(layer)
     if layer.encodings:
-        yield from _substitute(layer, "utf-8", _UTF8_BYTES, lambda data: data.encode("latin-1").decode())
         yield from _decompress(layer, max_length)
 
 
 def _unescape(escape: str) -> str:
-    return chr(int(escape[2:].strip("{}"), 16)) if len(escape) > 2 else escape[1]
+    if len(escape) > 2:
+        return chr(int(escape[2:].strip("{}"), 16))
+    return {"n": "\n", "r": "\r", "t": "\t"}.get(escape[1], escape[1])
 
 
 def _plain_form(character: str) -> str:
     return "" if character in _INVISIBLE else unicodedata.normalize("NFKC", character)
 
 
-def _substitute(layer: _Layer, encoding: str, escape: re.Pattern, decode: Callable[[str], str]) -> Iterator[_Layer]:
-    """The layer with every escape replaced by one character or none, if it has any."""
-    if not escape.search(layer.text):
+_TEXT_ESCAPES = (
+    _Escape("url", _URL_ESCAPE, lambda escape: chr(int(escape[1:], 16))),
+    _Escape("unicode", _BACKSLASH_ESCAPE, _unescape),
+    _Escape("unicode", _ENTITY, html.unescape),
+    _Escape("unicode", _LOOK_ALIKE, _plain_form),
+)
+_BYTE_ESCAPES = (*_TEXT_ESCAPES, _Escape("utf-8", _UTF8_BYTES, lambda data: data.encode("latin-1").decode()))
+
+
+def _decode_escapes(layer: _Layer) -> Iterator[_Layer]:
+    """Each line that has escapes, with all of them undone.
+
+    Where kinds are mixed, each is also undone alone: escaped binary data may look like another kind by chance.
+    """
+    text = layer.text
+    escapes = [kind for kind in (_BYTE_ESCAPES if layer.encodings else _TEXT_ESCAPES) if kind.pattern.search(text)]
+    if not escapes:
         return
+    for line in pairwise([0, *(end.end() for end in _LINE_END.finditer(text)), len(text)]):
+        present = [kind for kind in escapes if kind.pattern.search(text, *line)]
+        if len(present) > 1:
+            for kind in present:
+                yield from _substitute(layer, line, [kind], literal=True)
+        if present:
+            yield from _substitute(layer, line, present)
+
+
+def _substitute(layer: _Layer, line: Span, escapes: Sequence[_Escape], literal: bool = False) -> Iterator[_Layer]:
+    """One line of the layer with its escapes of these kinds replaced, unless nothing is left of it."""
     # Where each replacement starts and ends in the new text, and how much shorter the text is after it.
     starts, ends, shortened = array("q"), array("q"), array("q", [0])
 
     def replace(match: re.Match) -> str:
-        plain = decode(match[0])
+        plain = escapes[match.lastindex - 1].decode(match[0])
         starts.append(match.start() - shortened[-1])
         ends.append(starts[-1] + len(plain))
         shortened.append(match.end() - ends[-1])
         return plain
 
     def way_back(start: int, end: int) -> Span:
-        return start + shortened[bisect_right(ends, start)], end + shortened[bisect_left(starts, end)]
+        start, end = start + shortened[bisect_right(ends, start)], end + shortened[bisect_left(starts, end)]
+        return line[0] + start, line[0] + end
 
-    if plain := escape.sub(replace, layer.text):
-        yield layer.inner(plain, encoding, way_back)
+    any_escape = "|".join(f"({kind.pattern.pattern})" for kind in escapes)
+    if plain := re.sub(any_escape, replace, layer.text[slice(*line)]):
+        yield layer.inner(plain, "+".join(dict.fromkeys(kind.encoding for kind in escapes)), way_back, literal)
 
 
 def _decode_base64(layer: _Layer) -> Iterator[_Layer]:
@@ -206,11 +252,18 @@ def _decompress(layer: _Layer, max_length: int) -> Iterator[_Layer]:
     """Each compressed stream. Whatever it holds is traced back to the whole stream."""
     for encoding, (_, open_stream) in _COMPRESSIONS.items():
         for start in _STREAM_STARTS[encoding].finditer(layer.text):
-            data, stream = _BYTES.match(layer.text, start.start()), open_stream()
             try:
-                content = stream.decompress(data[0].encode("latin-1"), max_length)
+                content, span = _read_stream(layer.text, start.start(), open_stream, max_length)
             except (zlib.error, lzma.LZMAError, OSError):
                 continue
             if content:
-                span = data.start(), data.end() - len(stream.unused_data)
-                yield layer.inner(content.decode("latin-1"), encoding, lambda *_, span=span: span)
+                yield layer.inner(content, encoding, lambda *_, span=span: span)
+
+
+def _read_stream(text: str, start: int, open_stream: Callable, max_length: int) -> tuple[str, Span]:
+    """What a stream holds and where it lies. It is fed piecemeal, so that a false start such as "x^" costs little."""
+    stream, content, end = open_stream(), bytearray(), start
+    while not stream.eof and len(content) < max_length and (piece := _SOME_BYTES.match(text, end)):
+        content += stream.decompress(piece[0].encode("latin-1"), max_length - len(content))
+        end = piece.end() - len(stream.unused_data)
+    return content.decode("latin-1"), (start, end)

@@ -101,6 +101,51 @@ def test_there_is_no_limit_on_depth():
     assert fully_decoded and [layers.count("base64") for *_, layers in secrets] == [25]
 
 
+@pytest.mark.parametrize("separator", ["\n", " "])
+def test_unrelated_escapes_in_a_long_text_do_not_use_up_the_allowance(separator):
+    hidden = SECRET
+    for _ in range(9):
+        hidden = WRAPPERS["base64"](hidden)
+    text = separator.join(["%252520", "\\" * 16, "&amp;amp;amp;", "\u00a0", *["some plain words"] * 3000, hidden])
+    secrets, fully_decoded = secret_scan._scan(text, 32 * len(text))
+    assert fully_decoded and [layers for *_, layers in secrets] == [("base64",) * 9]
+
+
+def test_lines_without_escapes_cost_no_allowance():
+    filler, value = "some plain words\n" * 1000, "made%55p&#49;"
+    secrets, fully_decoded = secret_scan._scan(f"{filler}to\\u006Ben%3D{value}\n{filler}", 200)
+    start = len(filler + "to\\u006Ben%3D")
+    assert fully_decoded and secrets == [(start, "assign", start + len(value), ("url+unicode",))]
+
+
+def test_escaped_bytes_that_look_like_another_escape_stay_intact():
+    stored = gzip.compress(b"%41 " + zlib.compress(SECRET.encode()), compresslevel=0, mtime=0)
+    secrets, _ = secret_scan._scan(repr(stored), 10**6)
+    assert ("unicode", "gzip", "zlib") in [layers for *_, layers in secrets]
+
+
+@pytest.mark.parametrize("compression", ["gzip", "zlib", "bzip2", "xz"])
+def test_a_long_stream_is_read_to_its_end(compression):
+    noise = " ".join(map(str, Random(1).sample(range(10**6), 5000)))
+    secrets, fully_decoded = secret_scan._scan(WRAPPERS[compression](f"{noise} {SECRET}"), 10**7)
+    assert fully_decoded and ("base64", compression) in [layers for _, kind, _, layers in secrets if kind == "assign"]
+
+
+def test_false_stream_starts_do_not_each_read_the_rest_of_the_text(monkeypatch):
+    fed = []
+
+    class Refusing:
+        eof = False
+
+        def decompress(self, data, max_length):
+            fed.append(len(data))
+            raise zlib.error
+
+    monkeypatch.setitem(secret_scan._COMPRESSIONS, "zlib", ("", Refusing))
+    assert secret_scan._scan("%20" + "let x^2 be so. " * 2000, 10**6) == ([], True)
+    assert len(fed) == 2000 and max(fed) <= 1024
+
+
 def test_a_cycle_of_layers_ends(monkeypatch):
     def swap_case(layer, max_length):
         yield layer.inner(layer.text.swapcase(), "case", lambda start, end: (start, end))
