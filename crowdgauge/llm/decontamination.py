@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crowdgauge.functions.columns import or_zero
 from crowdgauge.llm.corpus import named, spare_name, whole_text, with_findings
 from crowdgauge.llm.tasks import over_texts
-from crowdgauge.llm.words import RollingHash, Words, covered, offsets_of, runs_of, unroll
+from crowdgauge.llm.words import RollingHash, Words, offsets_of, runs_of, unroll
 from crowdgauge.operators.joins import broadcast_limit
 from crowdgauge.sources.scratch import materialize
 
@@ -121,22 +121,41 @@ class _SeedIndex:
     def _tile(self, document: np.ndarray, seeds: np.ndarray, positions: np.ndarray) -> list[tuple]:
         """Tile a document with each item of which its seeds cover enough. A stock phrase alone starts no tiling."""
         width, needed = self._tiling.min_tile, self._tiling.min_coverage
-        distinct = np.unique(seeds)
-        firsts = self._seeds.searchsorted(distinct)
-        which, numbers = unroll(self._seeds.searchsorted(distinct, side="right") - firsts)
-        starts = np.sort(self._starts[firsts[which] + numbers])
+        order = np.argsort(seeds)
+        seeds, positions = seeds[order], positions[order]
+        starts = np.sort(self._starts[_places_of(seeds, self._seeds)])
         items, owners = np.unique(self._bounds.searchsorted(starts, side="right") - 1, return_inverse=True)
         seeded_words = np.bincount(owners, np.minimum(np.diff(starts, prepend=-width), width))
         leaks = []
         for item in items[seeded_words / self._lengths[items] >= needed]:
             pattern = self._words[slice(*self._bounds[item : item + 2])]
-            tiles = greedy_tiles(pattern, document, width, covered(positions, width, len(document)))
+            item_seeds = RollingHash(pattern)(np.arange(len(pattern) - width + 1), width)
+            tiles = _tiles_at_seeds(pattern, document, positions[_places_of(item_seeds, seeds)], width)
             coverage = sum(length for _, _, length in tiles) / len(pattern)
             if coverage >= needed:
                 leaks.append((self._item_ids[item], coverage, sorted(tiles)))
         return leaks
 
 
+def _places_of(wanted: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Every index at which a sorted array has one of the wanted values."""
+    wanted = np.unique(wanted)
+    firsts = ordered.searchsorted(wanted)
+    which, numbers = unroll(ordered.searchsorted(wanted, side="right") - firsts)
+    return firsts[which] + numbers
+
+
+def _tiles_at_seeds(pattern: np.ndarray, document: np.ndarray, seed_starts: np.ndarray, width: int) -> list[Tile]:
+    """Tile only the words in the item's own seeds, so a document with many items is not searched whole for each.
+
+    Every tile lies within those words. One unusable word stands for each gap between them.
+    """
+    seeded = np.unique(seed_starts[:, None] + np.arange(width))
+    excerpt = np.union1d(seeded, seeded[:-1] + 1)
+    tiles = greedy_tiles(pattern, document[excerpt], width, np.isin(excerpt, seeded))
+    return [(start, int(excerpt[place]), length) for start, place, length in tiles]
+
+
 class _Unmarked:
     """A sequence of hashed words, of which tiles mark more and more."""
 

@@ -3,10 +3,11 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from crowdgauge.llm import queries
-from crowdgauge.llm.decontamination import drop_contaminated, flag_contamination, greedy_tiles
+from crowdgauge.llm import decontamination, queries
+from crowdgauge.llm.decontamination import Tiling, drop_contaminated, flag_contamination, greedy_tiles
 from crowdgauge.llm.words import scramble
 from crowdgauge.sources.constants import constant_table
 from tests.llm.corpora import ODD_TEXTS, documents, given_rows, given_tables, in_order, prose, words
@@ -67,6 +68,35 @@ def test_reordered_and_restyled_items_are_caught_but_a_repeated_phrase_is_not(sp
     assert not any(others)
 
 
+def leaks_in(text, patterns):
+    benchmark = pa.table({"item_id": range(len(patterns)), "text": patterns})
+    return decontamination._SeedIndex(benchmark, Tiling()).leaks(pa.array([text]))[0].as_py()
+
+
+def test_tiles_lie_where_brute_force_puts_them_in_the_whole_text():
+    random = Random(4)
+    for _ in range(60):
+        pattern, text = random.choices("abc", k=16), random.choices("abcd", k=120)
+        expected = sorted(tiles_by_brute_force(pattern, text, 4))
+        leaks = leaks_in(" ".join(text), [" ".join(pattern)])
+        found = [tuple(tile.values()) for leak in leaks for tile in leak["tiles"]]
+        assert found == (expected if sum(length for *_, length in expected) >= 8 else [])
+
+
+def test_a_copy_of_the_whole_benchmark_is_not_searched_whole_for_each_item(monkeypatch):
+    random, searched = Random(5), []
+    patterns = [prose(random, 20) for _ in range(200)]
+
+    def counting(pattern, text, *more):
+        searched.append(len(text))
+        return greedy_tiles(pattern, text, *more)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", counting)
+    leaks = leaks_in("\n".join(patterns), patterns)
+    assert [leak["tiles"][0]["doc_start"] for leak in leaks] == list(range(0, 4000, 20))
+    assert sum(searched) == 4000
+
+
 def test_an_empty_benchmark_leaves_all_documents(spark):
     assert drop_contaminated(documents(spark, words(Random(3), 5) + ["a b c d e f"]), items(spark)).count() == 6
 
