@@ -13,7 +13,7 @@ import math
 import re
 import sys
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Sized
 from functools import cache, partial
 from operator import sub
 from pathlib import Path
@@ -34,6 +34,8 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _MEMO_ENTRIES = 690_000
+# A piece may be as long as its text, so the number of entries alone does not bound a memo's size.
+_MEMO_CHARACTERS = 2**24
 # Rare words mostly begin like others, so the table of so many first bytes is remembered by itself.
 _SHARED_BYTES = 6
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
@@ -71,14 +73,16 @@ def longest_prefix(prefix_tokens: Column, budget: Column | int) -> Column:
 
 
 class _Memo(dict):
-    """The results of a function, which are all forgotten when there are too many."""
+    """The results of a function, which are all forgotten when the keys are too many or too long together."""
 
     def __init__(self, function: Callable) -> None:
-        self._function = function
+        self._function, self._characters = function, 0
 
-    def __missing__(self, key: object) -> object:
-        if len(self) >= _MEMO_ENTRIES:
+    def __missing__(self, key: Sized) -> object:
+        self._characters += len(key)
+        if len(self) >= _MEMO_ENTRIES or self._characters > _MEMO_CHARACTERS:
             self.clear()
+            self._characters = len(key)
         self[key] = value = self._function(key)
         return value
 

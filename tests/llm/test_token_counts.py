@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crowdgauge.llm import queries
+from crowdgauge.llm import queries, token_counts
 from crowdgauge.llm.token_counts import PrefixCounter, longest_prefix, truncate_to_budget, with_prefix_counts
 from tests.llm.corpora import ODD_TEXTS, documents, given_rows, given_tables, in_order
 
@@ -57,6 +57,14 @@ def test_truncation_keeps_the_longest_prefix_within_the_budget(spark, counter, l
     assert in_order(stored, "prefix_tokens", "fit") == list(zip(counts, fitting))
 
 
+def test_long_unbroken_texts_do_not_pile_up_in_memory(counter, library_counts, monkeypatch):
+    monkeypatch.setattr(token_counts, "_MEMO_CHARACTERS", 5000)
+    random = Random(2)
+    texts = ["".join(random.choices("ACGT", k=2000)) for _ in range(20)]
+    assert [counter.table(text)[-1] for text in texts] == library_counts(texts)
+    assert sum(map(len, counter._steps)) <= 5000
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         PrefixCounter(tokenizer_path("word_bpe_49k.json"))
