@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from crowdgauge.functions import sketches
 from crowdgauge.functions.columns import or_zero
-from crowdgauge.functions.periods import Grain
+from crowdgauge.functions.periods import HOUR, Grain
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, EVERYONE, OVERLAP, Segments, holds, with_everyone
-from crowdgauge.operators.timeline import fill_gaps, so_far
+from crowdgauge.operators.timeline import RunningTotal, accumulate, repeat_until_next
 
 
 @dataclass(frozen=True)
@@ -116,29 +116,31 @@ def audience_report(
         # Reducing first leaves even the busiest user one row per period in the join.
         timed = timed.groupBy(*by, key, "period").agg(F.sum("records").alias("records")).join(users, key, "left")
     activity = timed.select(*by, "period", "records", F.col(key).alias("user_id"), *spec.flags(key))
-    return report_from_activity(activity, spec, by).withColumn("period", grain.start("period"))
+    report = report_from_activity(activity, spec, by, in_stretches=grain.seconds < HOUR.seconds)
+    return report.withColumn("period", grain.start("period"))
 
 
-def report_from_activity(activity: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> DataFrame:
+def report_from_activity(
+    activity: DataFrame, spec: ReportSpec, by: Sequence[str] = (), in_stretches: bool = False
+) -> DataFrame:
     """The report over rows of numbered `period`, `records`, `user_id` and the specification's flags."""
     measures = [F.sum("records").alias("records")]
-    counts: dict[str, Column] = {}
-    running = so_far(by)
+    totals: dict[str, RunningTotal] = {}
     if spec.exact:
         activity = _with_first_periods(activity, spec, by)
         measures += [F.count_if(f"in_{name}").alias(f"exact_{name}_batch") for name in spec.names]
         measures += [F.expr(f"count_if(first_{name} = period) AS new_{name}") for name in spec.totals]
-        counts |= {f"exact_{name}_total": F.sum(f"new_{name}").over(running) for name in spec.totals}
+        totals |= {f"exact_{name}_total": (F.sum, f"new_{name}") for name in spec.totals}
     if spec.approx:
         measures += spec.sketches()
-        counts |= {f"so_far_{name}": F.hll_union_agg(f"sketch_{name}").over(running) for name in spec.names}
+        totals |= {f"so_far_{name}": (F.hll_union_agg, f"sketch_{name}") for name in spec.names}
 
     periods = activity.groupBy(*by, "period").agg(*measures)
-    report = periods.withColumns(counts)
+    report = accumulate(periods, totals, by, in_stretches)
     if spec.approx:
         report = report.withColumns(estimates(spec))
     idle = {name: 0 for name in ("records", *spec.count_columns) if name not in spec.total_columns}
-    return fill_gaps(report.select(*by, "period", "records", *spec.count_columns), idle, by)
+    return repeat_until_next(report.select(*by, "period", "records", *spec.count_columns, "holds_until"), idle)
 
 
 def estimates(spec: ReportSpec) -> dict[str, Column]:

@@ -1,15 +1,23 @@
 """Series with one row per group and numbered `period`.
 
-These are aggregates whose length the calendar bounds, however many events lie behind them.
+These are aggregates whose length the calendar bounds, however many events lie behind them. One task can walk
+a group's hours or days. Its seconds or minutes are walked in stretches, many tasks at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crowdgauge.sources.scratch import materialize
+
+STRETCH_PERIODS = 2**14
+
+# An aggregate that can be applied again to its own results, such as a sum, and the column that it is taken of.
+RunningTotal = tuple[Callable[[str], Column], str]
+
 
 def in_period_order(by: Sequence[str] = ()) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("period")
@@ -20,6 +28,41 @@ def so_far(by: Sequence[str] = ()) -> WindowSpec:
     return in_period_order(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def accumulate(
+    series: DataFrame, totals: Mapping[str, RunningTotal], by: Sequence[str] = (), in_stretches: bool = False
+) -> DataFrame:
+    """Add the `totals` so far, and `holds_until`: the period before the group's next row, or the last row's own.
+
+    With `in_stretches` the rows are the same, but no window sees more than `STRETCH_PERIODS` periods. Each
+    stretch is opened by an extra row with what the earlier ones add up to, taken over one row per stretch.
+    """
+    period, next_stretch, walk = F.col("period"), F.lit(None), list(by)
+    if in_stretches:
+        walk.append("_stretch")
+        series = materialize(series.withColumn("_stretch", F.floor(period / STRETCH_PERIODS)))
+        series = series.unionByName(_openings(series, totals, by), allowMissingColumns=True)
+        next_stretch = F.max("_next_stretch").over(so_far(walk))
+    following = F.coalesce(F.lead(period).over(in_period_order(walk)), next_stretch, period + 1)
+    columns = {name: combine(column).over(so_far(walk)) for name, (combine, column) in totals.items()}
+    series = series.withColumns({**columns, "holds_until": following - 1})
+    return series.where(period.isNotNull()).drop("_stretch", "_next_stretch")
+
+
+def _openings(series: DataFrame, totals: Mapping[str, RunningTotal], by: Sequence[str]) -> DataFrame:
+    """Per stretch, the totals before it and the first period after it. Without a period, the row sorts first."""
+    combiners = {column: combine for combine, column in totals.values()}
+    stretches = series.groupBy(*by, "_stretch").agg(
+        F.min("period").alias("period"), *[combine(column).alias(column) for column, combine in combiners.items()]
+    )
+    earlier = in_period_order(by).rowsBetween(Window.unboundedPreceding, -1)
+    return stretches.select(
+        *by,
+        "_stretch",
+        F.lead("period").over(in_period_order(by)).alias("_next_stretch"),
+        *[combine(column).over(earlier).alias(column) for column, combine in combiners.items()],
+    )
+
+
 def fill_gaps(
     series: DataFrame, idle: Mapping[str, int | None], by: Sequence[str] = (), until: Column | None = None
 ) -> DataFrame:
@@ -29,7 +72,14 @@ def fill_gaps(
     """
     period = F.col("period")
     last = F.coalesce(F.lead(period).over(in_period_order(by)) - 1, period if until is None else until)
-    repeated = series.withColumn("_last", last).withColumn("_filled", F.explode(F.sequence(period, "_last")))
-    stored = F.col("_filled") == period
+    return repeat_until_next(series.withColumn("holds_until", last), idle)
+
+
+def repeat_until_next(series: DataFrame, idle: Mapping[str, int | None]) -> DataFrame:
+    """As `fill_gaps`, for rows that have `holds_until`. A long gap is never held in one array."""
+    starts = F.sequence("period", "holds_until", F.lit(STRETCH_PERIODS).cast("bigint"))
+    periods = F.sequence("_start", F.least(F.col("_start") + STRETCH_PERIODS - 1, "holds_until"))
+    repeated = series.withColumn("_start", F.explode(starts)).withColumn("_filled", F.explode(periods))
+    stored = F.col("_filled") == F.col("period")
     values = {name: F.when(stored, F.col(name)).otherwise(value) for name, value in idle.items()}
-    return repeated.withColumns({**values, "period": F.col("_filled")}).drop("_last", "_filled")
+    return repeated.withColumns({**values, "period": F.col("_filled")}).drop("holds_until", "_start", "_filled")

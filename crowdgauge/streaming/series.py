@@ -13,7 +13,7 @@ from crowdgauge.functions.periods import SECOND, Grain
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, OVERLAP, Segments, holds
 from crowdgauge.operators.parsing import accepted, check_views
 from crowdgauge.operators.report import ReportSpec, all_of
-from crowdgauge.operators.timeline import fill_gaps, in_period_order, so_far
+from crowdgauge.operators.timeline import STRETCH_PERIODS, accumulate, in_period_order, repeat_until_next
 from crowdgauge.operators.upsert import KeyedTable
 from crowdgauge.sources.scratch import persisted
 from crowdgauge.sources.versioned import VersionedTable
@@ -83,7 +83,8 @@ class ReportSeries:
                 totals = reopened.where(F.col("period") < first).first() or totals
                 rows = rows.unionByName(self._activity_behind(reopened.where(F.col("period") >= first)))
             self._activity.append(batch_id, self._per_user_and_period(rows))
-        reports = self._count(self._activity.read_batch(batch_id), totals)
+        is_long = first is not None and last - first >= STRETCH_PERIODS
+        reports = self._count(self._activity.read_batch(batch_id), totals, in_stretches=is_long)
         notes = {"batch_id": batch_id, "last_period": last}
         self._reports.upsert(reports.withColumn("batch_id", F.lit(batch_id).cast("bigint")), notes)
         if self._on_batch and first is not None:
@@ -122,7 +123,7 @@ class ReportSeries:
         }
         return periods.withColumns(known).where("period IS NOT NULL")
 
-    def _count(self, activity: DataFrame, totals_before: Mapping[str, int]) -> DataFrame:
+    def _count(self, activity: DataFrame, totals_before: Mapping[str, int], in_stretches: bool) -> DataFrame:
         spec = self._spec
         is_new = {name: F.expr(f"in_{name} AND NOT known_{name}") for name in spec.names}
         if spec.overlapping:
@@ -133,6 +134,7 @@ class ReportSeries:
             *[F.count_if(f"in_{name}").alias(f"exact_{name}_batch") for name in spec.names],
             *[F.count_if(new).alias(f"exact_{name}_total") for name, new in is_new.items()],
         )
-        totals = {name: F.sum(name).over(so_far()) + totals_before[name] for name in spec.total_columns}
+        gains = accumulate(periods, {name: (F.sum, name) for name in spec.total_columns}, in_stretches=in_stretches)
+        totals = {name: F.col(name) + totals_before[name] for name in spec.total_columns}
         idle = {name: 0 for name in ("records", *spec.count_columns) if name not in totals}
-        return fill_gaps(periods.withColumns(totals), idle)
+        return repeat_until_next(gains.withColumns(totals), idle)
