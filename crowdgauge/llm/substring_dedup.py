@@ -19,6 +19,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -118,24 +119,38 @@ def _send_blocks(batches: Batches, block: int, shards: int) -> Batches:
         yield pack(SETTLED, entries.take(recurring), scramble(ids[recurring]) % shards)
 
 
+class _AnchorIndex:
+    """The anchors of one shard, hashed once however many batches of probes follow."""
+
+    def __init__(self, anchors: list[pa.RecordBatch]) -> None:
+        earliest = _earliest_ids(anchors)
+        self._keys, self._earliest_ids = pd.Index(earliest["key"].to_numpy()), earliest["doc_id_min"].to_numpy()
+        self._was_hit = np.zeros(len(earliest), bool)
+
+    def probe(self, probes: pa.RecordBatch) -> np.ndarray:
+        """Which probes equal an anchor of an earlier document."""
+        slots = self._keys.get_indexer(probes["key"].to_numpy())
+        hits = (slots >= 0) & (probes["doc_id"].to_numpy() > self._earliest_ids[slots])
+        self._was_hit[slots[hits]] = True
+        return hits
+
+    def were_hit(self, anchors: pa.RecordBatch) -> np.ndarray:
+        return self._was_hit[self._keys.get_indexer(anchors["key"].to_numpy())]
+
+
 def _probe_anchors(batches: Batches) -> Batches:
     """Hold one shard's anchors and stream its probes past them. Both ends of every hit are returned."""
-    anchors, index, hit_keys = [], None, None
+    anchors, index = [], None
     for role, entries in unpack(batches, _BLOCK_ENTRY):
         if role == INDEXED:
             anchors.append(entries)
         elif role == SETTLED:
             yield entries.drop_columns("key")
         elif anchors:
-            if index is None:
-                index = _earliest_ids(anchors)
-                hit_keys = np.zeros(len(index), bool)
-            slots = pc.index_in(entries["key"], index["key"])
-            hits = pc.greater(entries["doc_id"], index["doc_id_min"].take(slots))
-            hit_keys[slots.filter(hits).to_numpy()] = True
-            yield entries.drop_columns("key").filter(hits)
-    for entries in anchors if index is not None else ():
-        yield entries.drop_columns("key").filter(pc.is_in(entries["key"], index["key"].filter(hit_keys)))
+            index = index or _AnchorIndex(anchors)
+            yield entries.drop_columns("key").filter(index.probe(entries))
+    for entries in anchors if index else ():
+        yield entries.drop_columns("key").filter(index.were_hit(entries))
 
 
 def _send_extensions(batches: Batches, block: int, min_words: int, shards: int) -> Batches:
