@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from crowdgauge.llm.words import runs_of
+from crowdgauge.llm.words import offsets_of, runs_of, unroll
 
 # What an entry is to its shard, in the order of arrival: kept in memory, looked up, or only passed on.
 INDEXED, PROBE, SETTLED = range(3)
@@ -40,7 +41,11 @@ def pack(role: int, entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     table, shards = entries.take(order).view(np.uint8, np.ndarray).reshape(-1, entries.itemsize), shards[order]
     firsts, sizes = runs_of(shards)
-    packed = pa.array((table[first : first + size].T.tobytes() for first, size in zip(firsts, sizes)), pa.binary())
+    data = np.empty(table.size, np.uint8)
+    for plane, places in zip(table.T, _byte_places(sizes, entries.itemsize)):
+        data[places] = plane
+    buffers = [None, pa.py_buffer(offsets_of(sizes) * entries.itemsize), pa.py_buffer(data)]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
     roles = np.full(len(firsts), role, np.int32)
     return pa.record_batch({"shard": shards[firsts].astype(np.int32), "role": roles, "entries": packed})
 
@@ -50,7 +55,20 @@ def unpack(batches: Batches, entry: np.dtype) -> Iterator[tuple[int, pa.RecordBa
     for batch in batches:
         roles = batch["role"].to_numpy()
         for first, size in zip(*runs_of(roles)):
-            rows = batch["entries"].slice(first, size)
-            table = np.hstack([np.frombuffer(row.as_buffer(), np.uint8).reshape(entry.itemsize, -1) for row in rows])
-            entries = table.T.ravel().view(entry)
+            rows = pa.concat_arrays([batch["entries"].slice(first, size)])
+            data, sizes = np.frombuffer(rows.buffers()[2], np.uint8), pc.binary_length(rows).to_numpy()
+            planes = [data.take(places) for places in _byte_places(sizes // entry.itemsize, entry.itemsize)]
+            entries = np.stack(planes).T.ravel().view(entry)
             yield roles[first], pa.record_batch({name: entries[name].copy() for name in entry.names})
+
+
+def _byte_places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where the first bytes of all entries lie, then the second and so on, in rows of so many entries end to end.
+
+    A large corpus has so many shards that a row holds only a few entries, so nothing is done row by row.
+    """
+    rows, numbers = unroll(sizes)
+    places, steps = offsets_of(sizes)[rows] * width + numbers, sizes.astype(np.int64)[rows]
+    for _ in range(width):
+        yield places
+        places = places + steps
