@@ -90,7 +90,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     is_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
 
     members = materialize(_neighbourhoods(sketches.where(~is_copy)))
-    cuts = members.groupBy("centre").agg(_cells_for(F.sum("cost"), similarity).alias("cells"))
+    cuts = members.groupBy("centre").agg(_cells_for(F.sum("cost"), F.count("*") - 1, similarity).alias("cells"))
     crowds = materialize(cuts.where("cells > 1"))
     links = sketches.where(is_copy).select("doc_id", "first_id")
     links = links.union(_link_within_cells(_cut_into_cells(members, crowds), texts, similarity))
@@ -136,8 +136,9 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     return members.select("centre", "doc_id", (F.col("size") + _MEMBER_COST).alias("cost")).distinct()
 
 
-def _cells_for(cost: Column, similarity: Similarity) -> Column:
-    return F.ceil(cost / similarity.cell_shingles)
+def _cells_for(cost: Column, members: Column, similarity: Similarity) -> Column:
+    """No text is cut, so more cells than members would only copy very long texts to cells without a partner."""
+    return F.least(F.ceil(cost / similarity.cell_shingles), members)
 
 
 def _cut_into_cells(members: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -211,11 +212,13 @@ def _count_shared(batches: Batches) -> Batches:
 
 def _pair_up_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each crowd into blocks and make a `cell` of every two, unless both hold only its largest class."""
-    classes = members.groupBy("centre", "root").agg(F.sum("cost").alias("cost"))
+    classes = members.groupBy("centre", "root").agg(F.sum("cost").alias("cost"), F.count("*").alias("members"))
+    largest = F.max(F.struct("cost", "root", "members"))
+    others = [F.sum(name) - largest[name] for name in ("cost", "members")]
     layout = classes.groupBy("centre").agg(
-        F.max(F.struct("cost", "root"))["root"].alias("largest"),
-        _cells_for(F.max("cost"), similarity).alias("settled_blocks"),
-        _cells_for(F.sum("cost") - F.max("cost"), similarity).alias("open_blocks"),
+        largest["root"].alias("largest"),
+        _cells_for(largest["cost"], largest["members"], similarity).alias("settled_blocks"),
+        _cells_for(*others, similarity).alias("open_blocks"),
     )
     is_settled, draw = F.col("root") == F.col("largest"), F.xxhash64("doc_id")
     settled_block = F.col("open_blocks") + F.pmod(draw, "settled_blocks")

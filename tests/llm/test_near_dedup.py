@@ -91,6 +91,23 @@ def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark
     assert in_order(marked, "class_id") == [number // 2 * 2 for number in range(200)]
 
 
+def test_texts_far_larger_than_a_cell_are_not_copied_for_every_cell_they_would_fill(spark, monkeypatch):
+    random, copies, link = Random(7), [], near_dedup._link_within_cells
+
+    def counting(cells, *more):
+        copies.append(cells.count())
+        return link(cells, *more)
+
+    monkeypatch.setattr(near_dedup, "_link_within_cells", counting)
+    chain = [words(random, 2000)]
+    for _ in range(5):
+        chain.append(variant(random, chain[-1], 35))
+    texts = [" ".join(text) for text in chain]
+    marked = mark_near_duplicates(documents(spark, texts), Similarity(cell_shingles=10))
+    assert in_order(marked, "class_id") == classes_by_brute_force(texts)
+    assert max(copies) <= len(texts) ** 3
+
+
 def test_the_threshold_is_inclusive_and_counts_repeats(spark):
     at, below = words(Random(5), 104), words(Random(6), 104)
     texts = [" ".join(text) for text in (at, at[:84], below, below[:83])] + ["ha " * 100, "ha " * 50, "HA\n" * 90]
