@@ -54,11 +54,6 @@ class FilterBank:
             blocks = materialize(blocks)
         return cls(list(names), shapes.pop(), blocks, size_bytes)
 
-    def place(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the `_block` of each row's key, and the key's `_bit_<i>` within it."""
-        placed = _with_bits(_placed(rows.select("*", *self.shape.columns()), key), self.shape.num_hashes)
-        return placed.drop("_hash", *SHAPE_COLUMNS)
-
     def tag(
         self, rows: DataFrame, key: str, join_blocks: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
@@ -79,6 +74,11 @@ def tag(rows: DataFrame, key: str, filters: DataFrame, names: Sequence[str]) ->
     return FilterBank.of(filters, names).tag(rows, key)
 
 
+def place_keys(shaped: DataFrame, key: str, max_hashes: int) -> DataFrame:
+    """Replace each row's shape columns by the `_block` of its key, and the key's `_bit_<i>` within it."""
+    return _with_bits(_placed(shaped, key), max_hashes).drop("_hash", *SHAPE_COLUMNS)
+
+
 def keep_members(rows: DataFrame, key: str, filters: DataFrame, name: str) -> DataFrame:
     """The rows whose key the named filter accepts: all of its members' rows, and a few more."""
     return _with_verdict(rows, key, filters, name).where("_accepted").drop("_accepted")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge.functions.columns import summed
 from crowdgauge.functions.segments import DEFAULT_SEGMENTS, EVERYONE, OVERLAP
-from crowdgauge.operators.bloom_probe import probe_own
+from crowdgauge.operators.bloom_probe import FilterBank, probe_own
+from crowdgauge.operators.joins import broadcast_limit, measured_bytes
 from crowdgauge.operators.report import entered_all
 from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.filter_store import FilterStore
@@ -21,6 +23,7 @@ from crowdgauge.sources.scratch import persisted
 from crowdgauge.sources.versioned import Version, VersionedTable
 from crowdgauge.streaming.runner import start_stream
 from crowdgauge.streaming.sinks import BatchLog, discard, holds_batch
+from crowdgauge.streaming.tagging import resident_banks
 
 _REJECT_SCHEMA = "asset_id bigint, user_id bigint, received_at timestamp_ntz, reason string"
 
@@ -31,6 +34,8 @@ class FilterRollover:
     The job shares only the filter folder with its builder, and looks there for new versions in every batch. A
     day belongs to the newest version delivered by then, and keeps the version that it was first counted with.
     The state holds the days on which each user was seen, so views may be read in any order.
+
+    While the versions in use are within the broadcast limit, they are read and sent only when one joins them.
     """
 
     def __init__(
@@ -42,6 +47,7 @@ class FilterRollover:
         self._filters, self._versions = FilterStore(spark, filters), {}
         self._reports = VersionedTable(spark, f"{output}/reports")
         self._rejects = BatchLog(spark, f"{output}/rejected", _REJECT_SCHEMA)
+        self._loaded, self._tag, self._resident = [], None, ExitStack()
 
     def start(self, views: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
         """Start or resume. Fails if no dated filters are published."""
@@ -119,15 +125,28 @@ class FilterRollover:
             .selectExpr("user_id", "before", "explode(now) AS filter_version")
             .selectExpr("user_id", "filter_version", "NOT array_contains(before, filter_version) AS is_new")
         )
-        published = self._published()
+        numbers = sorted(in_use - {None}) or [min(self._published())]
+        if numbers != self._loaded:
+            self._loaded, self._tag = numbers, self._load(numbers)
+        return self._tag(visits).withColumn(f"in_{EVERYONE}", F.lit(True))
+
+    def _load(self, numbers: list[int]) -> Callable[[DataFrame], DataFrame]:
+        """A function that tags visits by their `filter_version`, which is one of these. Earlier loads are let go."""
+        self._resident.close()
+        tables = {number: self._filters.load(self._segments, self._versions[number]) for number in numbers}
+        numbered = [table.withColumn("filter_version", F.lit(number)) for number, table in tables.items()]
+        filters = reduce(DataFrame.unionByName, [table.drop("members") for table in numbered])
+        if measured_bytes(filters) > broadcast_limit(self._spark):
+            return partial(self._tag_by_join, filters)
+        banks = [FilterBank.of(table, self._segments) for table in tables.values()]
+        chosen = F.array_position(F.lit(numbers), F.col("filter_version")).cast("int") - 1
+        return self._resident.enter_context(resident_banks(banks, "user_id", chosen))
+
+    def _tag_by_join(self, filters: DataFrame, visits: DataFrame) -> DataFrame:
         for name in self._segments:
-            tables = [
-                self._filters.load([name], published[number]).withColumn("filter_version", F.lit(number))
-                for number in in_use - {None} or [min(published)]
-            ]
-            filters = reduce(DataFrame.unionByName, [table.drop("segment", "members") for table in tables])
-            visits = probe_own(visits, "user_id", filters).withColumnRenamed("accepted", f"in_{name}")
-        return visits.withColumn(f"in_{EVERYONE}", F.lit(True))
+            own = filters.where(F.col("segment") == name).drop("segment")
+            visits = probe_own(visits, "user_id", own).withColumnRenamed("accepted", f"in_{name}")
+        return visits
 
     def _user_changes(self, visits: DataFrame) -> DataFrame:
         """Per version, its new users, and what each total gains there as users enter it or move to an earlier one."""

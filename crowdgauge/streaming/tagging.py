@@ -13,6 +13,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -21,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdgauge.functions.bloom import BLOCK_BITS
+from crowdgauge.functions.bloom import BLOCK_BITS, SHAPE_COLUMNS
 from crowdgauge.functions.segments import Segments, holds
-from crowdgauge.operators.bloom_probe import FilterBank
+from crowdgauge.operators.bloom_probe import FilterBank, place_keys
 from crowdgauge.operators.joins import broadcast_limit, measured_bytes, shuffle_tasks
 from crowdgauge.operators.report import ReportSpec
 from crowdgauge.sources.files import Folder
@@ -72,9 +73,25 @@ def filter_tagger(filters: DataFrame, names: Sequence[str], source: str = "filte
     if bank.size_bytes > broadcast_limit(filters.sparkSession):
         with _partitioned_join(bank.blocks, "_block") as join:
             yield Tagger(source, lambda sightings: bank.tag(sightings, "user_key", join))
-        return
+    else:
+        with resident_banks([bank], "user_key", F.lit(0)) as tag:
+            yield Tagger(source, tag)
+
+
+@contextmanager
+def resident_banks(banks: Sequence[FilterBank], key: str, chosen: Column) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Send banks with the same names to the executors once. Together they must be within the broadcast limit.
+
+    Gives a function that adds the flags `in_<name>` to rows, for each from the bank at its index `chosen`.
+    """
+    spark, names = banks[0].blocks.sparkSession, banks[0].names
+    shape = F.get(F.array(*[F.struct(*bank.shape.columns()) for bank in banks]), chosen)
+    max_hashes = max(bank.shape.num_hashes for bank in banks)
+
+    def in_bank(rows: DataFrame, index: Column | int) -> DataFrame:
+        return rows.withColumn("_block", F.col("_block").cast("bigint") * len(banks) + index)
 
-    stored = bank.blocks.toArrow()
+    stored = reduce(DataFrame.union, [in_bank(bank.blocks, index) for index, bank in enumerate(banks)]).toArrow()
     # The extra last row stays empty. It is the one that a block without any set bit finds.
     words = np.zeros((len(stored) + 1, BLOCK_BITS // 64, len(names)), np.int64)
     for i in range(len(names)):
@@ -86,12 +103,13 @@ def filter_tagger(filters: DataFrame, names: Sequence[str], source: str = "filte
         places = [bit.to_numpy(np.int64, na_value=0) for bit in bits]
         return np.logical_and.reduce([table[1][rows, at // 64] >> (at % 64)[:, None] & 1 for at in places])
 
-    def tag(sightings: DataFrame) -> DataFrame:
-        placed = bank.place(sightings, "user_key")
-        return placed.select(*_SIGHTING, flags(*placed.drop(*_SIGHTING).columns)).select(*_SIGHTING, "flags.*")
+    def tag(rows: DataFrame) -> DataFrame:
+        shaped = rows.withColumns({name: shape[name] for name in SHAPE_COLUMNS})
+        placed = in_bank(place_keys(shaped, key, max_hashes), chosen)
+        return placed.select(*rows.columns, flags(*placed.drop(*rows.columns).columns)).select(*rows.columns, "flags.*")
 
-    with _sent_once(filters.sparkSession, (pd.Index(stored["_block"].to_numpy()), words), probe, names) as flags:
-        yield Tagger(source, tag)
+    with _sent_once(spark, (pd.Index(stored["_block"].to_numpy()), words), probe, names) as flags:
+        yield tag
 
 
 @contextmanager

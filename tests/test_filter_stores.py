@@ -146,3 +146,19 @@ def test_a_running_stream_moves_on_to_a_new_version(spark, tmp_path, output):
         (date(2025, 1, 13), 1, 2, 2, 0, 1, 2, 1, 1, 1),
     ]
     assert tuples_of(job.rejected().select("reason")) == [("before_first_filters",), ("no_user",)]
+
+
+def test_rollover_loads_filters_only_when_a_version_comes_into_use(spark, tmp_path, output, monkeypatch, either_join):
+    lines = [("a", date(2025, 1, 1), "1,18-34,M"), ("b", date(2025, 1, 8), "1,65+,F")]
+    schema = "file_name string, delivered_on date, line string"
+    filter_building.publish_deliveries(spark.createDataFrame(lines, schema), str(tmp_path))
+    (tmp_path / "page_views.parquet").mkdir()
+    for day in (2, 3, 9):
+        views = [(1, user, None, None, None, datetime(2025, 1, day)) for user in (1, day)]
+        write_file(tmp_path / "page_views.parquet" / f"{day}.parquet", "page_views", views)
+    loads, load = [], FilterRollover._load
+    monkeypatch.setattr(FilterRollover, "_load", lambda job, numbers: loads.append(len(numbers)) or load(job, numbers))
+
+    reports = streams.stream_filter_rollover(spark, str(tmp_path), output, str(tmp_path), batch_bytes=1)
+    assert tuples_of(reports.select("all_total", "records", "male_users", "male_total")) == [(3, 4, 1, 1), (4, 2, 0, 1)]
+    assert loads == [1, 2]
