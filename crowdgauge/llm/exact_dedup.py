@@ -2,6 +2,7 @@
 
 The first pass adds the rows' digests to a counting Bloom filter. The second tests every row against it. A row
 that has one of its counters to itself has no copy and passes straight through; only the others are grouped.
+To fill the filter, only the numbers of the counters travel: four bytes for each row, packed into arrays.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdgauge.functions.columns import computed_once
 from crowdgauge.functions.segments import holds
 from crowdgauge.llm.corpus import named, row_key, whole_text, without_listed
-from crowdgauge.operators.joins import broadcast_limit, lookup, measured_bytes
+from crowdgauge.operators.joins import broadcast_limit, lookup, measured_bytes, shuffle_tasks
 from crowdgauge.operators.report import all_of
 from crowdgauge.sources.scratch import materialize
 
@@ -23,6 +25,10 @@ _COUNTERS_PER_WORD = 15
 _MAX_COUNT = 0xF
 _HIGH_BITS = 0x0EEE_EEEE_EEEE_EEEE
 
+# A place is a block together with one counter in each of its words. A shard's places can be numbered in 31 bits.
+_PLACES_PER_BLOCK = _COUNTERS_PER_WORD**_HASHES
+_MAX_SHARD_BLOCKS = 2**31 // _PLACES_PER_BLOCK
+
 
 def exact_duplicates(docs: DataFrame, rows_per_block: int = 4) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
@@ -75,15 +81,17 @@ def _flag_suspects(digests: DataFrame, rows_per_block: int) -> DataFrame:
     and their rows are suspects untested: such a filter saves less shuffling, but misses no copy.
     """
     blocks, words = digests.count() // rows_per_block + 1, [f"word_{i}" for i in range(_HASHES)]
-    ones = [F.expr(f"shiftleft(1L, 4 * pmod(hash(digest, {i}), {_COUNTERS_PER_WORD}))") for i in range(_HASHES)]
-    placed = digests.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+    counters = [f"int(place div {_COUNTERS_PER_WORD**i} % {_COUNTERS_PER_WORD})" for i in range(_HASHES)]
+    ones = [F.expr(f"shiftleft(1L, 4 * {counter})") for counter in counters]
+    block = F.expr(f"place div {_PLACES_PER_BLOCK}").alias("block")
+    placed = digests.withColumn("place", F.pmod(F.xxhash64("digest"), F.lit(blocks * _PLACES_PER_BLOCK)))
 
     # In a block with more rows than a counter can count, any counter that was raised at all is taken as repeated.
     may_overflow = F.count("*") > _MAX_COUNT
     above_one = [
         F.when(may_overflow, F.bit_or(one) * 2).otherwise(F.try_sum(one).bitwiseAND(_HIGH_BITS)) for one in ones
     ]
-    counted = placed.groupBy("block").agg(*above_one).toDF("block", *words)
+    counted = _send_places(placed, blocks).groupBy("shard", block).agg(*above_one).drop("shard").toDF("block", *words)
     repeats = materialize(counted.where(all_of(F.col(word) != 0 for word in words)))
 
     tested_blocks, limit = blocks, broadcast_limit(digests.sparkSession)
@@ -92,4 +100,23 @@ def _flag_suspects(digests: DataFrame, rows_per_block: int) -> DataFrame:
         repeats = repeats.where(F.col("block") < tested_blocks)
     accepted = all_of(F.col(word).bitwiseAND(one * _MAX_COUNT) != 0 for word, one in zip(words, ones))
     suspect = holds(accepted) | (F.col("block") >= tested_blocks)
-    return placed.join(F.broadcast(repeats), "block", "left").select(*digests.columns, suspect.alias("suspect"))
+    probed = placed.select("*", block).join(F.broadcast(repeats), "block", "left")
+    return probed.select(*digests.columns, suspect.alias("suspect"))
+
+
+def _send_places(placed: DataFrame, blocks: int) -> DataFrame:
+    """The rows' `place`, partitioned by the `shard` of the filter that holds it. A task sends one array per shard.
+
+    A place that a task has more than twice goes on only twice, so a large group of copies weighs on no shard.
+    """
+    span = min(blocks // shuffle_tasks(placed.sparkSession) + 1, _MAX_SHARD_BLOCKS) * _PLACES_PER_BLOCK
+    return (
+        placed.selectExpr("spark_partition_id() AS task", f"place div {span} AS shard", f"int(place % {span}) AS entry")
+        .groupBy("task", "shard")
+        .agg(F.collect_list("entry").alias("entries"))
+        .select("shard", computed_once(entries=F.sort_array("entries")))
+        .selectExpr("shard", "filter(entries, (entry, i) -> NOT entry <=> get(entries, i - 2)) AS entries")
+        .repartition("shard")
+        .select("shard", F.explode_outer("entries").alias("entry"))
+        .selectExpr("shard", f"shard * {span} + entry AS place")
+    )

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from crowdgauge.llm import queries, queries_sql
-from crowdgauge.llm.exact_dedup import _flag_suspects, drop_exact_duplicates, exact_duplicates
+from crowdgauge.llm.exact_dedup import _flag_suspects, _send_places, drop_exact_duplicates, exact_duplicates
 from crowdgauge.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import ODD_TEXTS, documents, given_rows, given_tables, in_order, run_sql, words
 from tests.warehouse import assert_same_rows, plan_of, tuples_of
@@ -40,3 +40,11 @@ def test_nearly_all_unique_rows_pass_the_filter(spark):
     suspects = _flag_suspects(digests, rows_per_block=4).where("suspect")
     assert suspects.where("id < 10000").count() == 10_000
     assert suspects.where("id >= 10000").count() < 0.02 * 20_000
+
+
+def test_a_hot_place_reaches_its_shard_twice_per_task_and_is_counted_there(spark):
+    placed = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, 7, id * 100000000) AS place")
+    counted = _send_places(placed, blocks=10**9).groupBy("shard", "place").count()
+    assert plan_of(counted).count("hashpartitioning") == 2
+    unique = [(number * 10**8, 1) for number in range(9000) if number % 3]
+    assert sorted(tuples_of(counted.drop("shard"))) == [(7, 6), *unique]
