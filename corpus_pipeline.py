@@ -28,7 +28,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier and update `n_chars`. A document that loses all its text goes."""
+    """Delete every line that came earlier and update `n_chars`. A document that loses all its text goes."""
     return drop_repeated_lines(docs)
 
 

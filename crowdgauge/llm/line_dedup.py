@@ -6,6 +6,8 @@
 3. Extend each position that is left both ways, to the windows that chose it. A position is not compared
    with each of its partners: the extensions are hashed, and a minimum per hash finds the earliest.
 4. Chain the later windows into maximal runs, and cut those out of the texts.
+
+With `min_run=1` every line is its own fingerprint, so no repeat is too short to be found.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from crowdgauge.sources.scratch import materialize
 _PADDING = " \t\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
-    """Delete from `text` the runs that `repeated_line_runs` finds. Adds `n_lines` and `n_lines_removed`.
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1, gram: int = 1) -> DataFrame:
+    """Delete from `text` every line that came earlier, except blank ones. Adds `n_lines` and `n_lines_removed`.
+
+    With a larger `min_run`, only the runs of that many lines go, as `repeated_line_runs` finds them.
 
     The first occurrence of every line survives. All rows are returned: a text without such a run, null
     included, is unchanged, and one that loses all its lines becomes empty. A null or empty text has 0 lines.
@@ -40,8 +44,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
     return with_findings(docs, repeated_line_runs(docs, min_run, gram), row_key(), columns)
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
-    """The documents without those runs, with their own columns only.
+def drop_repeated_lines(docs: DataFrame, min_run: int = 1, gram: int = 1) -> DataFrame:
+    """The documents without those lines, with their own columns only.
 
     A document that is cut down to nothing but white space is dropped; one that was null or blank before stays.
     If there is a column `n_chars`, it is brought up to date for the texts that change.

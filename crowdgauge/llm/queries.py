@@ -80,7 +80,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses to runs of three that came earlier, and a digest of what is left."""
+    """How many lines each document loses because they came earlier, and a digest of what is left."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir)).select(
         "doc_id", "n_lines", "n_lines_removed", F.sha2(whole_text(), 256).alias("kept_sha256")
     )

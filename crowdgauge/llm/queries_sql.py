@@ -29,17 +29,11 @@ REPEATED_LINES = r"""
     WITH lines AS (
         SELECT doc_id, unnest(list) AS line, generate_subscripts(list, 1) AS number
         FROM (SELECT doc_id, string_split(text, chr(10)) AS list FROM documents WHERE text != '')
-    ), runs AS (
-        SELECT doc_id, number AS first_line, lead(number, 2) OVER down AS last_line,
-               [content, lead(content) OVER down, lead(content, 2) OVER down] AS run
-        FROM (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content FROM lines)
-        WHERE content != '' WINDOW down AS (PARTITION BY doc_id ORDER BY number)
     ), removed AS (
-        SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS number, true AS gone
-        FROM (
-            SELECT * FROM runs WHERE last_line IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
-        )
+        SELECT doc_id, number, true AS gone
+        FROM (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content FROM lines)
+        WHERE content != ''
+        QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
     )
     SELECT doc_id, count(line) AS n_lines, count(gone) AS n_lines_removed,
            sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), '')) AS kept_sha256

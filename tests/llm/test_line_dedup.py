@@ -1,8 +1,10 @@
+from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import without_repeated_lines
 from crowdgauge.llm import queries, queries_sql
 from crowdgauge.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, repeated_line_runs
 from tests.llm.corpora import ODD_TEXTS, documents, given_rows, given_tables, in_order, run_sql
@@ -31,6 +33,18 @@ def test_the_query_equals_its_statement_and_runs_no_python(spark, written_plans)
     assert not any(word in plan for plan in [*written_plans, plan_of(result)] for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_query_and_the_stage_delete_one_or_two_repeated_lines(spark, tmp_path):
+    docs = documents(spark, ["a\nb\nc", "d\nb\ne", "a\nb\nf", "c", "g\ng", "h\n\n a\r"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept, removed = ["a\nb\nc", "d\ne", "f", "", "g", "h\n"], [0, 1, 2, 1, 1, 1]
+
+    result = queries.repeated_lines(spark, str(tmp_path))
+    assert in_order(result, "n_lines_removed") == removed
+    assert in_order(result, "kept_sha256") == [sha256(text.encode()).hexdigest() for text in kept]
+    assert_same_rows(result, run_sql(queries_sql.REPEATED_LINES, docs.toArrow()))
+    assert in_order(without_repeated_lines(spark, docs, str(tmp_path)), "text") == [text for text in kept if text]
+
+
 @pytest.mark.parametrize(("min_run", "gram"), [(1, 1), (3, 2), (5, 2)])
 def test_every_repeated_run_goes_and_nothing_else(spark, either_join, min_run, gram):
     random = Random(min_run)
