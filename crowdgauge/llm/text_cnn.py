@@ -62,7 +62,10 @@ class ConvolutionalNetwork:
         self.intercept = np.full(1, -2, np.float32)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        pooled, _ = self._pool(self.shape.encode(texts))
+        return self.encoded_probabilities(self.shape.encode(texts))
+
+    def encoded_probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        pooled, _ = self._pool(texts)
         return self._predict(np.maximum(pooled + self.biases, 0))
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:

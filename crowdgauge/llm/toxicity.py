@@ -19,6 +19,7 @@ from crowdgauge.llm.sampling import balanced_sample, text_draw
 from crowdgauge.llm.tasks import over_texts, sliced_batches
 from crowdgauge.llm.text_cnn import Architecture, ConvolutionalNetwork
 from crowdgauge.operators.joins import lookup, measured_bytes
+from crowdgauge.sources.constants import constant_table
 from crowdgauge.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -26,11 +27,14 @@ DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this number.
 _SCORE_BINS = 50
 
-# One text in so many is never fitted on, so that even a small corpus leaves some for calibration.
-_RESERVED_ONE_IN = 10
+# For calibration, each of so many parts of the sample is scored by a network fitted on the others.
+_FOLDS = 5
 
 _FETCH_BYTES = 2**22
 
+# The draw, label and encoding of a text.
+Example = tuple[int, bool, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,20 +55,22 @@ def fit_toxicity_model(
     """Learn from the documents (`doc_id`, `text`, `lang`) that `labels` (`doc_id`, `toxic`) marks 1 or 0.
 
     The network is fitted on a sample of at most `max_fit_texts` distinct whole texts and `max_fit_bytes`,
-    half for either label. The thresholds are calibrated on all the other labelled documents.
+    half for either label. The thresholds are calibrated on all labelled documents, each scored by a network that
+    has not seen its text. A language with fewer than `min_examples` of either label keeps the default threshold.
 
     Null labels and ids are ignored. A document with several labels is toxic if one says so. If only one
     label occurs, or none, every text gets the same score, which is below 0.5 unless all examples are toxic.
     """
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS label"))
     labelled = lookup(docs.select("doc_id", "text", "lang"), materialize(marks), ["doc_id"], how="inner")
-    pool = labelled.where(F.pmod(F.hash(text_draw()), F.lit(_RESERVED_ONE_IN)) > 0)
-    sample = materialize(balanced_sample(pool, max_fit_texts // 2, max_fit_bytes // 2))
-    network = _fit_network(sample, shape)
-
-    fitted = sample.select("draw", F.lit(True).alias("fitted")).distinct()
-    scored = labelled.withColumn("draw", text_draw()).join(F.broadcast(fitted), "draw", "left")
-    scored = scored.select("lang", "label", F.isnotnull("fitted").alias("fitted"), _score(docs, network).alias("score"))
+    sample = materialize(balanced_sample(labelled, max_fit_texts // 2, max_fit_bytes // 2))
+    examples = _fetch_examples(sample, shape)
+    out_of_fold = constant_table(docs.sparkSession, _out_of_fold_scores(examples, shape), "draw bigint, score double")
+    network = _fit_network(examples, shape)
+
+    scored = labelled.withColumn("draw", text_draw()).join(F.broadcast(out_of_fold), "draw", "left")
+    score = F.coalesce("score", _score(docs, network))
+    scored = scored.select("lang", "label", F.lit(False).alias("fitted"), score.alias("score"))
     return ToxicityModel(network, materialize(calibrate_thresholds(scored, min_examples)))
 
 
@@ -108,18 +114,34 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _with_threshold(docs, model, threshold).where(_score(docs, model.network) < F.col(threshold)).drop(threshold)
 
 
-def _fit_network(sample: DataFrame, shape: Architecture) -> ConvolutionalNetwork:
-    """Fit on a bounded sample. It is fetched and encoded a part at a time, so that only the encoding is held whole."""
+def _fetch_examples(sample: DataFrame, shape: Architecture) -> list[Example]:
+    """A bounded sample, fetched and encoded a part at a time, so that only the encoding is held whole."""
     examples, parts = [], measured_bytes(sample) // _FETCH_BYTES + 1
     for part in range(parts):
         for batch in sliced_batches(sample.where(F.pmod("draw", F.lit(parts)) == part).toArrow().to_batches()):
             examples += zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), shape.encode(batch["text"]))
-    examples.sort(key=lambda example: example[:2])
+    return sorted(examples, key=lambda example: example[:2])
+
+
+def _fit_network(examples: list[Example], shape: Architecture) -> ConvolutionalNetwork:
     network = ConvolutionalNetwork(shape)
     network.fit([text for _, _, text in examples], np.array([label for _, label, _ in examples], bool))
     return network
 
 
+def _out_of_fold_scores(examples: list[Example], shape: Architecture) -> list[tuple[int, float]]:
+    """Each draw with its score from a network fitted without it. Either label is dealt evenly over the folds."""
+    # A text that has both labels is one entry, so that it cannot be in two folds.
+    by_draw = {draw: (label, text) for draw, label, text in examples}
+    draws = sorted(by_draw, key=lambda draw: (by_draw[draw][0], draw))
+    scores = []
+    for fold in range(min(_FOLDS, len(draws))):
+        held_out = {draw: by_draw[draw][1] for draw in draws[fold::_FOLDS]}
+        network = _fit_network([example for example in examples if example[0] not in held_out], shape)
+        scores += zip(held_out, network.encoded_probabilities(list(held_out.values())).tolist())
+    return scores
+
+
 def _score(docs: DataFrame, network: ConvolutionalNetwork) -> Column:
     return over_texts(docs.sparkSession, network.probabilities, pa.float64())
 

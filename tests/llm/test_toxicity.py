@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crowdgauge.llm import queries
+from crowdgauge.llm import queries, toxicity
 from crowdgauge.llm.text_cnn import Architecture, ConvolutionalNetwork
 from crowdgauge.llm.toxicity import ToxicityModel, calibrate_thresholds, drop_toxic, fit_toxicity_model, score_toxicity
 from crowdgauge.sources.constants import constant_table
@@ -77,6 +77,28 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     assert tuples_of(calibrate_thresholds(scored, 10)) == [("jumpy", 0.72), ("plain", 0.5), ("timid", 0.3)]
 
 
+def test_every_label_of_a_rare_language_counts_towards_its_calibration(spark):
+    random = Random(1)
+    cases = [(lang, toxic) for lang, count in [("en", 30), ("de", 10), ("fr", 9)] for toxic in [0, 1] * count]
+    rows = [(i, prose(random, 20) + " grumblex" * toxic, lang, toxic) for i, (lang, toxic) in enumerate(cases)]
+    docs = constant_table(spark, rows, "doc_id bigint, text string, lang string, toxic int")
+    model = fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
+    assert tuples_of(model.thresholds.select("lang")) == [("de",), ("en",)]
+
+
+def test_no_text_is_calibrated_by_a_network_that_was_fitted_on_it(monkeypatch):
+    shape = Architecture(table_bits=6)
+    texts = shape.encode(pa.array([f"text {draw}" for draw in range(12)]))
+    examples = [(0, True, texts[0]), *[(draw, draw % 2 == 1, text) for draw, text in enumerate(texts)]]
+
+    def was_seen(network, texts):
+        return np.array([float(any(text is seen for seen in network.seen)) for text in texts])
+
+    monkeypatch.setattr(ConvolutionalNetwork, "fit", lambda network, texts, _: setattr(network, "seen", texts))
+    monkeypatch.setattr(ConvolutionalNetwork, "encoded_probabilities", was_seen)
+    assert sorted(toxicity._out_of_fold_scores(examples, shape)) == [(draw, 0.0) for draw in range(12)]
+
+
 def test_the_language_sets_the_threshold_but_not_the_score(spark):
     thresholds = constant_table(spark, [("strict", 0.0)], "lang string, threshold double")
     model = ToxicityModel(ConvolutionalNetwork(Architecture()), thresholds)
