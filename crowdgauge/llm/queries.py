@@ -18,7 +18,6 @@ from crowdgauge.llm.secret_scan import KINDS, scan_secrets, span_list
 from crowdgauge.llm.substring_dedup import remove_repeated_passages
 from crowdgauge.llm.token_counts import PrefixCounter, count_tokens
 from crowdgauge.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity_model, score_toxicity
-from crowdgauge.sources.scratch import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -123,9 +122,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of a training mix as large as the corpus: one row per draw of a document."""
-    sizes = read_corpus_table(spark, data_dir).select("doc_id", "source", word_count().alias("n_tokens"))
-    return mix_sources(materialize(sizes), tokens=F.col("n_tokens"))
+    """A training mix as large as the corpus: one row per draw, holding the whole document."""
+    docs = read_corpus_table(spark, data_dir).withColumn("n_tokens", word_count())
+    return mix_sources(docs, tokens=F.col("n_tokens"))
 
 
 def _fold(folds: int) -> Column:

@@ -73,3 +73,10 @@ def test_the_query_draws_a_balanced_corpus_once_and_runs_no_python(spark, writte
     expected = sorted((row["doc_id"], len(row["text"].split()), 0) for row in given_rows())
     assert tuples_of(result.select("doc_id", "n_tokens", "epoch")) == expected
     assert not any(word in plan for plan in [*written_plans, plan_of(result)] for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_the_query_returns_whole_documents(spark, tmp_path):
+    rows = [(1, "one two", "en", "a", 7), (2, "eins\nzwei", "de", "a", 9)]
+    docs = constant_table(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples_of(queries.source_mix(spark, str(tmp_path)).select(*docs.columns)) == rows
