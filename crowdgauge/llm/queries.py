@@ -24,7 +24,10 @@ CONTEXT_TOKENS = 1024
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, how many, and the best covered one with its tiles."""
+    """Whether each document holds a benchmark item, how many, and the best covered one with its tiles.
+
+    `item_ids` and `coverages` list all the items that it holds, best first, as JSON arrays.
+    """
     flagged = flag_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     best = F.get("leaks", 0)
     return flagged.select(
@@ -34,6 +37,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         best["item_id"].alias("item_id"),
         F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"),
         F.coalesce(F.array_size(best["tiles"]), F.lit(0)).cast("bigint").alias("n_tiles"),
+        F.to_json(F.col("leaks.item_id")).alias("item_ids"),
+        F.to_json(F.col("leaks.coverage")).alias("coverages"),
     )
 
 

@@ -113,3 +113,15 @@ def test_the_query_flags_whole_items_and_leaves_clean_documents_alone(spark):
     for row in given_rows():
         assert flags[row["doc_id"]] >= any(item in row["text"] for item in benchmark)
         assert flags[row["doc_id"]] <= (len(grams(row["text"]) & known) > 1)
+
+
+def test_the_query_lists_every_item_that_a_document_holds(spark, tmp_path):
+    random = Random(4)
+    start, rest, second, third = (prose(random, count) for count in (15, 5, 20, 20))
+    items(spark, (1, f"{start} {rest}"), (2, second), (3, third)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [f"{start} {third} {second}", third, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert in_order(queries.benchmark_leaks(spark, str(tmp_path)), "item_id", "item_ids", "coverages") == [
+        (2, "[2,3,1]", "[1.0,1.0,0.75]"),
+        (3, "[3]", "[1.0]"),
+        (None, "[]", "[]"),
+    ]
