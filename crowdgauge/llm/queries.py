@@ -91,8 +91,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the secrets in plain sight, and the spans of all, hidden ones too."""
-    scanned = scan_secrets(read_corpus_table(spark, data_dir))
+    """Per document, the counts and a digest of the secrets in plain sight, and the spans of all, hidden ones too.
+
+    A span is the whole match, so that of an assignment starts at its keyword.
+    """
+    scanned = scan_secrets(read_corpus_table(spark, data_dir), whole_match=True)
     plain = F.filter("secrets", lambda secret: F.size(secret["layers"]) == 0)
 
     def count(kind: str) -> Column:

@@ -76,10 +76,12 @@ _SCAN = pa.struct([("secrets", pa.list_(_SECRET)), ("fully_decoded", pa.bool_())
 Span = tuple[int, int]
 
 
-def scan_secrets(docs: DataFrame, max_expansion: int = 2**24) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_expansion: int = 2**24, whole_match: bool = False) -> DataFrame:
     """Add `secrets`, each with its `start`, `kind`, `end` and the `layers` that hid it, and `fully_decoded`.
 
-    Spans count code points of the original text, end exclusive; that of an assignment is the assigned value.
+    Spans count code points of the original text, end exclusive. That of an assignment is the assigned value;
+    with `whole_match` it starts at the keyword, such as "password", and ends with the value.
+
     In each layer, the matches of a kind are leftmost and do not overlap. A secret in plain sight has no
     layers, and one that is found twice is listed once, with the fewest. Kinds of escapes that were undone
     together are one layer, such as "url+unicode". The order is by start, then by kind as in `KINDS`, then by
@@ -89,8 +91,8 @@ def scan_secrets(docs: DataFrame, max_expansion: int = 2**24) -> DataFrame:
     `max_expansion` characters beyond 64 times its length, and `fully_decoded` is then false. The text itself
     is always scanned whole.
     """
-    scan = over_texts(docs.sparkSession, partial(_scan_texts, max_expansion=max_expansion), _SCAN)
-    return with_fields(docs, scan, _SCAN.names)
+    scan = partial(_scan_texts, max_expansion=max_expansion, whole_match=whole_match)
+    return with_fields(docs, over_texts(docs.sparkSession, scan, _SCAN), _SCAN.names)
 
 
 def span_list(secrets: Column) -> Column:
@@ -134,18 +136,18 @@ class _Layer:
         return digest, self.original_span(0, len(self.text)), self.literal
 
 
-def _scan_texts(texts: pa.Array, max_expansion: int) -> pa.StructArray:
-    return pa.array([_scan(text, 64 * len(text) + max_expansion) for text in texts.to_pylist()], _SCAN)
+def _scan_texts(texts: pa.Array, max_expansion: int, whole_match: bool) -> pa.StructArray:
+    return pa.array([_scan(text, 64 * len(text) + max_expansion, whole_match) for text in texts.to_pylist()], _SCAN)
 
 
-def _scan(text: str, allowance: int) -> tuple[list[tuple], bool]:
+def _scan(text: str, allowance: int, whole_match: bool = False) -> tuple[list[tuple], bool]:
     found, seen, worklist = {}, set(), deque([_Layer(text)])
     while worklist:
         layer = worklist.popleft()
         for rank, (kind, (pattern, least)) in enumerate(_PATTERNS.items()):
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= least:
-                    start, end = layer.original_span(*match.span(1))
+                    start, end = layer.original_span(*match.span(0 if whole_match else 1))
                     found.setdefault((start, rank, end), (start, kind, end, layer.encodings))
         for inner in _unwrap(layer, allowance + 1) if allowance >= 0 else ():
             if (identity := inner.identity()) not in seen:

@@ -39,7 +39,7 @@ def plain_spans(text):
         ("hex", r"(?-i:[0-9a-f]+)", 0, 24),
     ]
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(patterns)
         for match in re.finditer(pattern, text or "", re.IGNORECASE | re.ASCII)
         if len(match[group]) >= least
@@ -63,6 +63,29 @@ def test_the_query_equals_plain_patterns_and_keeps_their_spans(spark, tmp_path):
         assert [span for span in spans.split(",") if span in expected] == expected
 
 
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # Each made-up text with its spans in plain sight, and all its spans.
+    cases = [
+        ("😀 my_API_KEY': 'madeUp' x", "assign:5:22", "assign:5:22"),
+        (f'token = "{"0fa9" * 6}"', "assign:0:33,hex:9:33", "assign:0:33,hex:9:33"),
+        ("secret=AKIA" + "X" * 16, "assign:0:27,access:7:27", "assign:0:27,access:7:27"),
+        ("password = short", "", ""),
+        ("passwd=madeUp token%3DmadeUp", "assign:0:13", "assign:0:13,assign:14:28"),
+        ("see " + WRAPPERS["base64"]("token=madeUp"), "", "assign:4:20"),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    result = in_order(queries.secret_spans(spark, str(tmp_path)), "base_sha256", "spans")
+    assert result == [(sha256(plain.encode()).hexdigest(), spans) for _, plain, spans in cases]
+
+
+def test_a_span_takes_in_the_keyword_only_on_request(spark):
+    docs = documents(spark, [SECRET])
+    for scanned, expected in [(scan_secrets(docs), "madeUp12345"), (scan_secrets(docs, whole_match=True), SECRET)]:
+        ((secret,),) = in_order(scanned, "secrets")
+        assert SECRET[secret["start"] : secret["end"]] == expected
+
+
 def test_a_secret_is_found_under_any_three_layers(spark):
     stacks = [stack for depth in (1, 2, 3) for stack in product(WRAPPERS, repeat=depth)]
     texts = []
