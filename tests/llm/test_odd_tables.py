@@ -55,6 +55,20 @@ def stage(name):
     return lambda docs: dict(STAGES)[name](docs.sparkSession, docs, given_tables())
 
 
+def with_first_lines_only(rows, recount):
+    """The rows without the lines that came earlier. If `recount`, a text that changes has its new `n_chars`."""
+    seen, kept = set(), {}
+    for doc_id, text in sorted({(row["doc_id"], row["text"]) for row in rows if row["doc_id"] is not None}):
+        lines = []
+        for line in (text or "").split("\n"):
+            if not line.strip() or line.strip() not in seen:
+                lines.append(line)
+            seen.add(line.strip())
+        if text and (left := "\n".join(lines)) != text:
+            kept[doc_id] = {"text": left, "n_chars": len(left)} if recount else {"text": left}
+    return [row | kept.get(row["doc_id"], {}) for row in rows]
+
+
 # Each case: how to apply it, the columns that it adds, and the ids of the rows that it leaves out.
 CASES = {
     "decontamination": (
@@ -93,6 +107,8 @@ def test_odd_rows_and_foreign_columns_come_through(odd, written_plans, name):
     assert_plans_scale(result, written_plans)
 
     rows, given = rows_of(result), rows_of(odd.drop(*added.split()))
+    if name in ("line_dedup", "line_dedup_stage"):
+        given = with_first_lines_only(given, recount=name == "line_dedup_stage")
     assert all({column: row[column] for column in given[0]} in given for row in rows)
     assert all(row[column] != "mine" for row in rows for column in added.split())
     if left_out is not None:
